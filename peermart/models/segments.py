@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peermart.model import Star
@@ -35,21 +35,30 @@ def quality_profiles(star: Star) -> DataFrame:
 
 
 def segment(profiles: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
-    """Add ``segment``, from 1 by rising index: the best of several k-means fits to scaled traits."""
+    """Add ``segment``, from 1 by rising index: the best of several k-means fits to scaled traits.
+
+    There are fewer segments only if there are fewer distinct profiles.
+    """
     profiles = materialize(profiles, "profiles")
-    moments = profiles.agg(*[F.array(F.avg(trait), F.stddev_pop(trait)) for trait in _TRAITS]).first()
-    scaled = [
-        (F.col(trait) - mean) / deviation if (deviation or 0) > _LEAST_DEVIATION else F.lit(0.0)
-        for trait, (mean, deviation) in zip(_TRAITS, moments)
-    ]
-    if profiles.isEmpty():
+    possible = len(profiles.select(*_TRAITS).distinct().take(segments))
+    if possible < 2:
         return profiles.withColumn("segment", F.lit(1))
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = [KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=0.002) for seed in range(starts)]
-    models = run_together(points.sparkSession, *(partial(kmeans.fit, points) for kmeans in fits))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    points = profiles.withColumn("features", _scaled_traits(profiles))
+    kmeans = partial(KMeans, k=possible, initSteps=4, maxIter=100, tol=0.002, solver="row")
+    fits = (partial(kmeans(seed=seed).fit, points) for seed in range(starts))
+    best = min(run_together(points.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     assigned = best.transform(points)
-    ranked = assigned.groupBy("prediction").agg(F.avg("mean_index").alias("level")).collect()
-    order = [row.prediction for row in sorted(ranked, key=lambda row: (row.level, row.prediction))]
+    levels = assigned.groupBy("prediction").agg(F.avg("mean_index").alias("level")).collect()
+    order = [row.prediction for row in sorted(levels, key=lambda row: (row.level, row.prediction))]
     number = F.array_position(F.lit(order), F.col("prediction")).cast("int")
     return assigned.select(*profiles.columns, number.alias("segment"))
+
+
+def _scaled_traits(profiles: DataFrame) -> Column:
+    """The traits as a vector, each with mean 0 and variance 1."""
+    moments = profiles.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in _TRAITS]).first()
+    scaled = [
+        (F.col(name) - mean) / deviation if deviation > _LEAST_DEVIATION else F.lit(0.0)
+        for name, (mean, deviation) in zip(_TRAITS, moments)
+    ]
+    return array_to_vector(F.array(*scaled))
