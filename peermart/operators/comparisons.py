@@ -43,12 +43,10 @@ def gaps_within_area(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
 
 def gaps_of_largest_groups(star: Star, count: int = 8, metric: str = REPORT_METRIC) -> DataFrame:
     """The gaps of each year's largest groups by lines in service, to the market of all groups."""
-    per_member = star.facts.groupBy("month_id", "group_id").agg(
-        F.count(metric).alias("facts"),
-        F.sum(metric).alias("total"),
-        F.sum("active_lines").alias("size"),
+    values = star.facts.selectExpr(
+        "*", f"int({metric} IS NOT NULL) AS facts", f"{metric} AS total", "active_lines AS size"
     )
-    totals = materialize(trends.name_totals(per_member, star, ["facts", "total", "size"]), "totals")
+    totals = materialize(trends.name_totals(values, star, ["facts", "total", "size"]), "totals")
     sizes = (
         totals.where("size IS NOT NULL")
         .groupBy(F.year("period").alias("year"), "group_name")
@@ -66,15 +64,10 @@ def gaps_of_largest_groups(star: Star, count: int = 8, metric: str = REPORT_METR
 
 def weighted_gaps(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
     """Means, changes and gaps in which every fact and group weighs as much as its lines."""
-    per_member = (
-        star.facts.where(F.isnotnull(metric) & (F.col("active_lines") > 0))
-        .groupBy("month_id", "group_id")
-        .agg(
-            F.sum("active_lines").alias("total_lines"),
-            F.sum(F.col(metric) * F.col("active_lines")).alias("weighted_total"),
-        )
+    values = star.facts.where(f"{metric} IS NOT NULL AND active_lines > 0").selectExpr(
+        "*", "active_lines AS total_lines", f"{metric} * active_lines AS weighted_total"
     )
-    means = trends.name_totals(per_member, star, ["total_lines", "weighted_total"]).selectExpr(
+    means = trends.name_totals(values, star, ["total_lines", "weighted_total"]).selectExpr(
         "period",
         "group_name",
         "cast(total_lines AS decimal(38,0)) AS total_lines",

@@ -37,7 +37,7 @@ def file_verdicts(decoded: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("source_order").isNull(), "unknown_service")
         .when(F.col("problem").isNotNull(), "unreadable")
-        .when(F.col("source_row") == 0, "empty")
+        .when(F.size("rows") == 0, "empty")
         .when(~reshape.has_identifier_headers(), "missing_header")
     )
     detail = F.when(F.col("fault") == "unreadable", F.col("problem")).when(
@@ -47,7 +47,7 @@ def file_verdicts(decoded: DataFrame) -> DataFrame:
     return (
         decoded.withColumn("fault", fault)
         .groupBy("file_id", "service", "fault", detail.alias("detail"))
-        .agg(F.max("source_row").cast("bigint").alias("rows_read"))
+        .agg(F.sum(F.size("rows")).alias("rows_read"))
     )
 
 
@@ -82,15 +82,17 @@ def positioned_cells(decoded: DataFrame) -> DataFrame:
         F.col("problem").isNotNull(), "unreadable"
     )
     return (
-        decoded.select("*", F.posexplode_outer("cells").alias("position", "cell"))
+        decoded.withColumn("error", error)
+        .select("*", F.posexplode_outer("rows").alias("line", "cells"))
+        .select("*", F.posexplode_outer("cells").alias("position", "cell"))
         .select(
             "file_id",
             "service",
-            "source_row",
-            F.coalesce(F.col("position") + 1, F.lit(0)).alias("source_col"),
+            F.expr("coalesce(rows_before + line + 1, 0) AS source_row"),
+            F.expr("coalesce(position + 1, 0) AS source_col"),
             F.get("headers", F.col("position")).alias("header"),
             "cell",
-            error.alias("error"),
+            "error",
         )
         .where("cell IS NOT NULL OR error IS NOT NULL")
     )
@@ -101,8 +103,7 @@ def labelled_rows(decoded: DataFrame) -> DataFrame:
     identifiers = F.array(*map(reshape.header_position, (GROUP_HEADER, LABEL_HEADER)))
     headed = F.expr("array_compact(transform(headers, (h, i) -> if(h IS NULL, NULL, i + 1)))")
     return (
-        reshape.file_wide_rows(decoded)
-        .withColumn("kept", F.array_except(headed, identifiers))
+        reshape.file_wide_rows(decoded.withColumn("kept", F.array_except(headed, identifiers)))
         .selectExpr(
             "file_id",
             "source_row",
@@ -123,9 +124,8 @@ def header_checks(decoded: DataFrame) -> DataFrame:
         .otherwise(F.lower(header)),
     )
     return (
-        reshape.with_periods(decoded.where("source_row = 1"))
-        .withColumn("group_col", reshape.header_position(GROUP_HEADER))
-        .withColumn("label_col", reshape.header_position(LABEL_HEADER))
+        reshape.with_layout(decoded)
+        .where("rows_before = 0 AND size(rows) > 0")
         .select(
             "file_id",
             "group_col",

@@ -13,8 +13,8 @@ from peermart.session import shuffle_partitions
 # A stream cannot be searched for hot keys in advance, so each of its keys is split this many ways.
 STREAM_SALTS = 16
 
-# Below this much input per core, a scan may have too few splits to keep every core busy.
-_BYTES_PER_CORE = 64 * 1024 * 1024
+# Spark makes no smaller file splits, so less input than this per core leaves cores idle.
+_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -60,12 +60,13 @@ def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *together: Column | str) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
-    A large input already has enough splits, and is not shuffled.
+    Rows that agree in ``together`` go to one task. A large input already has enough splits, and is
+    not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) > cores * _BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, *together)

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from peermart.operators.joins import lookup_join
 from peermart.scratch import materialize, materialize_counting
 
-# The most bins of one group that a task sorts. Each pass narrows the search by this factor.
-HISTOGRAM_BINS = 16_384
+# Each pass narrows a search by this factor. Few bins let tasks merge most values before the shuffle.
+HISTOGRAM_BINS = 512
+
+# Once a search is down to this many values, one task sorts them.
+SORTED_VALUES = 100_000
 
 
 def summarize(values: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -56,7 +59,7 @@ def _narrow(values: DataFrame, searches: DataFrame, keys: Sequence[str]) -> Data
     bins: they are then the top of the one and the bottom of the other.
     """
     bin_of_value = F.expr(
-        f"if(remaining <= {HISTOGRAM_BINS} OR low = high, value,"
+        f"if(remaining <= {SORTED_VALUES} OR low = high, value,"
         f" floor((value - low) / (high - low) * {HISTOGRAM_BINS}))"
     )
     histogram = (

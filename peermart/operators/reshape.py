@@ -8,6 +8,7 @@ sheets with different headers share one plan. Any other columns say where the ro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from peermart.functions.numbers import parse_number
 from peermart.functions.periods import parse_month_header, period_parts
 from peermart.functions.text import sql_name
 from peermart.model import GROUP_HEADER, HEADLINE_METRIC, LABEL_HEADER, METRIC_NAMES
-from peermart.operators.joins import lookup_join
+from peermart.operators.joins import lookup_join, spread
 
 SHEET_KEYS = ("sheet_id", "service", "area_id")
 
@@ -25,14 +26,24 @@ def with_periods(sheets: DataFrame) -> DataFrame:
     return sheets.withColumn("periods", F.transform("headers", parse_month_header))
 
 
-def distinct_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Each row once, however often it was delivered."""
-    return sheet_rows.dropDuplicates(["sheet_id", "source_row"])
+class SheetSet(NamedTuple):
+    """Decoded sheets, their rows as delivered (some of them repeatedly), and the metric labels."""
 
+    sheets: DataFrame
+    rows: DataFrame
+    labels: DataFrame
 
-def sheet_wide_rows(sheets: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """The wide rows of decoded sheets. Headers are parsed once per sheet, not once per cell."""
-    return lookup_join(sheet_rows, with_periods(sheets), ["sheet_id"])
+    def wide_rows(self) -> DataFrame:
+        """The wide rows, repeats included. Neighbours stay together, so that tasks can merge them."""
+        return self._with_headers(spread(self.rows, "sheet_id", F.expr("source_row DIV 256")))
+
+    def distinct_wide_rows(self) -> DataFrame:
+        """Each wide row once. This shuffles all cells, so jobs that can do without it should."""
+        return self._with_headers(self.rows.distinct())
+
+    def _with_headers(self, rows: DataFrame) -> DataFrame:
+        """Headers are parsed once per sheet, not once per cell."""
+        return lookup_join(rows, with_periods(self.sheets), ["sheet_id"])
 
 
 def header_position(header: str) -> Column:
@@ -44,13 +55,27 @@ def has_identifier_headers() -> Column:
     return header_position(GROUP_HEADER).isNotNull() & header_position(LABEL_HEADER).isNotNull()
 
 
+def with_layout(decoded: DataFrame) -> DataFrame:
+    """Add what a block's headers say: periods, group_col and label_col."""
+    return with_periods(decoded).withColumns(
+        {"group_col": header_position(GROUP_HEADER), "label_col": header_position(LABEL_HEADER)}
+    )
+
+
+def data_rows(decoded: DataFrame) -> DataFrame:
+    """One row, with source_row and cells, for each row in the blocks of decoded files."""
+    return (
+        decoded.select("*", F.posexplode("rows").alias("_position", "cells"))
+        .withColumn("source_row", F.col("rows_before") + F.col("_position") + 1)
+        .drop("_position", "rows", "rows_before")
+    )
+
+
 def file_wide_rows(decoded: DataFrame) -> DataFrame:
     """The wide rows of decoded files. Without its header, a group or label is null."""
-    identifiers = {
-        "group_name": F.get("cells", header_position(GROUP_HEADER) - 1),
-        "label": F.get("cells", header_position(LABEL_HEADER) - 1),
-    }
-    return with_periods(decoded.where("source_row > 0").withColumns(identifiers))
+    return data_rows(with_layout(decoded)).selectExpr(
+        "*", "get(cells, group_col - 1) AS group_name", "get(cells, label_col - 1) AS label"
+    )
 
 
 def frame_wide_rows(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from peermart.functions.numbers import parse_local_number, parse_number
 from peermart.functions.periods import period_parts
 from peermart.functions.text import digit_shape, fold_name
-from peermart.model import HEADLINE_METRIC, REPORT_METRIC
+from peermart.model import HEADLINE_METRIC, METRIC_NAMES, REPORT_METRIC
 from peermart.operators import reshape
 from peermart.operators.joins import lookup_join
 from peermart.operators.ordering import GroupOrder
+from peermart.operators.reshape import SheetSet
 from peermart.scratch import materialize
 
 
-def classify_headers(sheets: DataFrame, distinct_rows: DataFrame) -> DataFrame:
+def classify_headers(source: SheetSet) -> DataFrame:
     """Per sheet column: the month that it names, if any, and how many numbers it holds."""
     numbers = (
-        distinct_rows.select("sheet_id", F.posexplode("cells").alias("position", "cell"))
+        source.rows.select("sheet_id", "source_row", "cells")
+        .distinct()
+        .select("sheet_id", F.posexplode("cells").alias("position", "cell"))
         .groupBy("sheet_id", "position")
         .agg(F.count(parse_number(F.col("cell"))).alias("numbers"))
     )
     return (
-        reshape.with_periods(sheets)
+        reshape.with_periods(source.sheets)
         .select("sheet_id", "periods", F.posexplode("headers").alias("position", "header"))
         .withColumn("period", F.get("periods", F.col("position")))
         .withColumn("repeats_month", F.expr("(array_position(periods, period) <= position) IS TRUE"))
@@ -41,50 +44,45 @@ def classify_headers(sheets: DataFrame, distinct_rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts(sheets: DataFrame, wide: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per service: the sheets, rows and cells that are left after each step of the reshaping.
-
-    All stages are counted in one pass. Cells that a step drops stay in, under null keys.
-    """
-    cells = (
-        reshape.with_metric(wide, labels, "left")
-        .select("*", F.posexplode_outer("periods").alias("position", "period"))
-        .withColumn("value", parse_number(F.get("cells", F.col("position"))))
-    )
+def stage_counts(source: SheetSet) -> DataFrame:
+    """Per service: the sheets, rows and cells that are left after each step of the reshaping."""
     keyed = "period IS NOT NULL AND group_name IS NOT NULL AND label IS NOT NULL"
-    stages = {
-        "rows_read": "coalesce(position, 0) = 0",
-        "all_cells": "position IS NOT NULL",
-        "month_cells": "period IS NOT NULL",
-        "keyed_cells": keyed,
-        "metric_values": f"{keyed} AND metric IS NOT NULL AND value IS NOT NULL",
-    }
-    has_index = f"{keyed} AND metric = '{HEADLINE_METRIC}' AND value IS NOT NULL"
-    counts = (
-        cells.groupBy("service", "sheet_id", "period", "group_name")
+    value = parse_number(F.get("cells", F.col("position")))
+    before_pivot = (
+        reshape.with_metric(source.distinct_wide_rows(), source.labels, "left")
+        .select("*", F.posexplode_outer("periods").alias("position", "period"))
+        .groupBy("service")
         .agg(
-            *[F.expr(f"count_if({test}) AS {name}") for name, test in stages.items()],
-            F.expr(f"count_if({has_index}) AS index_values"),
+            F.expr("count_if(coalesce(position, 0) = 0) AS rows_read"),
+            F.count("position").alias("all_cells"),
+            F.count("period").alias("month_cells"),
+            F.expr(f"count_if({keyed}) AS keyed_cells"),
+            F.count(F.when(F.expr(keyed) & F.isnotnull("metric"), value)).alias("metric_values"),
         )
+    )
+    after_pivot = (
+        reshape.pivot_metrics(source.wide_rows(), source.labels, ["sheet_id", "service"])
         .groupBy("service")
         .agg(
-            *[F.sum(name).alias(name) for name in stages],
-            F.expr("count_if(metric_values > 0) AS pivot_rows"),
-            F.expr("count_if(index_values > 0) AS tidy_rows"),
+            F.count_if(reshape.metrics_present() > 0).alias("pivot_rows"),
+            F.count(HEADLINE_METRIC).alias("tidy_rows"),
         )
     )
-    services = sheets.groupBy("service").agg(F.count("*").alias("sheet_count"))
-    return services.join(counts, "service", "left").fillna(0)
+    services = source.sheets.groupBy("service").agg(F.count("*").alias("sheet_count"))
+    counts = services.join(before_pivot, "service", "left").join(after_pivot, "service", "left")
+    return counts.fillna(0)
 
 
-def _unparsed_cells(wide: DataFrame) -> DataFrame:
-    return reshape.month_cells(wide).where("cell IS NOT NULL AND value IS NULL")
+def _unparsed_cells(wide: DataFrame, *columns: str) -> DataFrame:
+    """The month cells that hold other text than a number. Only these few are de-duplicated."""
+    cells = reshape.month_cells(wide).where("cell IS NOT NULL AND value IS NULL")
+    return cells.select("sheet_id", "source_row", "source_col", "cell", *columns).distinct()
 
 
-def unparsed_shapes(wide: DataFrame, labels: DataFrame) -> DataFrame:
+def unparsed_shapes(source: SheetSet) -> DataFrame:
     """Per service and metric: the kinds of text that stand where a number should."""
     return (
-        _unparsed_cells(reshape.with_metric(wide, labels))
+        _unparsed_cells(reshape.with_metric(source.wide_rows(), source.labels), "service", "metric")
         .groupBy("service", "metric", digit_shape(F.col("cell")).alias("shape"))
         .agg(
             F.count("*").alias("cell_count"),
@@ -94,20 +92,17 @@ def unparsed_shapes(wide: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def recovered_numbers(wide: DataFrame) -> DataFrame:
+def recovered_numbers(source: SheetSet) -> DataFrame:
     """The month cells that are numbers only in local notation, with the value they stand for."""
-    return (
-        _unparsed_cells(wide)
-        .withColumn("value", parse_local_number(F.col("cell")))
-        .where("value IS NOT NULL")
-        .select("sheet_id", "source_row", "source_col", "cell", "value")
-    )
+    cells = _unparsed_cells(source.wide_rows())
+    return cells.withColumn("value", parse_local_number(F.col("cell"))).where("value IS NOT NULL")
 
 
-def unknown_labels(wide: DataFrame, labels: DataFrame) -> DataFrame:
+def unknown_labels(source: SheetSet) -> DataFrame:
     """The labels that name no metric, and the metric each one names once it is folded."""
     unknown = (
-        reshape.with_metric(wide.where("label IS NOT NULL"), labels, "left_anti")
+        reshape.with_metric(source.wide_rows(), source.labels, "left_anti")
+        .where("label IS NOT NULL")
         .groupBy("label", "sheet_id", "landed_at")
         .agg(F.count_distinct("source_row").alias("row_count"))
         .groupBy("label")
@@ -118,14 +113,31 @@ def unknown_labels(wide: DataFrame, labels: DataFrame) -> DataFrame:
         )
     )
     folded = fold_name(F.col("label")).alias("folded")
-    suggestions = labels.select(folded, F.col("metric").alias("suggested_metric"))
-    return unknown.select("*", folded).join(F.broadcast(suggestions), "folded", "left").drop("folded")
+    twelve = F.broadcast(source.labels.select(folded, F.col("metric").alias("suggested_metric")))
+    return unknown.select("*", folded).join(twelve, "folded", "left").drop("folded")
+
 
+def conflicts(source: SheetSet) -> DataFrame:
+    """The figures that one sheet gives different values, and the cell that the reshaping keeps.
 
-def conflicts(wide: DataFrame, labels: DataFrame) -> DataFrame:
-    """The figures that one sheet gives different values, and the cell that the reshaping keeps."""
+    A conflict takes a month with two columns, or a group and label with two rows. Both show without
+    looking at a cell, so only the cells of those few rows are parsed and shuffled.
+    """
+    line = ["sheet_id", "group_name", "label"]
+    twice = (
+        source.rows.groupBy(*line)
+        .agg(F.expr("min(source_row) < max(source_row) AS stated_twice"))
+        .where("stated_twice")
+    )
+    months = F.array_compact("periods")
+    sheets = reshape.with_periods(source.sheets).withColumn(
+        "repeats_month", F.size(F.array_distinct(months)) < F.size(months)
+    )
+    wide = source._replace(sheets=sheets).wide_rows()
+    suspects = lookup_join(wide, materialize(twice, "repeated-lines"), line, "left")
+    suspects = suspects.where("stated_twice OR repeats_month").distinct()
     return (
-        reshape.metric_cells(wide, labels)
+        reshape.metric_cells(suspects, source.labels)
         .groupBy("sheet_id", "period", "group_name", "metric")
         .agg(
             F.count("value").alias("value_count"),
@@ -139,10 +151,10 @@ def conflicts(wide: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def dropped_without_index(wide: DataFrame, labels: DataFrame) -> DataFrame:
+def dropped_without_index(source: SheetSet) -> DataFrame:
     """The group months that have figures but no headline index, and so are not loaded."""
     return (
-        reshape.pivot_metrics(wide, labels, reshape.SHEET_KEYS)
+        reshape.pivot_metrics(source.wide_rows(), source.labels, reshape.SHEET_KEYS)
         .withColumn("metrics_lost", reshape.metrics_present())
         .where(f"{HEADLINE_METRIC} IS NULL AND metrics_lost > 0")
         .select(
@@ -151,29 +163,29 @@ def dropped_without_index(wide: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def revision_differences(sheets: DataFrame, wide: DataFrame, labels: DataFrame) -> DataFrame:
+def revision_differences(source: SheetSet) -> DataFrame:
     """The figures that each edition adds, removes or changes, in the months both editions cover.
 
     Editions are compared as pivoted rows, a twelfth as many as the figures. Only rows that differ
     are unpivoted.
     """
-    pivoted = reshape.pivot_metrics(wide, labels, ["sheet_id"]).where(reshape.metrics_present() > 0)
-    metrics = pivoted.columns[3:]
-    figures = materialize(
-        pivoted.select("sheet_id", "period", "group_name", F.struct(*metrics).alias("figures")),
-        "figures",
+    figures = (
+        reshape.pivot_metrics(source.wide_rows(), source.labels, ["sheet_id"])
+        .where(reshape.metrics_present() > 0)
+        .select("sheet_id", "period", "group_name", F.struct(*METRIC_NAMES).alias("figures"))
     )
-    compared = materialize(_months_in_common(sheets, figures), "editions")
+    figures = materialize(figures, "figures")
+    compared = materialize(_months_in_common(source.sheets, figures), "editions")
     earlier = figures.withColumnsRenamed({"sheet_id": "previous_sheet_id", "figures": "old"})
     old = lookup_join(earlier, compared, ["previous_sheet_id", "period"])
     new = lookup_join(figures.withColumnRenamed("figures", "new"), compared, ["sheet_id", "period"])
     keys = ["sheet_id", "previous_sheet_id", "period", "group_name"]
-    pairs = ", ".join(f"'{name}', old.{name}, new.{name}" for name in metrics)
+    pairs = ", ".join(f"'{name}', old.{name}, new.{name}" for name in METRIC_NAMES)
     kind = F.when(F.isnull("old_value"), "added").when(F.isnull("new_value"), "removed")
     return (
         old.join(new, keys, "full")
         .where("old IS DISTINCT FROM new")
-        .selectExpr(*keys, f"stack({len(metrics)}, {pairs}) AS (metric, old_value, new_value)")
+        .selectExpr(*keys, f"stack({len(METRIC_NAMES)}, {pairs}) AS (metric, old_value, new_value)")
         .where("old_value IS DISTINCT FROM new_value")
         .withColumn("kind", kind.otherwise("changed"))
     )

@@ -28,8 +28,8 @@ _REJECT_REASONS = {
 
 
 def distinct_rows(staged: DataFrame) -> DataFrame:
-    """Each staged row once, however often it was delivered."""
-    return staged.dropDuplicates(["row_id"])
+    """Each staged row once. Repeated deliveries are exact copies, which a hash aggregate merges."""
+    return staged.distinct()
 
 
 def with_keys(staged: DataFrame) -> DataFrame:

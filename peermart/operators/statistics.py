@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from peermart.functions.periods import month_label, month_number, quarter_label, year_label
@@ -12,6 +12,7 @@ from peermart.model import METRIC_NAMES, REPORT_METRIC, SLICE, Star
 from peermart.operators.joins import lookup_join, spread
 from peermart.operators.medians import summarize
 from peermart.operators.star import current_facts, with_month
+from peermart.operators.trends import name_totals
 
 # percentile_approx is then off by at most one thousandth of the values in rank.
 _QUANTILE_ACCURACY = 1000
@@ -20,12 +21,12 @@ _QUANTILE_ACCURACY = 1000
 def metric_profiles(star: Star) -> DataFrame:
     """Per service, month and metric: completeness, extremes, mean, exact median and deviation."""
     keys = ["month_id", "service_id"]
-    doubles = [f"double({name}) AS {name}" for name in METRIC_NAMES]
+    doubles = ", ".join(f"double({name})" for name in METRIC_NAMES)
     facts = with_month(spread(star.facts), star.months, "left_semi").where("service_id IS NOT NULL")
-    values = facts.selectExpr(*keys, *doubles).unpivot(keys, list(METRIC_NAMES), "metric", "value")
+    values = facts.selectExpr(*keys, f"posexplode(array({doubles})) AS (position, value)")
     profiles = summarize(
         values,
-        [*keys, "metric"],
+        [*keys, "position"],
         F.count("*").alias("facts"),
         F.expr("count_if(value = 0) AS zero_count"),
         F.avg("value").alias("mean_value"),
@@ -34,6 +35,7 @@ def metric_profiles(star: Star) -> DataFrame:
     return (
         with_month(profiles, star.months)
         .join(star.services, "service_id")
+        .withColumn("metric", F.lit(list(METRIC_NAMES))[F.col("position")])
         .selectExpr(
             "service",
             "period",
@@ -98,11 +100,8 @@ def missing_months(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
 def pooled_answer_rates(star: Star, months: int = 12) -> DataFrame:
     """The five-day answer rate per group and area, from the counts of the last calendar months."""
     counts = ["answered", "answered_5d"]
-    counted = star.facts.dropna(subset=counts)
-    named = lookup_join(with_month(counted, star.months), star.groups, ["group_id"])
-    monthly = named.groupBy("group_name", "area_id", "period").agg(
-        *[F.sum(name).alias(name) for name in counts]
-    )
+    counted = star.facts.where("answered IS NOT NULL AND answered_5d IS NOT NULL")
+    monthly = name_totals(counted, star, counts, by=["area_id"])
     series = Window.partitionBy("group_name", "area_id").orderBy(month_number())
     span = series.rangeBetween(1 - months, 0)
     pooled = monthly.select(
@@ -119,9 +118,14 @@ def pooled_answer_rates(star: Star, months: int = 12) -> DataFrame:
 def complaint_totals(star: Star) -> DataFrame:
     """Complaints by month, quarter, year and overall, for each service and for all of them.
 
-    Facts are summed per group before they are copied into their eight totals. Keeping the group
-    as a key until the last step counts distinct groups without a second expansion.
+    The sums roll up from one row per month and service. Distinct groups do not add up, so each
+    group is expanded to its scopes and spans within one task, and only the counts are shuffled.
     """
+    scopes = F.array(F.concat(F.lit("service:"), "service"), F.lit("all"))
+    spans = F.array(month_label(), quarter_label(), year_label(), F.lit("all"))
+    months = star.months.select("month_id", F.explode(spans).alias("span"))
+    services = star.services.select("service_id", F.explode(scopes).alias("scope"))
+    facts = lookup_join(star.facts, star.groups.select("group_id"), ["group_id"], "left_semi")
     rated = "complaints IS NOT NULL AND active_lines > 0"
     measures = {
         "facts": "count(*)",
@@ -130,31 +134,24 @@ def complaint_totals(star: Star) -> DataFrame:
         "rated_complaints": f"sum(complaints) FILTER (WHERE {rated})",
         "rated_lines": f"sum(active_lines) FILTER (WHERE {rated})",
     }
-    sums = [F.sum(name).alias(name) for name in measures]
-    per_member = star.facts.groupBy("month_id", "service_id", "group_id").agg(
+    monthly = facts.groupBy("month_id", "service_id").agg(
         *[F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
     )
-    scopes = F.array(F.concat(F.lit("service:"), "service"), F.lit("all"))
-    spans = F.array(month_label(), quarter_label(), year_label(), F.lit("all"))
-    return (
-        with_month(per_member, star.months.withColumn("spans", spans))
-        .join(star.groups, "group_id", "left_semi")
-        .join(star.services.withColumn("scopes", scopes), "service_id")
-        .withColumn("scope", F.explode("scopes"))
-        .withColumn("span", F.explode("spans"))
-        .groupBy("scope", "span", "group_id")
-        .agg(*sums)
-        .groupBy("scope", "span")
-        .agg(F.count("*").alias("group_count"), *sums)
-        .selectExpr(
-            "scope",
-            "span",
-            "facts",
-            "group_count",
-            "cast(complaints AS decimal(38,0)) AS complaints",
-            "cast(reopened AS decimal(38,0)) AS reopened",
-            "1000 * double(rated_complaints) / double(rated_lines) AS per_1000_lines",
-        )
+    present = facts.select("month_id", "service_id", "group_id").distinct().repartition("group_id")
+
+    def rolled_up(rows: DataFrame) -> GroupedData:
+        return with_month(rows, months).join(services, "service_id").groupBy("scope", "span")
+
+    totals = rolled_up(monthly).agg(*[F.sum(name).alias(name) for name in measures])
+    groups = rolled_up(present).agg(F.count_distinct("group_id").alias("group_count"))
+    return totals.join(groups, ["scope", "span"]).selectExpr(
+        "scope",
+        "span",
+        "facts",
+        "group_count",
+        "cast(complaints AS decimal(38,0)) AS complaints",
+        "cast(reopened AS decimal(38,0)) AS reopened",
+        "1000 * double(rated_complaints) / double(rated_lines) AS per_1000_lines",
     )
 
 

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from peermart.functions.numbers import percent_change
 from peermart.functions.text import sql_name, sql_string
-from peermart.model import METRIC_NAMES, PEERS, REPORT_METRIC, Star
+from peermart.model import METRIC_NAMES, METRICS, PEERS, REPORT_METRIC, Star
+from peermart.operators.joins import fits_broadcast, lookup_join
 from peermart.operators.star import with_month
 
 
-def member_totals(facts: DataFrame, metric: str = REPORT_METRIC, by: Sequence[str] = ()) -> DataFrame:
+def member_totals(facts: DataFrame, metric: str = REPORT_METRIC) -> DataFrame:
     """The count and exact sum of a metric's values per month_id and group_id."""
     return (
         facts.where(F.col(metric).isNotNull())
-        .groupBy(*by, "month_id", "group_id")
+        .groupBy("month_id", "group_id")
         .agg(F.count("*").alias("facts"), F.sum(metric).alias("total"))
     )
 
@@ -31,9 +32,20 @@ def member_totals(facts: DataFrame, metric: str = REPORT_METRIC, by: Sequence[st
 def name_totals(
     totals: DataFrame, star: Star, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add up per-member totals by period and group_name: members of one name are one group."""
-    named = with_month(totals, star.months).join(star.groups, "group_id")
+    """Sum ``columns`` of rows with a month_id and group_id by period and group_name.
+
+    Members of one name are one group. If the groups are too many to broadcast, the rows are summed
+    per member first, which leaves the join no hot key.
+    """
     sums = [F.expr(f"sum({column}) AS {column}") for column in columns]
+    dated = with_month(totals, star.months)
+    if fits_broadcast(star.groups):
+        named = dated.join(F.broadcast(star.groups), "group_id")
+    elif "area_id" in by:
+        # A national group is in every area, so it would stay hot after summing.
+        named = lookup_join(dated, star.groups, ["group_id"])
+    else:
+        named = dated.groupBy(*by, "period", "group_id").agg(*sums).join(star.groups, "group_id")
     return named.groupBy(*by, "period", "group_name").agg(*sums)
 
 
@@ -44,7 +56,8 @@ def with_mean(totals: DataFrame) -> DataFrame:
 
 def group_totals(star: Star, metric: str = REPORT_METRIC, by: Sequence[str] = ()) -> DataFrame:
     """Per period and group_name: ``facts`` with a value of the metric, and their ``total``."""
-    return name_totals(member_totals(star.facts, metric, by), star, ["facts", "total"], by)
+    values = star.facts.where(F.isnotnull(metric)).selectExpr("*", "1 AS facts", f"{metric} AS total")
+    return name_totals(values, star, ["facts", "total"], by)
 
 
 def group_means(star: Star, metric: str = REPORT_METRIC, by: Sequence[str] = ()) -> DataFrame:
@@ -52,22 +65,6 @@ def group_means(star: Star, metric: str = REPORT_METRIC, by: Sequence[str] = ())
     return with_mean(group_totals(star, metric, by))
 
 
-def group_means_per_metric(star: Star, metrics: Sequence[str] = METRIC_NAMES) -> DataFrame:
-    """``mean_rate`` per metric, period and group_name, from a single pass over the facts."""
-    aggregates = {f"{m}_{function}": f"{function}({m})" for m in metrics for function in ("sum", "count")}
-    totals = star.facts.groupBy("month_id", "group_id").agg(
-        *[F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    )
-    means = [f"try_divide(double({m}_sum), {m}_count) AS {m}" for m in metrics]
-    wide = name_totals(totals, star, list(aggregates)).selectExpr("period", "group_name", *means)
-    # Shuffling before the unpivot moves each name once, and also serves the windows that follow.
-    return (
-        wide.repartition("group_name")
-        .unpivot(["period", "group_name"], list(metrics), "metric", "mean_rate")
-        .where("mean_rate IS NOT NULL")
-    )
-
-
 def with_changes(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add previous_period, previous_mean (0 at the start) and change_pct.
 
@@ -81,6 +78,29 @@ def with_changes(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).withColumn("change_pct", percent_change(F.col("mean_rate"), F.col("previous_mean")))
 
 
+def changes_per_metric(star: Star) -> DataFrame:
+    """``change_pct`` per metric, period and group_name that has a mean of that metric.
+
+    The twelve metrics share their rows through all shuffles and are unpivoted last. They are summed
+    as whole numbers of their smallest unit, which doubles do exactly and much faster than decimals.
+    """
+    parts = {f"{m.name}_units": f"rint(double({m.name}) * {10**m.scale})" for m in METRICS}
+    parts |= {f"{name}_facts": f"int({name} IS NOT NULL)" for name in METRIC_NAMES}
+    values = star.facts.selectExpr("*", *(f"{part} AS {name}" for name, part in parts.items()))
+    keys = ["period", "group_name"]
+    means = [f"try_divide({name}_units, {name}_facts) AS {name}" for name in METRIC_NAMES]
+    series = "IGNORE NULLS OVER (PARTITION BY group_name ORDER BY period)"
+    triples = ", ".join(f"'{name}', {name}, {name}_before" for name in METRIC_NAMES)
+    return (
+        name_totals(values, star, list(parts))
+        .selectExpr(*keys, *means)
+        .selectExpr("*", *(f"lag({name}) {series} AS {name}_before" for name in METRIC_NAMES))
+        .selectExpr(*keys, f"stack({len(METRICS)}, {triples}) AS (metric, mean, before)")
+        .where("mean IS NOT NULL")
+        .select("metric", *keys, percent_change(F.col("mean"), F.col("before")).alias("change_pct"))
+    )
+
+
 def with_market_gap(changes: DataFrame) -> DataFrame:
     """Add the month's mean_change over all groups, groups_compared, and the row's gap.
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peermart.models import effects, linkage, regression, segments
 from peermart.operators import reshape, trends
-from peermart.plans.transform import read_wide_rows
-from peermart.sources.tables import read_star, read_table
+from peermart.sources.tables import read_sheets, read_star
 
 
 def group_and_month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +16,8 @@ def group_and_month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_performance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline index as the other metrics suggest it, also where a sheet leaves it out."""
-    wide = read_wide_rows(spark, data_dir, distinct=False)
-    pivoted = reshape.pivot_metrics(wide, read_table(spark, data_dir, "metric_labels"), ["sheet_id"])
+    source = read_sheets(spark, data_dir)
+    pivoted = reshape.pivot_metrics(source.wide_rows(), source.labels, ["sheet_id"])
     return regression.impute_index(pivoted.where(reshape.metrics_present() > 0)).select(
         "sheet_id", "period", "group_name", "role", "reported_index", "estimated_index"
     )

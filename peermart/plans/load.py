@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.functions.numbers import mart_metrics, overflowing_metrics
-from peermart.model import SLICE
+from peermart.model import METRIC_NAMES, SLICE
 from peermart.operators import merging, restatements, staging
 from peermart.operators.joins import lookup_join
 from peermart.operators.loading import Load, candidate_star, prepare_staged_load
@@ -46,7 +46,7 @@ def _copy_and_prepare(spark: SparkSession, data_dir: str) -> tuple[Mart, Load]:
 
 def cast_staged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged row's metrics in the mart's decimal types, and the names of any that overflow."""
-    rows = staging.distinct_rows(_staged(spark, data_dir))
+    rows = staging.distinct_rows(_staged(spark, data_dir).select("row_id", *METRIC_NAMES))
     return rows.select("row_id", *mart_metrics(), overflowing_metrics().alias("overflowed"))
 
 
@@ -60,9 +60,8 @@ def assign_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted and rejected staged rows apart, and return each row's verdict."""
-    rows = staging.distinct_rows(_screened(spark, data_dir)).select(
-        *_staged(spark, data_dir).columns, "reject_reason", F.isnull("reject_reason").alias("accepted")
-    )
+    judged = _screened(spark, data_dir).select(*_staged(spark, data_dir).columns, "reject_reason")
+    rows = staging.distinct_rows(judged).withColumn("accepted", F.isnull("reject_reason"))
     folder = scratch_folder(spark, "quarantine")
     rows.write.partitionBy("accepted").parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
@@ -71,8 +70,8 @@ def quarantine_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolate_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which staged batches load, and write all rows of the failed ones aside for a retry."""
-    screened = staging.distinct_rows(_screened(spark, data_dir))
-    outcomes = materialize(staging.batch_outcomes(screened), "batch-outcomes")
+    judged = _screened(spark, data_dir).select("row_id", "batch_id", "reject_reason", "overflows")
+    outcomes = materialize(staging.batch_outcomes(staging.distinct_rows(judged)), "batch-outcomes")
     failed = outcomes.where("status = 'failed'").select("batch_id")
     held = lookup_join(_staged(spark, data_dir), failed, ["batch_id"], "left_semi")
     staging.distinct_rows(held).write.parquet(scratch_folder(spark, "held-rows"))

@@ -44,8 +44,7 @@ def peer_gap_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_report_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer report for each of the twelve metrics."""
-    means = trends.group_means_per_metric(read_star(spark, data_dir))
-    return trends.peer_report(trends.with_changes(means, ["metric"]), by=["metric"])
+    return trends.peer_report(trends.changes_per_metric(read_star(spark, data_dir)), by=["metric"])
 
 
 def peer_report_by_service(spark: SparkSession, data_dir: str) -> DataFrame:

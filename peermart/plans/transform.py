@@ -6,94 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.operators import files, reshape, sheet_audits
-from peermart.operators.joins import spread
 from peermart.scratch import materialize
-from peermart.sources.tables import read_table
-
-
-def read_wide_rows(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
-    """The wide rows of all sheets. Jobs that repeats cannot affect skip their removal."""
-    rows = read_table(spark, data_dir, "sheet_rows")
-    rows = reshape.distinct_sheet_rows(rows) if distinct else spread(rows)
-    return reshape.sheet_wide_rows(read_table(spark, data_dir, "sheets"), rows)
-
-
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "metric_labels")
+from peermart.sources.tables import read_sheets, read_table
 
 
 def tidy_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of twelve metrics per sheet, month and group that has the headline index."""
-    wide = read_wide_rows(spark, data_dir, distinct=False)
-    return reshape.with_year_and_month(reshape.tidy(wide, _labels(spark, data_dir)))
+    source = read_sheets(spark, data_dir)
+    return reshape.with_year_and_month(reshape.tidy(source.wide_rows(), source.labels))
 
 
 def unpivot_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every sheet, empty ones too, with its header and numeric value."""
-    return reshape.unpivot_cells(read_wide_rows(spark, data_dir)).select(
+    return reshape.unpivot_cells(read_sheets(spark, data_dir).distinct_wide_rows()).select(
         "sheet_id", "source_row", "source_col", "group_name", "label", "header", "cell", "value"
     )
 
 
 def long_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One written table of the monthly cells of all sheets and files, each traceable to its source."""
+    source = read_sheets(spark, data_dir)
     catalog = read_table(spark, data_dir, "service_catalog")
     decoded = files.decode_supported(read_table(spark, data_dir, "source_files"), catalog)
 
     def from_origin(origin: str, wide: DataFrame) -> DataFrame:
-        return reshape.observations(wide, _labels(spark, data_dir)).select(
+        return reshape.observations(wide, source.labels).select(
             F.lit(origin).alias("origin"),
             F.col(f"{origin}_id").alias("source_id"),
             *("source_row", "source_col", "service", "area_id", "period"),
             *("group_name", "label", "metric", "value"),
         )
 
-    from_sheets = from_origin("sheet", read_wide_rows(spark, data_dir))
+    from_sheets = from_origin("sheet", source.distinct_wide_rows())
     from_files = from_origin("file", reshape.file_wide_rows(decoded))
     return materialize(from_sheets.unionByName(from_files), "long-observations")
 
 
 def classify_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns are months, and which look like months or hold numbers yet are dropped."""
-    rows = reshape.distinct_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
-    return sheet_audits.classify_headers(read_table(spark, data_dir, "sheets"), rows)
+    return sheet_audits.classify_headers(read_sheets(spark, data_dir))
 
 
 def tidy_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, how many rows and cells survive each stage of the reshaping."""
-    sheets = read_table(spark, data_dir, "sheets")
-    return sheet_audits.stage_counts(sheets, read_wide_rows(spark, data_dir), _labels(spark, data_dir))
+    return sheet_audits.stage_counts(read_sheets(spark, data_dir))
 
 
 def sheet_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a republished sheet adds, removes or changes."""
-    sheets = read_table(spark, data_dir, "sheets")
-    wide = read_wide_rows(spark, data_dir, distinct=False)
-    return sheet_audits.revision_differences(sheets, wide, _labels(spark, data_dir))
+    return sheet_audits.revision_differences(read_sheets(spark, data_dir))
 
 
 def unparsed_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of text that become missing values, and how often each occurs."""
-    return sheet_audits.unparsed_shapes(read_wide_rows(spark, data_dir), _labels(spark, data_dir))
+    return sheet_audits.unparsed_shapes(read_sheets(spark, data_dir))
 
 
 def recover_local_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures typed with decimal commas, thousands points or percent signs."""
-    return sheet_audits.recovered_numbers(read_wide_rows(spark, data_dir))
+    return sheet_audits.recovered_numbers(read_sheets(spark, data_dir))
 
 
 def unknown_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that match no metric exactly, with the metric that each probably means."""
-    wide = read_wide_rows(spark, data_dir, distinct=False)
-    return sheet_audits.unknown_labels(wide, _labels(spark, data_dir))
+    return sheet_audits.unknown_labels(read_sheets(spark, data_dir))
 
 
 def conflicting_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that one sheet states with different values, and the value that is kept."""
-    return sheet_audits.conflicts(read_wide_rows(spark, data_dir), _labels(spark, data_dir))
+    return sheet_audits.conflicts(read_sheets(spark, data_dir))
 
 
 def rows_dropped_without_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group months lost for lack of the headline index, with the rate lost along with them."""
-    wide = read_wide_rows(spark, data_dir, distinct=False)
-    return sheet_audits.dropped_without_index(wide, _labels(spark, data_dir))
+    return sheet_audits.dropped_without_index(read_sheets(spark, data_dir))

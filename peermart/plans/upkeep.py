@@ -67,8 +67,8 @@ def export_wide_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mart as wide CSV sheets per year and service, and read them back."""
     labels = read_table(spark, data_dir, "metric_labels")
     folder = scratch_folder(spark, "sheets")
-    wide_csv.write_sheets(wide_csv.sheet_lines(read_star(spark, data_dir), labels), folder)
-    return wide_csv.read_sheets(spark, folder)
+    wide_csv.write_sheets(read_star(spark, data_dir), labels, folder)
+    return wide_csv.read_written_sheets(spark, folder)
 
 
 def export_mart_to_database(

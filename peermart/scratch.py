@@ -40,6 +40,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_if_any(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, for rows that are often absent. Spark then drops joins with them."""
+    stored, count = materialize_counting(rows, purpose)
+    return stored if count else stored.limit(0)
+
+
 def materialize_counting(
     rows: DataFrame, purpose: str, condition: str = "true"
 ) -> tuple[DataFrame, int]:

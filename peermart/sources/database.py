@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -108,15 +109,14 @@ def export_star(star: Star, database: Database) -> DataFrame:
     text_type = _DERBY_TEXT if database.url.startswith("jdbc:derby:") else "TEXT"
     run = uuid.uuid4().hex[:8]
     inboxes = {table: f"{table.name}_inbox_{run}" for table in MART_TABLES}
-    database.execute(spark, [_create_inbox(t, inbox, text_type) for t, inbox in inboxes.items()])
+    database.execute(spark, [_create_table(t, inbox, text_type) for t, inbox in inboxes.items()])
     try:
         run_together(
             spark,
             *(partial(database.append, rows.rows(t).select(*t.columns), inboxes[t]) for t in inboxes),
         )
-        declarations = [_create_table(table, text_type) for table in MART_TABLES]
-        moves = [f"INSERT INTO {t.name} SELECT DISTINCT * FROM {inboxes[t]}" for t in MART_TABLES]
-        database.execute(spark, [*declarations, *moves])
+        publishing = (_publish(table, inbox, text_type) for table, inbox in inboxes.items())
+        database.execute(spark, chain.from_iterable(publishing))
     finally:
         database.execute(spark, [f"DROP TABLE {inbox}" for inbox in inboxes.values()])
     return checked.where("NOT keys_hold").select(*FACTS.columns)
@@ -131,20 +131,20 @@ def _with_key_check(star: Star) -> DataFrame:
     return facts
 
 
-def _column_definitions(table: Table, text_type: str) -> list[str]:
-    return [
+def _create_table(table: Table, name: str, text_type: str) -> str:
+    columns = [
         f'"{column}" {text_type if sql_type == "string" else sql_type.upper()}'
         + ("" if column in METRIC_NAMES else " NOT NULL")
         for column, sql_type in table.types.items()
     ]
+    return f"CREATE TABLE {name} ({', '.join(columns)})"
 
 
-def _create_inbox(table: Table, name: str, text_type: str) -> str:
-    return f"CREATE TABLE {name} ({', '.join(_column_definitions(table, text_type))})"
-
-
-def _create_table(table: Table, text_type: str) -> str:
-    parts = [*_column_definitions(table, text_type), f'PRIMARY KEY ("{table.id_column}")']
-    if table is FACTS:
-        parts += [f'FOREIGN KEY ("{t.id_column}") REFERENCES {t.name}' for t in DIMENSIONS]
-    return f"CREATE TABLE {table.name} ({', '.join(parts)})"
+def _publish(table: Table, inbox: str, text_type: str) -> Iterator[str]:
+    """Declare a table and its keys. Building an index over loaded rows beats growing it by row."""
+    yield _create_table(table, table.name, text_type)
+    yield f"INSERT INTO {table.name} SELECT DISTINCT * FROM {inbox}"
+    yield f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.id_column}")'
+    for parent in DIMENSIONS if table is FACTS else ():
+        key = f'FOREIGN KEY ("{parent.id_column}") REFERENCES {parent.name}'
+        yield f"ALTER TABLE {table.name} ADD {key}"

@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 from peermart.model import PREAMBLE_ROWS
 from peermart.sources.formats import Cells, Records, UnreadableFile, csv_records, workbook_records
 
-DECODED_SCHEMA = "source_row int, headers array<string>, cells array<string>, problem string"
+DECODED_SCHEMA = "rows_before int, headers array<string>, rows array<array<string>>, problem string"
 _DECODED_TYPES = {
-    "source_row": pa.int32(),
+    "rows_before": pa.int32(),
     "headers": pa.list_(pa.string()),
-    "cells": pa.list_(pa.string()),
+    "rows": pa.list_(pa.list_(pa.string())),
     "problem": pa.string(),
 }
 
-# The most rows that a task holds at once, whatever the size of the files.
-BUFFERED_ROWS = 20_000
+# These bound the rows that a task holds at once, whatever the size of the files.
+BLOCK_ROWS = 256
+BUFFERED_BLOCKS = 64
 
-DataRows = Iterator[tuple[int, Cells, Cells]]
+Blocks = Iterator[tuple[int, Cells, list[Cells]]]
 
 
 def file_format(path: str = "path") -> Column:
@@ -44,17 +45,19 @@ def decode_files(
     source: str = "content",
     fetch: Callable[[Any], bytes | None] = bytes,
 ) -> DataFrame:
-    """One row per data row of each file: its number, the file's headers and its cells.
+    """The data rows of each file in *blocks*: ``rows``, ``rows_before`` them, and ``headers``.
 
     ``files`` has a ``path`` and a column ``source``, from which ``fetch`` gets the bytes. Its other
-    columns are passed on. A file without data rows gives one row with source_row 0, in which
-    ``problem`` says why it is unreadable, or is null if it is merely empty.
+    columns are passed on. A file without data rows gives one empty block, in which ``problem``
+    says why the file is unreadable, or is null if it is merely empty.
     """
     if preamble_rows < 0:
         raise ValueError("preamble_rows must not be negative")
     passed = files.drop("path", source)
     decode = partial(_decode_batches, fetch=fetch, preamble_rows=preamble_rows)
-    inputs = files.select(F.col(source).alias("_source"), file_format().alias("_format"), *passed.columns)
+    inputs = files.select(
+        F.col(source).alias("_source"), file_format().alias("_format"), *passed.columns
+    )
     return inputs.mapInArrow(decode, f"{passed.schema.toNullable().toDDL()}, {DECODED_SCHEMA}")
 
 
@@ -63,13 +66,13 @@ def _decode_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = (fetch(cell.as_py()) if cell.is_valid else None for cell in batch["_source"])
-        rows = (
-            (index, *row)
+        blocks = (
+            (index, *block)
             for index, (content, kind) in enumerate(zip(contents, batch["_format"].to_pylist()))
-            for row in _decode_file(content, kind, preamble_rows)
+            for block in _decode_file(content, kind, preamble_rows)
         )
         files = batch.drop_columns(["_source", "_format"])
-        for chunk in batched(rows, BUFFERED_ROWS):
+        for chunk in batched(blocks, BUFFERED_BLOCKS):
             indexes, *columns = zip(*chunk)
             decoded = files.take(pa.array(indexes))
             for (name, arrow_type), values in zip(_DECODED_TYPES.items(), columns):
@@ -80,36 +83,37 @@ def _decode_batches(
 def _decode_file(content: bytes | None, kind: str | None, preamble_rows: int) -> Iterator[tuple]:
     """No row of a damaged file may get out, so a long file is checked first and read again."""
     try:
-        rows = _read(content, kind, preamble_rows)
-        buffered = list(islice(rows, BUFFERED_ROWS))
-        has_more = bool(deque(rows, maxlen=1))
+        blocks = _read(content, kind, preamble_rows)
+        buffered = list(islice(blocks, BUFFERED_BLOCKS))
+        has_more = bool(deque(blocks, maxlen=1))
     except UnreadableFile as error:
-        yield 0, None, None, str(error)
+        yield 0, [], [], str(error)
         return
-    if not buffered:
-        yield 0, None, None, None
-    for row in _read(content, kind, preamble_rows) if has_more else buffered:
-        yield *row, None
+    for block in _read(content, kind, preamble_rows) if has_more else buffered:
+        yield *block, None
 
 
-def _read(content: bytes | None, kind: str | None, preamble_rows: int) -> DataRows:
+def _read(content: bytes | None, kind: str | None, preamble_rows: int) -> Blocks:
     if content is None:
         raise UnreadableFile("there is no content")
     if kind == "csv":
-        return _data_rows(csv_records(content), 0)
+        return _blocks(csv_records(content), 0)
     if kind == "ods":
-        return _data_rows(workbook_records(content), preamble_rows)
+        return _blocks(workbook_records(content), preamble_rows)
     raise UnreadableFile("the format is not supported")
 
 
-def _data_rows(records: Records, preamble_rows: int) -> DataRows:
-    """Number the rows after the header that have a cell. Blank runs are never expanded."""
-    headers, rows_to_data, number = [], preamble_rows + 1, 0
+def _blocks(records: Records, preamble_rows: int) -> Blocks:
+    """Gather the rows after the header that have a cell. Blank runs are never expanded."""
+    rows_before, headers, rows = 0, [], []
+    rows_to_data = preamble_rows + 1
     for cells, repeats in records:
         if rows_to_data:
             used = min(repeats, rows_to_data)
             headers, rows_to_data, repeats = cells, rows_to_data - used, repeats - used
-        if any(cells):
-            for _ in range(repeats):
-                number += 1
-                yield number, headers, cells
+        for _ in range(repeats if any(cells) else 0):
+            if len(rows) == BLOCK_ROWS:
+                yield rows_before, headers, rows
+                rows_before, rows = rows_before + BLOCK_ROWS, []
+            rows.append(cells)
+    yield rows_before, headers, rows

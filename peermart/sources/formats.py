@@ -62,8 +62,9 @@ def _csv_fields(text: str, position: int) -> tuple[list[str], int]:
 _OFFICE = "{urn:oasis:names:tc:opendocument:xmlns:office:1.0}"
 _TABLE = "{urn:oasis:names:tc:opendocument:xmlns:table:1.0}"
 _TEXT = "{urn:oasis:names:tc:opendocument:xmlns:text:1.0}"
-_WORKBOOK, _COMMENT = _OFFICE + "spreadsheet", _OFFICE + "annotation"
-_SHEET, _ROW = _TABLE + "table", _TABLE + "table-row"
+_SHEETS = f"*/{_OFFICE}body/{_OFFICE}spreadsheet/{_TABLE}table"
+_ROW, _COMMENT = _TABLE + "table-row", _OFFICE + "annotation"
+_ROW_GROUPS = (_TABLE + "table-header-rows", _TABLE + "table-row-group", _TABLE + "table-rows")
 _CELL, _COVERED_CELL = _TABLE + "table-cell", _TABLE + "covered-table-cell"
 _ROW_REPEATS, _CELL_REPEATS = _TABLE + "number-rows-repeated", _TABLE + "number-columns-repeated"
 _VALUE_TYPE, _VALUE, _DATE = _OFFICE + "value-type", _OFFICE + "value", _OFFICE + "date-value"
@@ -71,6 +72,8 @@ _NUMERIC_TYPES = ("float", "percentage", "currency")
 _PARAGRAPHS = (_TEXT + "p", _TEXT + "h")
 _WHITESPACE = {_TEXT + "s": " ", _TEXT + "tab": "\t", _TEXT + "line-break": "\n"}
 
+XML_PIECE_BYTES = 64 * 1024
+
 # What the zip and XML libraries raise on damaged bytes that are already in memory.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -89,28 +92,45 @@ _DAMAGE = (
 def workbook_records(content: bytes) -> Records:
     """The rows of a workbook's first sheet, without their trailing empty cells.
 
-    The XML is streamed, and read to its end so that damage in later sheets is noticed too.
+    The XML is parsed piece by piece, and finished rows are taken out of the growing tree. It is
+    read to its end, so that damage in later sheets is noticed too.
     """
-    in_workbook, sheets_read, depth = False, 0, 0
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open("content.xml") as xml:
-            for event, element in ElementTree.iterparse(xml, ("start", "end")):
-                tag = element.tag
-                if tag == _ROW and event == "end" and depth == 1:
-                    if sheets_read == 0:
-                        yield _row_cells(element), _repeats(element, _ROW_REPEATS)
-                    element.clear()
-                elif tag == _SHEET and in_workbook:
-                    depth += 1 if event == "start" else -1
-                    sheets_read += depth == 0
-                elif tag == _WORKBOOK:
-                    in_workbook = True
+            while piece := xml.read(XML_PIECE_BYTES):
+                parser.feed(piece)
+                yield from _take_records(document, unfinished=True)
+        parser.close()
+        yield from _take_records(document, unfinished=False)
     except _DAMAGE as error:
         raise UnreadableFile(f"the workbook is damaged: {error}") from error
-    if sheets_read == 0:
+    if document.find(_SHEETS) is None:
         raise UnreadableFile("the document has no sheet")
 
 
+def _take_records(document: ElementTree.Element, unfinished: bool) -> Records:
+    for number, sheet in enumerate(document.findall(_SHEETS)):
+        for row in _take_rows(sheet, unfinished):
+            if number == 0:
+                yield _row_cells(row), _repeats(row, _ROW_REPEATS)
+
+
+def _take_rows(parent: ElementTree.Element, unfinished: bool) -> Iterator[ElementTree.Element]:
+    """Remove and yield the complete rows. The last child of an unfinished parent may still grow."""
+    complete = parent[:-1] if unfinished else parent[:]
+    del parent[: len(complete)]
+    for child in complete:
+        if child.tag == _ROW:
+            yield child
+        elif child.tag in _ROW_GROUPS:
+            yield from _take_rows(child, unfinished=False)
+    if len(parent) and parent[0].tag in _ROW_GROUPS:
+        yield from _take_rows(parent[0], unfinished=True)
+
+
 def _row_cells(row: ElementTree.Element) -> Cells:
     cells, blanks = [], 0
     for cell in row:
@@ -138,8 +158,10 @@ def _inline_text(element: ElementTree.Element) -> str:
         return _WHITESPACE[element.tag] * int(element.get(_TEXT + "c", 1))
     if element.tag == _COMMENT:
         return ""
-    children = "".join(_inline_text(child) + (child.tail or "") for child in element)
-    return (element.text or "") + children
+    parts = [element.text or ""]
+    for child in element:
+        parts += (_inline_text(child), child.tail or "")
+    return "".join(parts)
 
 
 def _repeats(element: ElementTree.Element, attribute: str) -> int:

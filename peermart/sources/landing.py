@@ -74,7 +74,7 @@ class Landing:
         """``decode_files`` for some of the manifest's rows, spread over tasks by their size."""
         total_bytes = manifest.agg(F.sum("size_bytes")).first()[0] or 0
         tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-        files = manifest.drop("size_bytes").repartition(tasks, "file_id")
+        files = manifest.drop("size_bytes").repartition(tasks)
         return decode_files(files, preamble_rows, "stored_as", _TaskFolder(self.folder).read)
 
     def _list_files(self) -> DataFrame:

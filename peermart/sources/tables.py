@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peermart.model import MART_TABLES, METRICS, RAW_METRICS_SCHEMA, SERVICE_CODES, Star
+from peermart.operators.reshape import SheetSet
 
 SCHEMAS = {
     "service_catalog": "service string, source_order int",
@@ -41,6 +42,11 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(*(read_table(spark, data_dir, table.name) for table in MART_TABLES))
 
 
+def read_sheets(spark: SparkSession, data_dir: str) -> SheetSet:
+    names = ("sheets", "sheet_rows", "metric_labels")
+    return SheetSet(*(read_table(spark, data_dir, name) for name in names))
+
+
 def standard_catalog(spark: SparkSession) -> DataFrame:
     """A service_catalog of the built-in service codes."""
     rows = [(code, order) for order, code in enumerate(SERVICE_CODES, start=1)]

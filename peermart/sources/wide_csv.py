@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from peermart.model import GROUP_HEADER, LABEL_HEADER, METRIC_NAMES, Star
 from peermart.operators.joins import lookup_join
-from peermart.operators.star import current_facts, with_month
-from peermart.scratch import scratch_folder
+from peermart.operators.star import with_month
 from peermart.session import run_together
-from peermart.sources.folders import make_folder, subfolders
+from peermart.sources.folders import make_folder
 
 MONTH_COLUMNS = tuple(f"m{month:02d}" for month in range(1, 13))
 
@@ -32,51 +31,51 @@ _SHEET_SCHEMA = (
 
 
 def sheet_lines(star: Star, labels: DataFrame) -> DataFrame:
-    """The current facts as a row per service, year, area, group and metric, a text per month.
+    """One year's current facts as a row per service, area, group and metric, a text per month.
 
-    Months are gathered while the twelve metrics still share a row, so the unpivot is not shuffled.
+    One aggregation both picks each month's last loaded fact and lays the months side by side, while
+    the twelve metrics still share a row. The unpivot by metric follows the only shuffle.
     """
-    keys = ["service_id", "year", "area_id", "group_id", "group_name"]
+    keys = ["service_id", "area_id", "group_id", "group_name"]
     facts = lookup_join(with_month(star.facts, star.months), star.groups, ["group_id"])
     facts = lookup_join(facts, star.services, ["service_id"], "left_semi")
-    texts = ", ".join(f"string({name})" for name in METRIC_NAMES)
-    # A year has twelve months, which bounds the collected list.
-    by_month = F.expr(f"map_from_entries(collect_list(struct(month, array({texts})))) AS months")
-    years = current_facts(facts, by=["year", "month", "group_name"]).groupBy(*keys).agg(by_month)
-    cells = [
-        f"try_element_at(months, {month})[position] AS {column}"
+    last_loaded = [
+        F.expr(f"max_by(figures, fact_id) FILTER (WHERE month = {month}) AS {column}")
         for month, column in enumerate(MONTH_COLUMNS, start=1)
     ]
+    texts = F.expr(f"array({', '.join(f'string({name})' for name in METRIC_NAMES)})")
     return (
-        years.select("*", F.posexplode(F.lit(list(METRIC_NAMES))).alias("position", "metric"))
+        facts.withColumn("figures", texts)
+        .groupBy(*keys)
+        .agg(*last_loaded)
+        .select("*", F.posexplode(F.lit(list(METRIC_NAMES))).alias("position", "metric"))
         .join(F.broadcast(labels), "metric")
-        .selectExpr(*keys, "label", *cells)
+        .selectExpr(*keys, "label", *(f"{name}[position] AS {name}" for name in MONTH_COLUMNS))
         .dropna(how="all", subset=list(MONTH_COLUMNS))
     )
 
 
-def write_sheets(lines: DataFrame, folder: str) -> None:
-    """Write ``sheet_lines`` under ``year=<year>/service_id=<id>``, headed like the source sheets.
+def write_sheets(star: Star, labels: DataFrame, folder: str) -> None:
+    """Publish a mart under ``year=<year>/service_id=<id>``, headed like the source sheets.
 
-    Each year has other month headers and so needs a write of its own. The lines are computed once
-    and split by year beforehand. Existing years are not overwritten.
+    Each year has other month headers, and so is a write of its own that reads only its months.
+    Years that exist in the folder are not overwritten.
     """
-    spark = lines.sparkSession
-    by_year = scratch_folder(spark, "sheet-lines")
-    lines.write.partitionBy("year").parquet(by_year)
 
-    def write_year(partition: str) -> None:
-        year = int(partition.removeprefix("year="))
-        months = {column: f"{year:04d}-{column[1:]}" for column in MONTH_COLUMNS}
-        rows = spark.read.schema(f"{_SHEET_SCHEMA}, service_id bigint").parquet(f"{by_year}/{partition}")
-        headed = rows.withColumnsRenamed({"group_name": GROUP_HEADER, "label": LABEL_HEADER, **months})
-        headed.write.partitionBy("service_id").csv(f"{folder}/{partition}", lineSep="\n", **_DIALECT)
+    def write_year(year: int, month_ids: list[int]) -> None:
+        facts = star.facts.where(F.col("month_id").isin(month_ids))
+        headers = {column: f"{year:04d}-{column[1:]}" for column in MONTH_COLUMNS}
+        headers |= {"group_name": GROUP_HEADER, "label": LABEL_HEADER}
+        lines = sheet_lines(star._replace(facts=facts), labels).withColumnsRenamed(headers)
+        lines.write.partitionBy("service_id").csv(f"{folder}/year={year}", lineSep="\n", **_DIALECT)
 
+    spark = star.facts.sparkSession
+    years = star.months.groupBy("year").agg(F.collect_list("month_id")).collect()
     make_folder(spark, folder)
-    run_together(spark, *(partial(write_year, partition) for partition in subfolders(spark, by_year)))
+    run_together(spark, *(partial(write_year, *year) for year in years))
 
 
-def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
+def read_written_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Read all years written by ``write_sheets``, with the months as m01 to m12."""
     reader = spark.read.schema(f"{_SHEET_SCHEMA}, year int, service_id bigint")
     sheets = reader.csv(folder, multiLine=True, lineSep="\n", **_DIALECT)

@@ -63,7 +63,7 @@ class SheetTidying(StreamJob):
         self._tidy = KeyedTable(spark, f"{folder}/tidy", self._SCHEMA, keys)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        wide = reshape.sheet_wide_rows(self._sheets, rows)
+        wide = reshape.SheetSet(self._sheets, rows, self._labels).wide_rows()
         return reshape.with_year_and_month(reshape.tidy(wide, self._labels))
 
     def store(self, batch: DataFrame, number: int) -> None:
