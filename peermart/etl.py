@@ -24,7 +24,7 @@ from peermart.operators import files, merging, reshape, staging
 from peermart.operators.loading import Load, prepare_load
 from peermart.scratch import materialize
 from peermart.session import require_settings
-from peermart.sources.folders import read_folders
+from peermart.sources.folders import NumberedOutputs
 from peermart.sources.landing import Landing
 from peermart.sources.mart import Mart
 from peermart.sources.tables import standard_catalog, standard_labels
@@ -68,14 +68,14 @@ class FileLoader:
 
     def outcomes(self) -> DataFrame:
         """The audit table: the status and row counts of every finished file."""
-        return self.mart.log("file_outcomes").read(OUTCOME_SCHEMA)
+        return self._finished.read(OUTCOME_SCHEMA)
 
     def prepare(self, manifest: DataFrame) -> FileLoad | None:
         """Decode and reshape the manifest's unfinished files; None if there are none."""
-        pending = manifest.join(self.outcomes(), "file_id", "left_anti").dropDuplicates(["file_id"])
+        pending = manifest.join(self.outcomes(), "file_id", "left_anti")
         if pending.isEmpty():
             return None
-        return self._prepare(pending, self.mart.log("file_outcomes").next_number())
+        return self._prepare(pending, self._finished.next_number())
 
     def store_members(self, prepared: FileLoad) -> None:
         merging.store_members(self.mart, prepared.load, prepared.number)
@@ -83,25 +83,34 @@ class FileLoader:
     def store_facts(self, prepared: FileLoad) -> None:
         last_fact_id = F.lit(prepared.load.last_fact_id).cast("bigint").alias("last_fact_id")
         started = prepared.outcomes.select("file_id", last_fact_id)
-        self.mart.log("started_files").write(started, prepared.number)
-        merging.store_facts(self.mart, prepared.load.additions.facts)
-        self.mart.log("file_outcomes").write(prepared.outcomes, prepared.number)
+        self._started.write(started, prepared.number)
+        self.mart.append(FACTS, prepared.load.additions.facts)
+        self._finished.write(prepared.outcomes, prepared.number)
+
+    @property
+    def _started(self) -> NumberedOutputs:
+        return self.mart.log("started_files")
+
+    @property
+    def _finished(self) -> NumberedOutputs:
+        return self.mart.log("file_outcomes")
 
     def _finish_stopped_run(self) -> None:
-        number = self.mart.log("file_outcomes").next_number()
-        folder = self.mart.log("started_files").complete().get(number)
-        if folder is None:
+        number = self._finished.next_number()
+        if self._started.next_number() <= number:
             return
-        started = read_folders(self.mart.spark, [folder], _STARTED_SCHEMA)
+        started = self._started.read_last(_STARTED_SCHEMA)
         last_fact_id = started.first().last_fact_id
         same_files = self.landing.manifest().join(started, "file_id", "left_semi")
-        prepared = self._prepare(same_files.dropDuplicates(["file_id"]), number, last_fact_id)
+        prepared = self._prepare(same_files, number, last_fact_id)
         stored = self.mart.read(FACTS).where(F.col("fact_id") > last_fact_id)
         missing = prepared.load.additions.facts.join(stored, "fact_id", "left_anti")
-        merging.store_facts(self.mart, missing)
-        self.mart.log("file_outcomes").write(prepared.outcomes, number)
+        self.mart.append(FACTS, missing)
+        self._finished.write(prepared.outcomes, number)
 
-    def _prepare(self, manifest: DataFrame, number: int, last_fact_id: int | None = None) -> FileLoad:
+    def _prepare(
+        self, manifest: DataFrame, number: int, last_fact_id: int | None = None
+    ) -> FileLoad:
         file_order = list(dict.fromkeys(["source_order", *self.file_order, "file_id"]))
         keys = [*file_order, "service", "area_id"]
         readable = files.withhold_unsupported(manifest, self.catalog, "stored_as")

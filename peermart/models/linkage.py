@@ -9,6 +9,7 @@ how true and false pairs tend to be graded (Fellegi and Sunter, 1969; Winkler, 1
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ from peermart.session import run_together
 
 _MARKET = ["service_id", "area_id"]
 
+# Names that differ by more edits than this are simply different.
+_FEW_EDITS = 6
+
 
 @dataclass(frozen=True)
 class _Evidence:
@@ -48,7 +52,7 @@ class _Evidence:
 
 
 _EVIDENCE = (
-    _Evidence("names_apart", (0,), (7, 3), (0.2, 9.8)),
+    _Evidence("name_edits", (2, _FEW_EDITS), (6, 1, 3), (0.2, 0.3, 9.5)),
     _Evidence("months_together", (0.05,), (9.9, 0.1), (4, 6)),
     _Evidence("markets_apart", (0.4, 0.5), (6, 3.5, 0.5), (0.5, 2, 7.5)),
     _Evidence("size_step", (0.05, 0.15, 0.4), (6, 3, 0.9, 0.1), (0.5, 1, 2, 6.5)),
@@ -65,32 +69,19 @@ def link_companies(star: Star, min_probability: float = 0.95) -> DataFrame:
     """
     names = star.groups.groupBy("group_name").agg(F.min("group_id").alias("name_id"))
     names = materialize(names.withColumn("folded", fold_name(F.col("group_name"))), "names")
-    members = lookup_join(star.groups, names.drop("folded"), ["group_name"])
-    series = materialize(_series(star, materialize(members.drop("group_name"), "members")), "series")
+    members = materialize(lookup_join(star.groups, names.drop("folded"), ["group_name"]), "members")
+    series = materialize(_series(star, members.drop("group_name")), "series")
     spelled_alike, handing_over = run_together(
         series.sparkSession, lambda: _spelled_alike(names), lambda: _handing_over(series)
     )
-    pairs = materialize(_graded(spelled_alike.union(handing_over), names, series), "graded-pairs")
-    links = _with_probability(pairs).where(F.col("probability") >= min_probability)
-    roots = connected_components(links.select("a", "b")).toDF("name_id", "root")
-    best_links = (
-        links.select(F.explode(F.array("a", "b")).alias("name_id"), "probability")
-        .groupBy("name_id")
-        .agg(F.max("probability").alias("link_probability"))
-    )
-    linked = lookup_join(members, materialize(best_links.join(roots, "name_id", "left"), "links"), ["name_id"], "left")
-    linked = linked.withColumn("company_id", F.coalesce("root", "name_id"))
-    companies = linked.groupBy("company_id").agg(
-        F.min_by("group_name", "group_id").alias("company_name"), F.count("*").alias("members")
-    )
-    return lookup_join(linked, materialize(companies, "companies"), ["company_id"]).select(
-        "group_id", "group_name", "company_id", "company_name", "members", "link_probability"
-    )
+    pairs = _pairs(spelled_alike.union(handing_over), names, series)
+    scored = _with_probability(materialize(_graded(pairs, series), "graded-pairs"))
+    return _companies(members, scored.where(F.col("probability") >= min_probability))
 
 
 def by_company(star: Star, companies: DataFrame) -> Star:
     """The mart with every member under its company's name, so that reports see whole series."""
-    return star._replace(groups=companies.select("group_id", F.col("company_name").alias("group_name")))
+    return star._replace(groups=companies.selectExpr("group_id", "company_name AS group_name"))
 
 
 def _series(star: Star, name_ids: DataFrame) -> DataFrame:
@@ -117,48 +108,66 @@ def _series(star: Star, name_ids: DataFrame) -> DataFrame:
 def _spelled_alike(names: DataFrame) -> DataFrame:
     """Each name with the oldest that folds like it, and those oldest ones where they are near."""
     oldest = names.groupBy("folded").agg(F.min("name_id").alias("oldest"))
-    near = materialize(near_names(oldest.select(F.col("folded").alias("name"))), "near")
-    near = lookup_join(lookup_join(near, oldest.toDF("name_a", "a"), ["name_a"]), oldest.toDF("name_b", "b"), ["name_b"])
-    return lookup_join(names, oldest, ["folded"]).select("name_id", "oldest").union(near.select("a", "b"))
+    equal = lookup_join(names, oldest, ["folded"]).select("name_id", "oldest")
+    near = materialize(near_names(oldest.selectExpr("folded AS name")), "near")
+    near = lookup_join(near, oldest.toDF("name_a", "a"), ["name_a"])
+    near = lookup_join(near, oldest.toDF("name_b", "b"), ["name_b"])
+    return equal.union(near.select("a", "b"))
 
 
 def _handing_over(series: DataFrame) -> DataFrame:
     """Neighbours by size among the series that stop or start in a market at one turn of a month."""
-    turns = series.selectExpr(
-        "name_id",
-        *_MARKET,
-        "stack(2, record.first, record.first_size, record.last + 1, record.last_size) AS (turn, size)",
+    following = F.transform("months", lambda month: month + 1)
+    starts, stops = F.array_except("months", following), F.array_except(following, "months")
+    size = F.expr("CASE turn WHEN first THEN first_size WHEN last + 1 THEN last_size ELSE size END")
+    turns = (
+        series.select("name_id", *_MARKET, "record.*")
+        .withColumn("turn", F.explode(F.concat(starts, stops)))
+        .select("name_id", *_MARKET, "turn", size.alias("size"))
     )
     block = [*_MARKET, "turn"]
     ranked = number_rows(turns, [*block, "size", "name_id"], "place")
-    above = ranked.select(*block, (F.col("place") - 1).alias("place"), F.col("name_id").alias("other"))
-    return ranked.join(above, [*block, "place"]).select("name_id", "other")
+    larger = ranked.selectExpr(*block, "place - 1 AS place", "name_id AS neighbour")
+    return ranked.join(larger, [*block, "place"]).select("name_id", "neighbour")
 
 
-def _graded(candidates: DataFrame, names: DataFrame, series: DataFrame) -> DataFrame:
-    """The ``grades`` of the candidates that share a market.
+def _pairs(candidates: DataFrame, names: DataFrame, series: DataFrame) -> DataFrame:
+    """The distinct candidates as ``a`` and ``b``, where ``a`` has the fewer ``markets``.
 
-    Pairs are expanded by the markets of the name that has fewer, so a national group's thousands
-    of markets are not repeated for each of its local neighbours.
+    Pairs are later expanded by the markets of ``a``. A national group's thousands of markets are
+    thus not repeated for each of its local neighbours.
     """
-    reach = series.groupBy("name_id").agg(F.count("*").alias("markets")).join(names, "name_id")
-    reach = materialize(reach.select("name_id", F.struct("markets", "name_id", "folded").alias("side")), "reach")
-    pairs = materialize(candidates.toDF("x", "y").where("x != y"), "candidates")
-    pairs = lookup_join(lookup_join(pairs, reach.toDF("x", "p"), ["x"]), reach.toDF("y", "q"), ["y"])
-    pairs = pairs.selectExpr(
+    sides = (
+        series.groupBy("name_id")
+        .agg(F.count("*").alias("markets"))
+        .join(names, "name_id")
+        .select("name_id", F.struct("markets", "name_id", "folded").alias("side"))
+    )
+    sides, pairs = run_together(
+        series.sparkSession,
+        partial(materialize, sides, "sides"),
+        partial(materialize, candidates.toDF("x", "y").where("x != y").distinct(), "candidates"),
+    )
+    pairs = lookup_join(pairs, sides.toDF("x", "p"), ["x"])
+    pairs = lookup_join(pairs, sides.toDF("y", "q"), ["y"]).selectExpr(
         "least(p, q).name_id AS a",
         "greatest(p, q).name_id AS b",
         "least(p, q).markets AS markets",
-        "int(levenshtein(p.folded, q.folded, 2) < 0) AS names_apart",
+        f"levenshtein(p.folded, q.folded, {_FEW_EDITS}) AS name_edits",
     )
+    return materialize(pairs.replace(-1, _FEW_EDITS + 1, "name_edits").distinct(), "pairs")
+
+
+def _graded(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """The ``grades`` of the pairs that share a market."""
     size_step = (
         "CASE WHEN x.last < y.first THEN x.last_size - y.first_size"
         " WHEN y.last < x.first THEN y.last_size - x.first_size ELSE x.size - y.size END"
     )
     return (
-        lookup_join(series.toDF("a", *_MARKET, "x"), materialize(pairs.distinct(), "pairs"), ["a"])
+        lookup_join(series.toDF("a", *_MARKET, "x"), pairs, ["a"])
         .join(series.toDF("b", *_MARKET, "y"), ["b", *_MARKET])
-        .groupBy("a", "b", "markets", "names_apart")
+        .groupBy("a", "b", "markets", "name_edits")
         .agg(
             F.expr(
                 "sum(size(array_intersect(x.months, y.months)))"
@@ -174,8 +183,26 @@ def _graded(candidates: DataFrame, names: DataFrame, series: DataFrame) -> DataF
     )
 
 
+def _companies(members: DataFrame, links: DataFrame) -> DataFrame:
+    roots = connected_components(links.select("a", "b")).toDF("name_id", "root")
+    linked_names = (
+        links.select(F.explode(F.array("a", "b")).alias("name_id"), "probability")
+        .groupBy("name_id")
+        .agg(F.max("probability").alias("link_probability"))
+        .join(roots, "name_id", "left")
+    )
+    linked = lookup_join(members, materialize(linked_names, "linked-names"), ["name_id"], "left")
+    linked = linked.withColumn("company_id", F.coalesce("root", "name_id"))
+    companies = linked.groupBy("company_id").agg(
+        F.min_by("group_name", "group_id").alias("company_name"), F.count("*").alias("members")
+    )
+    return lookup_join(linked, materialize(companies, "companies"), ["company_id"]).select(
+        "group_id", "group_name", "company_id", "company_name", "members", "link_probability"
+    )
+
+
 def _with_probability(pairs: DataFrame) -> DataFrame:
-    """Learn from the count of each combination of grades, of which there are under 3,000."""
+    """Learn from the count of each combination of grades, of which there are under 4,000."""
     tally = sorted(pairs.groupBy("grades").count().collect())
     grades = np.array([row["grades"] for row in tally], dtype=int).reshape(-1, len(_EVIDENCE))
     probabilities = _match_probabilities(grades, np.array([row["count"] for row in tally]))

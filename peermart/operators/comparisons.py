@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peermart.functions.numbers import percent_change
 from peermart.functions.periods import month_number
-from peermart.model import REPORT_METRIC, Star
+from peermart.functions.text import fold_name
+from peermart.model import PEERS, REPORT_METRIC, Star
 from peermart.operators import trends
 from peermart.operators.joins import lookup_join
 from peermart.operators.medians import summarize
 from peermart.operators.ordering import top_rows
+from peermart.operators.star import with_month
 from peermart.scratch import materialize
 
 # Differences below this many percentage points are noise of floating-point arithmetic.
@@ -62,17 +66,21 @@ def gaps_of_largest_groups(star: Star, count: int = 8, metric: str = REPORT_METR
     )
 
 
-def weighted_gaps(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
-    """Means, changes and gaps in which every fact and group weighs as much as its lines."""
+def weighted_means(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
+    """Per period and group_name: total_lines, and a mean_rate in which facts weigh as their lines."""
     values = star.facts.where(f"{metric} IS NOT NULL AND active_lines > 0").selectExpr(
         "*", "active_lines AS total_lines", f"{metric} * active_lines AS weighted_total"
     )
-    means = trends.name_totals(values, star, ["total_lines", "weighted_total"]).selectExpr(
+    return trends.name_totals(values, star, ["total_lines", "weighted_total"]).selectExpr(
         "period",
         "group_name",
         "cast(total_lines AS decimal(38,0)) AS total_lines",
         "double(weighted_total) / double(total_lines) AS mean_rate",
     )
+
+
+def weighted_gaps(means: DataFrame) -> DataFrame:
+    """Changes of ``weighted_means``, and gaps to a market in which groups weigh as their lines."""
     changes = trends.with_changes(means).select(*means.columns, "change_pct")
     weight = F.when(F.isnotnull("change_pct"), F.col("total_lines").cast("double"))
     market = changes.groupBy("period").agg(
@@ -83,6 +91,71 @@ def weighted_gaps(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
     return compared.withColumn("gap", F.col("market_change") - F.col("change_pct"))
 
 
+def market_breakdown(means: DataFrame) -> DataFrame:
+    """Why the market's ``weighted_means`` moved from each calendar month to the next.
+
+    The step in points is the sum of four parts (Griliches and Regev, 1995): groups changing their
+    own rate, lines shifting between groups, groups entering, and groups leaving.
+    """
+    figures = "struct(double(total_lines) AS lines, mean_rate AS rate)"
+    turns = (
+        means.selectExpr("period", "group_name", f"{figures} AS figures", "explode(array(0, 1)) AS ago")
+        .groupBy(F.add_months("period", "ago").alias("period"), "group_name")
+        .agg(
+            *[
+                F.expr(f"max(figures.{field}) FILTER (WHERE ago = {ago}) AS {side}_{field}")
+                for ago, side in enumerate(("new", "old"))
+                for field in ("lines", "rate")
+            ]
+        )
+    )
+    market = turns.groupBy("period").agg(
+        F.sum("old_lines").alias("old_total"),
+        F.sum("new_lines").alias("new_total"),
+        F.expr("sum(old_lines * old_rate) / sum(old_lines) AS previous_rate"),
+        F.expr("sum(new_lines * new_rate) / sum(new_lines) AS market_rate"),
+    )
+    parts = {
+        "own_change": "(old_share + new_share) / 2 * (new_rate - old_rate)",
+        "line_shift": "(new_share - old_share) * ((old_rate + new_rate) / 2 - midpoint)",
+        "entries": "if(old_share IS NULL, new_share * (new_rate - midpoint), NULL)",
+        "exits": "if(new_share IS NULL, old_share * (midpoint - old_rate), NULL)",
+    }
+    # The market has one row per calendar month.
+    return (
+        turns.join(F.broadcast(market.dropna()), "period")
+        .selectExpr(
+            "*",
+            "old_lines / old_total AS old_share",
+            "new_lines / new_total AS new_share",
+            "(previous_rate + market_rate) / 2 AS midpoint",
+        )
+        .groupBy("period", "previous_rate", "market_rate")
+        .agg(*[F.expr(f"zeroifnull(sum({part})) AS {name}") for name, part in parts.items()])
+    )
+
+
+def peer_spellings(star: Star, peers: Sequence[str] = PEERS, metric: str = REPORT_METRIC) -> DataFrame:
+    """Each stored spelling of each peer, with its facts. The report counts only the exact one."""
+    wanted = star.groups.sparkSession.range(1).select(F.explode(F.lit(list(peers))).alias("peer"))
+    wanted = F.broadcast(wanted.withColumn("folded", fold_name(F.col("peer"))))
+    members = star.groups.withColumn("folded", fold_name(F.col("group_name"))).join(wanted, "folded")
+    usage = (
+        with_month(star.facts.where(F.isnotnull(metric)), star.months)
+        .groupBy("group_id")
+        .agg(F.count("*").alias("facts"), F.min("period").alias("first"), F.max("period").alias("last"))
+    )
+    return (
+        members.join(usage, "group_id", "left")
+        .groupBy("peer", "group_name", F.expr("group_name = peer AS in_report"))
+        .agg(
+            F.zeroifnull(F.sum("facts")).alias("facts"),
+            F.min("first").alias("first_period"),
+            F.max("last").alias("last_period"),
+        )
+    )
+
+
 def top_movers(changes: DataFrame, count: int = 5) -> DataFrame:
     """Per period, the ``count`` strongest rises and falls. Ties go to the lower name."""
     movement = F.round("change_pct", _NOISE_DECIMALS)

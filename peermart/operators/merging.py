@@ -1,7 +1,8 @@
 """Ways of bringing a prepared load into a mart: append, append new grains, upsert and backfill.
 
 Each stores the new members first, so that no fact ever refers to a missing one. Those that change
-stored facts read and rewrite only the months that the load delivers.
+stored facts read and rewrite only the months that the load delivers. An empty load writes
+nothing.
 """
 
 from __future__ import annotations
@@ -47,15 +48,11 @@ def store_members(mart: Mart, load: Load, number: int | None = None) -> None:
     )
 
 
-def store_facts(mart: Mart, facts: DataFrame) -> None:
-    """Append facts in a single write, which makes no file if there are none."""
-    mart.append(FACTS, facts)
-
-
 def append(mart: Mart, load: Load) -> None:
     """Append every candidate fact, also where its grain is stored already."""
     store_members(mart, load)
-    store_facts(mart, load.additions.facts)
+    if load.has_facts:
+        mart.append(FACTS, load.additions.facts)
 
 
 def append_new_grains(mart: Mart, load: Load) -> None:
@@ -64,7 +61,8 @@ def append_new_grains(mart: Mart, load: Load) -> None:
     candidates = load.additions.facts.select(*FACTS.columns)
     stored_grains = in_months_of(mart.read(FACTS), load.rows).select(*GRAIN).distinct()
     firsts = earliest(candidates, GRAIN, ["fact_id"])
-    store_facts(mart, firsts.join(stored_grains, list(GRAIN), "left_anti"))
+    if load.has_facts:
+        mart.append(FACTS, firsts.join(stored_grains, list(GRAIN), "left_anti"))
 
 
 def upsert(mart: Mart, load: Load) -> DataFrame:
@@ -84,7 +82,8 @@ def upsert(mart: Mart, load: Load) -> DataFrame:
     )
     merged = materialize(merged.select("action", *FACTS.columns), "merged")
     untouched = lookup_join(stored, merged.select(*GRAIN), GRAIN, "left_anti")
-    mart.replace_months(untouched.unionByName(merged.drop("action")))
+    if load.has_facts:
+        mart.replace_months(untouched.unionByName(merged.drop("action")))
     return merged.select("fact_id", "action")
 
 
@@ -99,7 +98,8 @@ def replace_slices(mart: Mart, load: Load) -> DataFrame:
     winners = materialize(candidates.groupBy(*SLICE).agg(last_batch), "winning-batches")
     delivered = lookup_join(candidates, winners, [*SLICE, "batch_id"], "left_semi")
     untouched = lookup_join(in_months_of(mart.read(FACTS), winners), winners, SLICE, "left_anti")
-    mart.replace_months(untouched.unionByName(delivered.select(*FACTS.columns)))
+    if load.has_facts:
+        mart.replace_months(untouched.unionByName(delivered.select(*FACTS.columns)))
     return winners
 
 

@@ -33,13 +33,14 @@ def near_names(names: DataFrame, max_distance: int = 2) -> DataFrame:
     roles = ", ".join(["struct(true, 0)", *(f"struct(false, {n})" for n in range(max_distance + 1))])
     entries = spread(names).selectExpr("name", f"inline(array({roles})) AS (is_pivot, surplus)")
     entries = entries.selectExpr("*", "name AS rest", "bigint(length(name) - surplus) AS block")
-    settled, crowded_blocks = [], None
-    while crowded_blocks != 0:
+    settled = []
+    while True:
         entries = materialize(_cut(entries, max_distance), "name-blocks")
-        crowded, crowded_blocks = materialize_counting(_crowded(entries, max_distance), "crowded")
+        crowded, to_cut = materialize_counting(_crowded(entries, max_distance), "crowded", "has_pivot")
         settled.append(lookup_join(entries, crowded, ["block"], "left_anti"))
-        if crowded_blocks:
-            entries = lookup_join(entries, crowded, ["block"], "left_semi")
+        if not to_cut:
+            break
+        entries = lookup_join(entries, crowded.where("has_pivot"), ["block"], "left_semi")
     blocks = reduce(DataFrame.unionByName, settled)
     pivots = blocks.where("is_pivot").selectExpr("block", "name AS name_a")
     others = blocks.where("NOT is_pivot").selectExpr("block", "name AS name_b", "surplus")
@@ -83,11 +84,18 @@ def _cut(entries: DataFrame, edits: int) -> DataFrame:
 
 
 def _crowded(entries: DataFrame, edits: int) -> DataFrame:
-    """The blocks to cut again. Pivots with no more than ``edits`` characters left are all near."""
-    comparisons = F.count_if("is_pivot").cast("double") * F.count_if(~F.col("is_pivot"))
-    can_be_cut = F.min(F.length("rest")) > edits
-    sized = entries.groupBy("block").agg(((comparisons > BLOCK_COMPARISONS) & can_be_cut).alias("crowded"))
-    return sized.where("crowded").select("block")
+    """The blocks too large to compare in one task. One without a pivot can simply be dropped.
+
+    Pivots with no more than ``edits`` characters left are all near, so cutting them gains nothing.
+    """
+    blocks = entries.groupBy("block").agg(
+        F.expr("count_if(is_pivot) AS pivots"),
+        F.expr("count_if(NOT is_pivot) AS others"),
+        F.expr("min(length(rest) - surplus) AS span"),
+    )
+    return blocks.where(
+        f"double(greatest(pivots, 1)) * others > {BLOCK_COMPARISONS} AND span > {edits}"
+    ).selectExpr("block", "pivots > 0 AS has_pivot")
 
 
 def similar_members(groups: DataFrame, max_distance: int = 2) -> DataFrame:

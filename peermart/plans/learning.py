@@ -36,3 +36,12 @@ def segment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_renamed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company behind each member, judged by names, markets and continuity of figures."""
     return linkage.link_companies(read_star(spark, data_dir))
+
+
+def company_peer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly changes and gaps per linked company, whose series a new name does not break."""
+    star = read_star(spark, data_dir)
+    means = trends.group_means(linkage.by_company(star, linkage.link_companies(star)))
+    return trends.with_market_gap(trends.with_changes(means)).selectExpr(
+        "period", "group_name AS company_name", "facts", "change_pct", "mean_change", "gap"
+    )

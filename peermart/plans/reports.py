@@ -66,7 +66,17 @@ def peer_gap_largest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_peer_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison weighted by lines in service, so that tiny groups do not move the market."""
-    return comparisons.weighted_gaps(read_star(spark, data_dir))
+    return comparisons.weighted_gaps(comparisons.weighted_means(read_star(spark, data_dir)))
+
+
+def market_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's step in the weighted market rate: own changes, shifts, entries and exits."""
+    return comparisons.market_breakdown(comparisons.weighted_means(read_star(spark, data_dir)))
+
+
+def peer_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings under which each peer is stored, and the facts that its column thus misses."""
+    return comparisons.peer_spellings(read_star(spark, data_dir))
 
 
 def restatement_effect_on_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """The results of the peer comparisons, in DuckDB SQL."""
 
-from peermart.model import METRIC_NAMES
+from peermart.model import METRIC_NAMES, PEERS
 from peermart.plans.shared_sql import (
     NAMED_FACTS,
     PEER_COLUMNS,
     STAGED_ROWS,
     changes_sql,
+    folded_sql,
     rate_changes_sql,
 )
 
@@ -73,16 +74,18 @@ FROM gaps JOIN ranked USING (group_name)
 WHERE year = year(period) AND place <= 8
 """
 
-WEIGHTED_PEER_GAP = f"""
-WITH {NAMED_FACTS},
+_WEIGHTED_MEANS = f"""
+{NAMED_FACTS},
 means AS (
     SELECT period, group_name, sum(active_lines) AS total_lines,
         sum(answered_5d_rate::DECIMAL(20, 4) * active_lines)::DOUBLE / total_lines AS mean_rate
     FROM named
     WHERE answered_5d_rate IS NOT NULL AND active_lines > 0
     GROUP BY period, group_name
-),
-{changes_sql()}
+)"""
+
+WEIGHTED_PEER_GAP = f"""
+WITH {_WEIGHTED_MEANS}, {changes_sql()}
 SELECT period, group_name, total_lines, mean_rate, change_pct,
     sum(change_pct * total_lines) OVER market
         / sum(total_lines) FILTER (change_pct IS NOT NULL) OVER market AS market_change,
@@ -91,6 +94,36 @@ FROM changes
 WINDOW market AS (PARTITION BY period)
 """
 
+MARKET_CHANGE_BREAKDOWN = f"""
+WITH {_WEIGHTED_MEANS},
+later AS (SELECT *, total_lines / sum(total_lines) OVER (PARTITION BY period) AS share FROM means),
+earlier AS (SELECT * REPLACE ((period + INTERVAL 1 MONTH)::DATE AS period) FROM later),
+turns AS (
+    SELECT period, e.share AS s0, l.share AS s1, e.mean_rate AS r0, l.mean_rate AS r1,
+        (sum(e.share * e.mean_rate) OVER market + sum(l.share * l.mean_rate) OVER market) / 2 AS mid
+    FROM earlier e FULL JOIN later l USING (period, group_name)
+    WINDOW market AS (PARTITION BY period)
+)
+SELECT period, sum(s0 * r0) AS previous_rate, sum(s1 * r1) AS market_rate,
+    coalesce(sum((s0 + s1) * (r1 - r0)) / 2, 0) AS own_change,
+    coalesce(sum((s1 - s0) * ((r0 + r1) / 2 - mid)), 0) AS line_shift,
+    coalesce(sum(s1 * (r1 - mid)) FILTER (s0 IS NULL), 0) AS entries,
+    market_rate - previous_rate - own_change - line_shift - entries AS exits
+FROM turns
+WHERE mid IS NOT NULL
+GROUP BY period
+"""
+
+PEER_NAME_COVERAGE = f"""
+WITH {NAMED_FACTS}, peers AS (SELECT unnest({list(PEERS)}) AS peer)
+SELECT peer, g.group_name, g.group_name = peer AS in_report, count(fact_id) AS facts,
+    min(period) AS first_period, max(period) AS last_period
+FROM peers
+JOIN dim_group g ON {folded_sql("g.group_name")} = {folded_sql("peer")}
+LEFT JOIN named f ON f.group_id = g.group_id AND answered_5d_rate IS NOT NULL
+GROUP BY peer, g.group_name
+"""
+
 RESTATEMENT_EFFECT_ON_MARKET = f"""
 WITH {STAGED_ROWS},
 versions AS (

@@ -53,7 +53,7 @@ def decode_files(
     """
     if preamble_rows < 0:
         raise ValueError("preamble_rows must not be negative")
-    passed = files.drop("path", source)
+    passed = files.drop(source)
     decode = partial(_decode_batches, fetch=fetch, preamble_rows=preamble_rows)
     inputs = files.select(
         F.col(source).alias("_source"), file_format().alias("_format"), *passed.columns

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,9 +38,8 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def read_folders(spark: SparkSession, folders: Iterable[str], schema: str) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """The Parquet rows of any number of folders, also of none."""
-    folders = list(folders)
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*folders)
@@ -56,32 +56,41 @@ class NumberedOutputs:
     spark: SparkSession
     root: str
 
-    def complete(self) -> dict[int, str]:
-        """The folder of each complete output, by ascending number."""
-        folders = {}
-        for name in subfolders(self.spark, self.root):
-            number = name.partition("-")[0]
-            if number.isdigit() and exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                folders[int(number)] = f"{self.root}/{name}"
-        return dict(sorted(folders.items()))
+    def newest_first(self) -> Iterator[tuple[int, str]]:
+        """The number and folder of each complete output. Markers are checked only as needed."""
+        names = [name for name in subfolders(self.spark, self.root) if name[:1].isdigit()]
+        for number, attempts in groupby(reversed(names), lambda name: int(name.partition("-")[0])):
+            for folder in (f"{self.root}/{name}" for name in attempts):
+                if exists(self.spark, f"{folder}/_SUCCESS"):
+                    yield number, folder
+                    break
+
+    def folders(self) -> list[str]:
+        """The folders of all complete outputs, oldest first."""
+        return [folder for _, folder in self.newest_first()][::-1]
+
+    def last(self) -> tuple[int, str | None]:
+        """The number and folder of the last complete output; -1 and None if there is none."""
+        return next(self.newest_first(), (-1, None))
 
     def next_number(self) -> int:
-        return max(self.complete(), default=-1) + 1
+        return self.last()[0] + 1
 
     def write(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> str:
         """Write output ``number``, by default the next one, and return its folder."""
         number = self.next_number() if number is None else number
-        folder = f"{self.root}/{number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/{number:010d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by))
         return folder
 
     def read(self, schema: str) -> DataFrame:
         """The rows of all complete outputs."""
-        return read_folders(self.spark, self.complete().values(), schema)
+        return read_folders(self.spark, self.folders(), schema)
 
     def read_last(self, schema: str) -> DataFrame:
         """The rows of the last complete output."""
-        return read_folders(self.spark, list(self.complete().values())[-1:], schema)
+        _, folder = self.last()
+        return read_folders(self.spark, [folder] if folder else [], schema)

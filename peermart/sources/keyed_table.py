@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,12 @@ class KeyedTable:
         self._changes = NumberedOutputs(spark, f"{folder}/changes")
         self._snapshots = NumberedOutputs(spark, f"{folder}/snapshots")
 
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Store at most one row per key, and return the rows as written.
 
-        Batch numbers rise; repeating the last one has no effect.
+        Batch numbers rise, by default one at a time. Repeating the last batch has no effect.
         """
+        batch = self._changes.next_number() if batch is None else batch
         written = self._changes.write(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
         folders = self._folders()
         if len(folders) > self._snapshot_every:
@@ -52,10 +54,12 @@ class KeyedTable:
         return self._merge(self._folders(before)).drop("_batch")
 
     def _folders(self, before: float = math.inf) -> list[str]:
-        snapshots = self._snapshots.complete()
-        start = max((number for number in snapshots if number < before), default=-1)
-        changes = [path for number, path in self._changes.complete().items() if start < number < before]
-        return [snapshots[start], *changes] if start in snapshots else changes
+        """The last snapshot before a batch, if any, and the changes since."""
+        snapshots = (entry for entry in self._snapshots.newest_first() if entry[0] < before)
+        start, snapshot = next(snapshots, (-1, None))
+        since = takewhile(lambda entry: entry[0] > start, self._changes.newest_first())
+        changes = [folder for number, folder in since if number < before]
+        return [snapshot, *changes] if snapshot else changes
 
     def _merge(self, folders: list[str]) -> DataFrame:
         rows = read_folders(self._spark, folders, self._schema)

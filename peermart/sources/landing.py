@@ -7,6 +7,7 @@ shuffle file contents, and files that a job filters out of the manifest are neve
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from peermart.model import PREAMBLE_ROWS
 from peermart.operators.joins import spread
 from peermart.sources.decoding import decode_files, file_format
-from peermart.sources.folders import NumberedOutputs, qualified
+from peermart.sources.folders import exists, qualified
+from peermart.sources.keyed_table import KeyedTable
 
 MANIFEST_SCHEMA = (
     "file_id bigint, service string, area_id bigint, path string, landed_at timestamp_ntz,"
@@ -28,6 +30,9 @@ MANIFEST_SCHEMA = (
 
 _FILES_PER_FOLDER = 1000
 
+# Hadoop leaves spaces, "#" and "?" in its paths as they are, so they do not parse as URLs.
+_LOCATION = re.compile(r"([^:]+):(?://([^/]*))?/?(.*)", re.DOTALL)
+
 # Workbooks inflate about twentyfold, so a task gets far less than a usual file split.
 _BYTES_PER_TASK = 16 * 1024 * 1024
 
@@ -38,7 +43,7 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = qualified(spark, folder)
-        self._manifests = NumberedOutputs(spark, f"{self.folder}/manifest")
+        self._manifest = KeyedTable(spark, f"{self.folder}/manifest", MANIFEST_SCHEMA, ["file_id"])
 
     def land(self, files: DataFrame) -> None:
         """Store the contents of source_files rows as files, and add them to the manifest.
@@ -46,7 +51,7 @@ class Landing:
         Files are named by their id, as delivered paths may repeat or lead out of the folder.
         """
         stored_as = F.format_string(
-            "files/%d/%d.%s",
+            f"files/{uuid.uuid4().hex[:8]}/%d/%d.%s",
             F.expr(f"file_id DIV {_FILES_PER_FOLDER}"),
             "file_id",
             F.coalesce(file_format(), F.lit("bin")),
@@ -62,12 +67,12 @@ class Landing:
             "content",
         )
         store = partial(_store_contents, folder=_TaskFolder(self.folder))
-        self._manifests.write(entries.mapInArrow(store, MANIFEST_SCHEMA))
+        self._manifest.upsert(entries.mapInArrow(store, MANIFEST_SCHEMA))
 
     def manifest(self) -> DataFrame:
         """One row per landed file. A folder filled by other means is listed instead."""
-        if self._manifests.complete():
-            return self._manifests.read(MANIFEST_SCHEMA)
+        if exists(self.spark, f"{self.folder}/manifest"):
+            return self._manifest.read()
         return self._list_files()
 
     def decode(self, manifest: DataFrame, preamble_rows: int = PREAMBLE_ROWS) -> DataFrame:
@@ -81,7 +86,7 @@ class Landing:
         """Describe files by their paths: ``area_7/SMP2019.ods`` is service SMP in area 7.
 
         Outside an area folder the area is 0. The id is a hash of path, size and modification
-        time, so a replaced file is a new delivery.
+        time, so a replaced file is a new delivery. Spark does not list files of zero bytes.
         """
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         listed = reader.load(self.folder).select(
@@ -105,10 +110,8 @@ class _TaskFolder:
     """File access from a Python worker, which connects on first use."""
 
     def __init__(self, folder: str):
-        scheme, _, rest = folder.partition(":")
-        authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
+        scheme, authority, self._path = _LOCATION.fullmatch(folder).groups("")
         self._root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-        self._path = path
         self._connection = None
 
     def _locate(self, name: str) -> tuple[FileSystem, str]:

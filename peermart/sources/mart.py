@@ -24,11 +24,11 @@ from peermart.model import (
 from peermart.operators.trends import peer_report_query
 from peermart.scratch import scratch_folder
 from peermart.session import require_settings, run_together
-from peermart.sources.folders import NumberedOutputs, make_folder, qualified, subfolders
+from peermart.sources.folders import NumberedOutputs, exists, make_folder, qualified, subfolders
 
 REPORT_VIEW = "peer_change_report"
 
-_COLUMN_COMMENTS = {metric.name: f"Published as: {metric.label}" for metric in METRICS}
+_COLUMN_COMMENTS = {m.name: f"COMMENT {sql_string(f'Published as: {m.label}')}" for m in METRICS}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -58,24 +58,19 @@ class Mart:
 
     def declare(self, metric: str = REPORT_METRIC, peers: Sequence[str] = PEERS) -> Mart:
         """Create whatever is absent and replace the report view. Nothing stored is lost."""
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {sql_name(self.namespace)}"
-            f" LOCATION {sql_string(self.location)}"
-        )
-        declared_at = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
-        if qualified(self.spark, declared_at) != self.location:
-            raise ValueError(f"Namespace {self.namespace} already belongs to {declared_at}")
-        for table in MART_TABLES:
-            self._create(table)
-        if subfolders(self.spark, f"{self.location}/{FACTS.name}"):
-            self.spark.sql(f"ALTER TABLE {self.name_of(FACTS.name)} RECOVER PARTITIONS")
-        self._follow_fact_rewrites(list(self._rewrites(FACTS).complete().values()))
-        self._follow_group_rewrites()
+        self._register_tables()
         names = {table.name: self.name_of(table.name) for table in MART_TABLES}
         query = peer_report_query(names, metric, peers)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(REPORT_VIEW)} AS {query}")
         return self
 
+    def open(self) -> Mart:
+        """Make the tables of an existing mart known to the session, leaving its view alone."""
+        if not exists(self.spark, self._folder(FACTS)):
+            raise FileNotFoundError(f"There is no mart at {self.location}")
+        self._register_tables()
+        return self
+
     def name_of(self, table_or_view: str) -> str:
         return f"{sql_name(self.namespace)}.{table_or_view}"
 
@@ -116,18 +111,35 @@ class Mart:
         self._rewrites(GROUPS).write(groups.select(*GROUPS.columns))
         self._follow_group_rewrites()
 
+    def _register_tables(self) -> None:
+        """The folder holds the whole state, so a session with an empty catalog can rebuild it."""
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {sql_name(self.namespace)}"
+            f" LOCATION {sql_string(self.location)}"
+        )
+        declared_at = unquote(self.spark.catalog.getDatabase(sql_name(self.namespace)).locationUri)
+        if qualified(self.spark, declared_at) != self.location:
+            raise ValueError(f"Namespace {self.namespace} already belongs to {declared_at}")
+        for table in MART_TABLES:
+            self._create(table)
+        if subfolders(self.spark, self._folder(FACTS)):
+            self.spark.sql(f"ALTER TABLE {self.name_of(FACTS.name)} RECOVER PARTITIONS")
+        self._follow_fact_rewrites(self._rewrites(FACTS).folders())
+        self._follow_group_rewrites()
+
+    def _folder(self, table: Table) -> str:
+        return f"{self.location}/{table.name}"
+
     def _create(self, table: Table) -> None:
         columns = [
-            f"{column} {sql_type}"
-            + (f" COMMENT {sql_string(_COLUMN_COMMENTS[column])}" if column in _COLUMN_COMMENTS else "")
+            f"{column} {sql_type} {_COLUMN_COMMENTS.get(column, '')}"
             for column, sql_type in table.types.items()
         ]
-        folder = f"{self.location}/{table.name}"
-        make_folder(self.spark, folder)
+        make_folder(self.spark, self._folder(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table.name)} ({', '.join(columns)})"
             f" USING parquet {'PARTITIONED BY (month_id)' if table is FACTS else ''}"
-            f" LOCATION {sql_string(folder)} COMMENT {sql_string(table.comment)}"
+            f" LOCATION {sql_string(self._folder(table))} COMMENT {sql_string(table.comment)}"
         )
 
     def _rewrites(self, table: Table) -> NumberedOutputs:
@@ -149,9 +161,10 @@ class Mart:
         self.spark.catalog.refreshTable(facts)
 
     def _follow_group_rewrites(self) -> None:
-        if folders := list(self._rewrites(GROUPS).complete().values()):
+        _, folder = self._rewrites(GROUPS).last()
+        if folder:
             groups = self.name_of(GROUPS.name)
-            self.spark.sql(f"ALTER TABLE {groups} SET LOCATION {sql_string(folders[-1])}")
+            self.spark.sql(f"ALTER TABLE {groups} SET LOCATION {sql_string(folder)}")
             self.spark.catalog.refreshTable(groups)
 
 

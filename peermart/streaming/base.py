@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from peermart.scratch import scratch_folder
 
+# State that never expires outgrows the heap, where Spark keeps it by default.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one shared folder.
@@ -39,14 +52,28 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Without an interval, such as ``1 minute``, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.transform(rows)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.transform(rows).writeStream.outputMode("update").foreachBatch(self.store)
+        with _state_on_disk(self.spark):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A query copies them as it starts."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def watch(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that appear at a location, a backlog in several batches."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(location)
 
 
 def replay(job: StreamJob, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,5 +85,5 @@ def replay(job: StreamJob, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_first_half = F.xxhash64(*keys) < 0
     for number, in_delivery in enumerate((in_first_half, ~in_first_half)):
         table.where(in_delivery).write.parquet(f"{inbox}/delivery-{number}")
-        job.start(job.spark.readStream.schema(table.schema).parquet(f"{inbox}/*")).awaitTermination()
+        job.start(watch(job.spark, f"{inbox}/*", table.schema)).awaitTermination()
     return job.read()

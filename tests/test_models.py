@@ -239,8 +239,10 @@ def test_linkage_finds_misspelled_and_renamed_companies(spark, tmp_path):
     found, true = pairs(dict(rows_of(companies.select("group_id", "company_id")))), pairs(owners)
     assert len(found & true) >= 0.95 * len(found)
     assert len(found & true) >= 0.9 * len(true)
-    series = trends.group_means(linkage.by_company(star, companies)).select("group_name").distinct()
-    assert series.count() == companies.select("company_id").distinct().count()
+
+    gaps = learning.company_peer_gaps(spark, data_dir).toPandas()
+    assert gaps.facts.sum() == star.facts.count()
+    assert gaps.change_pct.isna().sum() == companies.select("company_id").distinct().count()
 
 
 def test_linkage_puts_every_member_in_one_company(spark, data_dir):
