@@ -13,6 +13,7 @@ from peermart.etl import load_folder
 from peermart.model import METRIC_NAMES, PEERS, PREAMBLE_ROWS, REPORT_METRIC
 from peermart.operators import constraints, merging, staging, trends
 from peermart.operators.loading import prepare_staged_load
+from peermart.scratch import discarding_intermediates
 from peermart.session import build_session
 from peermart.sources import wide_csv
 from peermart.sources.database import Database, export_star
@@ -124,4 +125,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.action(build_session(), options) or 0
+    spark = build_session()
+    with discarding_intermediates(spark):
+        return options.action(spark, options) or 0

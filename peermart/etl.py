@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from peermart.model import FACTS, PEERS, PREAMBLE_ROWS
 from peermart.operators import files, merging, reshape, staging
 from peermart.operators.loading import Load, prepare_load
-from peermart.scratch import materialize
+from peermart.scratch import discarding_intermediates, materialize
 from peermart.session import require_settings
 from peermart.sources.folders import NumberedOutputs
 from peermart.sources.landing import Landing
@@ -61,10 +61,11 @@ class FileLoader:
 
     def run(self, manifest: DataFrame | None = None) -> None:
         """Load the unfinished files of a manifest, by default that of the whole landing folder."""
-        self._finish_stopped_run()
-        if prepared := self.prepare(self.landing.manifest() if manifest is None else manifest):
-            self.store_members(prepared)
-            self.store_facts(prepared)
+        with discarding_intermediates(self.mart.spark):
+            self._finish_stopped_run()
+            if prepared := self.prepare(self.landing.manifest() if manifest is None else manifest):
+                self.store_members(prepared)
+                self.store_facts(prepared)
 
     def outcomes(self) -> DataFrame:
         """The audit table: the status and row counts of every finished file."""

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peermart.functions.periods import month_number
@@ -36,7 +36,8 @@ def expected_rates(means: DataFrame) -> DataFrame:
     return centred.select("period", "group_name", "mean_rate", expected.alias("expected_rate"))
 
 
-def _month_lookup(values: dict[int, float], sql_type: str):
+def _month_lookup(values: dict[int, float], sql_type: str) -> Column:
+    """The value for the row's ``month``, from a literal map."""
     entries = ", ".join(f"{month}, {sql_type}('{value}')" for month, value in values.items())
     return F.expr(f"cast(map({entries}) AS map<int, {sql_type}>)[month]")
 

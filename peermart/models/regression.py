@@ -21,7 +21,7 @@ _RIDGE = 0.001
 
 def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Fit by least squares in one distributed pass; returns the prediction as an expression."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
+    examples = training.select(array_to_vector(F.array(*features)), label).toDF("features", "label")
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
@@ -60,8 +60,12 @@ def _quality_signals() -> dict[str, Column]:
     """Each rate as published or, where that is missing or impossible, as its counts imply."""
     implied = {r.rate: f"100 * try_divide({r.numerator}, {r.denominator})" for r in RATE_RULES}
     implied["complaint_index"] = "1000 * try_divide(complaints, active_lines)"
+
+    def plausible(value: Column) -> Column:
+        return F.when(value.between(0, 100), value)
+
     return {
-        f"_{rate}": F.coalesce(*(F.when(v.between(0, 100), v) for v in (F.col(rate), F.expr(formula))))
+        f"_{rate}": F.coalesce(plausible(F.col(rate)), plausible(F.expr(formula)))
         for rate, formula in implied.items()
     }
 
@@ -97,6 +101,6 @@ def forecast_rates(means: DataFrame, test_periods: int = 6) -> DataFrame:
         forecast = previous + fit_linear(training, [*pulls, *seasons], step)
     return (
         examples.where(is_test)
-        .select("period", "group_name", "actual_rate", "previous_rate", forecast.alias("forecast_rate"))
-        .withColumn("forecast_rate", clamp(F.col("forecast_rate"), 0, 100))
+        .withColumn("forecast_rate", clamp(forecast, 0, 100))
+        .select("period", "group_name", "actual_rate", "previous_rate", "forecast_rate")
     )

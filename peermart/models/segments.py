@@ -31,7 +31,8 @@ def quality_profiles(star: Star) -> DataFrame:
         F.expr(f"try_divide(double(sum({metric})), count({metric})) AS {trait}")
         for trait, metric in _TRAITS.items()
     ]
-    return star.facts.groupBy("group_id").agg(*means).dropna().join(star.groups, "group_id", "left_semi")
+    profiles = star.facts.groupBy("group_id").agg(*means).dropna()
+    return profiles.join(star.groups, "group_id", "left_semi")
 
 
 def segment(profiles: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:

@@ -40,8 +40,8 @@ def gaps_within_area(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
     rival_total = (F.col("wholes") - whole) + (F.col("fractions") - fraction)
     return (
         lookup_join(changes, markets, ["area_id", "period"])
-        .select(*changes.columns, "rivals", F.try_divide(rival_total, "rivals").alias("rival_change"))
-        .withColumn("gap", F.col("rival_change") - F.col("change_pct"))
+        .withColumn("rival_change", F.try_divide(rival_total, "rivals"))
+        .selectExpr(*changes.columns, "rivals", "rival_change", "rival_change - change_pct AS gap")
     )
 
 
@@ -56,18 +56,18 @@ def gaps_of_largest_groups(star: Star, count: int = 8, metric: str = REPORT_METR
         .groupBy(F.year("period").alias("year"), "group_name")
         .agg(F.sum("size").alias("size"))
     )
-    # At most ``count`` rows per calendar year.
-    peers = F.broadcast(top_rows(sizes, ["year"], [F.desc("size"), "group_name"], count, "size_rank"))
+    peers = top_rows(sizes, ["year"], [F.desc("size"), "group_name"], count, "size_rank")
     gaps = trends.with_market_gap(trends.with_changes(trends.with_mean(totals.where("facts > 0"))))
+    # There are at most ``count`` peers per calendar year.
     return (
         gaps.withColumn("year", F.year("period"))
-        .join(peers, ["year", "group_name"])
+        .join(F.broadcast(peers), ["year", "group_name"])
         .select("period", "group_name", "size_rank", "mean_change", "gap")
     )
 
 
 def weighted_means(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
-    """Per period and group_name: total_lines, and a mean_rate in which facts weigh as their lines."""
+    """Per period and group_name: total_lines, and the mean_rate weighted by lines."""
     values = star.facts.where(f"{metric} IS NOT NULL AND active_lines > 0").selectExpr(
         "*", "active_lines AS total_lines", f"{metric} * active_lines AS weighted_total"
     )
@@ -97,16 +97,14 @@ def market_breakdown(means: DataFrame) -> DataFrame:
     The step in points is the sum of four parts (Griliches and Regev, 1995): groups changing their
     own rate, lines shifting between groups, groups entering, and groups leaving.
     """
-    figures = "struct(double(total_lines) AS lines, mean_rate AS rate)"
     turns = (
-        means.selectExpr("period", "group_name", f"{figures} AS figures", "explode(array(0, 1)) AS ago")
+        means.selectExpr("*", "double(total_lines) AS lines", "explode(array(0, 1)) AS ago")
         .groupBy(F.add_months("period", "ago").alias("period"), "group_name")
         .agg(
-            *[
-                F.expr(f"max(figures.{field}) FILTER (WHERE ago = {ago}) AS {side}_{field}")
-                for ago, side in enumerate(("new", "old"))
-                for field in ("lines", "rate")
-            ]
+            F.expr("max(lines) FILTER (WHERE ago = 1) AS old_lines"),
+            F.expr("max(lines) FILTER (WHERE ago = 0) AS new_lines"),
+            F.expr("max(mean_rate) FILTER (WHERE ago = 1) AS old_rate"),
+            F.expr("max(mean_rate) FILTER (WHERE ago = 0) AS new_rate"),
         )
     )
     market = turns.groupBy("period").agg(
@@ -135,18 +133,22 @@ def market_breakdown(means: DataFrame) -> DataFrame:
     )
 
 
-def peer_spellings(star: Star, peers: Sequence[str] = PEERS, metric: str = REPORT_METRIC) -> DataFrame:
+def peer_spellings(
+    star: Star, peers: Sequence[str] = PEERS, metric: str = REPORT_METRIC
+) -> DataFrame:
     """Each stored spelling of each peer, with its facts. The report counts only the exact one."""
     wanted = star.groups.sparkSession.range(1).select(F.explode(F.lit(list(peers))).alias("peer"))
     wanted = F.broadcast(wanted.withColumn("folded", fold_name(F.col("peer"))))
-    members = star.groups.withColumn("folded", fold_name(F.col("group_name"))).join(wanted, "folded")
+    members = star.groups.withColumn("folded", fold_name(F.col("group_name")))
     usage = (
         with_month(star.facts.where(F.isnotnull(metric)), star.months)
         .groupBy("group_id")
-        .agg(F.count("*").alias("facts"), F.min("period").alias("first"), F.max("period").alias("last"))
+        .agg(F.count("*"), F.min("period"), F.max("period"))
+        .toDF("group_id", "facts", "first", "last")
     )
     return (
-        members.join(usage, "group_id", "left")
+        members.join(wanted, "folded")
+        .join(usage, "group_id", "left")
         .groupBy("peer", "group_name", F.expr("group_name = peer AS in_report"))
         .agg(
             F.zeroifnull(F.sum("facts")).alias("facts"),
@@ -187,7 +189,7 @@ def trailing_streaks(gaps: DataFrame, min_months: int = 3) -> DataFrame:
 
 
 def year_over_year(means: DataFrame) -> DataFrame:
-    """Each mean against that of exactly twelve months earlier, and the gap to the market's change."""
+    """Each mean against that of exactly twelve months earlier, and its gap to the market."""
     year_ago = Window.partitionBy("group_name").orderBy(month_number()).rangeBetween(-12, -12)
     changes = means.withColumn("year_ago_rate", F.max("mean_rate").over(year_ago)).withColumn(
         "change_pct", percent_change(F.col("mean_rate"), F.col("year_ago_rate"))

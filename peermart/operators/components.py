@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves are not listed.
     """
-    links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct(), "links")
+    links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links = materialize(links.where("high != low").distinct(), "links")
     while not _only_stars(links):
         links = materialize(_large_star(links), "links")
         links = materialize(_small_star(links), "links")
@@ -33,7 +33,8 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup_join(links, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    joined = lookup_join(links, lowest, ["low"], "left")
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -45,5 +46,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a link down has no other link."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
-    return degrees.where("is_high AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()

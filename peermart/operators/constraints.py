@@ -50,7 +50,8 @@ def check_not_null(rows: DataFrame, table: Table, columns: Sequence[str]) -> Dat
 def check_unique(rows: DataFrame, table: Table, column: str) -> DataFrame:
     """Every row whose value another row has too, the first of them included."""
     repeated = rows.groupBy(column).count().where("count > 1")
-    return _breaches(lookup_join(rows, repeated, [column], "left_semi"), "unique", table, f"'{column}'")
+    offenders = lookup_join(rows, repeated, [column], "left_semi")
+    return _breaches(offenders, "unique", table, f"'{column}'")
 
 
 def check_length(rows: DataFrame, table: Table, column: str, limit: int) -> DataFrame:
@@ -107,7 +108,8 @@ def implausible_rates(
     )
     deviation = F.expr("abs(published * denominator - 100 * numerator)")
     disagrees = (F.col("denominator") > 0) & (deviation > F.col("denominator") * tolerance)
-    problem = F.when(~F.col("published").between(0, 100), "out_of_range").when(disagrees, "mismatch")
+    impossible = ~F.col("published").between(0, 100)
+    problem = F.when(impossible, "out_of_range").when(disagrees, "mismatch")
     expected = F.expr("if(denominator > 0, 100 * double(numerator) / double(denominator), NULL)")
     return rates.select(
         "fact_id", "metric", problem.alias("problem"), "published", expected.alias("expected")

@@ -77,7 +77,7 @@ def inventory(files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def positioned_cells(decoded: DataFrame) -> DataFrame:
-    """One row per non-empty cell of the decoded files, and one row with an error per failed file."""
+    """One row per non-empty cell of the decoded files, and one error row per failed file."""
     error = F.when(F.col("source_order").isNull(), "unknown_service").when(
         F.col("problem").isNotNull(), "unreadable"
     )

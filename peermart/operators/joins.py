@@ -13,6 +13,8 @@ from peermart.session import shuffle_partitions
 # A stream cannot be searched for hot keys in advance, so each of its keys is split this many ways.
 STREAM_SALTS = 16
 
+_SHORT_LIST_BYTES = 256 * 1024
+
 # Spark makes no smaller file splits, so less input than this per core leaves cores idle.
 _BYTES_PER_CORE = 4 * 1024 * 1024
 
@@ -39,6 +41,8 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides, to be salted alike")
     if rows.isStreaming:
         is_hot, salts = F.lit(True), STREAM_SALTS
     else:
@@ -50,6 +54,18 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def short_list_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup_join`` for a table of a few keys, all of them hot, which shuffles badly.
+
+    While it is indeed tiny, it is broadcast even if the session turns automatic broadcasts off.
+    """
+    if estimated_bytes(lookup) <= _SHORT_LIST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for the keys that would fill a shuffle partition alone; at most 10,000 of them."""
     share = min(0.01, max(0.0001, 1 / shuffle_partitions(rows.sparkSession)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peermart.operators.joins import lookup_join
 from peermart.scratch import materialize, materialize_counting
 
-# Each pass narrows a search by this factor. Few bins let tasks merge most values before the shuffle.
+# Each pass narrows a search by this factor. Few bins leave little to shuffle.
 HISTOGRAM_BINS = 512
 
 # Once a search is down to this many values, one task sorts them.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from peermart.functions.text import substrings
 from peermart.model import GROUPS, MONTHS, Table
-from peermart.operators.joins import lookup_join
+from peermart.operators.joins import lookup_join, short_list_join
 from peermart.operators.ordering import earliest, number_rows
-from peermart.operators.star import last_id
+from peermart.operators.star import last_id, with_service
 from peermart.scratch import materialize
 
 
@@ -48,12 +48,12 @@ def resolve_services(codes: DataFrame, services: DataFrame) -> DataFrame:
     names = services.withColumnRenamed("service", "stored_name")
     keyed = codes.withColumn("service_key", F.lower("service"))
     counted = (
-        lookup_join(keyed, service_matches(services), ["service_key"], "left")
+        short_list_join(keyed, service_matches(services), ["service_key"], "left")
         .withColumn("matches", F.zeroifnull("service_matches"))
         .withColumn("status", match_status())
         .withColumn("service_id", F.expr("if(matches = 1, service_id, NULL)"))
     )
-    return lookup_join(counted, names, ["service_id"], "left").select(
+    return with_service(counted, names, "left").select(
         *codes.columns, "matches", "status", "service_id", "stored_name"
     )
 

@@ -108,20 +108,22 @@ def reconcile(load: Load, stored: Star) -> DataFrame:
 
     Only slices that have both are compared: elsewhere, absence means nothing.
     """
-    candidates = load.additions.facts.select(*GRAIN, *METRIC_NAMES, *RESTATEMENT_ORDER)
-    known_groups = stored.groups.select("group_id")
-    facts = lookup_join(in_months_of(stored.facts, load.rows), known_groups, ["group_id"], "left_semi")
-    facts = lookup_join(facts, stored.services, ["service_id"], "left_semi")
-    delivered, held = (side.select(*SLICE).distinct() for side in (candidates, facts))
-    shared = materialize(delivered.join(held, list(SLICE)), "shared-slices")
-    new = latest(lookup_join(candidates, shared, SLICE, "left_semi"), GRAIN, RESTATEMENT_ORDER)
-    old = current_facts(lookup_join(facts, shared, SLICE, "left_semi"))
+    candidates = in_months_of(load.additions.facts, load.rows)
+    candidates = candidates.select(*GRAIN, *RESTATEMENT_ORDER, F.struct(*METRIC_NAMES).alias("new"))
+    new = materialize(latest(candidates, GRAIN, RESTATEMENT_ORDER), "latest-candidates")
+    facts = with_members(in_months_of(stored.facts, new), stored, "left_semi")
+    old = current_facts(lookup_join(facts, new.select(*SLICE).distinct(), SLICE, "left_semi"))
+    old = old.select(*GRAIN, "fact_id", F.struct(*METRIC_NAMES).alias("old"))
     differing = " + ".join(f"int(new.{name} IS DISTINCT FROM old.{name})" for name in METRIC_NAMES)
-    compared = (
-        new.select(*GRAIN, "row_id", F.struct(*METRIC_NAMES).alias("new"))
-        .join(old.select(*GRAIN, "fact_id", F.struct(*METRIC_NAMES).alias("old")), list(GRAIN), "full")
-        .withColumn("metrics_differing", F.expr(f"if(new IS NULL OR old IS NULL, NULL, {differing})"))
+    compared = new.join(old, list(GRAIN), "full").selectExpr(
+        *GRAIN,
+        "row_id",
+        "fact_id",
+        f"if(row_id IS NULL OR fact_id IS NULL, NULL, {differing}) AS metrics_differing",
     )
+    compared = materialize(compared, "compared")
+    stored_slices = compared.where("fact_id IS NOT NULL").select(*SLICE).distinct()
+    compared = lookup_join(compared, stored_slices, SLICE, "left_semi")
     status = (
         F.when(F.isnull("fact_id"), "only_staged")
         .when(F.isnull("row_id"), "only_stored")

@@ -85,7 +85,8 @@ def _match_by_anchor(patterns: DataFrame, names: DataFrame) -> DataFrame:
 
     sizes = F.lit(list(_ANCHOR_SIZES))
     runs = patterns.withColumn("run", F.explode(text.literal_runs(marked("pattern"))))
-    runs = runs.withColumn("size", F.array_max(F.filter(sizes, lambda size: size <= F.length("run"))))
+    longest_fitting = F.array_max(F.filter(sizes, lambda size: size <= F.length("run")))
+    runs = runs.withColumn("size", longest_fitting)
     options = materialize(with_anchors(runs, F.col("run")).drop("run"), "anchor-options")
     indexed = with_anchors(spread(names).withColumn("size", F.explode(sizes)), marked("name"))
     wanted = options.select("anchor").distinct()
@@ -134,7 +135,8 @@ def resolve_in_sequence(rows: DataFrame, groups: DataFrame, order: Sequence[str]
     are never removed, so a row's fate follows from when its first two matches came to exist.
     """
     rows = number_rows(rows, order, "turn")
-    spellings = materialize(rows.groupBy("group_name").agg(F.min("turn").alias("since")), "spellings")
+    first_turns = rows.groupBy("group_name").agg(F.min("turn").alias("since"))
+    spellings = materialize(first_turns, "spellings")
     stored = groups.select("group_name", F.lit(0).cast("bigint").alias("since"))
     pairs = materialize(matching_targets(spellings, stored.unionByName(spellings)), "pattern-pairs")
     created = _created_names(spellings, stored, pairs)
@@ -157,12 +159,12 @@ def resolve_in_sequence(rows: DataFrame, groups: DataFrame, order: Sequence[str]
         .when(F.col("first_match") < F.col("turn"), "found")
         .otherwise("refused")
     )
-    member_name = F.expr("CASE status WHEN 'created' THEN group_name WHEN 'found' THEN first_name END")
+    member_name = "CASE status WHEN 'created' THEN group_name WHEN 'found' THEN first_name END"
     return (
         lookup_join(keyed, materialize(timelines, "pattern-timelines"), ["pattern"], "left")
         .join(creators, "turn", "left")
         .withColumn("status", status)
-        .select(*rows.drop("turn").columns, "status", member_name.alias("member_name"))
+        .selectExpr(*rows.drop("turn").columns, "status", f"{member_name} AS member_name")
     )
 
 

@@ -48,7 +48,7 @@ def surviving_groups(groups: DataFrame) -> DataFrame:
         F.min("group_id").alias("survivor_id"),
         F.min_by("group_name", "group_id").alias("survivor_name"),
     )
-    return lookup_join(folded, survivors, ["folded"]).select("group_id", "survivor_id", "survivor_name")
+    return lookup_join(folded, survivors, ["folded"]).drop("folded", "group_name")
 
 
 def merge_groups(mart: Mart) -> DataFrame:

@@ -20,6 +20,7 @@ from peermart.model import GROUP_HEADER, HEADLINE_METRIC, LABEL_HEADER, METRIC_N
 from peermart.operators.joins import lookup_join, spread
 
 SHEET_KEYS = ("sheet_id", "service", "area_id")
+FILE_KEYS = ("file_id", "service", "area_id")
 
 
 def with_periods(sheets: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ class SheetSet(NamedTuple):
     labels: DataFrame
 
     def wide_rows(self) -> DataFrame:
-        """The wide rows, repeats included. Neighbours stay together, so that tasks can merge them."""
+        """The wide rows, repeats included. Neighbours stay together, for tasks to merge."""
         return self._with_headers(spread(self.rows, "sheet_id", F.expr("source_row DIV 256")))
 
     def distinct_wide_rows(self) -> DataFrame:
@@ -119,7 +120,7 @@ def month_cells(wide: DataFrame) -> DataFrame:
 
 
 def with_metric(rows: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the metric with exactly the row's label. There is one label for each of twelve metrics."""
+    """Add the metric with exactly the row's label. The twelve labels are broadcast."""
     return rows.join(F.broadcast(labels.select("label", "metric")), "label", how)
 
 

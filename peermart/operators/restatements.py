@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ def figure_rows(staged: DataFrame) -> DataFrame:
     return staging.well_formed_rows(staged).select(*FIGURE_KEYS, "row_id", "staged_at", *metrics)
 
 
-def version_history(staged: DataFrame) -> DataFrame:
-    """One row per version of each figure, with the time span in which it was current.
+def version_history(
+    staged: DataFrame, shown: Sequence[str] = (HEADLINE_METRIC, REPORT_METRIC)
+) -> DataFrame:
+    """One row per version of each figure, with the ``shown`` metrics and when it was current.
 
     A delivery that repeats all twelve metrics opens no version. Of simultaneous deliveries, only
     the one with the highest row_id counts.
@@ -33,22 +37,21 @@ def version_history(staged: DataFrame) -> DataFrame:
     openers = (
         timeline.with_neighbour(deliveries, "metrics", -1, "previous")
         .where("metrics IS DISTINCT FROM previous")
-        .select(*FIGURE_KEYS, "row_id", "staged_at", f"metrics.{HEADLINE_METRIC}", f"metrics.{REPORT_METRIC}")
+        .select(*FIGURE_KEYS, "row_id", "staged_at", *(f"metrics.{name}" for name in shown))
     )
     spans = timeline.with_neighbour(openers, "staged_at", 1, "valid_to")
     return timeline.with_position(spans, "version").select(
         *FIGURE_KEYS,
         "version",
         "row_id",
-        HEADLINE_METRIC,
-        REPORT_METRIC,
+        *shown,
         F.col("staged_at").alias("valid_from"),
         "valid_to",
     )
 
 
 def market_by_edition(staged: DataFrame, metric: str = REPORT_METRIC) -> DataFrame:
-    """Per period: the market's mean change from figures as first delivered, and as last restated."""
+    """Per period: the market's mean change as first delivered, and as last restated."""
     version = F.struct("staged_at", "row_id")
     means = (
         figure_rows(staged)
@@ -64,9 +67,8 @@ def market_by_edition(staged: DataFrame, metric: str = REPORT_METRIC) -> DataFra
         means.withColumn("has_mean", F.isnotnull("mean_rate")), by=["edition", "has_mean"]
     )
     return changes.groupBy("period").agg(
-        *[
-            F.expr(f"{function}(change_pct) FILTER (WHERE edition = '{edition}') AS {edition}_{name}")
-            for function, name in (("avg", "change"), ("count", "groups"))
-            for edition in ("first", "latest")
-        ]
+        F.expr("avg(change_pct) FILTER (WHERE edition = 'first') AS first_change"),
+        F.expr("avg(change_pct) FILTER (WHERE edition = 'latest') AS latest_change"),
+        F.expr("count(change_pct) FILTER (WHERE edition = 'first') AS first_groups"),
+        F.expr("count(change_pct) FILTER (WHERE edition = 'latest') AS latest_groups"),
     )

@@ -1,4 +1,4 @@
-"""Reports on what the reshaping drops or decides silently, and on how editions of a sheet differ."""
+"""What the reshaping drops or decides silently, and how the editions of a sheet differ."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def classify_headers(source: SheetSet) -> DataFrame:
         reshape.with_periods(source.sheets)
         .select("sheet_id", "periods", F.posexplode("headers").alias("position", "header"))
         .withColumn("period", F.get("periods", F.col("position")))
-        .withColumn("repeats_month", F.expr("(array_position(periods, period) <= position) IS TRUE"))
+        .withColumn("first_col", F.array_position("periods", F.col("period")))
         .join(numbers, ["sheet_id", "position"], "left")
         .select(
             "sheet_id",
@@ -38,7 +38,7 @@ def classify_headers(source: SheetSet) -> DataFrame:
             F.expr("startswith(header, '20') IS TRUE AS starts_with_20"),
             "period",
             *period_parts(),
-            "repeats_month",
+            F.expr("(first_col <= position) IS TRUE AS repeats_month"),
             F.zeroifnull("numbers").alias("numbers"),
         )
     )

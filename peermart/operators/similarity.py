@@ -25,32 +25,36 @@ BLOCK_COMPARISONS = 20_000
 
 
 def near_names(names: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Each pair of near values of the distinct column ``name``, once: name_a, name_b, distance.
+    """Each pair of near values of the distinct column ``name``, once: name_a, name_b, distance."""
+    blocks = _small_blocks(names, max_distance)
+    pivots = blocks.where("is_pivot").selectExpr("block", "name AS name_a")
+    others = blocks.where("NOT is_pivot").selectExpr("block", "name AS name_b", "surplus")
+    return (
+        pivots.join(others, "block")
+        .where("surplus > 0 OR name_a < name_b")
+        .selectExpr("name_a", "name_b", f"levenshtein(name_a, name_b, {max_distance}) AS distance")
+        .where("distance >= 0")
+        .distinct()
+    )
+
+
+def _small_blocks(names: DataFrame, edits: int) -> DataFrame:
+    """Names in blocks that are cheap to compare, such that any two near names share one.
 
     Every name enters once as a *pivot*, which fixes where the pieces are cut, and once for each
-    ``surplus`` of characters that it may have over a pivot.
+    ``surplus`` of characters that it may have over a pivot. The first blocks are pivot lengths.
     """
-    roles = ", ".join(["struct(true, 0)", *(f"struct(false, {n})" for n in range(max_distance + 1))])
+    roles = ", ".join(["struct(true, 0)", *(f"struct(false, {n})" for n in range(edits + 1))])
     entries = spread(names).selectExpr("name", f"inline(array({roles})) AS (is_pivot, surplus)")
     entries = entries.selectExpr("*", "name AS rest", "bigint(length(name) - surplus) AS block")
     settled = []
     while True:
-        entries = materialize(_cut(entries, max_distance), "name-blocks")
-        crowded, to_cut = materialize_counting(_crowded(entries, max_distance), "crowded", "has_pivot")
+        entries = materialize(_cut(entries, edits), "name-blocks")
+        crowded, to_cut = materialize_counting(_crowded(entries, edits), "crowded", "has_pivot")
         settled.append(lookup_join(entries, crowded, ["block"], "left_anti"))
         if not to_cut:
-            break
+            return reduce(DataFrame.unionByName, settled)
         entries = lookup_join(entries, crowded.where("has_pivot"), ["block"], "left_semi")
-    blocks = reduce(DataFrame.unionByName, settled)
-    pivots = blocks.where("is_pivot").selectExpr("block", "name AS name_a")
-    others = blocks.where("NOT is_pivot").selectExpr("block", "name AS name_b", "surplus")
-    return (
-        pivots.join(others, "block")
-        .where("surplus > 0 OR name_a < name_b")
-        .select("name_a", "name_b", F.levenshtein("name_a", "name_b", max_distance).alias("distance"))
-        .where("distance >= 0")
-        .distinct()
-    )
 
 
 def _cut(entries: DataFrame, edits: int) -> DataFrame:
@@ -60,7 +64,9 @@ def _cut(entries: DataFrame, edits: int) -> DataFrame:
     how far it can have shifted in the other name.
     """
     placements = ", ".join(
-        f"struct({piece}, {shift})" for piece in range(edits + 1) for shift in range(-piece, piece + 1)
+        f"struct({piece}, {shift})"
+        for piece in range(edits + 1)
+        for shift in range(-piece, piece + 1)
     )
     return (
         entries.selectExpr(
@@ -100,10 +106,11 @@ def _crowded(entries: DataFrame, edits: int) -> DataFrame:
 
 def similar_members(groups: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each pair of members whose lower-cased names are equal or near, the lower id first."""
-    members = groups.select(F.lower("group_name").alias("name"), F.struct(*groups.columns).alias("member"))
+    members = groups.selectExpr("lower(group_name) AS name", "struct(group_id, group_name)")
     names = members.groupBy("name").count()
-    shared = names.where("count > 1").selectExpr("name AS name_a", "name AS name_b", "0 AS distance")
-    near = materialize(near_names(names.select("name"), max_distance).unionByName(shared), "near")
+    shared = names.where("count > 1")
+    equal = shared.selectExpr("name AS name_a", "name AS name_b", "0 AS distance")
+    near = materialize(near_names(names.select("name"), max_distance).unionByName(equal), "near")
     halves = materialize(lookup_join(members.toDF("name_a", "a"), near, ["name_a"]), "half-pairs")
     return (
         lookup_join(spread(halves), members.toDF("name_b", "b"), ["name_b"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peermart.functions.numbers import any_metric_overflows
 from peermart.functions.periods import month_start
 from peermart.model import MAX_GROUP_LENGTH, MAX_SERVICE_LENGTH
-from peermart.operators.joins import lookup_join
+from peermart.operators.joins import lookup_join, short_list_join
 from peermart.operators.members import group_matches, service_matches
 
 ARRIVAL_ORDER = ("batch_id", "year", "month", "group_name", "row_id")
@@ -59,7 +59,7 @@ def screen(rows: DataFrame, services: DataFrame, groups: DataFrame) -> DataFrame
     created; reject_reason, null for an accepted row; and ``overflows``, true for an accepted row
     with a metric that the mart cannot hold.
     """
-    matched = lookup_join(with_keys(rows), service_matches(services), ["service_key"], "left")
+    matched = short_list_join(with_keys(rows), service_matches(services), ["service_key"], "left")
     matched = lookup_join(matched, group_matches(groups), ["group_key"], "left")
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in _REJECT_REASONS.items())
     return (

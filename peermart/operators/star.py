@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peermart.model import GRAIN, METRIC_NAMES, Star
-from peermart.operators.joins import lookup_join
+from peermart.operators.joins import lookup_join, short_list_join
 
 NAMED_FACT_COLUMNS = ("period", "service", "group_name", "area_id", *METRIC_NAMES)
 
@@ -18,11 +18,22 @@ def with_month(rows: DataFrame, months: DataFrame, how: str = "inner") -> DataFr
     return rows.join(F.broadcast(months), "month_id", how)
 
 
+def with_service(rows: DataFrame, services: DataFrame, how: str = "inner") -> DataFrame:
+    return short_list_join(rows, services, ["service_id"], how)
+
+
+def with_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Add group_name. The groups grow with the data, and one of them may have most of the rows."""
+    return lookup_join(rows, groups, ["group_id"], how)
+
+
 def with_members(rows: DataFrame, star: Star, how: str = "inner") -> DataFrame:
-    """Spell out the month, service and group of rows that carry the three member ids."""
+    """Spell out the month, service and group of rows that carry the three member ids.
+
+    With ``left_semi`` this only keeps the rows whose three members exist.
+    """
     dated = with_month(rows, star.months, how)
-    with_service = lookup_join(dated, star.services, ["service_id"], how)
-    return lookup_join(with_service, star.groups, ["group_id"], how)
+    return with_group(with_service(dated, star.services, how), star.groups, how)
 
 
 def named_facts(star: Star, after_fact_id: int | None = None) -> DataFrame:
@@ -35,22 +46,20 @@ def named_facts(star: Star, after_fact_id: int | None = None) -> DataFrame:
 
 def flat_facts(star: Star) -> DataFrame:
     """One wide row per fact that the report counts: month and group known, the service or not."""
-    grouped = lookup_join(with_month(star.facts, star.months), star.groups, ["group_id"])
-    return lookup_join(grouped, star.services, ["service_id"], "left").select(
+    grouped = with_group(with_month(star.facts, star.months), star.groups)
+    return with_service(grouped, star.services, "left").select(
         "fact_id", "period", "year", "month", "service", "group_name", "area_id", *METRIC_NAMES
     )
 
 
-def current_facts(
-    facts: DataFrame, metrics: Sequence[str] = METRIC_NAMES, by: Sequence[str] = ()
-) -> DataFrame:
-    """The last loaded fact of each grain, nulls included. ``by`` names member columns to keep.
+def current_facts(facts: DataFrame, metrics: Sequence[str] = METRIC_NAMES) -> DataFrame:
+    """The last loaded fact of each grain, nulls included.
 
     Fact ids are unique, so picking column by column gives whole rows. Unlike picking a struct,
     it runs as a hash aggregate.
     """
     picks = [F.expr(f"max_by({metric}, fact_id) AS {metric}") for metric in metrics]
-    return facts.groupBy(*GRAIN, *by).agg(F.max("fact_id").alias("fact_id"), *picks)
+    return facts.groupBy(*GRAIN).agg(F.max("fact_id").alias("fact_id"), *picks)
 
 
 def facts_per_group(facts: DataFrame, name: str = "facts") -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from peermart.functions.periods import month_label, month_number, quarter_label, year_label
 from peermart.model import METRIC_NAMES, REPORT_METRIC, SLICE, Star
-from peermart.operators.joins import lookup_join, spread
+from peermart.operators.joins import spread
 from peermart.operators.medians import summarize
-from peermart.operators.star import current_facts, with_month
+from peermart.operators.star import current_facts, with_members, with_month, with_service
 from peermart.operators.trends import name_totals
 
 # percentile_approx is then off by at most one thousandth of the values in rank.
@@ -22,7 +22,8 @@ def metric_profiles(star: Star) -> DataFrame:
     """Per service, month and metric: completeness, extremes, mean, exact median and deviation."""
     keys = ["month_id", "service_id"]
     doubles = ", ".join(f"double({name})" for name in METRIC_NAMES)
-    facts = with_month(spread(star.facts), star.months, "left_semi").where("service_id IS NOT NULL")
+    facts = with_month(spread(star.facts), star.months, "left_semi")
+    facts = with_service(facts, star.services, "left_semi")
     values = facts.selectExpr(*keys, f"posexplode(array({doubles})) AS (position, value)")
     profiles = summarize(
         values,
@@ -33,8 +34,7 @@ def metric_profiles(star: Star) -> DataFrame:
         F.stddev_samp("value").alias("stddev_value"),
     )
     return (
-        with_month(profiles, star.months)
-        .join(star.services, "service_id")
+        with_service(with_month(profiles, star.months), star.services)
         .withColumn("metric", F.lit(list(METRIC_NAMES))[F.col("position")])
         .selectExpr(
             "service",
@@ -78,7 +78,7 @@ def metric_quantiles(star: Star, percentiles: Sequence[int] = (5, 25, 50, 75, 95
     )
 
 
-def missing_months(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
+def unreported_months(star: Star, metric: str = REPORT_METRIC) -> DataFrame:
     """The runs of months without a value between two observed months of a series."""
     series = ["service_id", "group_id", "area_id"]
     observed = with_month(star.facts.dropna(subset=[*series, metric]), star.months)
@@ -125,7 +125,7 @@ def complaint_totals(star: Star) -> DataFrame:
     spans = F.array(month_label(), quarter_label(), year_label(), F.lit("all"))
     months = star.months.select("month_id", F.explode(spans).alias("span"))
     services = star.services.select("service_id", F.explode(scopes).alias("scope"))
-    facts = lookup_join(star.facts, star.groups.select("group_id"), ["group_id"], "left_semi")
+    facts = with_members(star.facts, star, "left_semi")
     rated = "complaints IS NOT NULL AND active_lines > 0"
     measures = {
         "facts": "count(*)",
@@ -140,7 +140,7 @@ def complaint_totals(star: Star) -> DataFrame:
     present = facts.select("month_id", "service_id", "group_id").distinct().repartition("group_id")
 
     def rolled_up(rows: DataFrame) -> GroupedData:
-        return with_month(rows, months).join(services, "service_id").groupBy("scope", "span")
+        return with_service(with_month(rows, months), services).groupBy("scope", "span")
 
     totals = rolled_up(monthly).agg(*[F.sum(name).alias(name) for name in measures])
     groups = rolled_up(present).agg(F.count_distinct("group_id").alias("group_count"))
@@ -160,17 +160,16 @@ def market_shares(star: Star) -> DataFrame:
 
     The squared shares sum to the squared lines over the squared total, so one aggregation does.
     """
-    facts = lookup_join(star.facts, star.groups.select("group_id"), ["group_id"], "left_semi")
-    facts = lookup_join(facts, star.services, ["service_id"])
-    lines = current_facts(facts, ["active_lines"], by=["service"]).where("active_lines > 0")
-    markets = lines.groupBy(*SLICE, "service").agg(
+    facts = with_members(star.facts, star, "left_semi")
+    lines = current_facts(facts, ["active_lines"]).where("active_lines > 0")
+    markets = lines.groupBy(*SLICE).agg(
         F.count("*").alias("group_count"),
         F.sum("active_lines").cast("decimal(38,0)").alias("total_lines"),
         F.expr("min(struct(-active_lines AS rank, group_id)).group_id AS leader_id"),
         F.expr("double(max(active_lines)) AS leader_lines"),
         F.expr("sum(power(active_lines, 2)) AS squared_lines"),
     )
-    return with_month(markets, star.months).selectExpr(
+    return with_service(with_month(markets, star.months), star.services).selectExpr(
         "service",
         "area_id",
         "period",

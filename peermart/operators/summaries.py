@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peermart.functions.periods import month_label, year_label
 from peermart.model import REPORT_METRIC, Star
 from peermart.operators import trends
-from peermart.operators.star import with_month
+from peermart.operators.star import with_month, with_service
 from peermart.sources.keyed_table import KeyedTable
 
 # 2^14 registers take 16 kB at most, and give a standard error of 0.8%.
@@ -47,12 +47,13 @@ class MonthlyMeans:
 
 def group_sketches(star: Star) -> DataFrame:
     """Per service and month: the number of facts, and a HyperLogLog sketch of their group ids."""
+    sketch = F.hll_sketch_agg("group_id", _SKETCH_BITS)
     sketches = (
         star.facts.where("group_id IS NOT NULL")
         .groupBy("month_id", "service_id")
-        .agg(F.count("*").alias("facts"), F.hll_sketch_agg("group_id", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("facts"), sketch.alias("sketch"))
     )
-    named = with_month(sketches, star.months).join(star.services, "service_id")
+    named = with_service(with_month(sketches, star.months), star.services)
     return named.select("service", "period", "facts", "sketch")
 
 

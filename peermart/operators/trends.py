@@ -1,7 +1,7 @@
 """Monthly means per group, their changes, and each group's gap to the market.
 
-Facts are summed before they are joined or shuffled, so a dominant group costs no more than any
-other, and every window runs over one group's months.
+Facts are summed before they are shuffled, so a dominant group costs no more than any other, and
+every window runs over one group's months.
 
 ``by`` names extra columns, such as the service or the area, whose values are separate markets.
 """
@@ -56,8 +56,8 @@ def with_mean(totals: DataFrame) -> DataFrame:
 
 def group_totals(star: Star, metric: str = REPORT_METRIC, by: Sequence[str] = ()) -> DataFrame:
     """Per period and group_name: ``facts`` with a value of the metric, and their ``total``."""
-    values = star.facts.where(F.isnotnull(metric)).selectExpr("*", "1 AS facts", f"{metric} AS total")
-    return name_totals(values, star, ["facts", "total"], by)
+    values = star.facts.selectExpr("*", "1 AS facts", f"{metric} AS total")
+    return name_totals(values.where("total IS NOT NULL"), star, ["facts", "total"], by)
 
 
 def group_means(star: Star, metric: str = REPORT_METRIC, by: Sequence[str] = ()) -> DataFrame:
@@ -145,9 +145,11 @@ def peer_report_query(
         ), series AS (
             SELECT *, lag(mean_rate) OVER (PARTITION BY group_name ORDER BY period) AS previous
             FROM means
+        ), changes AS (
+            SELECT *, try_divide(100 * (mean_rate - previous), previous) AS change_pct FROM series
         )
         SELECT period, {", ".join(_report_columns(peers))}
-        FROM (SELECT *, try_divide(100 * (mean_rate - previous), previous) AS change_pct FROM series)
+        FROM changes
         GROUP BY period
         ORDER BY period
     """

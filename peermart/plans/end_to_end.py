@@ -68,9 +68,8 @@ def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stop_in_second_service(loader: FileLoader) -> None:
+    services = [entry.service for entry in loader.catalog.orderBy("source_order").take(2)]
     manifest = loader.landing.manifest()
-    for place, entry in enumerate(loader.catalog.orderBy("source_order").take(2)):
-        if prepared := loader.prepare(manifest.where(F.col("service") == entry.service)):
-            loader.store_members(prepared)
-            if place == 0:
-                loader.store_facts(prepared)
+    loader.run(manifest.where(F.col("service").isin(services[:1])))
+    if prepared := loader.prepare(manifest.where(F.col("service").isin(services[1:]))):
+        loader.store_members(prepared)

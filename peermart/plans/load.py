@@ -17,6 +17,7 @@ from peermart.operators.star import (
     named_facts,
     with_members,
     with_month,
+    with_service,
 )
 from peermart.operators.summaries import MonthlyMeans
 from peermart.scratch import materialize, scratch_folder
@@ -123,7 +124,7 @@ def replace_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("complaints").cast("decimal(38,0)").alias("complaints_after"),
     )
     slices = after.join(before, list(SLICE), "left").join(winners, list(SLICE), "left")
-    return lookup_join(with_month(slices, star.months), star.services, ["service_id"]).select(
+    return with_service(with_month(slices, star.months), star.services).select(
         "period",
         "service",
         "area_id",

@@ -27,7 +27,7 @@ def approx_reporting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of months in which a group's answer rate is missing for a service and area."""
-    return statistics.missing_months(read_star(spark, data_dir))
+    return statistics.unreported_months(read_star(spark, data_dir))
 
 
 def rolling_answer_rate(spark: SparkSession, data_dir: str) -> DataFrame:

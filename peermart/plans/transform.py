@@ -24,7 +24,7 @@ def unpivot_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One written table of the monthly cells of all sheets and files, each traceable to its source."""
+    """One written table of the monthly cells of all sheets and files, with their positions."""
     source = read_sheets(spark, data_dir)
     catalog = read_table(spark, data_dir, "service_catalog")
     decoded = files.decode_supported(read_table(spark, data_dir, "source_files"), catalog)

@@ -16,8 +16,7 @@ from peermart.sources.database import Database, embedded_database, export_star
 from peermart.sources.mart import Mart
 from peermart.sources.tables import read_star, read_table
 
-# Prefix of the session settings ``url``, ``user`` and ``password`` of the export's database.
-DATABASE_SETTINGS = "spark.peermart.database"
+DATABASE_SETTINGS = tuple(f"spark.peermart.database.{key}" for key in ("url", "user", "password"))
 
 
 def create_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +77,7 @@ def export_mart_to_database(
 
     The database is the one given, else the one in the session's settings, else an embedded one.
     """
-    settings = [spark.conf.get(f"{DATABASE_SETTINGS}.{key}", None) for key in ("url", "user", "password")]
+    settings = [spark.conf.get(key, None) for key in DATABASE_SETTINGS]
     if database or any(value is not None for value in settings):
         return _export(spark, data_dir, database or Database(*settings))
     with embedded_database(spark) as embedded:

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.session import is_local
+from peermart.sources.folders import hadoop_path
+
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -29,6 +35,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/peermart-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within the block, once it ends.
+
+    For jobs that store their results elsewhere. A DataFrame that rests on one of those tables
+    cannot be read afterwards.
+    """
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a new scratch table and read them back.
 
@@ -37,6 +61,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
+    _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

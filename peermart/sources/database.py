@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.model import DIMENSIONS, FACTS, MART_TABLES, METRIC_NAMES, Star, Table
-from peermart.operators.joins import lookup_join
+from peermart.operators.star import with_members
 from peermart.session import is_local, require_settings, run_together
 
 # Derby has no unbounded text type that can be compared.
 _DERBY_TEXT = "VARCHAR(32672)"
 _DERBY_DROPPED = "08006"
 
+# No log file in the working folder, and room to sort without spilling.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageCacheSize": "20000",
+    "derby.storage.sortBufferMax": "500000",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -82,7 +89,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A database in this process's memory, for trial runs. It uses the Derby that Spark ships."""
     if not is_local(spark):
         raise ValueError("Executors cannot reach an embedded database. Give connection settings.")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for name, value in _DERBY_SETTINGS.items():
+        spark._jvm.System.setProperty(name, value)
     url, user, password = f"jdbc:derby:memory:{uuid.uuid4().hex}", "mart", uuid.uuid4().hex
     _connect(spark, f"{url};create=true", user, password).close()
     try:
@@ -104,31 +112,19 @@ def export_star(star: Star, database: Database) -> DataFrame:
     first. Readers see the whole mart or none of it.
     """
     spark = star.facts.sparkSession
-    checked = _with_key_check(star)
-    rows = star._replace(facts=checked.where("keys_hold"))
+    sound = star._replace(facts=with_members(star.facts, star, "left_semi"))
     text_type = _DERBY_TEXT if database.url.startswith("jdbc:derby:") else "TEXT"
     run = uuid.uuid4().hex[:8]
     inboxes = {table: f"{table.name}_inbox_{run}" for table in MART_TABLES}
     database.execute(spark, [_create_table(t, inbox, text_type) for t, inbox in inboxes.items()])
     try:
-        run_together(
-            spark,
-            *(partial(database.append, rows.rows(t).select(*t.columns), inboxes[t]) for t in inboxes),
-        )
+        run_together(spark, *(partial(database.append, sound.rows(t), inboxes[t]) for t in inboxes))
         publishing = (_publish(table, inbox, text_type) for table, inbox in inboxes.items())
         database.execute(spark, chain.from_iterable(publishing))
     finally:
         database.execute(spark, [f"DROP TABLE {inbox}" for inbox in inboxes.values()])
-    return checked.where("NOT keys_hold").select(*FACTS.columns)
-
-
-def _with_key_check(star: Star) -> DataFrame:
-    facts = star.facts.withColumn("keys_hold", F.lit(True))
-    for table in DIMENSIONS:
-        members = star.rows(table).select(table.id_column, F.lit(True).alias("found"))
-        facts = lookup_join(facts, members, [table.id_column], "left")
-        facts = facts.withColumn("keys_hold", F.expr("keys_hold AND found IS TRUE")).drop("found")
-    return facts
+    unmatched = "period IS NULL OR service IS NULL OR group_name IS NULL"
+    return with_members(star.facts, star, "left").where(unmatched).select(*FACTS.columns)
 
 
 def _create_table(table: Table, name: str, text_type: str) -> str:

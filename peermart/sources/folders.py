@@ -7,33 +7,35 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location, with the session's credentials."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme, so that every machine and library reads it alike."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     file_system.mkdirs(path)
 
 
 def subfolders(spark: SparkSession, location: str) -> list[str]:
     """The names of the folders in a folder, which need not exist."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     entries = file_system.listStatus(path) if file_system.exists(path) else []
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 

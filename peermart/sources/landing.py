@@ -35,6 +35,7 @@ _LOCATION = re.compile(r"([^:]+):(?://([^/]*))?/?(.*)", re.DOTALL)
 
 # Workbooks inflate about twentyfold, so a task gets far less than a usual file split.
 _BYTES_PER_TASK = 16 * 1024 * 1024
+_TASKS_PER_CORE = 32
 
 
 class Landing:
@@ -78,7 +79,8 @@ class Landing:
     def decode(self, manifest: DataFrame, preamble_rows: int = PREAMBLE_ROWS) -> DataFrame:
         """``decode_files`` for some of the manifest's rows, spread over tasks by their size."""
         total_bytes = manifest.agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(max(cores, total_bytes // _BYTES_PER_TASK), cores * _TASKS_PER_CORE)
         files = manifest.drop("size_bytes").repartition(tasks)
         return decode_files(files, preamble_rows, "stored_as", _TaskFolder(self.folder).read)
 

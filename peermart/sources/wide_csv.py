@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.model import GROUP_HEADER, LABEL_HEADER, METRIC_NAMES, Star
-from peermart.operators.joins import lookup_join
-from peermart.operators.star import with_month
+from peermart.operators.star import with_members
 from peermart.session import run_together
 from peermart.sources.folders import make_folder
 
 MONTH_COLUMNS = tuple(f"m{month:02d}" for month in range(1, 13))
 
-# Quotes are escaped by doubling, and names keep their outer spaces.
+# Quotes are escaped by doubling and by nothing else, and names keep their outer spaces.
 _DIALECT = {
     "sep": ";",
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -37,15 +37,14 @@ def sheet_lines(star: Star, labels: DataFrame) -> DataFrame:
     the twelve metrics still share a row. The unpivot by metric follows the only shuffle.
     """
     keys = ["service_id", "area_id", "group_id", "group_name"]
-    facts = lookup_join(with_month(star.facts, star.months), star.groups, ["group_id"])
-    facts = lookup_join(facts, star.services, ["service_id"], "left_semi")
     last_loaded = [
         F.expr(f"max_by(figures, fact_id) FILTER (WHERE month = {month}) AS {column}")
         for month, column in enumerate(MONTH_COLUMNS, start=1)
     ]
     texts = F.expr(f"array({', '.join(f'string({name})' for name in METRIC_NAMES)})")
     return (
-        facts.withColumn("figures", texts)
+        with_members(star.facts, star)
+        .withColumn("figures", texts)
         .groupBy(*keys)
         .agg(*last_loaded)
         .select("*", F.posexplode(F.lit(list(METRIC_NAMES))).alias("position", "metric"))

@@ -73,7 +73,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def watch(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear at a location, a backlog in several batches."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(location)
+    return spark.readStream.load(location, "parquet", schema, maxBytesPerTrigger=batch_bytes)
 
 
 def replay(job: StreamJob, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -36,7 +36,8 @@ class LivePeerReport(StreamJob):
         self._dimensions = dimensions
         self._metric = metric
         self._peers = peers
-        self._totals = KeyedTable(spark, f"{folder}/totals", self._TOTALS_SCHEMA, ["month_id", "group_id"])
+        keys = ["month_id", "group_id"]
+        self._totals = KeyedTable(spark, f"{folder}/totals", self._TOTALS_SCHEMA, keys)
         self._reports = NumberedOutputs(spark, f"{folder}/reports")
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ class FileIngest(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         decoded = files.decode_supported(batch, self._catalog).persist()
+        tidy = reshape.tidy(reshape.file_wide_rows(decoded), self._labels, reshape.FILE_KEYS)
         try:
-            keys = ["file_id", "service", "area_id"]
-            self._tidy.write(reshape.tidy(reshape.file_wide_rows(decoded), self._labels, keys), number)
+            self._tidy.write(tidy, number)
             self._failures.write(files.file_verdicts(decoded).where("fault != 'empty'"), number)
         finally:
             decoded.unpersist()

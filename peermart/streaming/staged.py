@@ -56,6 +56,7 @@ class DeliveryMonitor(StreamJob):
     """
 
     _DAY_KEYS = ["staged_day", "service_key"]
+    _ROW_KEYS = [*_DAY_KEYS, "row_id"]
     _ROW_SCHEMA = (
         "staged_day date, service_key string, row_id bigint, malformed boolean, late boolean,"
         " deliveries bigint"
@@ -68,7 +69,7 @@ class DeliveryMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 120):
         super().__init__(spark, folder)
         self._late_after_days = late_after_days
-        self._rows = KeyedTable(spark, f"{folder}/rows", self._ROW_SCHEMA, [*self._DAY_KEYS, "row_id"])
+        self._rows = KeyedTable(spark, f"{folder}/rows", self._ROW_SCHEMA, self._ROW_KEYS)
         self._counts = KeyedTable(spark, f"{folder}/counts", self._COUNT_SCHEMA, self._DAY_KEYS)
 
     def transform(self, rows: DataFrame) -> DataFrame:

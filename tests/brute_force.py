@@ -1,4 +1,4 @@
-"""Slow, obvious versions of the jobs that SQL cannot state. They share no logic with the library."""
+"""Slow, obvious versions of the jobs that SQL cannot state, sharing no logic with the library."""
 
 import csv
 import io
@@ -27,7 +27,8 @@ def read_file(file):
     if grid is None:
         return None
     width = max(map(len, grid), default=0)
-    header, *rows = [[cell or None for cell in row] + [None] * (width - len(row)) for row in grid or [[]]]
+    padded = [[cell or None for cell in row] + [None] * (width - len(row)) for row in grid]
+    header, *rows = padded or [[]]
     return header, [row for row in rows if any(row)]
 
 
@@ -40,10 +41,12 @@ def _csv_grid(content):
 def _ods_grid(content):
     document = minidom.parseString(zipfile.ZipFile(io.BytesIO(content)).read("content.xml"))
     grid = []
-    for row in document.getElementsByTagName("table:table")[0].getElementsByTagName("table:table-row"):
+    first_sheet = document.getElementsByTagName("table:table")[0]
+    for row in first_sheet.getElementsByTagName("table:table-row"):
         cells = []
         for cell in row.childNodes:
-            cells += [_ods_cell(cell)] * int(cell.getAttribute("table:number-columns-repeated") or 1)
+            columns = int(cell.getAttribute("table:number-columns-repeated") or 1)
+            cells += [_ods_cell(cell)] * columns
         cells = "\0".join(cells).rstrip("\0").split("\0")
         repeats = int(row.getAttribute("table:number-rows-repeated") or 1)
         grid += [cells] * (repeats if any(cells) else min(repeats, 9))
@@ -81,7 +84,7 @@ def period(header):
 
 
 def observations(header, rows):
-    """(row, column, period, group, label, value) of a file's keyed month cells, column by column."""
+    """(row, column, period, group, label, value) of a file's month cells, column by column."""
     if GROUP_HEADER not in header or LABEL_HEADER not in header:
         return
     for column, month in enumerate(map(period, header)):
@@ -117,7 +120,8 @@ def to_mart_type(value, metric):
 def load_files(data_dir):
     """The facts and the file outcomes of loading one file after another into an empty mart."""
     order = {code: place for place, code in enumerate(SERVICE_CODES)}
-    files = sorted(read_files(data_dir), key=lambda f: (order.get(f[0]["service"], 0), f[0]["file_id"]))
+    files = sorted(read_files(data_dir), key=lambda entry: entry[0]["file_id"])
+    files.sort(key=lambda entry: order.get(entry[0]["service"], 0))
     spellings, facts, outcomes = {}, [], []
     for file, sheet in files:
         status, read, rows, loaded = None, 0, [], []
@@ -132,8 +136,9 @@ def load_files(data_dir):
             status = None if {GROUP_HEADER, LABEL_HEADER} <= set(sheet[0]) else "missing_header"
         kept = [(p, spellings.setdefault(g.lower(), g), v) for p, g, v in rows if len(g) <= 100]
         try:
+            service, area = file["service"], file["area_id"]
             loaded = [
-                (month, file["service"], group, file["area_id"], *map(to_mart_type, values, METRICS))
+                (month, service, group, area, *map(to_mart_type, values, METRICS))
                 for month, group, values in kept
             ]
         except OverflowError:
@@ -160,7 +165,8 @@ def peer_report(facts):
     report = []
     for month, change in sorted(changes.items()):
         market = mean(change.values()) if change else None
-        report.append((month, market, *(market - change[p] if p in change else None for p in PEERS)))
+        gaps = [market - change[peer] if peer in change else None for peer in PEERS]
+        report.append((month, market, *gaps))
     return report
 
 
@@ -173,7 +179,7 @@ def matches(pattern, name):
         if token == "%":
             ends = set(range(min(ends), len(name) + 1))
         else:
-            ends = {end + 1 for end in ends if end < len(name) and (token == "_" or name[end] == token[-1])}
+            ends = {end + 1 for end in ends - {len(name)} if token == "_" or name[end] == token[-1]}
     return len(name) in ends
 
 

@@ -15,6 +15,11 @@ def pytest_addoption(parser):
         default="sf0.001,awkward",
         help="Comma-separated input tables: folders in TEST_DATA_DIR, 'awkward' or 'empty'.",
     )
+    parser.addoption(
+        "--as-if-large",
+        action="store_true",
+        help="Run the jobs without automatic broadcasts, and with many splits and partitions.",
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -77,3 +82,9 @@ def as_if_large(configure):
             "spark.sql.files.maxPartitionBytes": "64k",
         }
     )
+
+
+@pytest.fixture(autouse=True)
+def jobs_as_if_large(request):
+    if request.config.getoption("--as-if-large") and "data_dir" in request.fixturenames:
+        request.getfixturevalue("as_if_large")

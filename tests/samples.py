@@ -70,13 +70,15 @@ def fact_rows(*facts):
         {k: Decimal(str(v)) if k in METRIC_NAMES and v is not None else v for k, v in fact.items()}
         for fact in facts
     ]
-    return [{"fact_id": n, "service_id": 1, "area_id": 1, **fact} for n, fact in enumerate(typed, 1)]
+    usual = {"service_id": 1, "area_id": 1}
+    return [{"fact_id": n, **usual, **fact} for n, fact in enumerate(typed, 1)]
 
 
 def staged_rows(*rows):
     """Staged rows with ids from 1, by default of batch 1 for January 2019."""
     usual = {"batch_id": 1, "service": "SMP", "area_id": 1, "staged_at": NOON}
-    return [{"row_id": n, **usual, "year": 2019, "month": 1, **row} for n, row in enumerate(rows, 1)]
+    usual |= {"year": 2019, "month": 1}
+    return [{"row_id": n, **usual, **row} for n, row in enumerate(rows, 1)]
 
 
 def file_rows(*files):
@@ -154,8 +156,8 @@ SHEET = [
 
 _STORED_NAMES = (
     *("ZUMARVA", "KELVOTE", "Bravonel", "TWIN", "TWIN", "Twin", "TIM", "TAM", "", " ", "a"),
-    *("CONEXÃO SUL", "conexao  sul ", "CONEXÃO SUL", "100% FIBRA", "A\\B", "İZ", "ΟΔΟΣ"),
-    *('say "hi"; ok', "two\nlines", "cr\r\nlf\r", "#😀 net ", "#😁 net ", "￮", "L" * 101, "L" * 103),
+    *("CONEXÃO SUL", "conexao  sul ", "CONEXA\u0303O\u00a0SUL", "100% FIBRA", "A\\B", "İZ", "ΟΔΟΣ"),
+    *('say "hi"; ok', "two\nlines", "cr\r\nlf\r", "#😀 net ", "#😁 net ", "\uffee", "L" * 101, "L" * 103),
 )
 _NEW_NAMES = (
     *("zumarva", "BRAVONEL", "Novo", "NOVO", "T_M", "%", "___", "N%", "ZU\\MARVA", "A\\B", "X\\Y"),
@@ -167,8 +169,8 @@ _CELLS = (
     *("1e999", "5\n", "\t5", "٥", " ", "9" * 400, "remark " * 500),
 )
 _HEADERS = (
-    *("2019-01", "2019-1", "2019-02", "2019-03", "2019-04", "2019-05", "0001-01", "9999-12"),
-    *("0000-01", "2019-13", "2019-0", "2019-01 ", "2019-01\n", "05/2019", "2019 Total", "Obs", None),
+    *("2019-01", "2019-1", "2019-02", "2019-03", "2019-04", "2019-05", "0001-01", "9999-12", None),
+    *("0000-01", "2019-13", "2019-0", "2019-01 ", "2019-01\n", "05/2019", "2019 Total", "Obs"),
 )
 _STAGED_VALUES = (None, float("nan"), 0.0, -0.0, 2.5, -2.5, 1.00005, 50.0, 81.25, 100.0, 1e-7)
 _OVERSIZED = (float("inf"), -float("inf"), 999999.99995, 999999.99994, 1e15, 999999999999999.4)
@@ -179,12 +181,13 @@ def awkward_tables(seed=7):
     """All input tables, drawn from few and difficult values so that every special case meets."""
     draw = random.Random(seed)
     sheets, sheet_rows = _awkward_sheets(draw)
+    staged = (_awkward_row(draw) for _ in range(900))
     return {
         "dim_month": month_rows(*draw.sample(_PERIODS, len(_PERIODS))),
         "dim_service": service_rows("Celular (smp)", "%STFC%", "TV cabo", "TV satélite", "all"),
         "dim_group": group_rows(*_STORED_NAMES, "UNUSED"),
         "fact_performance": fact_rows(*(_awkward_fact(draw) for _ in range(900))),
-        "staged_metrics": _with_copies(draw, staged_rows(*(_awkward_row(draw) for _ in range(900)))),
+        "staged_metrics": _with_copies(draw, staged_rows(*staged)),
         "sheets": sheets,
         "sheet_rows": _with_copies(draw, sheet_rows),
         "source_files": _awkward_files(draw),
@@ -209,7 +212,8 @@ def _awkward_fact(draw):
 
 
 def _awkward_row(draw):
-    year, month = draw.choice([*_PERIODS[-6:] * 3, (2018, 6), (2030, 1), (0, 1), (2019, 13), (None, 1)])
+    new_or_invalid = [(2018, 6), (2030, 1), (0, 1), (2019, 13), (None, 1)]
+    year, month = draw.choice([*_PERIODS[-6:] * 3, *new_or_invalid])
     services = ("SMP", "SMP", "smp", "stfc", "Srq", "SRQ", "%", "TV", "", None, "S" * 51)
     metrics = dict.fromkeys(METRIC_NAMES, draw.choice(_STAGED_VALUES))
     metrics[draw.choice(METRIC_NAMES)] = draw.choice(_OVERSIZED if draw.random() < 0.03 else [50.0])
@@ -226,7 +230,7 @@ def _awkward_row(draw):
 
 
 def _awkward_lines(draw, width, names):
-    labels = (*LABELS.values(), *[INDEX, RATE] * 4, RATE.upper(), f" {INDEX} ", "Other", None)
+    labels = (*LABELS.values(), *[INDEX, RATE] * 4, RATE.upper(), f" {INDEX}\u00a0", "Other", None)
     return [
         (draw.choice(names), draw.choice(labels), draw.choices(_CELLS, k=draw.randint(0, width)))
         for _ in range(draw.choice([0, 5, 60, 60]))
@@ -284,5 +288,6 @@ def _awkward_files(draw):
         rows = [[LABEL_HEADER, GROUP_HEADER, *draw.choices([*_HEADERS, GROUP_HEADER], k=9)]]
         rows += [[label, name, *cells] for name, label, cells in _awkward_lines(draw, 9, names)]
         as_csv = ("drawn.csv", b"\xef\xbb\xbf" + csv_file(rows, "\r\n"))
-        files.append((draw.choice(SERVICE_CODES), *(as_csv if number % 2 else ("drawn.ods", ods_file(rows)))))
+        as_workbook = ("drawn.ods", ods_file(rows))
+        files.append((draw.choice(SERVICE_CODES), *(as_csv if number % 2 else as_workbook)))
     return file_rows(*files)

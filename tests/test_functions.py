@@ -47,10 +47,12 @@ def test_rounding_follows_the_shortest_decimal_text(spark):
     ties = [float(f"{draw.randrange(10 ** draw.randint(1, 10))}5e-5") for _ in range(2000)]
     edges = [2.5, 1.00005, 999999.99995, 999999.99994, 1e15 - 0.5, 1e15, 1e300, 0.0, math.inf]
     nearby = [math.nextafter(value, side) for value in edges + ties[:200] for side in (0, math.inf)]
-    values = [sign * value for value in ties + edges + nearby for sign in (1, -1)] + [math.nan, None]
+    values = [sign * value for value in ties + edges + nearby for sign in (1, -1)]
+    values += [math.nan, None]
     raw = spark.createDataFrame([(value,) * len(METRICS) for value in values], RAW_METRICS_SCHEMA)
     flags = (numbers.overflowing_metrics(), numbers.any_metric_overflows())
-    for value, row in zip(values, raw.select(*numbers.mart_metrics(), *flags).collect(), strict=True):
+    rows = raw.select(*numbers.mart_metrics(), *flags).collect()
+    for value, row in zip(values, rows, strict=True):
         expected, too_big = [], []
         for metric in METRICS:
             try:

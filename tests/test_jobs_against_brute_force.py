@@ -142,5 +142,7 @@ def test_clusters_follow_chains_of_similar_names(spark, data_dir):
     sizes = Counter(roots.values())
     used = query_duckdb(data_dir, "SELECT group_id FROM fact_performance").fetchall()
     facts = Counter(roots.get(group_id) for (group_id,) in used)
-    expected = [(member, root, names[root], sizes[root], facts[root]) for member, root in roots.items()]
+    expected = [
+        (member, root, names[root], sizes[root], facts[root]) for member, root in roots.items()
+    ]
     assert_same_rows(dimensions.cluster_group_spellings(spark, data_dir), expected)

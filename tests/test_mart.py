@@ -64,7 +64,8 @@ def reopened(mart):
 def test_declaring_again_keeps_rows_and_comments(spark, mart):
     before = contents(mart)
     assert contents(mart.declare()) == before
-    assert all(spark.catalog.getTable(mart.name_of(table.name)).description for table in MART_TABLES)
+    for table in MART_TABLES:
+        assert spark.catalog.getTable(mart.name_of(table.name)).description
     columns = spark.catalog.listColumns(mart.name_of(FACTS.name))
     assert tuple(column.name for column in columns if column.description) == METRIC_NAMES
 
@@ -99,7 +100,7 @@ def test_failed_batch_leaves_its_members_and_logs_its_rows(mart):
     merging.append(mart, prepare(mart, rows))
     appended = named_facts(mart.star(), after_fact_id=5).select("group_name", "complaints")
     assert rows_of(appended) == [("Sound", Decimal(-3))]
-    assert [row.member_name for row in constraints.unused_members(mart.star()).collect()] == ["Too big"]
+    assert rows_of(constraints.unused_members(mart.star()).select("member_name")) == [("Too big",)]
     logged = "row_id bigint, reject_reason string"
     assert_same_rows(mart.log("skipped_rows").read(logged), [(3, "long_group")])
     assert_same_rows(mart.log("held_rows").read(logged), [(1, None), (2, None)])
@@ -156,7 +157,8 @@ def test_merging_groups_moves_facts_without_a_month_too(mart):
 def test_constraints_cover_ids_periods_and_service_names(spark, mart):
     star = mart.star()
     services = spark.createDataFrame([(1, "S" * 51), (2, None)], SERVICES.schema)
-    broken = star._replace(months=star.months.union(star.months.where("month = 1")), services=services)
+    months = star.months.union(star.months.where("month = 1"))
+    broken = star._replace(months=months, services=services)
     assert set(rows_of(constraints.check_mart(broken))) == {
         ("unique", "dim_month", "month_id", 1),
         ("unique", "dim_month", "period", 1),
@@ -166,7 +168,7 @@ def test_constraints_cover_ids_periods_and_service_names(spark, mart):
     }
 
 
-def test_summary_is_the_same_however_facts_are_split_or_refreshes_repeated(spark, data_dir, tmp_path):
+def test_split_and_repeated_refreshes_give_the_same_summary(spark, data_dir, tmp_path):
     star = read_star(spark, data_dir)
     parts = [star._replace(facts=star.facts.where(F.col("fact_id") % 3 == n)) for n in range(3)]
     summary = MonthlyMeans(spark, str(tmp_path))

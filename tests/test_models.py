@@ -31,27 +31,29 @@ def test_group_estimates_are_close_to_exact_counts(spark, data_dir):
         SELECT service, span, count(*), count(DISTINCT group_id)
         FROM (
             SELECT *, unnest([strftime(period, '%Y-%m'), strftime(period, '%Y'), 'all']) AS span
-            FROM fact_performance JOIN dim_month USING (month_id) JOIN dim_service USING (service_id)
+            FROM fact_performance
+            JOIN dim_month USING (month_id)
+            JOIN dim_service USING (service_id)
             WHERE group_id IS NOT NULL
         )
         GROUP BY ALL
     """
     estimates = sorted(rows_of(profiles.approx_reporting_groups(spark, data_dir)))
-    for got, wanted in zip(estimates, sorted(query_duckdb(data_dir, exact).fetchall()), strict=True):
+    counts = sorted(query_duckdb(data_dir, exact).fetchall())
+    for got, wanted in zip(estimates, counts, strict=True):
         assert got[:3] == wanted[:3]
         assert got[3] == pytest.approx(wanted[3], rel=0.03, abs=1)
 
 
 def test_group_estimates_ignore_repeats_and_order(spark, tmp_path):
-    tables = {"dim_month": samples.month_rows((2019, 1)), "dim_service": samples.service_rows("SMP")}
-    star = read_star(spark, samples.write_tables(tmp_path, **tables))
+    months, services = samples.month_rows((2019, 1)), samples.service_rows("SMP")
+    star = read_star(spark, samples.write_tables(tmp_path, dim_month=months, dim_service=services))
     once = spark.range(0, 60_000, 1, 1).selectExpr("id AS group_id", "1L month_id", "1L service_id")
     twice = once.orderBy(F.desc("group_id")).union(once).coalesce(1)
-    estimates = {
-        row.group_estimate
-        for facts in (once, twice, twice.repartition(5))
-        for row in summaries.estimate_groups(summaries.group_sketches(star._replace(facts=facts))).collect()
-    }
+    estimates = set()
+    for facts in (once, twice, twice.repartition(5)):
+        sketches = summaries.group_sketches(star._replace(facts=facts))
+        estimates |= {row.group_estimate for row in summaries.estimate_groups(sketches).collect()}
     assert len(estimates) == 1
     assert estimates.pop() == pytest.approx(60_000, rel=0.03)
 
@@ -64,7 +66,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     )
     values = {row[:2]: row[2] for row in query_duckdb(data_dir, ordered).fetchall()}
     estimates = sorted(rows_of(profiles.approx_metric_quantiles(spark, data_dir)))
-    assert [row[:3] for row in estimates] == [(*k, p) for k in sorted(values) for p in (5, 25, 50, 75, 95)]
+    keys = [(*key, percentile) for key in sorted(values) for percentile in (5, 25, 50, 75, 95)]
+    assert [row[:3] for row in estimates] == keys
     for period, metric, percentile, count, estimate in estimates:
         exact = values[period, metric]
         ranks = range(bisect_left(exact, estimate) + 1, bisect_right(exact, estimate) + 1)
@@ -74,7 +77,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def least_squares_fit(means):
     terms = sorted({repr(value) for row in means for value in row[:2]})
-    design = np.array([[term in map(repr, row[:2]) for term in terms] for row in means], dtype=float)
+    design = np.array([[term in map(repr, row[:2]) for term in terms] for row in means], float)
     fitted = design @ np.linalg.lstsq(design, [row[2] for row in means], rcond=None)[0]
     return [(*row, float(value)) for row, value in zip(means, fitted)]
 
@@ -88,9 +91,9 @@ def test_effects_equal_a_dense_least_squares_fit(spark, data_dir):
 
 def test_effects_handle_chains_and_islands_of_months(spark):
     months = [date(2000 + n // 12, n % 12 + 1, 1) for n in range(60)]
-    chain = [(months[n + step], f"G{n}", float(n * step % 7)) for n in range(40) for step in (0, 1, 2)]
+    chain = [(months[n + k], f"G{n}", float(n * k % 7)) for n in range(40) for k in (0, 1, 2)]
     islands = [(months[50], "A", 5.0), (months[51], "A", 9.0), (months[59], "ONCE", 3.0)]
-    means = spark.createDataFrame(chain + islands, "period date, group_name string, mean_rate double")
+    means = spark.createDataFrame(chain + islands, ["period", "group_name", "mean_rate"])
     assert_same_rows(effects.expected_rates(means), least_squares_fit(chain + islands), 1e-7)
 
 
@@ -123,7 +126,8 @@ def test_imputed_index_halves_the_error_of_the_mean(spark, medium_tables):
 @pytest.mark.parametrize(("months", "estimate"), [(3, None), (4, 70.0)])
 def test_imputation_with_one_training_row_or_none(spark, months, estimate):
     rows = [(date(2019, month + 1, 1), 70.0 + month, *[None] * 11) for month in range(months)]
-    imputed = regression.impute_index(spark.createDataFrame(rows, f"period date, {RAW_METRICS_SCHEMA}"))
+    pivoted = spark.createDataFrame(rows, f"period date, {RAW_METRICS_SCHEMA}")
+    imputed = regression.impute_index(pivoted)
     assert {row.estimated_index for row in imputed.collect()} == {estimate}
 
 
@@ -140,7 +144,8 @@ def test_every_recent_month_with_a_past_gets_a_forecast(spark, data_dir):
 
 def test_forecast_beats_repeating_the_previous_month(spark, medium_tables):
     rows = learning.forecast_answer_rate(spark, medium_tables).toPandas()
-    error, naive = (np.linalg.norm(rows[c] - rows.actual_rate) for c in ("forecast_rate", "previous_rate"))
+    error = np.linalg.norm(rows.forecast_rate - rows.actual_rate)
+    naive = np.linalg.norm(rows.previous_rate - rows.actual_rate)
     assert len(rows) > 500
     assert error < 0.9 * naive
 
@@ -204,7 +209,8 @@ def market_with_renames(folder, companies=240):
         first_id, turn = len(names) + 1, draw.randint(10, 20)
         names += spellings
         owners += [company] * len(spellings)
-        months = range(draw.choice([1, draw.randint(1, 8)]), draw.choice([31, draw.randint(22, 30)]))
+        start = draw.choice([1, draw.randint(1, 8)])
+        months = range(start, draw.choice([31, draw.randint(22, 30)]))
         if company % 8 in (3, 4):
             months = range(1, turn) if company % 8 == 3 else range(turn, 31)
         rate, complaints = draw.uniform(50, 95), draw.uniform(2, 12)

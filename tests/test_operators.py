@@ -120,7 +120,8 @@ def test_patterns_match_like_a_scan_of_all_members(spark, as_if_large):
     for pattern in set(lookups):
         found = [member for member in enumerate(names) if brute_force.matches(pattern, member[1])]
         status = {0: "new", 1: "found"}.get(len(found), "ambiguous")
-        expected.append((pattern, len(found), status, *(found[0] if len(found) == 1 else [None] * 2)))
+        member = found[0] if status == "found" else (None, None)
+        expected.append((pattern, len(found), status, *member))
     resolved = patterns.resolve_patterns(as_groups(spark, lookups), as_groups(spark, names))
     assert_same_rows(resolved, expected)
 

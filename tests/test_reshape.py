@@ -18,25 +18,27 @@ TIDY_ROWS = [
 
 
 def assert_tidy(wide):
-    tidy = reshape.with_year_and_month(reshape.tidy(wide, standard_labels(wide.sparkSession), []), [])
+    labels = standard_labels(wide.sparkSession)
+    tidy = reshape.with_year_and_month(reshape.tidy(wide, labels, keys=[]), keys=[])
     columns = ("year", "month", "group_name", "performance_index", "answered_5d_rate")
     assert_same_rows(tidy.select(*columns, reshape.metrics_present()), TIDY_ROWS)
 
 
 def decode(spark, path, content, **options):
-    file = spark.createDataFrame([(1, path, content)], "file_id bigint, path string, content binary")
+    file = spark.createDataFrame([(1, path, content)], ["file_id", "path", "content"])
     return decoding.decode_files(file, **options)
 
 
 @pytest.fixture
 def sheet_set(spark, tmp_path):
-    header, *lines = ([None if cell is None else str(cell) for cell in row] for row in samples.SHEET)
+    header, *lines = ([cell and str(cell) for cell in row] for row in samples.SHEET)
     sheet = {"sheet_id": 1, "service": "SMP", "area_id": 1, "headers": header[2:]}
     rows = [
         {"sheet_id": 1, "source_row": number, "group_name": group, "label": label, "cells": cells}
         for number, (group, label, *cells) in enumerate(lines, 1)
     ]
-    return read_sheets(spark, samples.write_tables(tmp_path, sheets=[sheet], sheet_rows=rows[::-1] * 2))
+    data_dir = samples.write_tables(tmp_path, sheets=[sheet], sheet_rows=rows[::-1] * 2)
+    return read_sheets(spark, data_dir)
 
 
 def test_decoded_sheet_in_reverse_and_repeated(sheet_set):
@@ -50,7 +52,8 @@ def test_stage_counts(sheet_set):
 @pytest.mark.parametrize("preamble_rows", [8, 0])
 def test_workbook(spark, preamble_rows):
     content = samples.ods_file(samples.SHEET, preamble_rows)
-    assert_tidy(reshape.file_wide_rows(decode(spark, "a.ODS", content, preamble_rows=preamble_rows)))
+    decoded = decode(spark, "a.ODS", content, preamble_rows=preamble_rows)
+    assert_tidy(reshape.file_wide_rows(decoded))
 
 
 def test_csv_file(spark):

@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from peermart.scratch import scratch_folder
+from peermart.scratch import discarding_intermediates, materialize, scratch_folder
+from peermart.session import run_together
 from peermart.sources.database import embedded_database
+from peermart.sources.folders import exists
 
 
 def cluster_session(settings):
@@ -25,3 +27,12 @@ def test_a_cluster_gets_no_machine_local_fallback():
         scratch_folder(cluster_session({}), "rows")
     with pytest.raises(ValueError, match="embedded"), embedded_database(cluster_session({})):
         pass
+
+
+def test_only_the_tables_made_within_a_block_are_discarded(spark):
+    kept = materialize(spark.range(3), "kept")
+    with discarding_intermediates(spark):
+        (copy,) = run_together(spark, lambda: materialize(kept, "copy"))
+        copied_files = copy.inputFiles()
+    assert copied_files and not any(exists(spark, file) for file in copied_files)
+    assert kept.count() == 3

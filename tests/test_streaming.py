@@ -22,7 +22,7 @@ def tables(tmp_path_factory):
 
 
 def deliver_with_a_crash(job, rows, inbox):
-    """Three random deliveries. The job dies after storing the second, before saving its progress."""
+    """Three random deliveries. The job dies after storing the second, progress unsaved."""
 
     def store_then_die(batch, number):
         type(job).store(job, batch, number)
@@ -46,7 +46,7 @@ def test_files_are_ingested_once(spark, tables, tmp_path):
     delivered, catalog, labels = (read_table(spark, tables, name) for name in names)
     job = FileIngest(spark, str(tmp_path / "job"), catalog, labels)
     decoded = files.decode_supported(delivered, catalog)
-    expected = reshape.tidy(reshape.file_wide_rows(decoded), labels, ["file_id", "service", "area_id"])
+    expected = reshape.tidy(reshape.file_wide_rows(decoded), labels, reshape.FILE_KEYS)
     assert_same_rows(deliver_with_a_crash(job, delivered, tmp_path / "inbox"), expected)
     failed = dict(rows_of(job.failed_files().select("file_id", "fault")))
     assert len(failed) == job.failed_files().count()
@@ -87,8 +87,8 @@ def test_incomplete_and_repeated_outputs_count_once_or_not_at_all(spark, tmp_pat
     outputs = NumberedOutputs(spark, str(tmp_path))
     for number in (0, 1, 1):
         outputs.write(spark.range(number, number + 1), number)
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(str(tmp_path / "0000000002-stopped"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(5).write.options(**unmarked).parquet(str(tmp_path / "0000000002-stopped"))
     assert_same_rows(outputs.read("id bigint"), [(0,), (1,)])
     assert outputs.next_number() == 2
 
