@@ -24,7 +24,7 @@ from peermart.operators import files, merging, reshape, staging
 from peermart.operators.loading import Load, prepare_load
 from peermart.scratch import discarding_intermediates, materialize
 from peermart.session import require_settings
-from peermart.sources.folders import NumberedOutputs
+from peermart.sources.folders import NumberedOutputs, exists
 from peermart.sources.landing import Landing
 from peermart.sources.mart import Mart
 from peermart.sources.tables import standard_catalog, standard_labels
@@ -165,6 +165,8 @@ def load_folder(
     ``outcomes()`` give the results.
     """
     require_settings(source_location=source_location, mart_location=mart_location)
+    if not exists(spark, source_location):
+        raise FileNotFoundError(f"There is no source folder at {source_location}")
     loader = FileLoader(
         Landing(spark, source_location),
         Mart(spark, mart_location, namespace).declare(peers=peers),

@@ -23,6 +23,9 @@ from peermart.scratch import materialize, materialize_counting
 # Names are indexed by their substrings of these sizes. Longer ones single out fewer names.
 _ANCHOR_SIZES = (1, 2, 4, 8, 16)
 
+# Shorter literal text than this occurs in too many names to be worth counting.
+_TELLING_RUN = 4
+
 
 def with_targets(members: DataFrame) -> DataFrame:
     """Each row twice, with the two targets of its ``group_name``."""
@@ -71,24 +74,10 @@ def _match_by_length(patterns: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _match_by_anchor(patterns: DataFrame, names: DataFrame) -> DataFrame:
-    """Test each pattern only against the names that contain its rarest literal substring.
-
-    Marks around patterns and names tie a substring at either end to that end.
-    """
-
-    def marked(column: str) -> Column:
-        return F.concat(F.lit("^"), column, F.lit("$"))
-
-    def with_anchors(rows: DataFrame, source: Column) -> DataFrame:
-        pieces = rows.withColumn("anchor", F.explode(text.substrings(source, F.col("size"))))
-        return pieces.drop("size")
-
-    sizes = F.lit(list(_ANCHOR_SIZES))
-    runs = patterns.withColumn("run", F.explode(text.literal_runs(marked("pattern"))))
-    longest_fitting = F.array_max(F.filter(sizes, lambda size: size <= F.length("run")))
-    runs = runs.withColumn("size", longest_fitting)
-    options = materialize(with_anchors(runs, F.col("run")).drop("run"), "anchor-options")
-    indexed = with_anchors(spread(names).withColumn("size", F.explode(sizes)), marked("name"))
+    """Test each pattern only against the names that contain its rarest literal substring."""
+    options = materialize(_anchor_options(patterns), "anchor-options")
+    sized = spread(names).withColumn("size", F.explode(F.lit(list(_ANCHOR_SIZES))))
+    indexed = _with_anchors(sized, _marked("name")).select("name", "anchor")
     wanted = options.select("anchor").distinct()
     holders = materialize(lookup_join(indexed, wanted, ["anchor"], "left_semi"), "anchor-holders")
     rarest = (
@@ -101,6 +90,35 @@ def _match_by_anchor(patterns: DataFrame, names: DataFrame) -> DataFrame:
         lookup_join(holders, materialize(rarest, "anchors"), ["anchor"])
         .where(F.rlike("name", "regex"))
         .select("pattern", _name_target(F.col("name")).alias("target"))
+        .distinct()
+    )
+
+
+def _anchor_options(patterns: DataFrame) -> DataFrame:
+    """The longest indexed substrings of each literal run; of short runs only if all are."""
+    sizes = F.lit(list(_ANCHOR_SIZES))
+    longest_run = F.array_max(F.transform("runs", F.length))
+    runs = (
+        patterns.withColumn("runs", text.literal_runs(_marked("pattern")))
+        .withColumn("run", F.explode("runs"))
+        .where(F.length("run") >= F.least(longest_run, F.lit(_TELLING_RUN)))
+        .withColumn("size", F.array_max(F.filter(sizes, lambda size: size <= F.length("run"))))
+    )
+    return _with_anchors(runs, F.col("run")).select("pattern", "anchor")
+
+
+def _marked(column: str) -> Column:
+    """Marks around patterns and names tie a substring at either end to that end."""
+    return F.concat(F.lit("^"), column, F.lit("$"))
+
+
+def _with_anchors(rows: DataFrame, source: Column) -> DataFrame:
+    starts = F.sequence(F.lit(1), F.length("source") - F.col("size") + 1)
+    return (
+        rows.withColumn("source", source)
+        .where("length(source) >= size")
+        .withColumn("start", F.explode(starts))
+        .withColumn("anchor", F.expr("substring(source, start, size)"))
     )
 
 

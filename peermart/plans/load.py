@@ -138,7 +138,8 @@ def replace_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_staged_with_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a reload: which redelivered figures are equal, changed, new or withdrawn."""
     star = read_star(spark, data_dir)
-    return merging.reconcile(prepare_staged_load(_staged(spark, data_dir), star), star)
+    load = prepare_staged_load(_staged(spark, data_dir), star, last_fact_id=0)
+    return merging.reconcile(load, star)
 
 
 def refresh_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def refresh_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = MonthlyMeans(spark, scratch_folder(spark, "monthly-means"))
     load, _ = run_together(
         spark,
-        lambda: prepare_staged_load(_staged(spark, data_dir), star),
+        lambda: prepare_staged_load(_staged(spark, data_dir), star, last_fact_id=0),
         lambda: summary.build(star),
     )
     summary.refresh(candidate_star(load, star), number=1)

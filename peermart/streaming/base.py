@@ -53,16 +53,18 @@ class StreamJob(ABC):
         """Start or resume. Without an interval, such as ``1 minute``, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(rows).writeStream.outputMode("update").foreachBatch(self.store)
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    settings = _STATE_SETTINGS | one_store_per_core
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -52,7 +52,7 @@ class DeliveryMonitor(StreamJob):
     """Counts deliveries, distinct rows, malformed rows and late figures per day and service.
 
     The state counts the deliveries of each row, which merges copies before they are shuffled. Each
-    batch then recounts only the days that it touched.
+    batch then recounts only the span of days that it touched.
     """
 
     _DAY_KEYS = ["staged_day", "service_key"]

@@ -35,6 +35,12 @@ def test_empty_settings_are_refused(spark, locations):
         load_folder(spark, *locations)
 
 
+def test_a_missing_source_creates_no_mart(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_folder(spark, str(tmp_path / "nowhere"), str(tmp_path / "mart"))
+    assert not (tmp_path / "mart").exists()
+
+
 def test_each_run_loads_only_the_new_files(spark, source, tmp_path):
     locations = (str(source), str(tmp_path / "my mart ç"))
     loader = load_folder(spark, *locations)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from peermart.model import FACTS, GROUPS, MART_TABLES, METRIC_NAMES, SERVICES
-from peermart.operators import constraints, merging, repairs, trends
+from peermart.model import FACTS, GROUPS, MART_TABLES, METRIC_NAMES, MONTHS, SERVICES
+from peermart.operators import constraints, members, merging, repairs, staging, trends
 from peermart.operators.loading import prepare_staged_load
 from peermart.operators.star import named_facts
 from peermart.operators.summaries import MonthlyMeans
@@ -90,6 +90,18 @@ def test_append_keeps_stored_rows_and_gives_rising_ids(mart):
     assert {row.service for row in mart.read(SERVICES).collect()} == {"Mobile (smp)", "SCM"}
 
 
+@pytest.mark.parametrize(
+    ("table", "missing"), [(MONTHS, members.missing_months), (GROUPS, members.missing_groups)]
+)
+def test_extending_a_dimension_again_adds_nothing(spark, mart, table, missing):
+    staged = spark.createDataFrame(samples.staged_rows(*RESTATEMENT), SCHEMAS["staged_metrics"])
+    rows = staging.well_formed_rows(staged)
+    for expected in (1, 0):
+        new_members = missing(rows, mart.read(table), staging.ARRIVAL_ORDER)
+        assert new_members.count() == expected
+        mart.append(table, new_members)
+
+
 def test_failed_batch_leaves_its_members_and_logs_its_rows(mart):
     rows = [
         {"group_name": "Sound", "complaints": 2.5},
