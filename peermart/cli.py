@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.etl import load_folder
-from peermart.model import METRIC_NAMES, PEERS, PREAMBLE_ROWS, REPORT_METRIC
+from peermart.model import METRIC_NAMES, PEERS, REPORT_METRIC, STANDARD_LAYOUT, Layout
 from peermart.operators import constraints, merging, staging, trends
 from peermart.operators.loading import prepare_staged_load
 from peermart.scratch import discarding_intermediates
@@ -38,8 +38,9 @@ def load_files(spark: SparkSession, options: argparse.Namespace) -> None:
         options.mart,
         namespace=options.namespace,
         peers=options.peers,
-        preamble_rows=options.preamble_rows,
+        layout=Layout(options.group_header, options.label_header, options.preamble_rows),
         file_order=("landed_at", "path"),
+        wildcards=options.wildcards,
     )
     _show_statuses(loader.outcomes(), "files")
 
@@ -48,7 +49,7 @@ def load_staged(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a Parquet table of staged rows, creating the mart where absent."""
     mart = Mart(spark, options.mart, options.namespace).declare(peers=options.peers)
     staged = spark.read.schema(SCHEMAS["staged_metrics"]).parquet(options.source)
-    load = prepare_staged_load(staged, mart.star())
+    load = prepare_staged_load(staged, mart.star(), wildcards=options.wildcards)
     _LOAD_MODES[options.mode](mart, load)
     _show_statuses(staging.batch_outcomes(load.rows), "batches")
 
@@ -111,9 +112,13 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     files = add(load_files, "--source", with_peers=True)
-    files.add_argument("--preamble-rows", type=int, default=PREAMBLE_ROWS)
+    files.add_argument("--group-header", default=STANDARD_LAYOUT.group_header)
+    files.add_argument("--label-header", default=STANDARD_LAYOUT.label_header)
+    files.add_argument("--preamble-rows", type=int, default=STANDARD_LAYOUT.preamble_rows)
     staged = add(load_staged, "--source", with_peers=True)
     staged.add_argument("--mode", choices=_LOAD_MODES, default="append")
+    for loading in (files, staged):
+        loading.add_argument("--wildcards", action="store_true", help="group names are patterns")
     printed = add(report, with_peers=True)
     printed.add_argument("--metric", choices=METRIC_NAMES, default=REPORT_METRIC)
     add(check)

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermart.model import FACTS, PEERS, PREAMBLE_ROWS
+from peermart.model import FACTS, GRAIN, PEERS, STANDARD_LAYOUT, Layout
 from peermart.operators import files, merging, reshape, staging
 from peermart.operators.loading import Load, prepare_load
 from peermart.scratch import discarding_intermediates, materialize
@@ -33,7 +34,7 @@ OUTCOME_SCHEMA = (
     "file_id bigint, service string, status string, rows_read bigint, rows_tidy bigint,"
     " rows_skipped bigint, rows_loaded bigint, detail string"
 )
-_STARTED_SCHEMA = "file_id bigint, last_fact_id bigint"
+_STARTED_SCHEMA = "file_id bigint, rows_tidy bigint, last_fact_id bigint"
 
 
 @dataclass(frozen=True)
@@ -49,15 +50,17 @@ class FileLoad:
 class FileLoader:
     """Loads a landing folder into a declared mart. All of its progress is kept in the mart.
 
-    Files load in the catalog's order of services, then by the manifest columns ``file_order``.
+    Files load in the catalog's order of services, then by the manifest columns ``file_order``. With
+    ``wildcards``, group names are looked up as patterns.
     """
 
     landing: Landing
     mart: Mart
     catalog: DataFrame
     labels: DataFrame
-    preamble_rows: int = PREAMBLE_ROWS
+    layout: Layout = STANDARD_LAYOUT
     file_order: Sequence[str] = ("file_id",)
+    wildcards: bool = False
 
     def run(self, manifest: DataFrame | None = None) -> None:
         """Load the unfinished files of a manifest, by default that of the whole landing folder."""
@@ -83,7 +86,7 @@ class FileLoader:
 
     def store_facts(self, prepared: FileLoad) -> None:
         last_fact_id = F.lit(prepared.load.last_fact_id).cast("bigint").alias("last_fact_id")
-        started = prepared.outcomes.select("file_id", last_fact_id)
+        started = prepared.outcomes.select("file_id", "rows_tidy", last_fact_id)
         self._started.write(started, prepared.number)
         self.mart.append(FACTS, prepared.load.additions.facts)
         self._finished.write(prepared.outcomes, prepared.number)
@@ -105,8 +108,12 @@ class FileLoader:
         same_files = self.landing.manifest().join(started, "file_id", "left_semi")
         prepared = self._prepare(same_files, number, last_fact_id)
         stored = self.mart.read(FACTS).where(F.col("fact_id") > last_fact_id)
-        missing = prepared.load.additions.facts.join(stored, "fact_id", "left_anti")
-        self.mart.append(FACTS, missing)
+        facts = prepared.load.additions.facts
+        if not started.join(prepared.outcomes, ["file_id", "rows_tidy"], "left_anti").isEmpty():
+            raise RuntimeError("Files of the stopped run have changed or gone. Restore them first.")
+        if not stored.join(facts, ["fact_id", *GRAIN], "left_anti").isEmpty():
+            raise RuntimeError("Another job has used the fact ids of the stopped run.")
+        self.mart.append(FACTS, facts.join(stored, "fact_id", "left_anti"))
         self._finished.write(prepared.outcomes, number)
 
     def _prepare(
@@ -115,35 +122,31 @@ class FileLoader:
         file_order = list(dict.fromkeys(["source_order", *self.file_order, "file_id"]))
         keys = [*file_order, "service", "area_id"]
         readable = files.withhold_unsupported(manifest, self.catalog, "stored_as")
-        decoded = materialize(self.landing.decode(readable, self.preamble_rows), "decoded")
-        tidy = reshape.tidy(reshape.file_wide_rows(decoded), self.labels, keys)
+        decoded = materialize(self.landing.decode(readable, self.layout.preamble_rows), "decoded")
+        tidy = reshape.tidy(reshape.file_wide_rows(decoded, self.layout), self.labels, keys)
         rows = reshape.with_year_and_month(tidy, keys).withColumn("batch_id", F.col("file_id"))
         stored = self.mart.star()
-        screened = staging.screen(rows, stored.services, stored.groups)
+        screened = staging.screen(rows, stored, self.wildcards)
         load = prepare_load(screened, stored, [*file_order, "period", "group_name"], last_fact_id)
-        return FileLoad(number, load, _outcomes(decoded, load))
+        return FileLoad(number, load, _outcomes(files.file_verdicts(decoded, self.layout), load))
 
 
-def _outcomes(decoded: DataFrame, load: Load) -> DataFrame:
+def _outcomes(verdicts: DataFrame, load: Load) -> DataFrame:
     batches = staging.batch_outcomes(load.rows).withColumnRenamed("batch_id", "file_id")
     load_status = (
         F.when(F.col("status") == "loaded", "loaded")
         .when(F.col("status") == "failed", "overflow")
         .otherwise("nothing_to_load")
     )
-    return (
-        files.file_verdicts(decoded)
-        .join(batches, "file_id", "left")
-        .select(
-            "file_id",
-            "service",
-            F.coalesce("fault", load_status).alias("status"),
-            "rows_read",
-            F.zeroifnull("rows_staged").alias("rows_tidy"),
-            F.zeroifnull("rows_skipped").alias("rows_skipped"),
-            F.zeroifnull("rows_loaded").alias("rows_loaded"),
-            "detail",
-        )
+    return verdicts.join(batches, "file_id", "left").select(
+        "file_id",
+        "service",
+        F.coalesce("fault", load_status).alias("status"),
+        "rows_read",
+        F.zeroifnull("rows_staged").alias("rows_tidy"),
+        F.zeroifnull("rows_skipped").alias("rows_skipped"),
+        F.zeroifnull("rows_loaded").alias("rows_loaded"),
+        "detail",
     )
 
 
@@ -156,13 +159,12 @@ def load_folder(
     catalog: DataFrame | None = None,
     labels: DataFrame | None = None,
     peers: Sequence[str] = PEERS,
-    preamble_rows: int = PREAMBLE_ROWS,
-    file_order: Sequence[str] = ("file_id",),
+    **options: Any,
 ) -> FileLoader:
     """Create the mart where absent, and load every file of the source that it has not seen.
 
-    Files that fail are recorded and do not stop the others. Returns the loader, whose ``mart`` and
-    ``outcomes()`` give the results.
+    Files that fail are recorded and do not stop the others. ``options`` go to the ``FileLoader``,
+    which is returned: its ``mart`` and ``outcomes()`` give the results.
     """
     require_settings(source_location=source_location, mart_location=mart_location)
     if not exists(spark, source_location):
@@ -172,8 +174,7 @@ def load_folder(
         Mart(spark, mart_location, namespace).declare(peers=peers),
         standard_catalog(spark) if catalog is None else catalog,
         standard_labels(spark) if labels is None else labels,
-        preamble_rows,
-        file_order,
+        **options,
     )
     loader.run()
     return loader

@@ -41,11 +41,21 @@ METRIC_NAMES = tuple(metric.name for metric in METRICS)
 HEADLINE_METRIC = "performance_index"
 REPORT_METRIC = "answered_5d_rate"
 
-# The layout of a published sheet: its two identifier headers, and the title rows that a workbook
-# has above its header.
+# The two identifier headers of a published sheet.
 GROUP_HEADER = "GRUPO ECONÔMICO"
 LABEL_HEADER = "VARIÁVEL"
-PREAMBLE_ROWS = 8
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A publisher's identifier headers, and the title rows above a workbook's header."""
+
+    group_header: str = GROUP_HEADER
+    label_header: str = LABEL_HEADER
+    preamble_rows: int = 8
+
+
+STANDARD_LAYOUT = Layout()
 
 # The supported service codes in load order: mobile, fixed line, broadband.
 SERVICE_CODES = ("SMP", "STFC", "SCM")

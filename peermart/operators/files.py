@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peermart.model import GROUP_HEADER, LABEL_HEADER
+from peermart.model import STANDARD_LAYOUT, Layout
 from peermart.operators import reshape
 from peermart.operators.joins import lookup_join, spread
 from peermart.scratch import materialize
 from peermart.sources.decoding import decode_files, file_format
 
+_HAS_IDENTIFIERS = "group_col IS NOT NULL AND label_col IS NOT NULL"
+
 
 def with_source_order(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the service's place in the load order; null if the catalog lacks exactly that code.
@@ -32,20 +34,21 @@ def decode_supported(files: DataFrame, catalog: DataFrame) -> DataFrame:
     return decode_files(withhold_unsupported(needed, catalog, "content"))
 
 
-def file_verdicts(decoded: DataFrame) -> DataFrame:
+def file_verdicts(decoded: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Per decoded file: rows_read and, if it gives nothing to reshape, a ``fault`` and a detail."""
     fault = (
         F.when(F.col("source_order").isNull(), "unknown_service")
         .when(F.col("problem").isNotNull(), "unreadable")
         .when(F.size("rows") == 0, "empty")
-        .when(~reshape.has_identifier_headers(), "missing_header")
+        .when(~F.expr(_HAS_IDENTIFIERS), "missing_header")
     )
     detail = F.when(F.col("fault") == "unreadable", F.col("problem")).when(
         F.col("fault") == "missing_header",
         F.concat(F.lit("the headers are: "), F.array_join("headers", "; ")),
     )
     return (
-        decoded.withColumn("fault", fault)
+        reshape.with_layout(decoded, layout)
+        .withColumn("fault", fault)
         .groupBy("file_id", "service", "fault", detail.alias("detail"))
         .agg(F.sum(F.size("rows")).alias("rows_read"))
     )
@@ -98,24 +101,22 @@ def positioned_cells(decoded: DataFrame) -> DataFrame:
     )
 
 
-def labelled_rows(decoded: DataFrame) -> DataFrame:
+def labelled_rows(decoded: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Data rows with group and label split off, and only the other columns that have a header."""
-    identifiers = F.array(*map(reshape.header_position, (GROUP_HEADER, LABEL_HEADER)))
     headed = F.expr("array_compact(transform(headers, (h, i) -> if(h IS NULL, NULL, i + 1)))")
-    return (
-        reshape.file_wide_rows(decoded.withColumn("kept", F.array_except(headed, identifiers)))
-        .selectExpr(
-            "file_id",
-            "source_row",
-            "group_name",
-            "label",
-            "transform(kept, number -> get(headers, number - 1)) AS headers",
-            "transform(kept, number -> get(cells, number - 1)) AS cells",
-        )
+    kept = F.array_except(headed, F.array("group_col", "label_col"))
+    blocks = reshape.with_layout(decoded, layout).withColumn("kept", kept)
+    return reshape.file_wide_rows(blocks, layout).selectExpr(
+        "file_id",
+        "source_row",
+        "group_name",
+        "label",
+        "transform(kept, number -> get(headers, number - 1)) AS headers",
+        "transform(kept, number -> get(cells, number - 1)) AS cells",
     )
 
 
-def header_checks(decoded: DataFrame) -> DataFrame:
+def header_checks(decoded: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Per file with data rows: where its identifier columns are, and its normalized headers."""
     normalized = F.transform(
         "headers",
@@ -124,13 +125,13 @@ def header_checks(decoded: DataFrame) -> DataFrame:
         .otherwise(F.lower(header)),
     )
     return (
-        reshape.with_layout(decoded)
+        reshape.with_layout(decoded, layout)
         .where("rows_before = 0 AND size(rows) > 0")
         .select(
             "file_id",
             "group_col",
             "label_col",
-            reshape.has_identifier_headers().alias("passed"),
+            F.expr(_HAS_IDENTIFIERS).alias("passed"),
             F.size(F.array_compact("periods")).alias("month_columns"),
             F.array_compact(normalized).alias("available"),
         )

@@ -122,27 +122,42 @@ def _with_anchors(rows: DataFrame, source: Column) -> DataFrame:
     )
 
 
-def resolve_patterns(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per distinct ``group_name``: how many members it matches and, if just one, which."""
-    spellings = materialize(rows.select("group_name").dropna().distinct(), "spellings")
+def pattern_matches(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members.group_matches`` with the rows' names as patterns, plus the stored_name."""
     per_target = (
         with_targets(groups)
         .groupBy("target")
         .agg(F.count("*").alias("members"), F.min(F.struct(*groups.columns)).alias("member"))
     )
-    per_pattern = (
-        matching_targets(spellings, groups)
+    return (
+        matching_targets(rows, groups)
         .join(per_target, "target")
-        .groupBy("pattern")
-        .agg(F.sum("members").alias("matches"), F.min("member").alias("member"))
+        .groupBy(F.col("pattern").alias("group_key"))
+        .agg(
+            F.sum("members").alias("group_matches"),
+            F.min("member")["group_id"].alias("group_id"),
+            F.min("member")["group_name"].alias("stored_name"),
+        )
     )
-    only_match = F.when(F.col("matches") == 1, F.col("member"))
-    return spellings.join(per_pattern, F.lower("group_name") == F.col("pattern"), "left").select(
-        "group_name",
-        F.zeroifnull("matches").alias("matches"),
-        match_status().alias("status"),
-        only_match["group_id"].alias("group_id"),
-        only_match["group_name"].alias("stored_name"),
+
+
+def distinct_spellings(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("group_name").dropna().distinct(), "spellings")
+
+
+def resolve_patterns(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per distinct ``group_name``: how many members it matches and, if just one, which."""
+    spellings = distinct_spellings(rows).withColumn("group_key", F.lower("group_name"))
+    return (
+        spellings.join(pattern_matches(spellings, groups), "group_key", "left")
+        .withColumn("matches", F.zeroifnull("group_matches"))
+        .select(
+            "group_name",
+            "matches",
+            match_status().alias("status"),
+            F.expr("if(matches = 1, group_id, NULL) AS group_id"),
+            F.expr("if(matches = 1, stored_name, NULL) AS stored_name"),
+        )
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from peermart.functions.numbers import parse_number
 from peermart.functions.periods import parse_month_header, period_parts
 from peermart.functions.text import sql_name
-from peermart.model import GROUP_HEADER, HEADLINE_METRIC, LABEL_HEADER, METRIC_NAMES
+from peermart.model import HEADLINE_METRIC, METRIC_NAMES, STANDARD_LAYOUT, Layout
 from peermart.operators.joins import lookup_join, spread
 
 SHEET_KEYS = ("sheet_id", "service", "area_id")
@@ -47,20 +47,17 @@ class SheetSet(NamedTuple):
         return lookup_join(rows, with_periods(self.sheets), ["sheet_id"])
 
 
-def header_position(header: str) -> Column:
-    """The column number, from 1, of the leftmost such header; null if there is none."""
-    return F.nullif(F.array_position("headers", header), F.lit(0)).cast("int")
+def with_layout(decoded: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """Add what a block's headers say: periods, group_col and label_col.
 
-
-def has_identifier_headers() -> Column:
-    return header_position(GROUP_HEADER).isNotNull() & header_position(LABEL_HEADER).isNotNull()
-
-
-def with_layout(decoded: DataFrame) -> DataFrame:
-    """Add what a block's headers say: periods, group_col and label_col."""
-    return with_periods(decoded).withColumns(
-        {"group_col": header_position(GROUP_HEADER), "label_col": header_position(LABEL_HEADER)}
-    )
+    The last two are the numbers, from 1, of the leftmost such columns; null where there is none.
+    """
+    headers = {"group_col": layout.group_header, "label_col": layout.label_header}
+    positions = {
+        name: F.nullifzero(F.array_position("headers", header)).cast("int")
+        for name, header in headers.items()
+    }
+    return with_periods(decoded).withColumns(positions)
 
 
 def data_rows(decoded: DataFrame) -> DataFrame:
@@ -72,16 +69,18 @@ def data_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def file_wide_rows(decoded: DataFrame) -> DataFrame:
+def file_wide_rows(decoded: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """The wide rows of decoded files. Without its header, a group or label is null."""
-    return data_rows(with_layout(decoded)).selectExpr(
+    return data_rows(with_layout(decoded, layout)).selectExpr(
         "*", "get(cells, group_col - 1) AS group_name", "get(cells, label_col - 1) AS label"
     )
 
 
-def frame_wide_rows(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def frame_wide_rows(
+    frame: DataFrame, keys: Sequence[str] = (), layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
     """The wide rows of a DataFrame whose columns are a sheet's, plus source_row and ``keys``."""
-    required = (GROUP_HEADER, LABEL_HEADER, "source_row")
+    required = (layout.group_header, layout.label_header, "source_row")
     if missing := [name for name in required if name not in frame.columns]:
         raise ValueError(f"Columns {missing} are missing. The sheet has: {frame.columns}")
     headers = [name for name in frame.columns if name not in (*required, *keys)]
@@ -89,8 +88,8 @@ def frame_wide_rows(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     wide = frame.select(
         *keys,
         "source_row",
-        F.col(GROUP_HEADER).cast("string").alias("group_name"),
-        F.col(LABEL_HEADER).cast("string").alias("label"),
+        F.col(layout.group_header).cast("string").alias("group_name"),
+        F.col(layout.label_header).cast("string").alias("label"),
         F.lit(headers).cast("array<string>").alias("headers"),
         F.array(*cells).cast("array<string>").alias("cells"),
     )
@@ -140,15 +139,17 @@ def metric_cells(wide: DataFrame, labels: DataFrame) -> DataFrame:
     return cells.withColumn("precedence", F.expr(precedence))
 
 
-def pivot_metrics(wide: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The twelve metrics per ``keys``, period and group_name; all null where none is a number.
+def pivot_metrics(
+    wide: DataFrame, labels: DataFrame, keys: Sequence[str], metrics: Sequence[str] = METRIC_NAMES
+) -> DataFrame:
+    """The metrics per ``keys``, period and group_name; all null where none is a number.
 
-    A task merges a group's twelve rows before the only shuffle. Repeated rows change nothing, so
+    A task merges a group's rows before the only shuffle. Repeated rows change nothing, so
     they need not be removed first.
     """
     firsts = [
         F.expr(f"min_by(value, if(metric = '{name}', precedence, NULL)) AS {name}")
-        for name in METRIC_NAMES
+        for name in metrics
     ]
     return metric_cells(wide, labels).groupBy(*keys, "period", "group_name").agg(*firsts)
 
@@ -158,9 +159,15 @@ def metrics_present() -> Column:
     return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in METRIC_NAMES))
 
 
-def tidy(wide: DataFrame, labels: DataFrame, keys: Sequence[str] = SHEET_KEYS) -> DataFrame:
-    """The pivoted rows that have the headline index. ``keys`` identify one sheet."""
-    return pivot_metrics(wide, labels, keys).where(F.col(HEADLINE_METRIC).isNotNull())
+def tidy(
+    wide: DataFrame,
+    labels: DataFrame,
+    keys: Sequence[str] = SHEET_KEYS,
+    metrics: Sequence[str] = METRIC_NAMES,
+    required: str = HEADLINE_METRIC,
+) -> DataFrame:
+    """The pivoted rows that have the ``required`` metric. ``keys`` identify one sheet."""
+    return pivot_metrics(wide, labels, keys, metrics).where(F.isnotnull(required))
 
 
 def with_year_and_month(rows: DataFrame, keys: Sequence[str] = SHEET_KEYS) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from peermart.functions.numbers import any_metric_overflows
 from peermart.functions.periods import month_start
-from peermart.model import MAX_GROUP_LENGTH, MAX_SERVICE_LENGTH
+from peermart.model import MAX_GROUP_LENGTH, MAX_SERVICE_LENGTH, Star
 from peermart.operators.joins import lookup_join, short_list_join
 from peermart.operators.members import group_matches, service_matches
+from peermart.operators.patterns import distinct_spellings, pattern_matches
+from peermart.scratch import materialize
 
 ARRIVAL_ORDER = ("batch_id", "year", "month", "group_name", "row_id")
 
@@ -52,15 +54,21 @@ def well_formed_rows(staged: DataFrame) -> DataFrame:
     return with_keys(staged).where(is_well_formed())
 
 
-def screen(rows: DataFrame, services: DataFrame, groups: DataFrame) -> DataFrame:
+def screen(rows: DataFrame, stored: Star, wildcards: bool = False) -> DataFrame:
     """Look up each row's stored service and group, and judge the row.
 
     Adds the columns of ``with_keys``; service_id and group_id, null where a member has to be
     created; reject_reason, null for an accepted row; and ``overflows``, true for an accepted row
     with a metric that the mart cannot hold.
+
+    With ``wildcards``, a group name is a pattern among the stored names.
     """
-    matched = short_list_join(with_keys(rows), service_matches(services), ["service_key"], "left")
-    matched = lookup_join(matched, group_matches(groups), ["group_key"], "left")
+    groups = group_matches(stored.groups)
+    if wildcards:
+        groups = materialize(pattern_matches(distinct_spellings(rows), stored.groups), "matches")
+    services = service_matches(stored.services)
+    matched = short_list_join(with_keys(rows), services, ["service_key"], "left")
+    matched = lookup_join(matched, groups, ["group_key"], "left")
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in _REJECT_REASONS.items())
     return (
         matched.withColumn("reject_reason", F.expr(f"CASE {cases} END"))

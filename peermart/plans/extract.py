@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peermart.model import PREAMBLE_ROWS
+from peermart.model import STANDARD_LAYOUT
 from peermart.operators import files
 from peermart.operators.joins import spread
 from peermart.scratch import materialize, scratch_folder
@@ -33,7 +33,7 @@ def check_required_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_ods_workbooks(
-    spark: SparkSession, data_dir: str, preamble_rows: int = PREAMBLE_ROWS
+    spark: SparkSession, data_dir: str, preamble_rows: int = STANDARD_LAYOUT.preamble_rows
 ) -> DataFrame:
     """The data rows of every workbook's first sheet, each under its own file's headers."""
     return _scan(spark, data_dir, "ods", preamble_rows)

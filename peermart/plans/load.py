@@ -31,8 +31,7 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = read_star(spark, data_dir)
-    return staging.screen(_staged(spark, data_dir), star.services, star.groups)
+    return staging.screen(_staged(spark, data_dir), read_star(spark, data_dir))
 
 
 def _copy_and_prepare(spark: SparkSession, data_dir: str) -> tuple[Mart, Load]:

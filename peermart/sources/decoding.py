@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peermart.model import PREAMBLE_ROWS
+from peermart.model import STANDARD_LAYOUT
 from peermart.sources.formats import Cells, Records, UnreadableFile, csv_records, workbook_records
 
 DECODED_SCHEMA = "rows_before int, headers array<string>, rows array<array<string>>, problem string"
@@ -41,7 +41,7 @@ def file_format(path: str = "path") -> Column:
 
 def decode_files(
     files: DataFrame,
-    preamble_rows: int = PREAMBLE_ROWS,
+    preamble_rows: int = STANDARD_LAYOUT.preamble_rows,
     source: str = "content",
     fetch: Callable[[Any], bytes | None] = bytes,
 ) -> DataFrame:

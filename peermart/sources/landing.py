@@ -17,7 +17,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermart.model import PREAMBLE_ROWS
+from peermart.model import STANDARD_LAYOUT
 from peermart.operators.joins import spread
 from peermart.sources.decoding import decode_files, file_format
 from peermart.sources.folders import exists, qualified
@@ -76,7 +76,9 @@ class Landing:
             return self._manifest.read()
         return self._list_files()
 
-    def decode(self, manifest: DataFrame, preamble_rows: int = PREAMBLE_ROWS) -> DataFrame:
+    def decode(
+        self, manifest: DataFrame, preamble_rows: int = STANDARD_LAYOUT.preamble_rows
+    ) -> DataFrame:
         """``decode_files`` for some of the manifest's rows, spread over tasks by their size."""
         total_bytes = manifest.agg(F.sum("size_bytes")).first()[0] or 0
         cores = self.spark.sparkContext.defaultParallelism

@@ -58,21 +58,36 @@ def test_each_run_loads_only_the_new_files(spark, source, tmp_path):
     assert loader.mart.read(FACTS).select("fact_id").distinct().count() == 9
 
 
-@pytest.mark.parametrize("stored_before_the_stop", ["false", "fact_id % 2 = 0", "true"])
-def test_a_stop_around_the_fact_write_loses_and_repeats_nothing(
-    spark, source, tmp_path, monkeypatch, stored_before_the_stop
-):
+def load_and_stop(spark, locations, stored_facts):
+    """Run the job, but let it die once the facts that meet a condition are stored."""
     append = Mart.append
 
     def append_then_stop(mart, table, rows):
-        append(mart, table, rows.where(stored_before_the_stop) if table is FACTS else rows)
+        append(mart, table, rows.where(stored_facts) if table is FACTS else rows)
         if table is FACTS:
             raise InterruptedError
 
-    locations = (str(source), str(tmp_path / "mart"))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Mart, "append", append_then_stop)
         load_folder(spark, *locations)
+
+
+def test_a_stopped_run_is_not_finished_if_its_files_or_ids_are_gone(spark, source, tmp_path):
+    locations = (str(source), str(tmp_path / "mart"))
+    load_and_stop(spark, locations, "fact_id = 1")
+    (tmp_path / "other").mkdir()
+    with pytest.raises(RuntimeError, match="changed or gone"):
+        load_folder(spark, str(tmp_path / "other"), locations[1])
+    mart = Mart(spark, locations[1])
+    mart.append(FACTS, mart.read(FACTS).replace(1, 2, "fact_id"))
+    with pytest.raises(RuntimeError, match="Another job"):
+        load_folder(spark, *locations)
+
+
+@pytest.mark.parametrize("stored_facts", ["false", "fact_id % 2 = 0", "true"])
+def test_a_stop_in_the_fact_write_loses_and_repeats_nothing(spark, source, tmp_path, stored_facts):
+    locations = (str(source), str(tmp_path / "mart"))
+    load_and_stop(spark, locations, stored_facts)
     before = [set(rows_of(table)) for table in Mart(spark, locations[1]).star()]
 
     loader = load_folder(spark, *locations, namespace=f"restarted_{os.urandom(4).hex()}")

@@ -19,11 +19,11 @@ from tests.support import assert_same_rows, files_under, rows_of
 
 LATER = samples.NOON + timedelta(days=1)
 
-# January restates OI, which is stored twice, withdraws TIM and brings a new group. April is new.
+# January restates OX, which is stored twice, withdraws TUV and brings a new group. April is new.
 RESTATEMENT = [
-    {"group_name": "Oi", "complaints": 7.0, "batch_id": 2, "staged_at": LATER},
+    {"group_name": "Ox", "complaints": 7.0, "batch_id": 2, "staged_at": LATER},
     {"group_name": "Novo", "complaints": 8.0, "batch_id": 2, "staged_at": LATER},
-    {"group_name": "OI", "complaints": 6.0},
+    {"group_name": "OX", "complaints": 6.0},
     {"group_name": "NOVO", "complaints": 9.0, "month": 4, "batch_id": 3},
 ]
 
@@ -36,15 +36,15 @@ def mart(spark, tmp_path):
         tmp_path / "tables",
         dim_month=samples.month_rows((2019, 1), (2019, 2)),
         dim_service=samples.service_rows("Mobile (smp)"),
-        dim_group=samples.group_rows("OI", "TIM", "Tim "),
+        dim_group=samples.group_rows("OX", "TUV", "Tuv "),
         fact_performance=samples.fact_rows(*facts),
     )
     return Mart.scratch_copy(read_star(spark, data_dir))
 
 
-def prepare(mart, rows):
+def prepare(mart, rows, **options):
     staged = mart.spark.createDataFrame(samples.staged_rows(*rows), SCHEMAS["staged_metrics"])
-    return prepare_staged_load(staged, mart.star())
+    return prepare_staged_load(staged, mart.star(), **options)
 
 
 def complaints(mart):
@@ -81,7 +81,7 @@ def test_wrong_locations_are_refused(spark, mart, tmp_path):
 
 def test_append_keeps_stored_rows_and_gives_rising_ids(mart):
     before = contents(mart)
-    merging.append(mart, prepare(mart, [*RESTATEMENT, {"group_name": "OI", "service": "SCM"}]))
+    merging.append(mart, prepare(mart, [*RESTATEMENT, {"group_name": "OX", "service": "SCM"}]))
     for stored, rows in zip(before, contents(mart)):
         assert rows[: len(stored)] == stored
         assert len({row[0] for row in rows}) == len(rows) > len(stored)
@@ -118,6 +118,18 @@ def test_failed_batch_leaves_its_members_and_logs_its_rows(mart):
     assert_same_rows(mart.log("held_rows").read(logged), [(1, None), (2, None)])
 
 
+@pytest.mark.parametrize(
+    ("wildcards", "loaded"),
+    [(False, ["OX", "O_", "T%", "Nexa", "Nexa"]), (True, ["OX", "OX", "Nexa", "Nexa"])],
+)
+def test_group_names_are_patterns_only_on_request(mart, wildcards, loaded):
+    rows = [{"group_name": name} for name in ("Ox", "O_", "T%", "Nexa")]
+    rows.append({"group_name": "NEXA", "month": 2})
+    merging.append(mart, prepare(mart, rows, wildcards=wildcards))
+    appended = named_facts(mart.star(), after_fact_id=5).collect()
+    assert sorted(fact.group_name for fact in appended) == sorted(loaded)
+
+
 def test_empty_input_writes_nothing(mart):
     before = files_under(mart.location)
     for mode in (merging.append, merging.append_new_grains, merging.upsert, merging.replace_slices):
@@ -128,13 +140,13 @@ def test_empty_input_writes_nothing(mart):
 @pytest.mark.parametrize(
     ("mode", "january"),
     [
-        (merging.append_new_grains, [("Novo", 8), ("OI", 1), ("OI", 2), ("TIM", 3)]),
-        (merging.upsert, [("Novo", 8), ("OI", 7), ("TIM", 3)]),
-        (merging.replace_slices, [("Novo", 8), ("OI", 7)]),
+        (merging.append_new_grains, [("Novo", 8), ("OX", 1), ("OX", 2), ("TUV", 3)]),
+        (merging.upsert, [("Novo", 8), ("OX", 7), ("TUV", 3)]),
+        (merging.replace_slices, [("Novo", 8), ("OX", 7)]),
     ],
 )
 def test_merges_can_be_repeated_and_leave_other_months_alone(mart, mode, january):
-    expected = [*((1, *fact) for fact in january), (2, "OI", 4), (4, "Novo", 9)]
+    expected = [*((1, *fact) for fact in january), (2, "OX", 4), (4, "Novo", 9)]
     february = {path for path in mart.read(FACTS).inputFiles() if "month_id=2/" in path}
     for _ in range(2):
         mode(mart, prepare(mart, RESTATEMENT))
@@ -162,7 +174,7 @@ def test_a_rewrite_that_stops_leaves_the_old_facts(mart):
 def test_merging_groups_moves_facts_without_a_month_too(mart):
     repairs.merge_groups(mart)
     for merged in (mart, reopened(mart)):
-        assert_same_rows(merged.read(GROUPS), [(1, "OI"), (2, "TIM")])
+        assert_same_rows(merged.read(GROUPS), [(1, "OX"), (2, "TUV")])
         assert [fact[3] for fact in contents(merged)[-1]] == [1, 1, 2, 1, 2]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from peermart.model import GROUP_HEADER, LABEL_HEADER
+from peermart.model import GROUP_HEADER, LABEL_HEADER, Layout
 from peermart.operators import files, reshape, sheet_audits
 from peermart.sources import decoding, wide_csv
 from peermart.sources.tables import read_sheets, standard_labels
@@ -56,6 +56,16 @@ def test_workbook(spark, preamble_rows):
     assert_tidy(reshape.file_wide_rows(decoded))
 
 
+def test_another_publishers_headers_and_metrics(spark):
+    layout = Layout("Operator", "Measure", preamble_rows=2)
+    rows = [["Measure", "Operator", "2020-05"], ["Calls", "A", 4], ["Minutes", "B", 9]]
+    decoded = decode(spark, "a.ods", samples.ods_file(rows, 2), preamble_rows=layout.preamble_rows)
+    labels = spark.createDataFrame([("Calls", "calls"), ("Minutes", "time")], ["label", "metric"])
+    wide = reshape.file_wide_rows(decoded, layout)
+    tidy = reshape.tidy(wide, labels, keys=[], metrics=["calls", "time"], required="calls")
+    assert rows_of(tidy.drop("period")) == [("A", 4.0, None)]
+
+
 def test_csv_file(spark):
     assert_tidy(reshape.file_wide_rows(decode(spark, "a.CSV", samples.csv_file(samples.SHEET))))
 
