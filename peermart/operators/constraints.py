@@ -27,7 +27,8 @@ from peermart.model import (
     Star,
     Table,
 )
-from peermart.operators.joins import lookup_join
+from peermart.operators.joins import fits_broadcast, key_check_join, lookup_join
+from peermart.scratch import materialize_if_any
 
 _NATURAL_KEYS = {MONTHS: "period", SERVICES: "service", GROUPS: "group_name"}
 
@@ -50,6 +51,9 @@ def check_not_null(rows: DataFrame, table: Table, columns: Sequence[str]) -> Dat
 def check_unique(rows: DataFrame, table: Table, column: str) -> DataFrame:
     """Every row whose value another row has too, the first of them included."""
     repeated = rows.groupBy(column).count().where("count > 1")
+    if not fits_broadcast(repeated):
+        # Spark cannot foresee how few values repeat. Once they are written, it knows.
+        repeated = materialize_if_any(repeated, "repeated-values")
     offenders = lookup_join(rows, repeated, [column], "left_semi")
     return _breaches(offenders, "unique", table, f"'{column}'")
 
@@ -59,8 +63,7 @@ def check_length(rows: DataFrame, table: Table, column: str, limit: int) -> Data
 
 
 def check_foreign_key(rows: DataFrame, table: Table, column: str, parents: DataFrame) -> DataFrame:
-    filled = rows.where(F.isnotnull(column))
-    orphans = lookup_join(filled, parents.select(column), [column], "left_anti")
+    orphans = key_check_join(rows, parents, column, "left_anti")
     return _breaches(orphans, "foreign_key", table, f"'{column}'")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peermart.functions.text import sql_name
+from peermart.scratch import materialize
 from peermart.session import shuffle_partitions
 
 # A stream cannot be searched for hot keys in advance, so each of its keys is split this many ways.
@@ -25,9 +26,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, or known to be none."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= max(limit, 0)
 
 
 def lookup_join(
@@ -66,6 +67,19 @@ def short_list_join(
     return lookup_join(rows, lookup, keys, how)
 
 
+def key_check_join(rows: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
+    """The rows whose non-null key is in ``parents`` (left_semi), or is not (left_anti).
+
+    Nearly all keys are expected to be there. So if the parents are too many to broadcast, the few
+    missing keys are worked out instead, and the rows need not be shuffled.
+    """
+    filled, known = rows.where(F.isnotnull(key)), parents.select(key)
+    if fits_broadcast(known):
+        return filled.join(F.broadcast(known), key, how)
+    missing = materialize(filled.select(key).distinct().join(known, key, "left_anti"), "missing")
+    return lookup_join(filled, missing, [key], "left_anti" if how == "left_semi" else "left_semi")
+
+
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for the keys that would fill a shuffle partition alone; at most 10,000 of them."""
     share = min(0.01, max(0.0001, 1 / shuffle_partitions(rows.sparkSession)))

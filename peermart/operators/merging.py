@@ -14,7 +14,7 @@ from peermart.model import FACTS, GRAIN, METRIC_NAMES, SLICE, Star
 from peermart.operators.joins import lookup_join
 from peermart.operators.loading import Load, candidate_star
 from peermart.operators.ordering import earliest, latest
-from peermart.operators.star import current_facts, with_members
+from peermart.operators.star import current_facts, with_known_members, with_members
 from peermart.scratch import materialize
 from peermart.session import run_together
 from peermart.sources.mart import Mart
@@ -111,7 +111,7 @@ def reconcile(load: Load, stored: Star) -> DataFrame:
     candidates = in_months_of(load.additions.facts, load.rows)
     candidates = candidates.select(*GRAIN, *RESTATEMENT_ORDER, F.struct(*METRIC_NAMES).alias("new"))
     new = materialize(latest(candidates, GRAIN, RESTATEMENT_ORDER), "latest-candidates")
-    facts = with_members(in_months_of(stored.facts, new), stored, "left_semi")
+    facts = with_known_members(in_months_of(stored.facts, new), stored)
     old = current_facts(lookup_join(facts, new.select(*SLICE).distinct(), SLICE, "left_semi"))
     old = old.select(*GRAIN, "fact_id", F.struct(*METRIC_NAMES).alias("old"))
     differing = " + ".join(f"int(new.{name} IS DISTINCT FROM old.{name})" for name in METRIC_NAMES)

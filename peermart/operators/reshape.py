@@ -144,8 +144,8 @@ def pivot_metrics(
 ) -> DataFrame:
     """The metrics per ``keys``, period and group_name; all null where none is a number.
 
-    A task merges a group's rows before the only shuffle. Repeated rows change nothing, so
-    they need not be removed first.
+    A task merges a group's rows before the only shuffle. Repeated rows change nothing, so they
+    need not be removed first.
     """
     firsts = [
         F.expr(f"min_by(value, if(metric = '{name}', precedence, NULL)) AS {name}")

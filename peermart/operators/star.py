@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peermart.model import GRAIN, METRIC_NAMES, Star
-from peermart.operators.joins import lookup_join, short_list_join
+from peermart.operators.joins import key_check_join, lookup_join, short_list_join
 
 NAMED_FACT_COLUMNS = ("period", "service", "group_name", "area_id", *METRIC_NAMES)
 
@@ -28,14 +28,18 @@ def with_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFr
 
 
 def with_members(rows: DataFrame, star: Star, how: str = "inner") -> DataFrame:
-    """Spell out the month, service and group of rows that carry the three member ids.
-
-    With ``left_semi`` this only keeps the rows whose three members exist.
-    """
+    """Spell out the month, service and group of rows that carry the three member ids."""
     dated = with_month(rows, star.months, how)
     return with_group(with_service(dated, star.services, how), star.groups, how)
 
 
+def with_known_members(rows: DataFrame, star: Star) -> DataFrame:
+    """The rows whose month, service and group all exist. No column is added."""
+    dated = with_month(rows, star.months, "left_semi")
+    served = with_service(dated, star.services, "left_semi")
+    return key_check_join(served, star.groups, "group_id", "left_semi")
+
+
 def named_facts(star: Star, after_fact_id: int | None = None) -> DataFrame:
     """The facts, or those stored after a given id, with names in place of ids."""
     facts = star.facts

@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 from peermart.functions.periods import month_label, month_number, quarter_label, year_label
 from peermart.model import METRIC_NAMES, REPORT_METRIC, SLICE, Star
-from peermart.operators.joins import spread
 from peermart.operators.medians import summarize
-from peermart.operators.star import current_facts, with_members, with_month, with_service
+from peermart.operators.star import current_facts, with_known_members, with_month, with_service
 from peermart.operators.trends import name_totals
 
-# percentile_approx is then off by at most one thousandth of the values in rank.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size takes about 100 kB, and is off by less than 0.1% of the values in rank.
+_QUANTILE_SKETCH_SIZE = 4096
 
 
 def metric_profiles(star: Star) -> DataFrame:
     """Per service, month and metric: completeness, extremes, mean, exact median and deviation."""
     keys = ["month_id", "service_id"]
     doubles = ", ".join(f"double({name})" for name in METRIC_NAMES)
-    facts = with_month(spread(star.facts), star.months, "left_semi")
+    facts = with_month(star.facts, star.months, "left_semi")
     facts = with_service(facts, star.services, "left_semi")
     values = facts.selectExpr(*keys, f"posexplode(array({doubles})) AS (position, value)")
     profiles = summarize(
@@ -53,26 +52,32 @@ def metric_profiles(star: Star) -> DataFrame:
 
 
 def metric_quantiles(star: Star, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
-    """Approximate percentiles of every metric per month, from sketches that merge across tasks."""
-    fractions = f"array({', '.join(f'{percentile / 100}D' for percentile in percentiles)})"
+    """Approximate percentiles of every metric per month, from sketches that merge across tasks.
+
+    A task holds a sketch per month and metric. ``percentile_approx`` would buffer 50,000 values
+    for each of them.
+    """
     sketches = [
         F.expr(
             f"struct(count({name}) AS value_count,"
-            f" percentile_approx(double({name}), {fractions}, {_QUANTILE_ACCURACY}) AS estimates)"
+            f" kll_sketch_agg_double(double({name}), {_QUANTILE_SKETCH_SIZE}) AS sketch)"
         ).alias(name)
         for name in METRIC_NAMES
     ]
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    quantiles = F.kll_sketch_get_quantile_double("summary.sketch", fractions)
+    estimates = F.when(F.col("summary.value_count") > 0, quantiles)
     return (
-        with_month(spread(star.facts), star.months)
+        with_month(star.facts, star.months)
         .groupBy("period")
         .agg(*sketches)
-        .unpivot("period", list(METRIC_NAMES), "metric", "sketch")
-        .select("*", F.posexplode("sketch.estimates").alias("position", "estimate"))
+        .unpivot("period", list(METRIC_NAMES), "metric", "summary")
+        .select("*", F.posexplode(estimates).alias("position", "estimate"))
         .select(
             "period",
             "metric",
             F.lit(list(percentiles))[F.col("position")].alias("percentile"),
-            "sketch.value_count",
+            "summary.value_count",
             "estimate",
         )
     )
@@ -125,7 +130,7 @@ def complaint_totals(star: Star) -> DataFrame:
     spans = F.array(month_label(), quarter_label(), year_label(), F.lit("all"))
     months = star.months.select("month_id", F.explode(spans).alias("span"))
     services = star.services.select("service_id", F.explode(scopes).alias("scope"))
-    facts = with_members(star.facts, star, "left_semi")
+    facts = with_known_members(star.facts, star)
     rated = "complaints IS NOT NULL AND active_lines > 0"
     measures = {
         "facts": "count(*)",
@@ -160,7 +165,7 @@ def market_shares(star: Star) -> DataFrame:
 
     The squared shares sum to the squared lines over the squared total, so one aggregation does.
     """
-    facts = with_members(star.facts, star, "left_semi")
+    facts = with_known_members(star.facts, star)
     lines = current_facts(facts, ["active_lines"]).where("active_lines > 0")
     markets = lines.groupBy(*SLICE).agg(
         F.count("*").alias("group_count"),

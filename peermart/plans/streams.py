@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peermart.model import GRAIN, METRIC_NAMES, REPORT_METRIC
 from peermart.scratch import scratch_folder
 from peermart.sources.tables import read_star, read_table
 from peermart.streaming.base import replay
@@ -37,11 +38,12 @@ def stream_upsert_latest_metrics(spark: SparkSession, data_dir: str) -> DataFram
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, repeats, malformed rows and late figures per day and service."""
     job = DeliveryMonitor(spark, scratch_folder(spark, "delivery-monitor"))
-    return replay(job, read_table(spark, data_dir, "staged_metrics"), ["row_id"])
+    deliveries = read_table(spark, data_dir, "staged_metrics").drop(*METRIC_NAMES)
+    return replay(job, deliveries, ["row_id"])
 
 
 def stream_peer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer report, revised as late facts arrive."""
     star = read_star(spark, data_dir)
     job = LivePeerReport(spark, scratch_folder(spark, "live-report"), star)
-    return replay(job, star.facts, ["fact_id"])
+    return replay(job, star.facts.select("fact_id", *GRAIN, REPORT_METRIC), ["fact_id"])

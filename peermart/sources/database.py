@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import chain
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from peermart.model import DIMENSIONS, FACTS, MART_TABLES, METRIC_NAMES, Star, Table
-from peermart.operators.star import with_members
-from peermart.session import is_local, require_settings, run_together
+from peermart.operators.star import with_known_members, with_members
+from peermart.session import is_local, require_settings
+
+
+class _Dialect(NamedTuple):
+    text_type: str
+    rename: str
+
+
+_STANDARD = _Dialect("TEXT", "ALTER TABLE {} RENAME TO {}")
 
 # Derby has no unbounded text type that can be compared.
-_DERBY_TEXT = "VARCHAR(32672)"
+_DERBY = _Dialect("VARCHAR(32672)", "RENAME TABLE {} TO {}")
 _DERBY_DROPPED = "08006"
 
 # No log file in the working folder, and room to sort without spilling.
@@ -58,11 +64,14 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(), dbtable=table_name)
         writer.options(numPartitions=self.connections, batchsize=10_000).mode("append").save()
 
+    def first_row(self, spark: SparkSession, query: str) -> Row:
+        return spark.read.format("jdbc").load(**self._options(), query=query).first()
+
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """A mart table, fetched in ranges of its primary key over several connections."""
         key = f'"{table.id_column}"'
         bounds = f'SELECT MIN({key}) AS "low", MAX({key}) AS "high" FROM {table.name}'
-        low, high = spark.read.format("jdbc").load(**self._options(), query=bounds).first()
+        low, high = self.first_row(spark, bounds)
         return spark.read.format("jdbc").load(
             **self._options(),
             dbtable=table.name,
@@ -107,40 +116,66 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 def export_star(star: Star, database: Database) -> DataFrame:
     """Copy a mart into an empty database. Returns the facts left out for breaking a foreign key.
 
-    A task that is retried after its commit writes its rows twice. So tasks fill inbox tables that
-    have no keys, and one transaction then moves the distinct rows to the real tables, dimensions
-    first. Readers see the whole mart or none of it.
+    Tasks fill draft tables, dimensions first. One transaction then gives the drafts their names
+    and keys, so readers see the whole mart or none of it, and each index is built in one go.
     """
     spark = star.facts.sparkSession
-    sound = star._replace(facts=with_members(star.facts, star, "left_semi"))
-    text_type = _DERBY_TEXT if database.url.startswith("jdbc:derby:") else "TEXT"
-    run = uuid.uuid4().hex[:8]
-    inboxes = {table: f"{table.name}_inbox_{run}" for table in MART_TABLES}
-    database.execute(spark, [_create_table(t, inbox, text_type) for t, inbox in inboxes.items()])
+    sound = star._replace(facts=with_known_members(star.facts, star))
+    drafts = _Drafts(spark, database)
     try:
-        run_together(spark, *(partial(database.append, sound.rows(t), inboxes[t]) for t in inboxes))
-        publishing = (_publish(table, inbox, text_type) for table, inbox in inboxes.items())
-        database.execute(spark, chain.from_iterable(publishing))
+        drafts.publish({table: drafts.fill(table, sound.rows(table)) for table in MART_TABLES})
     finally:
-        database.execute(spark, [f"DROP TABLE {inbox}" for inbox in inboxes.values()])
+        drafts.drop_unpublished()
     unmatched = "period IS NULL OR service IS NULL OR group_name IS NULL"
     return with_members(star.facts, star, "left").where(unmatched).select(*FACTS.columns)
 
 
-def _create_table(table: Table, name: str, text_type: str) -> str:
-    columns = [
-        f'"{column}" {text_type if sql_type == "string" else sql_type.upper()}'
-        + ("" if column in METRIC_NAMES else " NOT NULL")
-        for column, sql_type in table.types.items()
-    ]
-    return f"CREATE TABLE {name} ({', '.join(columns)})"
-
-
-def _publish(table: Table, inbox: str, text_type: str) -> Iterator[str]:
-    """Declare a table and its keys. Building an index over loaded rows beats growing it by row."""
-    yield _create_table(table, table.name, text_type)
-    yield f"INSERT INTO {table.name} SELECT DISTINCT * FROM {inbox}"
-    yield f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.id_column}")'
-    for parent in DIMENSIONS if table is FACTS else ():
-        key = f'FOREIGN KEY ("{parent.id_column}") REFERENCES {parent.name}'
-        yield f"ALTER TABLE {table.name} ADD {key}"
+class _Drafts:
+    """The tables that one export creates, until they are published under the mart's names."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        self._spark = spark
+        self._database = database
+        self._dialect = _DERBY if database.url.startswith("jdbc:derby:") else _STANDARD
+        self._names: set[str] = set()
+
+    def fill(self, table: Table, rows: DataFrame) -> str:
+        """The name of a draft that holds each of the rows once.
+
+        A task that is lost after its commit writes its rows again, which the row count reveals.
+        """
+        name = self._create(table)
+        self._database.append(rows, name)
+        (written,) = self._database.first_row(self._spark, f'SELECT COUNT(*) AS "n" FROM {name}')
+        if written == rows.count():
+            return name
+        cleaned = self._create(table)
+        self._execute([f"INSERT INTO {cleaned} SELECT DISTINCT * FROM {name}"])
+        return cleaned
+
+    def publish(self, drafts: Mapping[Table, str]) -> None:
+        renames = [self._dialect.rename.format(draft, t.name) for t, draft in drafts.items()]
+        primary_keys = [f'ALTER TABLE {t.name} ADD PRIMARY KEY ("{t.id_column}")' for t in drafts]
+        foreign_keys = [
+            f'ALTER TABLE {FACTS.name} ADD FOREIGN KEY ("{t.id_column}") REFERENCES {t.name}'
+            for t in DIMENSIONS
+        ]
+        self._execute([*renames, *primary_keys, *foreign_keys])
+        self._names -= set(drafts.values())
+
+    def drop_unpublished(self) -> None:
+        self._execute([f"DROP TABLE {name}" for name in self._names])
+
+    def _create(self, table: Table) -> str:
+        name = f"{table.name}_draft_{uuid.uuid4().hex[:8]}"
+        columns = [
+            f'"{column}" {self._dialect.text_type if sql_type == "string" else sql_type.upper()}'
+            + ("" if column in METRIC_NAMES else " NOT NULL")
+            for column, sql_type in table.types.items()
+        ]
+        self._execute([f"CREATE TABLE {name} ({', '.join(columns)})"])
+        self._names.add(name)
+        return name
+
+    def _execute(self, statements: Iterable[str]) -> None:
+        self._database.execute(self._spark, statements)

@@ -75,9 +75,13 @@ def write_sheets(star: Star, labels: DataFrame, folder: str) -> None:
 
 
 def read_written_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all years written by ``write_sheets``, with the months as m01 to m12."""
+    """Read all years written by ``write_sheets``, with the months as m01 to m12.
+
+    Header lines differ by year, so they are read as rows and dropped.
+    """
     reader = spark.read.schema(f"{_SHEET_SCHEMA}, year int, service_id bigint")
-    sheets = reader.csv(folder, multiLine=True, lineSep="\n", **_DIALECT)
+    lines = reader.csv(folder, multiLine=True, lineSep="\n", **_DIALECT | {"header": False})
+    sheets = lines.where(F.col("label") != LABEL_HEADER)
     return sheets.select("service_id", "year", *sheets.drop("service_id", "year").columns)
 
 

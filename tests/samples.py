@@ -157,7 +157,8 @@ SHEET = [
 _STORED_NAMES = (
     *("ZUMARVA", "KELVOTE", "Bravonel", "TWIN", "TWIN", "Twin", "TUV", "TAV", "", " ", "a"),
     *("CONEXÃO SUL", "conexao  sul ", "CONEXA\u0303O\u00a0SUL", "100% FIBRA", "A\\B", "İZ", "ΟΔΟΣ"),
-    *('say "hi"; ok', "two\nlines", "cr\r\nlf\r", "#😀 net ", "#😁 net ", "\uffee", "L" * 101, "L" * 103),
+    *('say "hi"; ok', "two\nlines", "cr\r\nlf\r", "#😀 net ", "#😁 net ", "\uffee"),
+    *("L" * 101, "L" * 103),
 )
 _NEW_NAMES = (
     *("zumarva", "BRAVONEL", "Novo", "NOVO", "T_V", "%", "___", "N%", "ZU\\MARVA", "A\\B", "X\\Y"),

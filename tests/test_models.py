@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peermart.model import METRIC_NAMES, RAW_METRICS_SCHEMA
 from peermart.models import effects, linkage, regression, segments
-from peermart.operators import summaries, trends
+from peermart.operators import statistics, summaries, trends
 from peermart.plans import learning, profiles
 from peermart.plans.shared_sql import SHEET_CELLS, rate_changes_sql
 from peermart.sources.tables import read_star
@@ -75,6 +75,14 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
         assert any(abs(rank - count * percentile / 100) <= count / 100 + 1 for rank in ranks)
 
 
+def test_quantiles_of_more_values_than_a_sketch_holds(spark, tmp_path):
+    star = read_star(spark, samples.write_tables(tmp_path, dim_month=samples.month_rows((2019, 1))))
+    metrics = [f"id AS {name}" for name in METRIC_NAMES]
+    facts = spark.range(0, 500_000, 1, 16).selectExpr("1L AS month_id", *metrics)
+    for row in statistics.metric_quantiles(star._replace(facts=facts)).collect():
+        assert row.estimate == pytest.approx(5000 * row.percentile, abs=1500)
+
+
 def least_squares_fit(means):
     terms = sorted({repr(value) for row in means for value in row[:2]})
     design = np.array([[term in map(repr, row[:2]) for term in terms] for row in means], float)
