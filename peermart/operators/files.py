@@ -108,7 +108,7 @@ def labelled_rows(decoded: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataF
     blocks = reshape.with_layout(decoded, layout).withColumn("kept", kept)
     return reshape.file_wide_rows(blocks, layout).selectExpr(
         "file_id",
-        "source_row",
+        "int(source_row) AS source_row",
         "group_name",
         "label",
         "transform(kept, number -> get(headers, number - 1)) AS headers",

@@ -6,19 +6,22 @@ shuffle file contents, and files that a job filters out of the manifest are neve
 
 from __future__ import annotations
 
+import codecs
+import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peermart.model import STANDARD_LAYOUT
 from peermart.operators.joins import spread
+from peermart.scratch import materialize
 from peermart.sources.decoding import decode_files, file_format
 from peermart.sources.folders import exists, qualified
 from peermart.sources.keyed_table import KeyedTable
@@ -34,7 +37,7 @@ _FILES_PER_FOLDER = 1000
 _LOCATION = re.compile(r"([^:]+):(?://([^/]*))?/?(.*)", re.DOTALL)
 
 # Workbooks inflate about twentyfold, so a task gets far less than a usual file split.
-_BYTES_PER_TASK = 16 * 1024 * 1024
+BYTES_PER_TASK = 16 * 1024 * 1024
 _TASKS_PER_CORE = 32
 
 
@@ -79,12 +82,22 @@ class Landing:
     def decode(
         self, manifest: DataFrame, preamble_rows: int = STANDARD_LAYOUT.preamble_rows
     ) -> DataFrame:
-        """``decode_files`` for some of the manifest's rows, spread over tasks by their size."""
-        total_bytes = manifest.agg(F.sum("size_bytes")).first()[0] or 0
+        """``decode_files`` for some of the manifest's rows. A large CSV file takes many tasks."""
+        is_large = (file_format() == "csv") & (F.col("size_bytes") > BYTES_PER_TASK)
+        total_bytes, any_large = manifest.agg(F.sum("size_bytes"), F.bool_or(is_large)).first()
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(max(cores, total_bytes // _BYTES_PER_TASK), cores * _TASKS_PER_CORE)
-        files = manifest.drop("size_bytes").repartition(tasks)
-        return decode_files(files, preamble_rows, "stored_as", _TaskFolder(self.folder).read)
+        tasks = min(max(cores, (total_bytes or 0) // BYTES_PER_TASK), cores * _TASKS_PER_CORE)
+        folder = _TaskFolder(self.folder)
+
+        def decode_with(fetch: Callable, files: DataFrame) -> DataFrame:
+            return decode_files(files.repartition(tasks), preamble_rows, "stored_as", fetch)
+
+        if not any_large:
+            return decode_with(folder.read, manifest)
+        parts = _cut_into_parts(manifest.where(is_large & F.isnotnull("stored_as")))
+        joined = _join_parts(materialize(decode_with(folder.read_part, parts), "decoded-parts"))
+        others = manifest.join(joined.select("file_id").distinct(), "file_id", "left_anti")
+        return joined.unionByName(decode_with(folder.read, others))
 
     def _list_files(self) -> DataFrame:
         """Describe files by their paths: ``area_7/SMP2019.ods`` is service SMP in area 7.
@@ -110,6 +123,33 @@ class Landing:
         )
 
 
+def _cut_into_parts(files: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(BYTES_PER_TASK))
+    stop = F.least(F.col("start") + BYTES_PER_TASK, "size_bytes")
+    part = F.struct(F.col("stored_as").alias("name"), "start", stop.alias("stop"))
+    return files.withColumn("start", F.explode(starts)).withColumn("stored_as", part)
+
+
+def _join_parts(blocks: DataFrame) -> DataFrame:
+    """Number the rows of a file's parts consecutively, for the files whose parts are all sound.
+
+    A cut inside a quoted field leaves a quote open in the part before it. So if no part has a
+    problem, all cuts fell between records. Any other file has to be judged in one piece.
+    """
+    whole_file = Window.partitionBy("file_id")
+    same_headers = F.min("headers").over(whole_file) == F.max("headers").over(whole_file)
+    offsets = (
+        blocks.groupBy("file_id", "start", "problem", "headers")
+        .agg(F.sum(F.size("rows")).alias("size"))
+        .withColumn("offset", F.sum("size").over(whole_file.orderBy("start")) - F.col("size"))
+        .withColumn("is_sound", same_headers & (F.count("problem").over(whole_file) == 0))
+        .where("is_sound AND size > 0")
+        .select("file_id", "start", "offset")
+    )
+    placed = blocks.join(offsets, ["file_id", "start"])
+    return placed.withColumn("rows_before", F.expr("rows_before + offset")).drop("start", "offset")
+
+
 class _TaskFolder:
     """File access from a Python worker, which connects on first use."""
 
@@ -132,6 +172,23 @@ class _TaskFolder:
         except FileNotFoundError:
             return None
 
+    def read_part(self, part: dict) -> bytes | None:
+        """A file's header line, and the other lines that begin from ``start`` to before ``stop``.
+
+        A file that does not begin with its header has no readable parts.
+        """
+        file_system, path = self._locate(part["name"])
+        try:
+            with io.BufferedReader(file_system.open_input_file(path)) as file:
+                header = file.readline()
+                if not header.strip(codecs.BOM_UTF8 + b"\r\n"):
+                    return None
+                start, stop = (_next_line(file, max(1, part[edge])) for edge in ("start", "stop"))
+                file.seek(start)
+                return header + file.read(stop - start)
+        except FileNotFoundError:
+            return None
+
     def write(self, name: str, content: bytes) -> None:
         """The file appears whole, also when a task is lost or runs twice."""
         file_system, path = self._locate(name)
@@ -142,6 +199,12 @@ class _TaskFolder:
         file_system.move(draft, path)
 
 
+def _next_line(file: io.BufferedReader, offset: int) -> int:
+    """Where the first line begins that does not begin before ``offset``."""
+    file.seek(offset - 1)
+    return offset - 1 + len(file.readline())
+
+
 def _store_contents(
     batches: Iterator[pa.RecordBatch], folder: _TaskFolder
 ) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Wide semicolon-separated sheets through Spark's own CSV reader and writer."""
+"""Publishing the mart as wide semicolon-separated sheets, through Spark's own CSV writer."""
 
 from __future__ import annotations
 
@@ -83,14 +83,3 @@ def read_written_sheets(spark: SparkSession, folder: str) -> DataFrame:
     lines = reader.csv(folder, multiLine=True, lineSep="\n", **_DIALECT | {"header": False})
     sheets = lines.where(F.col("label") != LABEL_HEADER)
     return sheets.select("service_id", "year", *sheets.drop("service_id", "year").columns)
-
-
-def read_large_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV sheet that is too large for a task, read in splits, for ``frame_wide_rows``.
-
-    Splitting needs fields without line breaks. ``source_row`` keeps the file's order, with gaps:
-    it is the byte offset of the row's split plus its position there.
-    """
-    sheet = spark.read.csv(path, **_DIALECT)
-    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return sheet.withColumn("source_row", F.col("_metadata.file_block_start") + position)

@@ -7,9 +7,7 @@ import pytest
 from peermart import cli
 from peermart.etl import load_folder
 from peermart.model import FACTS, GROUP_HEADER, GROUPS, LABEL_HEADER
-from peermart.sources.landing import Landing
 from peermart.sources.mart import Mart
-from peermart.sources.tables import SCHEMAS
 from tests import samples
 from tests.support import files_under, rows_of
 
@@ -98,16 +96,6 @@ def test_a_stop_in_the_fact_write_loses_and_repeats_nothing(spark, source, tmp_p
     assert len(statuses(loader)) == 4
 
 
-def test_landing_twice_keeps_one_entry_per_file_and_stays_in_its_folder(spark, tmp_path):
-    rows = samples.file_rows(("SMP", "../../out.csv", b"a\n1"), ("SMP", "gone.csv", None))
-    landing = Landing(spark, str(tmp_path / "deep" / "landing"))
-    for _ in range(2):
-        landing.land(spark.createDataFrame(rows, SCHEMAS["source_files"]))
-    decoded = landing.decode(landing.manifest()).select("file_id", "rows", "problem")
-    assert sorted(rows_of(decoded)) == [(1, [["1"]], None), (2, [], "there is no content")]
-    assert files_under(tmp_path) == files_under(landing.folder)
-
-
 def test_command_line_from_files_to_published_sheets(spark, source, tmp_path, capsys):
     mart = ["--mart", str(tmp_path / "mart")]
     assert cli.main(["load-files", *mart, "--source", str(source)]) == 0

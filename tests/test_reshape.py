@@ -4,7 +4,7 @@ import pytest
 
 from peermart.model import GROUP_HEADER, LABEL_HEADER, Layout
 from peermart.operators import files, reshape, sheet_audits
-from peermart.sources import decoding, wide_csv
+from peermart.sources import decoding
 from peermart.sources.tables import read_sheets, standard_labels
 from tests import samples
 from tests.support import assert_same_rows, rows_of
@@ -70,13 +70,11 @@ def test_csv_file(spark):
     assert_tidy(reshape.file_wide_rows(decode(spark, "a.CSV", samples.csv_file(samples.SHEET))))
 
 
-def test_large_csv_keeps_its_row_order_across_splits(spark, tmp_path, as_if_large):
-    later_rows = [["ZUMARVA", samples.INDEX, number, number] for number in range(5000)]
-    (tmp_path / "large.csv").write_bytes(samples.csv_file(samples.SHEET + later_rows))
-    sheet = wide_csv.read_large_sheet(spark, str(tmp_path / "large.csv"))
-    assert sheet.rdd.getNumPartitions() > 3
-    assert sheet.select("source_row").distinct().count() == sheet.count()
-    assert_tidy(reshape.frame_wide_rows(sheet))
+def test_dataframe_with_a_column_per_month(spark):
+    header, *lines = samples.SHEET
+    rows = [(number, *line, *[None] * (6 - len(line))) for number, line in enumerate(lines)]
+    schema = ", ".join(["source_row int", *(f"`{name}` string" for name in header)])
+    assert_tidy(reshape.frame_wide_rows(spark.createDataFrame(rows, schema)))
 
 
 def test_frame_without_an_identifier_is_refused_with_its_columns(spark):
