@@ -100,9 +100,9 @@ def recovered_numbers(source: SheetSet) -> DataFrame:
 
 def unknown_labels(source: SheetSet) -> DataFrame:
     """The labels that name no metric, and the metric each one names once it is folded."""
+    rows = reshape.with_metric(source.rows.where("label IS NOT NULL"), source.labels, "left_anti")
     unknown = (
-        reshape.with_metric(source.wide_rows(), source.labels, "left_anti")
-        .where("label IS NOT NULL")
+        lookup_join(rows, source.sheets.select("sheet_id", "landed_at"), ["sheet_id"])
         .groupBy("label", "sheet_id", "landed_at")
         .agg(F.count_distinct("source_row").alias("row_count"))
         .groupBy("label")

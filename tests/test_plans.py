@@ -50,6 +50,11 @@ def test_tables_that_grow_are_not_broadcast_beyond_the_limit(plan_of, as_if_larg
     assert not re.search(r"BroadcastHashJoin \[sheet_id", plan_of(transform.tidy_sheets))
 
 
+def test_salting_does_not_defeat_column_pruning(plan_of, as_if_large):
+    plan = plan_of(profiles.rolling_answer_rate)
+    assert "_salt" in plan and "complaints" not in plan
+
+
 def test_the_pivot_is_one_hash_aggregation(plan_of):
     plan = plan_of(transform.tidy_sheets)
     assert plan.count("ENSURE_REQUIREMENTS") == 1
