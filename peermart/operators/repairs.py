@@ -10,6 +10,7 @@ from peermart.model import FACTS, GRAIN, GROUPS
 from peermart.operators.joins import lookup_join
 from peermart.operators.merging import in_months_of
 from peermart.scratch import materialize
+from peermart.sources.folders import write_table
 from peermart.sources.mart import Mart
 
 
@@ -36,9 +37,7 @@ def write_deduplicated(facts: DataFrame, folder: str) -> DataFrame:
 
     Returns the repaired table as written.
     """
-    marked = mark_repeated_facts(facts)
-    marked.write.partitionBy("kept").parquet(folder)
-    return facts.sparkSession.read.schema(marked.schema).parquet(folder).where("kept").drop("kept")
+    return write_table(mark_repeated_facts(facts), folder, ["kept"]).where("kept").drop("kept")
 
 
 def surviving_groups(groups: DataFrame) -> DataFrame:

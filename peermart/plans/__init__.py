@@ -1,5 +1,7 @@
 """Ready-made jobs. Each takes a session and the folder that holds the input tables.
 
-The input tables are never changed: a job that writes does so in a new scratch folder. The
-``*_sql`` modules state the same results in DuckDB SQL, which the tests compare the jobs with.
+The input tables are never changed. A job that writes does so in the new folder ``output``, by
+default a scratch folder, and returns its result as read from there.
+
+The ``*_sql`` modules state the same results in DuckDB SQL, which the tests compare the jobs with.
 """

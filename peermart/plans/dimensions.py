@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from peermart.model import FACTS
 from peermart.operators import members, patterns, repairs, similarity, staging
 from peermart.operators.star import facts_per_group, last_id
-from peermart.scratch import scratch_folder
+from peermart.scratch import output_folder
 from peermart.sources.mart import Mart
 from peermart.sources.tables import read_star, read_table
 
 
-def extend_month_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_month_dimension(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A copy of the month dimension with the staged months added, and each month's staged rows."""
     months = read_table(spark, data_dir, "dim_month")
     rows = staging.well_formed_rows(read_table(spark, data_dir, "staged_metrics"))
-    extended = _extended_copy(months, members.missing_months(rows, months, staging.ARRIVAL_ORDER))
+    missing = members.missing_months(rows, months, staging.ARRIVAL_ORDER)
+    extended = _extended_copy(months, missing, output)
     staged = rows.groupBy("period").agg(F.count_distinct("row_id").alias("staged_rows"))
     return extended.join(staged, "period", "left").select(
         "period",
@@ -29,18 +32,21 @@ def extend_month_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extend_group_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_group_dimension(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The member that each staged spelling finds or creates in a copy of the group dimension."""
     groups = read_table(spark, data_dir, "dim_group")
     rows = staging.well_formed_rows(read_table(spark, data_dir, "staged_metrics"))
-    extended = _extended_copy(groups, members.missing_groups(rows, groups, staging.ARRIVAL_ORDER))
+    missing = members.missing_groups(rows, groups, staging.ARRIVAL_ORDER)
+    extended = _extended_copy(groups, missing, output)
     spellings = rows.select("group_name").distinct()
     return members.resolve_groups(spellings, extended, last_id(groups, "group_id"))
 
 
-def _extended_copy(stored: DataFrame, new_members: DataFrame) -> DataFrame:
+def _extended_copy(stored: DataFrame, new_members: DataFrame, output: str | None) -> DataFrame:
     spark = stored.sparkSession
-    folder = scratch_folder(spark, "dimension")
+    folder = output_folder(spark, output, "dimension")
     stored.write.parquet(folder)
     new_members.write.mode("append").parquet(folder)
     return spark.read.schema(stored.schema).parquet(folder)
@@ -85,13 +91,15 @@ def cluster_group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.spelling_clusters(star.groups, star.facts)
 
 
-def merge_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_duplicate_groups(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """In a copy of the mart, merge members that differ only in case, accents or spacing.
 
     Returns each original member's survivor, and its facts before and after.
     """
     star = read_star(spark, data_dir)
-    mart = Mart.scratch_copy(star)
+    mart = Mart.copy_of(star, output)
     return (
         repairs.merge_groups(mart)
         .join(facts_per_group(star.facts, "facts_before"), "group_id", "left")

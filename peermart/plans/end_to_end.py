@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peermart.etl import FileLoader, load_folder
 from peermart.operators.star import named_facts
-from peermart.scratch import scratch_folder
+from peermart.scratch import output_folder, scratch_folder
 from peermart.sources.landing import Landing
 from peermart.sources.mart import Mart
 from peermart.sources.tables import read_table
@@ -26,33 +26,38 @@ def _vocabulary(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _load_new_mart(spark: SparkSession, data_dir: str) -> FileLoader:
-    source, target = _land(spark, data_dir).folder, scratch_folder(spark, "mart")
-    return load_folder(spark, source, target, **_vocabulary(spark, data_dir))
+def _load_new_mart(spark: SparkSession, data_dir: str, output: str | None) -> FileLoader:
+    target = output_folder(spark, output, "mart")
+    return load_folder(spark, _land(spark, data_dir).folder, target, **_vocabulary(spark, data_dir))
 
 
-def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_etl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land all delivered files, load them into a new mart and return its facts."""
-    return named_facts(_load_new_mart(spark, data_dir).mart.star())
+    return named_facts(_load_new_mart(spark, data_dir, output).mart.star())
 
 
-def run_etl_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_etl_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a new mart, and return each file's outcome and row counts from its audit table."""
-    return _load_new_mart(spark, data_dir).outcomes().drop("detail")
+    return _load_new_mart(spark, data_dir, output).outcomes().drop("detail")
 
 
-def files_to_peer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_to_peer_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load a new mart, and read the peer report from its view."""
-    return _load_new_mart(spark, data_dir).mart.report()
+    return _load_new_mart(spark, data_dir, output).mart.report()
 
 
-def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_etl_after_stop(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A recovery drill: stop a load halfway, restart it twice, and total what the mart holds.
 
     The stop comes after the first service is stored, between the second's members and its facts.
     """
     vocabulary = _vocabulary(spark, data_dir)
-    landing, mart = _land(spark, data_dir), Mart(spark, scratch_folder(spark, "mart"))
+    mart = Mart(spark, output_folder(spark, output, "mart"))
+    landing = _land(spark, data_dir)
     _stop_in_second_service(FileLoader(landing, mart.declare(), **vocabulary))
     for _ in range(2):
         restarted = load_folder(spark, landing.folder, mart.location, **vocabulary)

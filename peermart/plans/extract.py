@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peermart.model import STANDARD_LAYOUT
 from peermart.operators import files
 from peermart.operators.joins import spread
-from peermart.scratch import materialize, scratch_folder
+from peermart.scratch import materialize, output_folder
 from peermart.sources.decoding import decode_files, file_format
 from peermart.sources.landing import Landing
 from peermart.sources.tables import read_table
@@ -33,22 +33,28 @@ def check_required_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_ods_workbooks(
-    spark: SparkSession, data_dir: str, preamble_rows: int = STANDARD_LAYOUT.preamble_rows
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    preamble_rows: int = STANDARD_LAYOUT.preamble_rows,
 ) -> DataFrame:
     """The data rows of every workbook's first sheet, each under its own file's headers."""
-    return _scan(spark, data_dir, "ods", preamble_rows)
+    workbooks = read_table(spark, data_dir, "source_files").where(file_format() == "ods")
+    return _land_and_scan(workbooks, output, preamble_rows)
 
 
-def scan_csv_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_csv_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The data rows of every semicolon-separated file, each under its own file's headers."""
-    return _scan(spark, data_dir, "csv", preamble_rows=0)
+    sheets = read_table(spark, data_dir, "source_files").where(file_format() == "csv")
+    return _land_and_scan(sheets, output, preamble_rows=0)
 
 
-def _scan(spark: SparkSession, data_dir: str, wanted_format: str, preamble_rows: int) -> DataFrame:
-    """Land the files of one format and read them. Those that fail go to ``unreadable_files``."""
-    landing = Landing(spark, scratch_folder(spark, "landing"))
-    landing.land(read_table(spark, data_dir, "source_files").where(file_format() == wanted_format))
+def _land_and_scan(delivered: DataFrame, output: str | None, preamble_rows: int) -> DataFrame:
+    """Files that fail are listed in the landing folder's ``unreadable_files``."""
+    spark = delivered.sparkSession
+    landing = Landing(spark, output_folder(spark, output, "landing"))
+    landing.land(delivered)
     decoded = materialize(landing.decode(landing.manifest(), preamble_rows), "decoded")
-    unreadable = decoded.where("problem IS NOT NULL").select("file_id", "problem")
+    unreadable = decoded.where("problem IS NOT NULL").select("file_id", "path", "problem")
     unreadable.write.parquet(f"{landing.folder}/unreadable_files")
     return files.labelled_rows(decoded)

@@ -20,8 +20,9 @@ from peermart.operators.star import (
     with_service,
 )
 from peermart.operators.summaries import MonthlyMeans
-from peermart.scratch import materialize, scratch_folder
+from peermart.scratch import materialize, output_folder
 from peermart.session import run_together
+from peermart.sources.folders import write_table
 from peermart.sources.mart import Mart
 from peermart.sources.tables import read_star, read_table
 
@@ -34,11 +35,11 @@ def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.screen(_staged(spark, data_dir), read_star(spark, data_dir))
 
 
-def _copy_and_prepare(spark: SparkSession, data_dir: str) -> tuple[Mart, Load]:
+def _copy_and_prepare(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Mart, Load]:
     star = read_star(spark, data_dir)
     mart, load = run_together(
         spark,
-        lambda: Mart.scratch_copy(star),
+        lambda: Mart.copy_of(star, output),
         lambda: prepare_staged_load(_staged(spark, data_dir), star),
     )
     return mart, load
@@ -58,47 +59,54 @@ def assign_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("row_id", "batch_id", fact_id.alias("fact_id"))
 
 
-def quarantine_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_staged_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write accepted and rejected staged rows apart, and return each row's verdict."""
     judged = _screened(spark, data_dir).select(*_staged(spark, data_dir).columns, "reject_reason")
     rows = staging.distinct_rows(judged).withColumn("accepted", F.isnull("reject_reason"))
-    folder = scratch_folder(spark, "quarantine")
-    rows.write.partitionBy("accepted").parquet(folder)
-    written = spark.read.schema(rows.schema).parquet(folder)
+    written = write_table(rows, output_folder(spark, output, "quarantine"), ["accepted"])
     return written.select("row_id", "batch_id", "accepted", "reject_reason")
 
 
-def isolate_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def isolate_failed_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Decide which staged batches load, and write all rows of the failed ones aside for a retry."""
     judged = _screened(spark, data_dir).select("row_id", "batch_id", "reject_reason", "overflows")
     outcomes = materialize(staging.batch_outcomes(staging.distinct_rows(judged)), "batch-outcomes")
     failed = outcomes.where("status = 'failed'").select("batch_id")
-    held = lookup_join(_staged(spark, data_dir), failed, ["batch_id"], "left_semi")
-    staging.distinct_rows(held).write.parquet(scratch_folder(spark, "held-rows"))
+    staged = _staged(spark, data_dir)
+    held = lookup_join(staged, failed, ["batch_id"], "left_semi").select(staged.columns)
+    staging.distinct_rows(held).write.parquet(output_folder(spark, output, "held-rows"))
     return outcomes
 
 
-def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the staged rows as members and typed facts, and return the facts appended."""
-    mart, load = _copy_and_prepare(spark, data_dir)
+    mart, load = _copy_and_prepare(spark, data_dir, output)
     merging.append(mart, load)
     return named_facts(mart.star(), load.last_fact_id)
 
 
-def append_new_grains_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_grains_only(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Append only the grains that the mart lacks, then rerun the load, which adds nothing.
 
     Returns the facts that both runs appended.
     """
-    mart, load = _copy_and_prepare(spark, data_dir)
+    mart, load = _copy_and_prepare(spark, data_dir, output)
     merging.append_new_grains(mart, load)
     merging.append_new_grains(mart, prepare_staged_load(_staged(spark, data_dir), mart.star()))
     return named_facts(mart.star(), load.last_fact_id)
 
 
-def upsert_restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_restated_facts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge restated and new figures, and return every fact with what the merge did to it."""
-    mart, load = _copy_and_prepare(spark, data_dir)
+    mart, load = _copy_and_prepare(spark, data_dir, output)
     actions = merging.upsert(mart, load)
     star = mart.star()
     return (
@@ -112,9 +120,11 @@ def upsert_restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replace_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_redelivered_months(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Backfill redelivered slices, and return every slice's facts before and after."""
-    mart, load = _copy_and_prepare(spark, data_dir)
+    mart, load = _copy_and_prepare(spark, data_dir, output)
     winners = merging.replace_slices(mart, load)
     star = mart.star()
     before = read_star(spark, data_dir).facts.groupBy(*SLICE).count()
@@ -141,10 +151,12 @@ def reconcile_staged_with_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.reconcile(load, star)
 
 
-def refresh_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_monthly_means(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the mart's monthly group means, and update them from the staged facts alone."""
     star = read_star(spark, data_dir)
-    summary = MonthlyMeans(spark, scratch_folder(spark, "monthly-means"))
+    summary = MonthlyMeans(spark, output_folder(spark, output, "monthly-means"))
     load, _ = run_together(
         spark,
         lambda: prepare_staged_load(_staged(spark, data_dir), star, last_fact_id=0),
@@ -154,6 +166,7 @@ def refresh_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
-def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A written table of every published version of each figure, with its time span."""
-    return materialize(restatements.version_history(_staged(spark, data_dir)), "history")
+    history = restatements.version_history(_staged(spark, data_dir))
+    return write_table(history, output_folder(spark, output, "history"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peermart.operators import statistics, summaries
-from peermart.scratch import materialize
+from peermart.scratch import output_folder
+from peermart.sources.folders import write_table
 from peermart.sources.tables import read_star
 
 
@@ -19,10 +20,13 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.metric_quantiles(read_star(spark, data_dir))
 
 
-def approx_reporting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_groups(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How many groups report per service and month, year or ever, from stored monthly sketches."""
-    sketches = materialize(summaries.group_sketches(read_star(spark, data_dir)), "group-sketches")
-    return summaries.estimate_groups(sketches)
+    sketches = summaries.group_sketches(read_star(spark, data_dir))
+    stored = write_table(sketches, output_folder(spark, output, "group-sketches"))
+    return summaries.estimate_groups(stored)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peermart.model import GRAIN, METRIC_NAMES, REPORT_METRIC
-from peermart.scratch import scratch_folder
+from peermart.scratch import output_folder
 from peermart.sources.tables import read_star, read_table
 from peermart.streaming.base import replay
 from peermart.streaming.report import LivePeerReport
@@ -13,37 +13,41 @@ from peermart.streaming.sheets import FileIngest, SheetTidying
 from peermart.streaming.staged import DeliveryMonitor, LatestFigures
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tidy rows of all delivered files, each appended exactly once."""
     catalog = read_table(spark, data_dir, "service_catalog")
     labels = read_table(spark, data_dir, "metric_labels")
-    job = FileIngest(spark, scratch_folder(spark, "file-ingest"), catalog, labels)
+    job = FileIngest(spark, output_folder(spark, output, "file-ingest"), catalog, labels)
     return replay(job, read_table(spark, data_dir, "source_files"), ["file_id"])
 
 
-def stream_tidy_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tidy_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The tidy table, built from sheet rows that arrive out of order."""
     sheets = read_table(spark, data_dir, "sheets")
     labels = read_table(spark, data_dir, "metric_labels")
-    job = SheetTidying(spark, scratch_folder(spark, "sheet-tidying"), sheets, labels)
+    job = SheetTidying(spark, output_folder(spark, output, "sheet-tidying"), sheets, labels)
     return replay(job, read_table(spark, data_dir, "sheet_rows"), ["sheet_id", "source_row"])
 
 
-def stream_upsert_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_latest_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The latest version of every staged figure."""
-    job = LatestFigures(spark, scratch_folder(spark, "latest-figures"))
+    job = LatestFigures(spark, output_folder(spark, output, "latest-figures"))
     return replay(job, read_table(spark, data_dir, "staged_metrics"), ["row_id"])
 
 
-def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Deliveries, repeats, malformed rows and late figures per day and service."""
-    job = DeliveryMonitor(spark, scratch_folder(spark, "delivery-monitor"))
+    job = DeliveryMonitor(spark, output_folder(spark, output, "delivery-monitor"))
     deliveries = read_table(spark, data_dir, "staged_metrics").drop(*METRIC_NAMES)
     return replay(job, deliveries, ["row_id"])
 
 
-def stream_peer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_peer_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The peer report, revised as late facts arrive."""
     star = read_star(spark, data_dir)
-    job = LivePeerReport(spark, scratch_folder(spark, "live-report"), star)
+    job = LivePeerReport(spark, output_folder(spark, output, "live-report"), star)
     return replay(job, star.facts.select("fact_id", *GRAIN, REPORT_METRIC), ["fact_id"])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.operators import files, reshape, sheet_audits
-from peermart.scratch import materialize
+from peermart.scratch import output_folder
+from peermart.sources.folders import write_table
 from peermart.sources.tables import read_sheets, read_table
 
 
@@ -23,7 +24,7 @@ def unpivot_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def long_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_observations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One written table of the monthly cells of all sheets and files, with their positions."""
     source = read_sheets(spark, data_dir)
     catalog = read_table(spark, data_dir, "service_catalog")
@@ -39,7 +40,7 @@ def long_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from_sheets = from_origin("sheet", source.distinct_wide_rows())
     from_files = from_origin("file", reshape.file_wide_rows(decoded))
-    return materialize(from_sheets.unionByName(from_files), "long-observations")
+    return write_table(from_sheets.unionByName(from_files), output_folder(spark, output, "long"))
 
 
 def classify_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:

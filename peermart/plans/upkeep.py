@@ -7,21 +7,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermart.model import MART_TABLES, Table
+from peermart.model import MART_TABLES, Star, Table
 from peermart.operators import constraints, repairs
 from peermart.operators.star import flat_facts, with_month
-from peermart.scratch import materialize, scratch_folder
+from peermart.scratch import materialize, output_folder
 from peermart.sources import wide_csv
 from peermart.sources.database import Database, embedded_database, export_star
+from peermart.sources.folders import write_table
 from peermart.sources.mart import Mart
 from peermart.sources.tables import read_star, read_table
 
 DATABASE_SETTINGS = tuple(f"spark.peermart.database.{key}" for key in ("url", "user", "password"))
 
 
-def create_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Declare a mart, fill it and declare it again; return each column's type and row counts."""
-    mart = Mart.scratch_copy(read_star(spark, data_dir)).declare()
+    mart = Mart.copy_of(read_star(spark, data_dir), output).declare()
     return reduce(DataFrame.unionByName, (_describe(mart, table) for table in MART_TABLES))
 
 
@@ -51,43 +52,45 @@ def check_rates_against_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.implausible_rates(read_table(spark, data_dir, "fact_performance"))
 
 
-def deduplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A repaired fact table with the last loaded fact of each grain; the others are put aside."""
     facts = read_table(spark, data_dir, "fact_performance")
-    return repairs.write_deduplicated(facts, scratch_folder(spark, "deduplicated"))
+    return repairs.write_deduplicated(facts, output_folder(spark, output, "deduplicated"))
 
 
-def export_flat_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_flat_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A written table of the facts with month, service and group spelled out."""
-    return materialize(flat_facts(read_star(spark, data_dir)), "flat-facts")
+    flat = flat_facts(read_star(spark, data_dir))
+    return write_table(flat, output_folder(spark, output, "flat-facts"))
 
 
-def export_wide_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_wide_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the mart as wide CSV sheets per year and service, and read them back."""
     labels = read_table(spark, data_dir, "metric_labels")
-    folder = scratch_folder(spark, "sheets")
+    folder = output_folder(spark, output, "sheets")
     wide_csv.write_sheets(read_star(spark, data_dir), labels, folder)
     return wide_csv.read_written_sheets(spark, folder)
 
 
 def export_mart_to_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
     """Copy the mart into an empty database, and total what it then holds per service and group.
 
     The database is the one given, else the one in the session's settings, else an embedded one.
+    Facts that break a foreign key go to ``output``.
     """
+    mart, left_out = read_star(spark, data_dir), output_folder(spark, output, "unexported-facts")
     settings = [spark.conf.get(key, None) for key in DATABASE_SETTINGS]
     if database or any(value is not None for value in settings):
-        return _export(spark, data_dir, database or Database(*settings))
+        return _export(mart, database or Database(*settings), left_out)
     with embedded_database(spark) as embedded:
-        return materialize(_export(spark, data_dir, embedded), "exported-totals")
+        return materialize(_export(mart, embedded, left_out), "exported-totals")
 
 
-def _export(spark: SparkSession, data_dir: str, database: Database) -> DataFrame:
-    left_out = export_star(read_star(spark, data_dir), database)
-    left_out.write.parquet(scratch_folder(spark, "unexported-facts"))
-    star = database.star(spark)
+def _export(mart: Star, database: Database, left_out_folder: str) -> DataFrame:
+    export_star(mart, database).write.parquet(left_out_folder)
+    star = database.star(mart.facts.sparkSession)
     totals = (
         with_month(star.facts, star.months)
         .groupBy("service_id", "group_id")

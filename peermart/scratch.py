@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.session import is_local
-from peermart.sources.folders import hadoop_path
+from peermart.sources.folders import exists, hadoop_path, write_table
 
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
@@ -35,6 +35,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/peermart-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """Where a job puts its results: the new folder that the caller names, or a scratch folder."""
+    if output is None:
+        return scratch_folder(spark, purpose)
+    if exists(spark, output):
+        raise FileExistsError(f"The output folder {output} exists already")
+    return output
+
+
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``materialize`` makes within the block, once it ends.
@@ -58,11 +67,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, fixes the rows for all later readers and tells Spark their true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    folder = scratch_folder(rows.sparkSession, purpose)
+    written = write_table(rows, folder)
     _made_in_block.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return written
 
 
 def materialize_if_any(rows: DataFrame, purpose: str) -> DataFrame:

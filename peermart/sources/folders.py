@@ -47,6 +47,12 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders)
 
 
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and return them as read from there."""
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class NumberedOutputs:
     """The outputs of a job's successive runs, each in a Parquet folder of its own.

@@ -22,7 +22,7 @@ from peermart.model import (
     Table,
 )
 from peermart.operators.trends import peer_report_query
-from peermart.scratch import scratch_folder
+from peermart.scratch import output_folder
 from peermart.session import require_settings, run_together
 from peermart.sources.folders import NumberedOutputs, exists, make_folder, qualified, subfolders
 
@@ -49,10 +49,10 @@ class Mart:
         self.namespace = namespace
 
     @classmethod
-    def scratch_copy(cls, star: Star) -> Mart:
-        """A new mart in the scratch folder that holds the given rows, unchanged."""
+    def copy_of(cls, star: Star, location: str | None = None) -> Mart:
+        """A new mart, by default in the scratch folder, that holds the given rows unchanged."""
         spark = star.facts.sparkSession
-        mart = cls(spark, scratch_folder(spark, "mart")).declare()
+        mart = cls(spark, output_folder(spark, location, "mart")).declare()
         run_together(spark, *(partial(mart.append, t, star.rows(t)) for t in MART_TABLES))
         return mart
 

@@ -73,9 +73,13 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def watch(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that appear at a location, a backlog in several batches."""
+    """The rows of the Parquet files that appear at a location, a backlog in several batches.
+
+    By default Spark would ignore a file that is a week older than the newest it has seen.
+    """
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return spark.readStream.load(location, "parquet", schema, maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(schema).parquet(location)
 
 
 def replay(job: StreamJob, table: DataFrame, keys: Sequence[str]) -> DataFrame:

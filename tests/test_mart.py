@@ -39,7 +39,7 @@ def mart(spark, tmp_path):
         dim_group=samples.group_rows("OX", "TUV", "Tuv "),
         fact_performance=samples.fact_rows(*facts),
     )
-    return Mart.scratch_copy(read_star(spark, data_dir))
+    return Mart.copy_of(read_star(spark, data_dir))
 
 
 def prepare(mart, rows, **options):

@@ -63,7 +63,7 @@ def test_view_takes_the_metric_and_follows_the_files(spark, tmp_path):
 
 def test_storing_every_fact_twice_changes_nothing(spark, tmp_path):
     star = read_star(spark, write_market(tmp_path))
-    mart = Mart.scratch_copy(star).declare(peers=PEERS)
+    mart = Mart.copy_of(star).declare(peers=PEERS)
     mart.append(FACTS, star.facts)
     assert mart.read(FACTS).count() == 2 * star.facts.count()
     assert rows_of(mart.report()) == REPORT

@@ -1,13 +1,16 @@
-"""Intermediate tables go to the folder that the cluster names, and nowhere else."""
+"""Where jobs write: intermediate tables to the shared folder, results where they are told."""
 
 from types import SimpleNamespace
 
 import pytest
 
+from peermart.plans import load, upkeep
 from peermart.scratch import discarding_intermediates, materialize, scratch_folder
 from peermart.session import run_together
 from peermart.sources.database import embedded_database
 from peermart.sources.folders import exists
+from peermart.sources.tables import read_table
+from tests.support import assert_same_rows
 
 
 def cluster_session(settings):
@@ -36,3 +39,24 @@ def test_only_the_tables_made_within_a_block_are_discarded(spark):
         copied_files = copy.inputFiles()
     assert copied_files and not any(exists(spark, file) for file in copied_files)
     assert kept.count() == 3
+
+
+def test_an_output_folder_is_never_overwritten(spark, data_dir, tmp_path):
+    with pytest.raises(FileExistsError):
+        upkeep.create_mart(spark, data_dir, str(tmp_path))
+
+
+def test_removed_facts_are_kept_beside_the_repaired_table(spark, data_dir, tmp_path):
+    output = str(tmp_path / "repaired")
+    upkeep.deduplicate_facts(spark, data_dir, output)
+    facts = read_table(spark, data_dir, "fact_performance")
+    assert_same_rows(spark.read.schema(facts.schema).parquet(output).select(facts.columns), facts)
+
+
+def test_all_rows_of_failed_batches_are_held_whole(spark, data_dir, tmp_path):
+    output = str(tmp_path / "held")
+    failed = load.isolate_failed_batches(spark, data_dir, output).where("status = 'failed'")
+    staged = read_table(spark, data_dir, "staged_metrics")
+    expected = staged.join(failed, "batch_id", "left_semi").select(staged.columns).distinct()
+    held = spark.read.parquet(output)
+    assert held.exceptAll(expected).isEmpty() and expected.exceptAll(held).isEmpty()

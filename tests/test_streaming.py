@@ -1,5 +1,7 @@
 """Streaming jobs give their batch results for any order of arrival, and after a crash."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -22,7 +24,10 @@ def tables(tmp_path_factory):
 
 
 def deliver_with_a_crash(job, rows, inbox):
-    """Three random deliveries. The job dies after storing the second, progress unsaved."""
+    """Three random deliveries, the last with file dates that are years old.
+
+    The job dies after storing the second delivery, before it saves its progress.
+    """
 
     def store_then_die(batch, number):
         type(job).store(job, batch, number)
@@ -31,6 +36,8 @@ def deliver_with_a_crash(job, rows, inbox):
     assert job.read().isEmpty()
     for number, delivery in enumerate(rows.randomSplit([1.0] * 3, seed=1)):
         delivery.write.mode("append").parquet(str(inbox))
+        for file in inbox.glob("*.parquet") if number == 2 else ():
+            os.utime(file, (1e9, 1e9))
         stream = watch(job.spark, str(inbox), rows.schema)
         if number == 1:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
