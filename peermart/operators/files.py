@@ -28,9 +28,14 @@ def withhold_unsupported(files: DataFrame, catalog: DataFrame, source: str) -> D
     return with_source_order(files, catalog).withColumn(source, F.when(supported, F.col(source)))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Decoding costs a hundred times what shuffling does, so even out anything but many splits."""
+    return spread(files, bytes_per_core=512 * 1024 * 1024)
+
+
 def decode_supported(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decode source_files rows, keeping file_id, service, area_id and source_order."""
-    needed = spread(files.select("file_id", "service", "area_id", "path", "content"))
+    needed = spread_files(files.select("file_id", "service", "area_id", "path", "content"))
     return decode_files(withhold_unsupported(needed, catalog, "content"))
 
 

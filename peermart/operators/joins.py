@@ -90,13 +90,15 @@ def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
 
 
-def spread(rows: DataFrame, *together: Column | str) -> DataFrame:
+def spread(
+    rows: DataFrame, *together: Column | str, bytes_per_core: int = _BYTES_PER_CORE
+) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
-    Rows that agree in ``together`` go to one task. A large input already has enough splits, and is
-    not shuffled.
+    Rows that agree in ``together`` go to one task. An input of more than ``bytes_per_core`` already
+    has enough splits, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _BYTES_PER_CORE:
+    if rows.isStreaming or estimated_bytes(rows) > cores * bytes_per_core:
         return rows
     return rows.repartition(cores, *together)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peermart.model import STANDARD_LAYOUT
 from peermart.operators import files
-from peermart.operators.joins import spread
 from peermart.scratch import materialize, output_folder
 from peermart.sources.decoding import decode_files, file_format
 from peermart.sources.landing import Landing
@@ -29,7 +28,7 @@ def extract_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_required_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file has both identifier columns, and which columns it does have."""
     contents = read_table(spark, data_dir, "source_files").select("file_id", "path", "content")
-    return files.header_checks(decode_files(spread(contents)))
+    return files.header_checks(decode_files(files.spread_files(contents)))
 
 
 def scan_ods_workbooks(

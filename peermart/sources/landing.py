@@ -86,7 +86,7 @@ class Landing:
         is_large = (file_format() == "csv") & (F.col("size_bytes") > BYTES_PER_TASK)
         total_bytes, any_large = manifest.agg(F.sum("size_bytes"), F.bool_or(is_large)).first()
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(max(cores, (total_bytes or 0) // BYTES_PER_TASK), cores * _TASKS_PER_CORE)
+        tasks = cores * min(1 + (total_bytes or 0) // (cores * BYTES_PER_TASK), _TASKS_PER_CORE)
         folder = _TaskFolder(self.folder)
 
         def decode_with(fetch: Callable, files: DataFrame) -> DataFrame:
