@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from peermart.model import DIMENSIONS, FACTS, MART_TABLES, METRIC_NAMES, Star, Table
 from peermart.operators.star import with_known_members, with_members
+from peermart.scratch import scratch_folder
 from peermart.session import is_local, require_settings
+from peermart.sources.folders import qualified
 
 
 class _Dialect(NamedTuple):
@@ -25,11 +27,12 @@ _STANDARD = _Dialect("TEXT", "ALTER TABLE {} RENAME TO {}")
 
 # Derby has no unbounded text type that can be compared.
 _DERBY = _Dialect("VARCHAR(32672)", "RENAME TABLE {} TO {}")
-_DERBY_DROPPED = "08006"
+_DERBY_SHUT_DOWN = "08006"
 
-# No log file in the working folder, and room to sort without spilling.
+# No log file in the working folder, no waiting for the disk, and room to sort without spilling.
 _DERBY_SETTINGS = {
     "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.system.durability": "test",
     "derby.storage.pageCacheSize": "20000",
     "derby.storage.sortBufferMax": "500000",
 }
@@ -95,21 +98,23 @@ def _connect(spark: SparkSession, *settings: str):
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
-    """A database in this process's memory, for trial runs. It uses the Derby that Spark ships."""
+    """A new Derby database in the scratch folder, for trial runs. Only this process can use it."""
     if not is_local(spark):
         raise ValueError("Executors cannot reach an embedded database. Give connection settings.")
     for name, value in _DERBY_SETTINGS.items():
         spark._jvm.System.setProperty(name, value)
-    url, user, password = f"jdbc:derby:memory:{uuid.uuid4().hex}", "mart", uuid.uuid4().hex
+    scheme, _, path = qualified(spark, scratch_folder(spark, "database")).partition(":")
+    url = f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path}"
+    user, password = "mart", uuid.uuid4().hex
     _connect(spark, f"{url};create=true", user, password).close()
     try:
         yield Database(url, user, password)
     finally:
         try:
-            _connect(spark, f"{url};drop=true", user, password)
+            _connect(spark, f"{url};shutdown=true", user, password)
         except Py4JJavaError as error:
-            # Derby reports a successful drop as an error.
-            if error.java_exception.getSQLState() != _DERBY_DROPPED:
+            # Derby reports a successful shutdown as an error.
+            if error.java_exception.getSQLState() != _DERBY_SHUT_DOWN:
                 raise
 
 
