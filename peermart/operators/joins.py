@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,10 @@ from peermart.session import shuffle_partitions
 # A stream cannot be searched for hot keys in advance, so each of its keys is split this many ways.
 STREAM_SALTS = 16
 
+# A hot key is cut into parts of an eighth of a task's fair share, as several may meet in one task.
+_PARTS_PER_TASK = 8
+_LEAST_HOT_ROWS = 100
+
 _SHORT_LIST_BYTES = 256 * 1024
 
 # Spark makes no smaller file splits, so less input than this per core leaves cores idle.
@@ -31,30 +38,64 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max(limit, 0)
 
 
+class Skew:
+    """How unevenly rows fall on some keys. It is measured when first needed, and only once."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+
+    @cached_property
+    def ways(self) -> Column:
+        """Into how many parts a row's key is split: by its count if it is hot, else into one.
+
+        One pass sketches the counts, and names only keys that are certainly frequent. So there are
+        at most 10,000 of them, none of them unique, and a few parts per task in all.
+        """
+        if self._rows.isStreaming:
+            return F.lit(STREAM_SALTS)
+        tasks = shuffle_partitions(self._rows.sparkSession)
+        most = min(max(tasks, 100), 10_000)
+        key_hash = f"xxhash64({', '.join(map(sql_name, self._keys))})"
+        sketch = f"approx_top_k({key_hash}, {most}, {8 * most})"
+        total, frequent = self._rows.selectExpr("count(*)", sketch).first()
+        by_parts = defaultdict(list)
+        for key, count in frequent or ():
+            if count >= max(total / most, _LEAST_HOT_ROWS):
+                parts = 2 ** math.ceil(math.log2(1 + _PARTS_PER_TASK * tasks * count / total))
+                by_parts[min(parts, tasks)].append(f"{key}L")
+        cases = [f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_parts.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join rows, of which any share may have one key, to a table with few rows per key.
 
     A lookup within the broadcast limit is broadcast. A larger one is shuffled, with the hot keys
-    of ``rows`` salted over all tasks. Finding those keys reads the key columns once more, so
-    ``rows`` should be cheap to recompute. ``how`` is inner, left, left_semi or left_anti.
+    of ``rows`` salted over tasks. Finding those keys reads the key columns once more, so ``rows``
+    should be cheap to recompute; joins of like rows can share one ``skew``. ``how`` is inner, left,
+    left_semi or left_anti.
     """
+    if any(_type_of(rows, key) != _type_of(lookup, key) for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, to be salted alike")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"{keys} must have the same types on both sides, to be salted alike")
-    if rows.isStreaming:
-        is_hot, salts = F.lit(True), STREAM_SALTS
-    else:
-        is_hot, salts = _is_hot_key(rows, keys), shuffle_partitions(rows.sparkSession)
-    ways = F.when(is_hot, salts).otherwise(1)
+    ways = (skew or Skew(rows, keys)).ways
     # The input partition is a salt that also splits exact copies, and is the same on a retry.
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _type_of(rows: DataFrame, column: str) -> str:
+    return rows.schema[column].dataType.simpleString()
+
+
 def short_list_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -80,16 +121,6 @@ def key_check_join(rows: DataFrame, parents: DataFrame, key: str, how: str) -> D
     return lookup_join(filled, missing, [key], "left_anti" if how == "left_semi" else "left_semi")
 
 
-def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True for the keys that would fill a shuffle partition alone; at most 10,000 of them."""
-    share = min(0.01, max(0.0001, 1 / shuffle_partitions(rows.sparkSession)))
-    key_hash = f"xxhash64({', '.join(map(sql_name, keys))})"
-    hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()[0]
-    if not hot:
-        return F.lit(False)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
-
-
 def spread(
     rows: DataFrame, *together: Column | str, bytes_per_core: int = _BYTES_PER_CORE
 ) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,9 @@ def scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="peermart-"))
+    own_folder = tempfile.mkdtemp(prefix="peermart-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -83,6 +88,14 @@ def materialize_counting(
     rows: DataFrame, purpose: str, condition: str = "true"
 ) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows that meet ``condition`` while writing them."""
+    stored, totals = materialize_totalling(rows, purpose, matching=f"count_if({condition})")
+    return stored, totals["matching"]
+
+
+def materialize_totalling(
+    rows: DataFrame, purpose: str, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and work out the named SQL aggregates while writing."""
     observation = Observation()
-    observed = rows.observe(observation, F.expr(f"count_if({condition}) AS matching"))
-    return materialize(observed, purpose), observation.get["matching"]
+    totals = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *totals), purpose), observation.get

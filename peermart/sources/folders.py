@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -40,6 +39,18 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def holds_more_than(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether a folder, which need not exist, has any entry but the one of this name."""
+    file_system, path = hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return False
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        if entries.next().getPath().getName() != name:
+            return True
+    return False
+
+
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """The Parquet rows of any number of folders, also of none."""
     if not folders:
@@ -57,8 +68,9 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
 class NumberedOutputs:
     """The outputs of a job's successive runs, each in a Parquet folder of its own.
 
-    An output counts once Spark has marked it with ``_SUCCESS``, and a number counts once however
-    often it was written. So a run that stopped can simply be repeated, and nothing is overwritten.
+    An output counts once Spark has marked it with ``_SUCCESS``, and of several attempts at one
+    number the last complete one counts. So a run that stopped can simply be repeated, and nothing
+    is overwritten.
     """
 
     spark: SparkSession
@@ -89,11 +101,19 @@ class NumberedOutputs:
     ) -> str:
         """Write output ``number``, by default the next one, and return its folder."""
         number = self.next_number() if number is None else number
-        folder = f"{self.root}/{number:010d}-{uuid.uuid4().hex[:8]}"
+        stem = f"{number:010d}-"
+        attempts = [name for name in subfolders(self.spark, self.root) if name.startswith(stem)]
+        attempt = 1 + max((int(name.partition("-try")[2] or 0) for name in attempts), default=0)
+        folder = f"{self.root}/{stem}try{attempt:06d}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(partition_by))
         return folder
 
+    def record(self, rows: DataFrame, has_rows: bool, number: int | None = None) -> None:
+        """Like ``write``, but an empty output is written only to supersede an earlier attempt."""
+        if has_rows or self.last()[0] == number:
+            self.write(rows, number)
+
     def read(self, schema: str) -> DataFrame:
         """The rows of all complete outputs."""
         return read_folders(self.spark, self.folders(), schema)
