@@ -50,9 +50,29 @@ def unescape(literal_run: Column) -> Column:
     return F.regexp_replace(literal_run, r"(?s)\\(.)", "$1")
 
 
-def literal_runs(pattern: Column) -> Column:
-    """The texts between a pattern's wildcards. Every matching name contains all of them."""
-    return F.transform(F.regexp_extract_all(pattern, F.lit(f"(?s){_LITERAL_RUN}"), 0), unescape)
+def pattern_tokens(pattern: Column) -> Column:
+    """A pattern's wildcards and the stretches between them, in order and still escaped."""
+    return F.regexp_extract_all(pattern, F.lit(f"(?s)[%_]|{_LITERAL_RUN}"), 0)
+
+
+def literal_text(pattern: Column) -> Column:
+    """The characters that every matching name has."""
+    return F.regexp_replace(pattern, r"(?s)\\(.)|[%_]", "$1")
+
+
+def character_bits(text: Column) -> Column:
+    """A long with a bit set for each of the text's code points, modulo 64."""
+    zero, one = (F.lit(number).cast("long") for number in (0, 1))
+    return F.aggregate(
+        F.regexp_extract_all(text, F.lit("(?s)."), 0),
+        zero,
+        lambda bits, char: bits.bitwiseOR(F.call_function("shiftleft", one, F.ascii(char))),
+    )
+
+
+def shortest_match(pattern: Column) -> Column:
+    """The length of the shortest name that matches."""
+    return F.length(F.regexp_replace(pattern, r"(?s)\\(.)|%", "$1"))
 
 
 def pattern_regex(pattern: Column) -> Column:
@@ -66,14 +86,16 @@ def pattern_regex(pattern: Column) -> Column:
         quoted = F.regexp_replace(unescape(token), r"\p{Punct}", r"\\$0")
         return F.when(token == "%", ")(?>.*?").when(token == "_", ".").otherwise(quoted)
 
-    tokens = F.regexp_extract_all(pattern, F.lit(f"(?s)[%_]|{_LITERAL_RUN}"), 0)
-    body = F.array_join(F.transform(tokens, translate), "")
+    body = F.array_join(F.transform(pattern_tokens(pattern), translate), "")
     return F.concat(F.lit(r"(?s)\A(?>"), body, F.lit(r"\z)"))
 
 
 def sql_string(text: str) -> str:
-    """A Spark SQL string literal, for statements that take no parameters."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """A Spark SQL string literal, for statements that take no parameters.
+
+    Spark would read ``${name}`` as a variable even within quotes.
+    """
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", r"\u0024")
     return f"'{escaped}'"
 
 

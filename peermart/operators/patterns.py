@@ -10,6 +10,7 @@ nothing but wildcards match lengths, so even ``%`` gives a few rows rather than
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ from peermart.scratch import materialize, materialize_counting
 # Names are indexed by their substrings of these sizes. Longer ones single out fewer names.
 _ANCHOR_SIZES = (1, 2, 4, 8, 16)
 
-# Shorter literal text than this occurs in too many names to be worth counting.
-_TELLING_RUN = 4
+# Patterns that agree in their rarest anchors are told apart by the next, until a name is tested
+# against no more than this many or they have used up their anchors.
+BLOCK_PATTERNS = 8
+_MAX_ANCHORS = 8
+
+_BY_AGE = ["since", "group_name"]
 
 
 def with_targets(members: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def matching_targets(patterns: DataFrame, members: DataFrame) -> DataFrame:
     patterns = patterns.select(F.lower("group_name").alias("pattern"))
     patterns = patterns.where(text.is_complete_pattern(pattern))
     names = members.select(F.lower("group_name").alias("name"))
-    has_literal = F.size(text.literal_runs(pattern)) > 0
+    has_literal = pattern.rlike("[^%_]")
     plain = patterns.where(~text.has_wildcard(pattern)).distinct()
     wild = patterns.where(text.has_wildcard(pattern)).distinct()
     return (
@@ -63,7 +68,7 @@ def matching_targets(patterns: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _match_by_length(patterns: DataFrame, names: DataFrame) -> DataFrame:
-    shortest = F.length(F.replace(F.col("pattern"), F.lit("%")))
+    shortest = text.shortest_match(F.col("pattern"))
     longest_name = names.select(F.max(F.length("name"))).scalar()
     longest = F.greatest(shortest, F.when(F.col("pattern").contains("%"), longest_name))
     return (
@@ -74,37 +79,88 @@ def _match_by_length(patterns: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _match_by_anchor(patterns: DataFrame, names: DataFrame) -> DataFrame:
-    """Test each pattern only against the names that contain its rarest literal substring."""
-    options = materialize(_anchor_options(patterns), "anchor-options")
-    sized = spread(names).withColumn("size", F.explode(F.lit(list(_ANCHOR_SIZES))))
-    indexed = _with_anchors(sized, _marked("name")).select("name", "anchor")
-    wanted = options.select("anchor").distinct()
-    holders = materialize(lookup_join(indexed, wanted, ["anchor"], "left_semi"), "anchor-holders")
-    rarest = (
-        lookup_join(options, holders.groupBy("anchor").count(), ["anchor"], "left")
-        .groupBy("pattern")
-        .agg(F.min(F.struct(F.zeroifnull("count"), "anchor"))["anchor"].alias("anchor"))
-        .withColumn("regex", text.pattern_regex(F.col("pattern")))
-    )
     return (
-        lookup_join(holders, materialize(rarest, "anchors"), ["anchor"])
+        candidate_matches(patterns, names)
         .where(F.rlike("name", "regex"))
         .select("pattern", _name_target(F.col("name")).alias("target"))
         .distinct()
     )
 
 
-def _anchor_options(patterns: DataFrame) -> DataFrame:
-    """The longest indexed substrings of each literal run; of short runs only if all are."""
+def candidate_matches(patterns: DataFrame, names: DataFrame) -> DataFrame:
+    """Each ``pattern`` with its ``regex``, beside every ``name`` that it has to be tested against.
+
+    An *anchor* is a literal substring of a pattern. In one without ``%`` it is tied to its position
+    and to the name's length. A candidate holds the pattern's rarest anchors, is long enough and
+    has its characters.
+    """
+    names = spread(names)
+    waiting = _with_ranked_anchors(patterns, names).withColumn("block", F.lit(0).cast("long"))
+    holders = names.withColumn("has", text.character_bits(F.col("name")))
+    holders, candidates = holders.withColumn("block", F.lit(0).cast("long")), []
+    for depth in range(_MAX_ANCHORS):
+        waiting = waiting.withColumn("block", F.xxhash64("block", F.col("anchors")[depth]))
+        waiting = materialize(waiting, "anchored")
+        blocks, n_crowded = materialize_counting(
+            waiting.groupBy("block").count(), "pattern-blocks", f"count > {BLOCK_PATTERNS}"
+        )
+        holders = _with_name_anchors(holders)
+        holders = holders.withColumn("block", F.xxhash64("block", "anchor")).drop("anchor")
+        if not n_crowded:
+            candidates.append(lookup_join(holders, waiting, ["block"]))
+            break
+        holders = lookup_join(holders, blocks, ["block"]).distinct()
+        holders = materialize(holders, "anchor-holders")
+        goes_on = f"count > {BLOCK_PATTERNS} AND size(anchors) > {depth + 1}"
+        sized = lookup_join(waiting, blocks, ["block"])
+        settled = materialize(sized.where(f"NOT ({goes_on})").drop("count"), "settled")
+        candidates.append(lookup_join(holders.drop("count"), settled, ["block"]))
+        waiting = sized.where(goes_on).drop("count")
+        holders = holders.where(f"count > {BLOCK_PATTERNS}").drop("count")
+    may_match = "length(name) >= shortest AND has & needs = needs"
+    paired = reduce(DataFrame.unionByName, candidates)
+    return paired.where(may_match).select("pattern", "regex", "name")
+
+
+def _with_ranked_anchors(patterns: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the anchors that fewest names hold, the regex, and what any match must have."""
+    options = materialize(_pattern_anchors(patterns), "anchor-options")
+    wanted = options.select("anchor").distinct()
+    held = lookup_join(_with_name_anchors(names).select("anchor"), wanted, ["anchor"], "left_semi")
+    by_rarity = F.sort_array(F.collect_set(F.struct(F.zeroifnull("count"), "anchor")))
+    return (
+        lookup_join(options, held.groupBy("anchor").count(), ["anchor"], "left")
+        .groupBy("pattern")
+        .agg(F.slice(by_rarity["anchor"], 1, _MAX_ANCHORS).alias("anchors"))
+        .withColumn("regex", text.pattern_regex(F.col("pattern")))
+        .withColumn("shortest", text.shortest_match(F.col("pattern")))
+        .withColumn("needs", text.character_bits(text.literal_text(F.col("pattern"))))
+    )
+
+
+def _pattern_anchors(patterns: DataFrame) -> DataFrame:
+    """The longest indexed substrings of each literal run of each pattern."""
     sizes = F.lit(list(_ANCHOR_SIZES))
-    longest_run = F.array_max(F.transform("runs", F.length))
+    before = F.length(text.unescape(F.expr("array_join(slice(tokens, 1, place), '')")))
     runs = (
-        patterns.withColumn("runs", text.literal_runs(_marked("pattern")))
-        .withColumn("run", F.explode("runs"))
-        .where(F.length("run") >= F.least(longest_run, F.lit(_TELLING_RUN)))
-        .withColumn("size", F.array_max(F.filter(sizes, lambda size: size <= F.length("run"))))
+        patterns.withColumn("tokens", text.pattern_tokens(_marked("pattern")))
+        .select("*", F.posexplode("tokens").alias("place", "token"))
+        .where("token NOT IN ('%', '_')")
+        .withColumns({"source": text.unescape(F.col("token")), "before": before})
+        .withColumn("size", F.array_max(F.filter(sizes, lambda size: size <= F.length("source"))))
     )
-    return _with_anchors(runs, F.col("run")).select("pattern", "anchor")
+    length = text.shortest_match(_marked("pattern"))
+    in_place = F.xxhash64("piece", F.col("before") + F.col("start"), length)
+    anchor = F.when(F.array_contains("tokens", "%"), F.xxhash64("piece")).otherwise(in_place)
+    return _with_pieces(runs).select("pattern", anchor.alias("anchor"))
+
+
+def _with_name_anchors(names: DataFrame) -> DataFrame:
+    """Each indexed substring of a name twice: as found anywhere, and in its place."""
+    sized = names.withColumn("size", F.explode(F.lit(list(_ANCHOR_SIZES))))
+    anchors = F.array(F.xxhash64("piece"), F.xxhash64("piece", "start", F.length("source")))
+    pieces = _with_pieces(sized.withColumn("source", _marked("name")))
+    return pieces.select(*names.columns, F.explode(anchors).alias("anchor"))
 
 
 def _marked(column: str) -> Column:
@@ -112,13 +168,11 @@ def _marked(column: str) -> Column:
     return F.concat(F.lit("^"), column, F.lit("$"))
 
 
-def _with_anchors(rows: DataFrame, source: Column) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.length("source") - F.col("size") + 1)
+def _with_pieces(rows: DataFrame) -> DataFrame:
     return (
-        rows.withColumn("source", source)
-        .where("length(source) >= size")
-        .withColumn("start", F.explode(starts))
-        .withColumn("anchor", F.expr("substring(source, start, size)"))
+        rows.where("length(source) >= size")
+        .withColumn("start", F.expr("explode(sequence(1, length(source) - size + 1))"))
+        .withColumn("piece", F.expr("substring(source, start, size)"))
     )
 
 
@@ -161,22 +215,35 @@ def resolve_patterns(rows: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def resolve_in_sequence(rows: DataFrame, groups: DataFrame, order: Sequence[str]) -> DataFrame:
+def resolve_in_sequence(
+    rows: DataFrame, groups: DataFrame, order: Sequence[str], max_length: int | None = None
+) -> DataFrame:
     """What a loader would decide that looks up one row after another and stores unmatched names.
 
-    Adds ``status`` (found, ambiguous, created or refused) and ``member_name`` to each row. Members
-    are never removed, so a row's fate follows from when its first two matches came to exist.
+    Adds ``status`` (found, ambiguous, created or refused) and ``member_name`` to each row. A name
+    is refused if it is stored already or longer than ``max_length``. Members are never removed, so
+    a row's fate follows from when its first two matches came to exist.
     """
     rows = number_rows(rows, order, "turn")
     first_turns = rows.groupBy("group_name").agg(F.min("turn").alias("since"))
     spellings = materialize(first_turns, "spellings")
     stored = groups.select("group_name", F.lit(0).cast("bigint").alias("since"))
-    pairs = materialize(matching_targets(spellings, stored.unionByName(spellings)), "pattern-pairs")
-    created = _created_names(spellings, stored, pairs)
-    by_age = ["since", "group_name"]
-    oldest = top_rows(with_targets(stored.unionByName(created)), ["target"], by_age, 2, "place")
+    old = materialize(_oldest_matches(matching_targets(spellings, stored), stored), "old-matches")
+
+    def with_fewer_stored_matches(count: int) -> DataFrame:
+        reached = (F.lower("group_name") == F.col("pattern")) & (F.col("place") == count)
+        return spellings.join(old.select("pattern", "place"), reached, "left_anti")
+
+    # Only a name without a stored match can be created, and only one with under two can care.
+    unstored = with_fewer_stored_matches(1).join(stored, "group_name", "left_anti")
+    if max_length is not None:
+        unstored = unstored.where(F.length("group_name") <= max_length)
+    unstored, count = materialize_counting(unstored, "unstored")
+    pairs = materialize(matching_targets(with_fewer_stored_matches(2), unstored), "pattern-pairs")
+    created = _created_names(unstored, count, pairs)
+    matches = old.unionByName(_oldest_matches(pairs, created)).drop("place")
     timelines = (
-        top_rows(pairs.join(oldest, "target"), ["pattern"], by_age, 2, "place")
+        top_rows(matches, ["pattern"], _BY_AGE, 2, "place")
         .groupBy("pattern")
         .agg(
             F.min("since").alias("first_match"),
@@ -201,23 +268,28 @@ def resolve_in_sequence(rows: DataFrame, groups: DataFrame, order: Sequence[str]
     )
 
 
-def _created_names(spellings: DataFrame, stored: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The spellings that become members: those that match nothing older at their first turn.
+def _oldest_matches(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Per pattern: the two oldest members among its targets, with their ``place``."""
+    oldest = top_rows(with_targets(members), ["target"], _BY_AGE, 2, "place")
+    return top_rows(pairs.join(oldest, "target").drop("target"), ["pattern"], _BY_AGE, 2, "place")
+
+
+def _created_names(candidates: DataFrame, size: int, pairs: DataFrame) -> DataFrame:
+    """Of ``size`` candidates, those that become members: they match no older one at their turn.
 
     That rule refers to its own result. Assuming that all candidates become members leaves too few,
     assuming that only those do leaves too many, and so on. The two estimates close in by one link
     of the longest chain of dependent names per pass, and are exact once they are equally large.
     """
 
-    def unmatched(candidates: DataFrame, members: DataFrame) -> tuple[DataFrame, int]:
+    def unmatched(members: DataFrame) -> tuple[DataFrame, int]:
         ages = with_targets(members).groupBy("target").agg(F.min("since").alias("oldest"))
         matches = pairs.join(ages, "target").groupBy("pattern").agg(F.min("oldest").alias("oldest"))
         beaten = (F.lower("group_name") == F.col("pattern")) & (F.col("oldest") < F.col("since"))
         return materialize_counting(candidates.join(matches, beaten, "left_anti"), "unmatched")
 
-    candidates, size = unmatched(spellings.join(stored, "group_name", "left_anti"), stored)
     created, previous_size = candidates, None
     while size != previous_size:
         previous_size = size
-        created, size = unmatched(candidates, created)
+        created, size = unmatched(created)
     return created

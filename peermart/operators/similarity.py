@@ -4,8 +4,10 @@ Cut a name into k + 1 pieces, and k edits leave at least one piece whole, nearly
 names that share such a piece need comparing (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
 
 A common piece, such as "telecom", gathers too many names. Taking it out of two of them leaves
-them within k edits, so the names in a crowded block are cut again by what remains, until every
-block is small. No pair is lost, whatever the names' length.
+them within k edits, so the names in a crowded block are cut again by what remains, as long as that
+does not add comparisons. A block that stays crowded is spread over tasks in tiles. In one that is
+larger still, names meet by the ways of blanking k of their places, which only near names share.
+No pair is lost, whatever the names' length.
 """
 
 from __future__ import annotations
@@ -19,25 +21,36 @@ from peermart.operators.components import connected_components
 from peermart.operators.joins import lookup_join, spread
 from peermart.operators.star import facts_per_group
 from peermart.scratch import materialize, materialize_counting
+from peermart.session import shuffle_partitions
 
-# A block that would need more comparisons than this is cut again.
+# A block that would need more comparisons than this is crowded.
 BLOCK_COMPARISONS = 20_000
 
+# A cut may leave this many times the comparisons, as one does that only removes a common piece.
+_ALLOWED_GROWTH = 1.25
+
+_ENTRY = ["name", "is_pivot", "surplus", "rest", "block"]
+
 
 def near_names(names: DataFrame, max_distance: int = 2) -> DataFrame:
     """Each pair of near values of the distinct column ``name``, once: name_a, name_b, distance."""
-    blocks = _small_blocks(names, max_distance)
-    pivots = blocks.where("is_pivot").selectExpr("block", "name AS name_a")
-    others = blocks.where("NOT is_pivot").selectExpr("block", "name AS name_b", "surplus")
     return (
-        pivots.join(others, "block")
-        .where("surplus > 0 OR name_a < name_b")
+        candidate_pairs(names, max_distance)
         .selectExpr("name_a", "name_b", f"levenshtein(name_a, name_b, {max_distance}) AS distance")
         .where("distance >= 0")
         .distinct()
     )
 
 
+def candidate_pairs(names: DataFrame, edits: int) -> DataFrame:
+    """The pairs name_a, name_b that have to be compared. Some come more than once."""
+    blocks = _small_blocks(names, edits)
+    pivots = blocks.where("is_pivot").selectExpr("block", "name AS name_a")
+    others = blocks.where("is_other").selectExpr("block", "name AS name_b")
+    in_order = "(length(name_a), name_a) < (length(name_b), name_b)"
+    return pivots.join(others, "block").where(in_order).drop("block")
+
+
 def _small_blocks(names: DataFrame, edits: int) -> DataFrame:
     """Names in blocks that are cheap to compare, such that any two near names share one.
 
@@ -47,14 +60,56 @@ def _small_blocks(names: DataFrame, edits: int) -> DataFrame:
     roles = ", ".join(["struct(true, 0)", *(f"struct(false, {n})" for n in range(edits + 1))])
     entries = spread(names).selectExpr("name", f"inline(array({roles})) AS (is_pivot, surplus)")
     entries = entries.selectExpr("*", "name AS rest", "bigint(length(name) - surplus) AS block")
-    settled = []
+    entries, small, uncut = materialize(_cut(entries, edits).select(_ENTRY), "name-blocks"), [], []
     while True:
-        entries = materialize(_cut(entries, edits), "name-blocks")
-        crowded, to_cut = materialize_counting(_crowded(entries, edits), "crowded", "has_pivot")
-        settled.append(lookup_join(entries, crowded, ["block"], "left_anti"))
-        if not to_cut:
-            return reduce(DataFrame.unionByName, settled)
-        entries = lookup_join(entries, crowded.where("has_pivot"), ["block"], "left_semi")
+        crowded = _block_sizes(entries).where(f"comparisons > {BLOCK_COMPARISONS}")
+        crowded, count = materialize_counting(crowded, "crowded")
+        if not count:
+            break
+        sized = lookup_join(entries, crowded, ["block"], "left")
+        small.append(sized.where("comparisons IS NULL").select(_ENTRY))
+        parents = sized.where("pivots > 0")
+        children = materialize(_cut(parents, edits).distinct(), "name-blocks")
+        worth_it = materialize(_worth_cutting(crowded, children, edits), "worth-cutting")
+        uncut.append(lookup_join(parents, worth_it, ["block"], "left_anti"))
+        entries = lookup_join(children, worth_it.toDF("parent"), ["parent"], "left_semi")
+    settled = reduce(DataFrame.union, [*small, entries.select(_ENTRY)])
+    settled = settled.selectExpr("block", "name", "is_pivot", "NOT is_pivot AS is_other")
+    if not uncut:
+        return settled
+    columns = ["block", "name", "is_pivot", "others", "comparisons", "pivot_length"]
+    left = materialize(reduce(DataFrame.union, (rows.select(columns) for rows in uncut)), "uncut")
+    return settled.union(_split_crowded(left, edits))
+
+
+def _split_crowded(entries: DataFrame, edits: int) -> DataFrame:
+    """Tile each block, unless a name has fewer blankings than it has partners there."""
+    blankings = f"pow(2 * pivot_length + 1, {edits}) / factorial({edits})"
+    blanked = entries.where(f"others > {blankings}").select("name").distinct()
+    tiles = f"ceil(comparisons / {BLOCK_COMPARISONS})"
+    tile = f"explode(if(is_pivot, array(pmod(xxhash64(name), {tiles})), sequence(0, {tiles} - 1)))"
+    tiled = (
+        entries.where(f"others <= {blankings}")
+        .selectExpr("*", f"{tile} AS tile")
+        .selectExpr("xxhash64(block, tile)", "name", "is_pivot", "NOT is_pivot")
+    )
+    return tiled.union(_blankings(blanked, edits).selectExpr("block", "name", "true", "true"))
+
+
+def _blankings(names: DataFrame, edits: int) -> DataFrame:
+    """A block for each way to put ``edits`` blanks in a name, each for a character or for none.
+
+    An edit is a place where either name has a character or none, so near names share such a block.
+    """
+    rows = names.repartition(shuffle_partitions(names.sparkSession), "name")
+    rows = rows.selectExpr("name", "name AS rest", "0L AS block")
+    for _ in range(edits):
+        rows = rows.selectExpr("*", "explode(sequence(0, 2 * length(rest))) AS blank").selectExpr(
+            "name",
+            "substring(rest, int((blank + 1) DIV 2) + 1) AS rest",
+            "xxhash64(block, left(rest, int(blank DIV 2))) AS block",
+        )
+    return rows.selectExpr("name", "xxhash64(block, rest) AS block")
 
 
 def _cut(entries: DataFrame, edits: int) -> DataFrame:
@@ -84,24 +139,33 @@ def _cut(entries: DataFrame, edits: int) -> DataFrame:
             "is_pivot",
             "surplus",
             "concat(left(rest, start), substring(rest, stop + 1)) AS rest",
-            "xxhash64(block, piece, substring(rest, start + 1, stop - start)) AS block",
+            "xxhash64(block, piece, substring(rest, start + 1, stop - start)) AS child",
+            "block AS parent",
         )
+        .withColumnRenamed("child", "block")
     )
 
 
-def _crowded(entries: DataFrame, edits: int) -> DataFrame:
-    """The blocks too large to compare in one task. One without a pivot can simply be dropped.
-
-    Pivots with no more than ``edits`` characters left are all near, so cutting them gains nothing.
-    """
-    blocks = entries.groupBy("block").agg(
+def _block_sizes(entries: DataFrame, *by: str) -> DataFrame:
+    """A block without a pivot counts as if it had one, so that a large one is seen and dropped."""
+    blocks = entries.groupBy(*by, "block").agg(
         F.expr("count_if(is_pivot) AS pivots"),
         F.expr("count_if(NOT is_pivot) AS others"),
-        F.expr("min(length(rest) - surplus) AS span"),
+        F.expr("min(length(rest) - surplus) AS letters_left"),
+        F.expr("min(length(name) - surplus) AS pivot_length"),
+    )
+    return blocks.withColumn("comparisons", F.expr("double(greatest(pivots, 1)) * others"))
+
+
+def _worth_cutting(crowded: DataFrame, children: DataFrame, edits: int) -> DataFrame:
+    """Pivots with no more than ``edits`` characters left are all near, so no cut helps there."""
+    afterwards = (
+        _block_sizes(children, "parent")
+        .groupBy(F.col("parent").alias("block"))
+        .agg(F.expr("sum(double(pivots) * others) AS afterwards"))
     )
-    return blocks.where(
-        f"double(greatest(pivots, 1)) * others > {BLOCK_COMPARISONS} AND span > {edits}"
-    ).selectExpr("block", "pivots > 0 AS has_pivot")
+    is_cheaper = f"letters_left > {edits} AND afterwards <= {_ALLOWED_GROWTH} * comparisons"
+    return crowded.join(afterwards, "block").where(is_cheaper).select("block")
 
 
 def similar_members(groups: DataFrame, max_distance: int = 2) -> DataFrame:
