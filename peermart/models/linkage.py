@@ -1,13 +1,14 @@
 """Finding the members that are one company under several names, without labelled examples.
 
 Two members are candidates if they have reported in the same market (a service in an area) and
-either have near names, or one starts there just after the other stops at about the same size.
+either have near names, or one starts there soon after the other stops at about the same size.
 Each candidate pair is graded on names, markets and figures. Expectation maximization then learns
 how true and false pairs tend to be graded (Fellegi and Sunter, 1969; Winkler, 1988).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,6 @@ from peermart.functions.text import fold_name
 from peermart.model import Star
 from peermart.operators.components import connected_components
 from peermart.operators.joins import lookup_join
-from peermart.operators.ordering import number_rows
 from peermart.operators.similarity import near_names
 from peermart.operators.star import with_month
 from peermart.scratch import materialize
@@ -32,6 +32,22 @@ _MARKET = ["service_id", "area_id"]
 _FEW_EDITS = 6
 
 
+@dataclass(frozen=True)
+class Handover:
+    """When a series that starts may continue one that stops, whatever their names.
+
+    At most ``max_gap_months`` lie between them, and their lines in service, which both must report,
+    differ by at most ``max_size_ratio``. Every such pair is a candidate.
+    """
+
+    max_gap_months: int = 3
+    max_size_ratio: float = 2.0
+
+    def __post_init__(self) -> None:
+        if self.max_gap_months < 0 or self.max_size_ratio <= 1:
+            raise ValueError("The gap must not be negative, and the ratio must be above 1")
+
+
 @dataclass(frozen=True)
 class _Evidence:
     """A difference between two names' records, graded by how many ``limits`` it exceeds.
@@ -61,7 +77,9 @@ _EVIDENCE = (
 )
 
 
-def link_companies(star: Star, min_probability: float = 0.95) -> DataFrame:
+def link_companies(
+    star: Star, min_probability: float = 0.95, handover: Handover = Handover()
+) -> DataFrame:
     """Per member: its company's id and name (those of its oldest member) and member count.
 
     ``link_probability`` is that of the best link from the member's name to another; null if it has
@@ -72,7 +90,9 @@ def link_companies(star: Star, min_probability: float = 0.95) -> DataFrame:
     members = materialize(lookup_join(star.groups, names.drop("folded"), ["group_name"]), "members")
     series = materialize(_series(star, members.drop("group_name")), "series")
     spelled_alike, handing_over = run_together(
-        series.sparkSession, lambda: _spelled_alike(names), lambda: _handing_over(series)
+        series.sparkSession,
+        partial(_spelled_alike, names, series),
+        partial(_handing_over, series, handover),
     )
     pairs = _pairs(spelled_alike.union(handing_over), names, series)
     scored = _with_probability(materialize(_graded(pairs, series), "graded-pairs"))
@@ -105,30 +125,54 @@ def _series(star: Star, name_ids: DataFrame) -> DataFrame:
     return named.groupBy("name_id", *_MARKET).agg(summary.alias("record"))
 
 
-def _spelled_alike(names: DataFrame) -> DataFrame:
-    """Each name with the oldest that folds like it, and those oldest ones where they are near."""
-    oldest = names.groupBy("folded").agg(F.min("name_id").alias("oldest"))
-    equal = lookup_join(names, oldest, ["folded"]).select("name_id", "oldest")
-    near = materialize(near_names(oldest.selectExpr("folded AS name")), "near")
-    near = lookup_join(near, oldest.toDF("name_a", "a"), ["name_a"])
-    near = lookup_join(near, oldest.toDF("name_b", "b"), ["name_b"])
-    return equal.union(near.select("a", "b"))
-
-
-def _handing_over(series: DataFrame) -> DataFrame:
-    """Neighbours by size among the series that stop or start in a market at one turn of a month."""
-    following = F.transform("months", lambda month: month + 1)
-    starts, stops = F.array_except("months", following), F.array_except(following, "months")
-    size = F.expr("CASE turn WHEN first THEN first_size WHEN last + 1 THEN last_size ELSE size END")
-    turns = (
-        series.select("name_id", *_MARKET, "record.*")
-        .withColumn("turn", F.explode(F.concat(starts, stops)))
-        .select("name_id", *_MARKET, "turn", size.alias("size"))
+def _spelled_alike(names: DataFrame, series: DataFrame) -> DataFrame:
+    """Within each market: every name with the oldest there that folds like it, and those oldest
+    ones where their folds are near."""
+    near = materialize(near_names(names.selectExpr("folded AS name").distinct()), "near")
+    present = lookup_join(series.drop("record"), names.drop("group_name"), ["name_id"])
+    present, fold = materialize(present, "present"), ["folded", *_MARKET]
+    oldest = materialize(present.groupBy(*fold).agg(F.min("name_id").alias("oldest")), "oldest")
+    equal = lookup_join(present, oldest, fold).select("name_id", "oldest")
+
+    # A pair is expanded by the markets of its rarer fold, not by those of a national group.
+    reach = materialize(oldest.groupBy("folded").count(), "reach")
+    near = lookup_join(near, reach.toDF("name_a", "reach_a"), ["name_a"])
+    near = lookup_join(near, reach.toDF("name_b", "reach_b"), ["name_b"]).selectExpr(
+        "if(reach_a <= reach_b, name_a, name_b) AS folded",
+        "if(reach_a <= reach_b, name_b, name_a) AS near_fold",
+    )
+    beside = lookup_join(oldest, materialize(near, "near"), ["folded"]).join(
+        oldest.toDF("near_fold", *_MARKET, "neighbour"), ["near_fold", *_MARKET]
+    )
+    return equal.union(beside.select("oldest", "neighbour"))
+
+
+def _handing_over(series: DataFrame, handover: Handover) -> DataFrame:
+    """Every series that stops in a market with every one that starts there as ``handover`` allows.
+
+    Sizes within the ratio lie in one band of its width or in neighbouring ones, so the join is on
+    equal keys.
+    """
+    width = math.log(handover.max_size_ratio)
+    records = series.select("name_id", *_MARKET, "record.*")
+
+    def ends(step: int, edge: str) -> DataFrame:
+        """The months whose neighbour ``step`` away is not reported, with the size at that time."""
+        return records.selectExpr(
+            "*", f"explode(array_except(months, transform(months, m -> m - ({step})))) AS month"
+        ).selectExpr("name_id", *_MARKET, "month", f"if(month = {edge}, {edge}_size, size) AS size")
+
+    band = F.floor(F.col("size") / width)
+    starts = ends(-1, "first").withColumn("band", band)
+    month = F.col("month")
+    stops = (
+        ends(1, "last")
+        .withColumn("month", F.explode(F.sequence(month + 1, month + 1 + handover.max_gap_months)))
+        .withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
+        .withColumnsRenamed({"name_id": "stopping", "size": "stopping_size"})
     )
-    block = [*_MARKET, "turn"]
-    ranked = number_rows(turns, [*block, "size", "name_id"], "place")
-    larger = ranked.selectExpr(*block, "place - 1 AS place", "name_id AS neighbour")
-    return ranked.join(larger, [*block, "place"]).select("name_id", "neighbour")
+    joined = stops.join(starts, [*_MARKET, "month", "band"])
+    return joined.where(F.expr("abs(size - stopping_size)") <= width).select("stopping", "name_id")
 
 
 def _pairs(candidates: DataFrame, names: DataFrame, series: DataFrame) -> DataFrame:

@@ -259,6 +259,46 @@ def test_linkage_finds_misspelled_and_renamed_companies(spark, tmp_path):
     assert gaps.change_pct.isna().sum() == companies.select("company_id").distinct().count()
 
 
+def reported(group_id, months, lines, rate=80, areas=(1, 2, 3)):
+    figures = {"active_lines": lines, "answered_5d_rate": rate, "complaint_index": rate / 20}
+    keys = ({"group_id": group_id, "month_id": m, "area_id": a} for m in months for a in areas)
+    return [key | figures for key in keys]
+
+
+def small_market(folder, names, facts):
+    return samples.write_tables(
+        folder,
+        dim_month=samples.month_rows(*((2015, month) for month in range(1, 13))),
+        dim_group=samples.group_rows(*names),
+        fact_performance=samples.fact_rows(*facts),
+    )
+
+
+def test_bystanders_skipped_months_and_unused_spellings_hide_no_rename(spark, tmp_path):
+    names = ["VELHA", "NOVA LINHA", "OUTRA EMPRESA", "PRIMEIRA", "SEGUNDO NOME"]
+    names += ["Acme Sul", "ACME SUL", "ACMÉ SUL"]
+    early, late = range(1, 7), range(7, 13)
+    facts = reported(1, early, 1000) + reported(2, late, 1020) + reported(3, early, 1010, rate=40)
+    facts += reported(4, range(1, 6), 90_000) + reported(5, late, 91_000)
+    facts += reported(7, range(1, 3), 10) + reported(8, range(10, 13), 10)
+    linked = learning.link_renamed_groups(spark, small_market(tmp_path, names, facts))
+    companies = [row.company_id for row in linked.orderBy("group_id").collect()]
+    assert companies == [1, 1, 3, 4, 4, 6, 7, 7]
+
+
+def test_a_renamed_company_has_a_change_in_its_first_month(spark, tmp_path):
+    facts = reported(1, [1], 1000, 80) + reported(2, [2], 1000, 81)
+    facts += reported(3, [1], 50, 50) + reported(3, [2], 50, 55)
+    gaps = learning.company_peer_gaps(
+        spark, small_market(tmp_path, ["VELHA", "NOVA LINHA", "RIVAL"], facts)
+    )
+    january, february = date(2015, 1, 1), date(2015, 2, 1)
+    expected = [(january, name, 3, None, None, None) for name in ("VELHA", "RIVAL")]
+    expected.append((february, "VELHA", 3, 1.25, 5.625, 4.375))
+    expected.append((february, "RIVAL", 3, 10.0, 5.625, -4.375))
+    assert_same_rows(gaps, expected)
+
+
 def test_linkage_puts_every_member_in_one_company(spark, data_dir):
     rows = learning.link_renamed_groups(spark, data_dir).collect()
     names = dict(query_duckdb(data_dir, "FROM dim_group").fetchall())
