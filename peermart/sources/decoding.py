@@ -7,17 +7,23 @@ a file as a whole. So tasks split files into rows of text here; all later work i
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, islice
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peermart.model import STANDARD_LAYOUT
-from peermart.sources.formats import Cells, Records, UnreadableFile, csv_records, workbook_records
+from peermart.sources.formats import (
+    Cells,
+    Records,
+    UnreadableFile,
+    csv_records,
+    record_size,
+    workbook_records,
+)
 
 DECODED_SCHEMA = "rows_before int, headers array<string>, rows array<array<string>>, problem string"
 _DECODED_TYPES = {
@@ -27,11 +33,15 @@ _DECODED_TYPES = {
     "problem": pa.string(),
 }
 
-# These bound the rows that a task holds at once, whatever the size of the files.
+# These bound the rows, and the cells and characters, that a task holds at once.
 BLOCK_ROWS = 256
-BUFFERED_BLOCKS = 64
+BUFFERED_SIZE = 2 * 1024 * 1024
 
-Blocks = Iterator[tuple[int, Cells, list[Cells]]]
+# A CSV file may also come as a seekable stream.
+Content = bytes | BinaryIO | None
+
+# Each block's size, the number of rows before it, the headers and its rows.
+Blocks = Iterator[tuple[int, int, Cells, list[Cells]]]
 
 
 def file_format(path: str = "path") -> Column:
@@ -43,7 +53,7 @@ def decode_files(
     files: DataFrame,
     preamble_rows: int = STANDARD_LAYOUT.preamble_rows,
     source: str = "content",
-    fetch: Callable[[Any], bytes | None] = bytes,
+    fetch: Callable[[Any], Content] = bytes,
 ) -> DataFrame:
     """The data rows of each file in *blocks*: ``rows``, ``rows_before`` them, and ``headers``.
 
@@ -62,38 +72,51 @@ def decode_files(
 
 
 def _decode_batches(
-    batches: Iterator[pa.RecordBatch], fetch: Callable[[Any], bytes | None], preamble_rows: int
+    batches: Iterator[pa.RecordBatch], fetch: Callable[[Any], Content], preamble_rows: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = (fetch(cell.as_py()) if cell.is_valid else None for cell in batch["_source"])
         blocks = (
-            (index, *block)
+            (size, index, *block)
             for index, (content, kind) in enumerate(zip(contents, batch["_format"].to_pylist()))
-            for block in _decode_file(content, kind, preamble_rows)
+            for size, *block in _decode_file(content, kind, preamble_rows)
         )
         files = batch.drop_columns(["_source", "_format"])
-        for chunk in batched(blocks, BUFFERED_BLOCKS):
-            indexes, *columns = zip(*chunk)
+        for chunk in _bufferfuls(blocks):
+            _, indexes, *columns = zip(*chunk)
             decoded = files.take(pa.array(indexes))
             for (name, arrow_type), values in zip(_DECODED_TYPES.items(), columns):
                 decoded = decoded.append_column(name, pa.array(values, arrow_type))
             yield decoded
 
 
-def _decode_file(content: bytes | None, kind: str | None, preamble_rows: int) -> Iterator[tuple]:
+def _bufferfuls(blocks: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Gather tuples that start with their size."""
+    gathered, size = [], 0
+    for block in blocks:
+        gathered.append(block)
+        size += block[0]
+        if size >= BUFFERED_SIZE:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
+def _decode_file(content: Content, kind: str | None, preamble_rows: int) -> Iterator[tuple]:
     """No row of a damaged file may get out, so a long file is checked first and read again."""
     try:
         blocks = _read(content, kind, preamble_rows)
-        buffered = list(islice(blocks, BUFFERED_BLOCKS))
+        buffered = next(_bufferfuls(blocks))
         has_more = bool(deque(blocks, maxlen=1))
     except UnreadableFile as error:
-        yield 0, [], [], str(error)
+        yield 0, 0, [], [], str(error)
         return
     for block in _read(content, kind, preamble_rows) if has_more else buffered:
         yield *block, None
 
 
-def _read(content: bytes | None, kind: str | None, preamble_rows: int) -> Blocks:
+def _read(content: Content, kind: str | None, preamble_rows: int) -> Blocks:
     if content is None:
         raise UnreadableFile("there is no content")
     if kind == "csv":
@@ -105,15 +128,16 @@ def _read(content: bytes | None, kind: str | None, preamble_rows: int) -> Blocks
 
 def _blocks(records: Records, preamble_rows: int) -> Blocks:
     """Gather the rows after the header that have a cell. Blank runs are never expanded."""
-    rows_before, headers, rows = 0, [], []
+    size, rows_before, headers, rows = 0, 0, [], []
     rows_to_data = preamble_rows + 1
     for cells, repeats in records:
         if rows_to_data:
             used = min(repeats, rows_to_data)
             headers, rows_to_data, repeats = cells, rows_to_data - used, repeats - used
         for _ in range(repeats if any(cells) else 0):
-            if len(rows) == BLOCK_ROWS:
-                yield rows_before, headers, rows
-                rows_before, rows = rows_before + BLOCK_ROWS, []
+            if len(rows) == BLOCK_ROWS or size >= BUFFERED_SIZE:
+                yield size + record_size(headers), rows_before, headers, rows
+                size, rows_before, rows = 0, rows_before + len(rows), []
             rows.append(cells)
-    yield rows_before, headers, rows
+            size += record_size(cells)
+    yield size + record_size(headers), rows_before, headers, rows

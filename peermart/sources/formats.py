@@ -6,37 +6,55 @@ occurs in a row. They raise ``UnreadableFile`` when they meet damage.
 
 from __future__ import annotations
 
+import codecs
 import io
 import lzma
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 Cells = list[str | None]
 Records = Iterator[tuple[Cells, int]]
 
+# No spreadsheet program writes a row of more cells and characters than this, or repeats that come
+# to more than the second size. A few damaged bytes can claim far more than any task could hold.
+MAX_RECORD_SIZE = 2**24
+MAX_REPEATED_SIZE = 2**28
+
 
 class UnreadableFile(Exception):
     """The bytes are not a sound file of the expected format."""
 
 
-# An optional quoted part, then plain text, then what ends the field. No match if a quote stays
-# open. The csv module cannot report that without also refusing text after a closing quote.
+def record_size(cells: Cells) -> int:
+    """The number of cells and characters in a record."""
+    return len(cells) + sum(map(len, filter(None, cells)))
+
+
+def _require_possible(size: int) -> None:
+    if size > MAX_RECORD_SIZE:
+        raise UnreadableFile("a record is impossibly long")
+
+
+# An optional quoted part, then plain text, then what ends the field. The csv module cannot report
+# an open quote without also refusing text after a closing one.
 _CSV_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))([^;\n]*?)(;|\r?\n|\Z)')
+_CLOSED_LINE = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^;]*+(?:;|\Z))++')
 _UNQUOTED_LINE = re.compile(r'([^"\r\n]*+)(?:\r?\n|\Z)')
 
 
-def csv_records(content: bytes) -> Records:
-    """The non-empty lines of UTF-8 text. No record may be longer than the first."""
-    try:
-        text = content.decode("utf-8-sig")
-    except UnicodeDecodeError as error:
-        raise UnreadableFile("the text is not UTF-8") from error
-    position, width = 0, None
-    while position < len(text):
-        fields, position = _csv_fields(text, position)
+def csv_records(content: bytes | BinaryIO) -> Records:
+    """The non-empty lines of UTF-8 text, read as a stream. None may be longer than the first."""
+    width = None
+    for record in _raw_csv_records(_from_start(content)):
+        try:
+            fields = _csv_fields(record.decode())
+        except UnicodeDecodeError as error:
+            raise UnreadableFile("the text is not UTF-8") from error
         if fields:
             width = width or len(fields)
             if len(fields) > width:
@@ -44,18 +62,41 @@ def csv_records(content: bytes) -> Records:
             yield [field or None for field in fields], 1
 
 
-def _csv_fields(text: str, position: int) -> tuple[list[str], int]:
-    """The fields of the record at ``position``, and where the next record starts."""
-    if line := _UNQUOTED_LINE.match(text, position):
-        return line[1].split(";") if line[1] else [], line.end()
+def _from_start(content: bytes | BinaryIO) -> BinaryIO:
+    stream = io.BytesIO(content) if isinstance(content, bytes) else content
+    stream.seek(0)
+    return stream
+
+
+def _raw_csv_records(stream: BinaryIO) -> Iterator[bytes]:
+    """Each record's bytes. The end of a quote is looked for before the text up to it is kept."""
+    if stream.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+        stream.seek(0)
+    lines = iter(partial(stream.readline, MAX_RECORD_SIZE + 1), b"")
+    for line in lines:
+        _require_possible(len(line))
+        if b'"' not in line or _CLOSED_LINE.fullmatch(line):
+            yield line
+            continue
+        start = stream.tell() - len(line)
+        if not any(_CLOSED_LINE.fullmatch(b'"' + later) for later in lines):
+            raise UnreadableFile("a quote is left open")
+        size = stream.tell() - start
+        _require_possible(size)
+        stream.seek(start)
+        yield stream.read(size)
+
+
+def _csv_fields(record: str) -> list[str]:
+    if line := _UNQUOTED_LINE.fullmatch(record):
+        return line[1].split(";") if line[1] else []
     fields = []
-    while field := _CSV_FIELD.match(text, position):
+    for field in _CSV_FIELD.finditer(record):
         quoted, plain, terminator = field.groups("")
         fields.append(quoted.replace('""', '"') + plain)
-        position = field.end()
         if terminator != ";":
-            return fields, position
-    raise UnreadableFile("a quote is left open")
+            break
+    return fields
 
 
 # Names from the OpenDocument standard.
@@ -98,24 +139,44 @@ def workbook_records(content: bytes) -> Records:
     builder = ElementTree.TreeBuilder()
     document = builder.start("document", {})
     parser = ElementTree.XMLParser(target=builder)
+    allowance = _Allowance()
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open("content.xml") as xml:
             while piece := xml.read(XML_PIECE_BYTES):
                 parser.feed(piece)
-                yield from _take_records(document, unfinished=True)
+                yield from _take_records(document, allowance, unfinished=True)
         parser.close()
-        yield from _take_records(document, unfinished=False)
+        yield from _take_records(document, allowance, unfinished=False)
     except _DAMAGE as error:
         raise UnreadableFile(f"the workbook is damaged: {error}") from error
     if document.find(_SHEETS) is None:
         raise UnreadableFile("the document has no sheet")
 
 
-def _take_records(document: ElementTree.Element, unfinished: bool) -> Records:
+class _Allowance:
+    """What a workbook's repeat counts may still add. It is drawn on before anything is expanded."""
+
+    def __init__(self) -> None:
+        self.in_row, self._in_workbook = 0, 0
+
+    def take(self, size: int, within_row: bool = True) -> None:
+        self.in_row += size if within_row else 0
+        self._in_workbook += size
+        _require_possible(self.in_row)
+        if self._in_workbook > MAX_REPEATED_SIZE:
+            raise UnreadableFile("the sheet repeats impossibly much")
+
+
+def _take_records(
+    document: ElementTree.Element, allowance: _Allowance, unfinished: bool
+) -> Records:
     for number, sheet in enumerate(document.findall(_SHEETS)):
         for row in _take_rows(sheet, unfinished):
             if number == 0:
-                yield _row_cells(row), _repeats(row, _ROW_REPEATS)
+                cells, repeats = _row_cells(row, allowance), _repeats(row, _ROW_REPEATS)
+                if repeats > 1:
+                    allowance.take((repeats - 1) * record_size(cells), within_row=False)
+                yield cells, repeats
 
 
 def _take_rows(parent: ElementTree.Element, unfinished: bool) -> Iterator[ElementTree.Element]:
@@ -131,36 +192,41 @@ def _take_rows(parent: ElementTree.Element, unfinished: bool) -> Iterator[Elemen
         yield from _take_rows(parent[0], unfinished=True)
 
 
-def _row_cells(row: ElementTree.Element) -> Cells:
-    cells, blanks = [], 0
+def _row_cells(row: ElementTree.Element, allowance: _Allowance) -> Cells:
+    cells, blanks, allowance.in_row = [], 0, 0
     for cell in row:
-        text = _cell_text(cell) if cell.tag == _CELL else None
+        text = _cell_text(cell, allowance) if cell.tag == _CELL else None
         if text:
-            cells += [None] * blanks + [text] * _repeats(cell, _CELL_REPEATS)
+            repeats = _repeats(cell, _CELL_REPEATS)
+            if blanks > 1 or repeats > 1:
+                allowance.take(blanks + (repeats - 1) * (1 + len(text)))
+            cells += [None] * blanks + [text] * repeats
             blanks = 0
         elif cell.tag in (_CELL, _COVERED_CELL):
             blanks += _repeats(cell, _CELL_REPEATS)
     return cells
 
 
-def _cell_text(cell: ElementTree.Element) -> str:
+def _cell_text(cell: ElementTree.Element, allowance: _Allowance) -> str:
     """A number as stored, not as displayed; a date as ``yyyy-MM``; otherwise the paragraphs."""
     value_type = cell.get(_VALUE_TYPE)
     if value_type in _NUMERIC_TYPES and (value := cell.get(_VALUE)):
         return value
     if value_type == "date" and (date := cell.get(_DATE)):
         return "-".join(date.split("-")[:2])
-    return "\n".join(_inline_text(child) for child in cell if child.tag in _PARAGRAPHS)
+    return "\n".join(_inline_text(child, allowance) for child in cell if child.tag in _PARAGRAPHS)
 
 
-def _inline_text(element: ElementTree.Element) -> str:
+def _inline_text(element: ElementTree.Element, allowance: _Allowance) -> str:
     if element.tag in _WHITESPACE:
-        return _WHITESPACE[element.tag] * int(element.get(_TEXT + "c", 1))
+        count = max(int(element.get(_TEXT + "c", 1)), 0)
+        allowance.take(count)
+        return _WHITESPACE[element.tag] * count
     if element.tag == _COMMENT:
         return ""
     parts = [element.text or ""]
     for child in element:
-        parts += (_inline_text(child), child.tail or "")
+        parts += (_inline_text(child, allowance), child.tail or "")
     return "".join(parts)
 
 

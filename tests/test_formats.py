@@ -1,5 +1,6 @@
 """Splitting CSV text and workbooks into records. All damaged files are made up for the tests."""
 
+import tracemalloc
 from datetime import date
 
 import pytest
@@ -45,6 +46,17 @@ def test_damaged_csv_is_unreadable(content):
         csv_rows(content)
 
 
+def test_a_damaged_csv_file_is_judged_in_bounded_memory(tmp_path):
+    lines = (b"x" * 999 + b"\n") * 10_000
+    (tmp_path / "large.csv").write_bytes(lines + b'"never closed\n' + lines)
+    tracemalloc.start()
+    with (tmp_path / "large.csv").open("rb") as file, pytest.raises(UnreadableFile, match="open"):
+        sum(1 for _ in csv_records(file))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(lines) / 100
+
+
 @settings(database=None, deadline=None)
 @given(
     st.lists(st.lists(st.none() | st.text(';"\r\n\\ aç', min_size=1), min_size=3, max_size=3)),
@@ -92,8 +104,12 @@ def test_grouped_rows_come_in_order_however_the_xml_is_cut(monkeypatch, piece_by
         samples.zipped_document("<office:text><table:table/></office:text>"),
         samples.zipped_document("<office:spreadsheet><table:table/><broken></office:spreadsheet>"),
         samples.workbook_of(row_xml(cell_xml("a"), "many")),
+        samples.workbook_of(row_xml(cell_xml("a", 10**12))),
+        samples.workbook_of(row_xml(cell_xml(None, 10**12) + cell_xml("a"))),
+        samples.workbook_of(row_xml(cell_xml("a"), 10**12)),
+        samples.workbook_of(row_xml(cell_xml("?").replace("?", f'<text:s text:c="{10**12}"/>'))),
     ],
-    ids=range(7),
+    ids=range(11),
 )
 def test_damaged_workbook_is_unreadable(content):
     with pytest.raises(UnreadableFile):
