@@ -20,15 +20,6 @@ from peermart.operators.joins import fits_broadcast, lookup_join
 from peermart.operators.star import with_month
 
 
-def member_totals(facts: DataFrame, metric: str = REPORT_METRIC) -> DataFrame:
-    """The count and exact sum of a metric's values per month_id and group_id."""
-    return (
-        facts.where(F.col(metric).isNotNull())
-        .groupBy("month_id", "group_id")
-        .agg(F.count("*").alias("facts"), F.sum(metric).alias("total"))
-    )
-
-
 def name_totals(
     totals: DataFrame, star: Star, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.operators.ordering import latest
-from peermart.sources.folders import NumberedOutputs, read_folders
+from peermart.sources.folders import NumberedOutputs, read_folders, subfolders
+
+# For a table that grows with the input.
+MANY_BUCKETS = 256
 
 
 class KeyedTable:
     """Each batch writes its rows to a new folder; readers take the last row of every key.
 
-    Last means by the ``version`` columns if there are any, then by batch. Every ``snapshot_every``
-    batches the current rows are written out, so that a read never merges more than that many.
+    Last means by the ``version`` columns if there are any, then by batch. Rows fall into
+    ``buckets`` by their first key. Every ``snapshot_every`` batches the buckets that have changed
+    are written out, so that a read never merges more batches than that.
     """
 
     def __init__(
@@ -27,42 +31,67 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
+        buckets: int = 1,
         snapshot_every: int = 16,
     ):
         self._spark = spark
         self._schema = f"{schema}, _batch bigint"
         self._keys = keys
         self._order = [*version, "_batch"]
+        self._buckets = buckets
         self._snapshot_every = snapshot_every
         self._changes = NumberedOutputs(spark, f"{folder}/changes")
         self._snapshots = NumberedOutputs(spark, f"{folder}/snapshots")
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store at most one row per key, and return the rows as written.
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Store at most one row per key.
 
         Batch numbers rise, by default one at a time. Repeating the last batch has no effect.
         """
         batch = self._changes.next_number() if batch is None else batch
-        written = self._changes.write(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
-        folders = self._folders()
-        if len(folders) > self._snapshot_every:
-            self._snapshots.write(self._merge(folders), batch)
-        return self._merge([written]).drop("_batch")
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they were before a given batch."""
-        return self._merge(self._folders(before)).drop("_batch")
-
-    def _folders(self, before: float = math.inf) -> list[str]:
-        """The last snapshot before a batch, if any, and the changes since."""
-        snapshots = (entry for entry in self._snapshots.newest_first() if entry[0] < before)
-        start, snapshot = next(snapshots, (-1, None))
+        self._changes.write(rows.withColumn("_batch", F.lit(batch).cast("bigint")), batch)
+        changes = self._recent_changes(math.inf)
+        if len(changes) >= self._snapshot_every:
+            changed = self._buckets_of(read_folders(self._spark, changes, self._schema))
+            current = self._merge(self._last_snapshots(changed, math.inf), changes)
+            bucketed = current.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            self._snapshots.write(bucketed, batch, partition_by=["bucket"])
+
+    def read(self, before: float = math.inf, like: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a given batch.
+
+        Given ``like``, which has the first key and maybe more, only the rows with those values.
+        """
+        buckets = range(self._buckets) if like is None else self._buckets_of(like)
+        snapshots = self._last_snapshots(buckets, before)
+        return self._merge(snapshots, self._recent_changes(before), like).drop("_batch")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._keys[0]), F.lit(self._buckets))
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self._bucket()).distinct().collect()]
+
+    def _recent_changes(self, before: float) -> list[str]:
+        """The folders of the batches since the last snapshot."""
+        start = next((n for n, _ in self._snapshots.newest_first() if n < before), -1)
         since = takewhile(lambda entry: entry[0] > start, self._changes.newest_first())
-        changes = [folder for number, folder in since if number < before]
-        return [snapshot, *changes] if snapshot else changes
-
-    def _merge(self, folders: list[str]) -> DataFrame:
-        rows = read_folders(self._spark, folders, self._schema)
-        if len(folders) < 2:
-            return rows
-        return latest(rows, self._keys, self._order).select(rows.columns)
+        return [folder for number, folder in since if number < before]
+
+    def _last_snapshots(self, buckets: Collection[int], before: float) -> list[str]:
+        """The folder in which each of the buckets was last written out, if it ever was."""
+        missing, found = {f"bucket={bucket}" for bucket in buckets}, []
+        for number, folder in takewhile(lambda _: missing, self._snapshots.newest_first()):
+            held = missing.intersection(subfolders(self._spark, folder) if number < before else ())
+            found += [f"{folder}/{name}" for name in sorted(held)]
+            missing -= held
+        return found
+
+    def _merge(
+        self, snapshots: list[str], changes: list[str], like: DataFrame | None = None
+    ) -> DataFrame:
+        stored = read_folders(self._spark, snapshots + changes, self._schema)
+        rows = stored if like is None else stored.join(like, like.columns, "left_semi")
+        if len(changes) + bool(snapshots) > 1:
+            rows = latest(rows, self._keys, self._order)
+        return rows.select(stored.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from peermart.operators.joins import estimated_bytes
 from peermart.scratch import scratch_folder
 
 # State that never expires outgrows the heap, where Spark keeps it by default.
@@ -22,7 +23,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+_REPLAYED_BYTES_PER_STORE = 256 * 1024 * 1024
 
 
 class StreamJob(ABC):
@@ -49,27 +53,36 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of its last complete batch."""
 
-    def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. Without an interval, such as ``1 minute``, stop once caught up."""
+    def start(
+        self, rows: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. Without an interval, such as ``1 minute``, stop once caught up.
+
+        The first start fixes ``state_partitions`` for good. They default to the session's shuffle
+        partitions, and never to the executors that happen to be running.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(rows).writeStream.outputMode("update").foreachBatch(self.store)
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark, state_partitions):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    settings = _STATE_SETTINGS | one_store_per_core
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    settings[_PARTITIONS] = partitions or spark.conf.get(_PARTITIONS)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def watch(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
@@ -86,10 +99,14 @@ def replay(job: StreamJob, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Feed a whole stored table to a job in two deliveries, with a stop and restart between them.
 
     The halves are chosen by a hash of ``keys``, so the second revises results of the first.
+    As all input is known, the state is sized by it.
     """
     inbox = scratch_folder(job.spark, "inbox")
     in_first_half = F.xxhash64(*keys) < 0
+    by_size = estimated_bytes(table) // _REPLAYED_BYTES_PER_STORE
+    stores = max(by_size, job.spark.sparkContext.defaultParallelism)
     for number, in_delivery in enumerate((in_first_half, ~in_first_half)):
         table.where(in_delivery).write.parquet(f"{inbox}/delivery-{number}")
-        job.start(watch(job.spark, f"{inbox}/*", table.schema)).awaitTermination()
+        delivered = watch(job.spark, f"{inbox}/*", table.schema)
+        job.start(delivered, state_partitions=stores).awaitTermination()
     return job.read()

@@ -7,22 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermart.functions.text import sql_name
 from peermart.model import PEERS, REPORT_METRIC, Star
 from peermart.operators import trends
-from peermart.sources.folders import NumberedOutputs
-from peermart.sources.keyed_table import KeyedTable
+from peermart.scratch import discarding_intermediates, materialize
+from peermart.session import run_together
+from peermart.sources.keyed_table import MANY_BUCKETS, KeyedTable
 from peermart.streaming.base import StreamJob
 
 
 class LivePeerReport(StreamJob):
-    """Keeps exact totals per month and group member, and publishes a report after every batch.
+    """Keeps each group's exact monthly totals, and each month's sum and count of changes.
 
-    A late fact changes its own month, the group's next month and the market in both. The report
-    is therefore derived afresh from the totals; old facts are never read again.
+    A late fact changes its own month and the group's next. So a batch works out the series of the
+    groups that it touches, as they were and as they are, and adds the difference to the months'
+    sums. Other groups and old facts are never read again, and no streaming state is kept.
     """
 
-    _TOTALS_SCHEMA = "month_id bigint, group_id bigint, facts bigint, total decimal(38,4)"
+    _SERIES_KEYS = ["group_name", "period"]
+    _SERIES_SCHEMA = "period date, group_name string, facts bigint, total decimal(38,4)"
+    # A month has a row for each peer, numbered from 1, and row 0 for all other groups. Changes are
+    # summed as decimals, so that taking one back leaves no trace.
+    _MARKET_KEYS = ["period", "peer"]
+    _MARKET_SCHEMA = "period date, peer bigint, changes bigint, total decimal(38,12)"
 
     def __init__(
         self,
@@ -35,21 +41,49 @@ class LivePeerReport(StreamJob):
         super().__init__(spark, folder)
         self._dimensions = dimensions
         self._metric = metric
-        self._peers = peers
-        keys = ["month_id", "group_id"]
-        self._totals = KeyedTable(spark, f"{folder}/totals", self._TOTALS_SCHEMA, keys)
-        self._reports = NumberedOutputs(spark, f"{folder}/reports")
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        totals = trends.member_totals(rows, self._metric)
-        return totals.withColumn("total", F.col("total").cast("decimal(38,4)"))
+        self._peers = list(peers)
+        self._series = KeyedTable(
+            spark, f"{folder}/series", self._SERIES_SCHEMA, self._SERIES_KEYS, buckets=MANY_BUCKETS
+        )
+        self._market = KeyedTable(spark, f"{folder}/market", self._MARKET_SCHEMA, self._MARKET_KEYS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._totals.upsert(batch, number)
-        totals = trends.name_totals(self._totals.read(), self._dimensions, ["facts", "total"])
-        changes = trends.with_changes(trends.with_mean(totals))
-        self._reports.write(trends.peer_report(changes, self._peers), number)
+        with discarding_intermediates(self.spark):
+            added = trends.group_totals(self._dimensions._replace(facts=batch), self._metric)
+            added = materialize(added, "added")
+            was = self._series.read(before=number, like=added.select("group_name"))
+            now = materialize(_summed(was.unionByName(added), self._SERIES_KEYS), "series")
+            market = self._market.read(before=number)
+            market = market.unionByName(self._shares(was, -1)).unionByName(self._shares(now, 1))
+            changed = now.join(added, self._SERIES_KEYS, "left_semi")
+            run_together(
+                self.spark,
+                lambda: self._series.upsert(changed, number),
+                lambda: self._market.upsert(_summed(market, self._MARKET_KEYS), number),
+            )
 
     def read(self) -> DataFrame:
-        gaps = "".join(f", {sql_name(peer.lower())} double" for peer in self._peers)
-        return self._reports.read_last(f"period date, mean_change double{gaps}").orderBy("period")
+        total = F.col("total")
+        mean_change = F.try_divide(F.sum(total).cast("double"), F.sum("changes"))
+        gaps = [
+            (mean_change - F.sum(F.when(F.expr(f"peer = {number} AND changes > 0"), total)))
+            .cast("double")
+            .alias(peer.lower())
+            for number, peer in enumerate(self._peers, start=1)
+        ]
+        months = self._market.read().groupBy("period")
+        return months.agg(mean_change.alias("mean_change"), *gaps).orderBy("period")
+
+    def _shares(self, totals: DataFrame, sign: int) -> DataFrame:
+        """What these whole series add to the market's rows, or with sign -1 take from them."""
+        peers = F.lit(self._peers).cast("array<string>")
+        return trends.with_changes(trends.with_mean(totals)).select(
+            "period",
+            F.array_position(peers, F.col("group_name")).alias("peer"),
+            F.expr(f"if(change_pct IS NULL, 0, {sign}) AS changes"),
+            F.expr(f"cast({sign} * change_pct AS decimal(38,12)) AS total"),
+        )
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peermart.model import RAW_METRICS_SCHEMA
 from peermart.operators import files, reshape
 from peermart.sources.folders import NumberedOutputs
-from peermart.sources.keyed_table import KeyedTable
+from peermart.sources.keyed_table import MANY_BUCKETS, KeyedTable
 from peermart.streaming.base import StreamJob
 
 
@@ -60,7 +60,7 @@ class SheetTidying(StreamJob):
         self._sheets = sheets
         self._labels = labels
         keys = ["sheet_id", "year", "month", "group_name"]
-        self._tidy = KeyedTable(spark, f"{folder}/tidy", self._SCHEMA, keys)
+        self._tidy = KeyedTable(spark, f"{folder}/tidy", self._SCHEMA, keys, buckets=MANY_BUCKETS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         wide = reshape.SheetSet(self._sheets, rows, self._labels).wide_rows()

@@ -10,9 +10,10 @@ from peermart.operators import staging
 from peermart.operators.merging import RESTATEMENT_ORDER
 from peermart.operators.ordering import latest
 from peermart.operators.restatements import FIGURE_KEYS, figure_rows
+from peermart.scratch import discarding_intermediates, materialize
 from peermart.session import run_together
 from peermart.sources.folders import NumberedOutputs
-from peermart.sources.keyed_table import KeyedTable
+from peermart.sources.keyed_table import MANY_BUCKETS, KeyedTable
 from peermart.sources.tables import SCHEMAS
 from peermart.streaming.base import StreamJob
 
@@ -27,8 +28,9 @@ class LatestFigures(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        by_area = list(dict.fromkeys(["area_id", *FIGURE_KEYS]))
         self._figures = KeyedTable(
-            spark, f"{folder}/figures", self._SCHEMA, FIGURE_KEYS, version=RESTATEMENT_ORDER
+            spark, f"{folder}/figures", self._SCHEMA, by_area, RESTATEMENT_ORDER, MANY_BUCKETS
         )
         self._malformed = NumberedOutputs(spark, f"{folder}/malformed_rows")
 
@@ -51,57 +53,44 @@ class LatestFigures(StreamJob):
 class DeliveryMonitor(StreamJob):
     """Counts deliveries, distinct rows, malformed rows and late figures per day and service.
 
-    The state counts the deliveries of each row, which merges copies before they are shuffled. Each
-    batch then recounts only the span of days that it touched.
+    Only the state knows which rows were seen. Each batch adds its own counts to those of the days
+    that it touches.
     """
 
-    _DAY_KEYS = ["staged_day", "service_key"]
-    _ROW_KEYS = [*_DAY_KEYS, "row_id"]
-    _ROW_SCHEMA = (
-        "staged_day date, service_key string, row_id bigint, malformed boolean, late boolean,"
-        " deliveries bigint"
-    )
-    _COUNT_SCHEMA = (
-        "staged_day date, service_key string, deliveries bigint, staged_rows bigint,"
-        " malformed_rows bigint, late_rows bigint"
-    )
+    _KEYS = ["staged_day", "service_key"]
+    _COUNTS = ["deliveries", "staged_rows", "malformed_rows", "late_rows"]
 
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 120):
         super().__init__(spark, folder)
         self._late_after_days = late_after_days
-        self._rows = KeyedTable(spark, f"{folder}/rows", self._ROW_SCHEMA, self._ROW_KEYS)
-        self._counts = KeyedTable(spark, f"{folder}/counts", self._COUNT_SCHEMA, self._DAY_KEYS)
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        schema = f"staged_day date, service_key string, {counts}"
+        self._counts = KeyedTable(spark, f"{folder}/counts", schema, self._KEYS)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         staged_day = F.col("staged_at").cast("date")
         overdue = F.datediff(staged_day, F.last_day("period")) > self._late_after_days
-        return (
-            staging.with_keys(rows)
-            .groupBy(
-                staged_day.alias("staged_day"),
-                F.coalesce("service_key", F.lit("")).alias("service_key"),
-                "row_id",
-                (~staging.is_well_formed()).alias("malformed"),
-                (staging.is_well_formed() & overdue).alias("late"),
-            )
-            .agg(F.count("*").alias("deliveries"))
+        judged = staging.with_keys(rows).select(
+            staged_day.alias("staged_day"),
+            F.coalesce("service_key", F.lit("")).alias("service_key"),
+            "row_id",
+            (~staging.is_well_formed()).cast("int").alias("malformed_rows"),
+            (staging.is_well_formed() & overdue).cast("int").alias("late_rows"),
         )
+        # In a stream the current time is that of the batch, also when the batch is repeated. Unlike
+        # dropDuplicates, an aggregate merges a row's copies before they are shuffled.
+        copies = judged.withColumn("batch_time", F.current_timestamp()).groupBy(*judged.columns)
+        seen = copies.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        new = seen.withColumn("staged_rows", F.lit(1))
+        deliveries = judged.selectExpr(*self._KEYS, "1 AS deliveries", "true AS is_new")
+        return new.unionByName(deliveries, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        changed = self._rows.upsert(batch, number)
-        first_day, last_day = changed.agg(F.min("staged_day"), F.max("staged_day")).first()
-        counts = (
-            self._rows.read()
-            .where(F.col("staged_day").between(first_day, last_day))
-            .groupBy(*self._DAY_KEYS)
-            .agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.count("*").alias("staged_rows"),
-                F.count_if("malformed").alias("malformed_rows"),
-                F.count_if("late").alias("late_rows"),
-            )
-        )
-        self._counts.upsert(counts, number)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTS]
+        with discarding_intermediates(self.spark):
+            added = materialize(batch.where("is_new").groupBy(*self._KEYS).agg(*sums), "added")
+            earlier = self._counts.read(before=number, like=added.select(self._KEYS))
+            self._counts.upsert(earlier.unionByName(added).groupBy(*self._KEYS).agg(*sums), number)
 
     def read(self) -> DataFrame:
         return self._counts.read()

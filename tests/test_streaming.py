@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from peermart.operators import files, reshape
 from peermart.plans import reports_sql, streams_sql, transform_sql
@@ -108,3 +109,40 @@ def test_snapshots_bound_what_a_keyed_table_reads(spark, tmp_path):
     assert_same_rows(table.read(), [(0, 4), (1, 5), (2, 2), (3, 3)])
     assert_same_rows(table.read(before=4), [(key, key) for key in range(4)])
     assert len(table.read().inputFiles()) <= 2
+
+
+def test_the_later_of_two_attempts_always_counts(spark, tmp_path):
+    outputs = NumberedOutputs(spark, str(tmp_path))
+    for attempt in range(6):
+        outputs.write(spark.range(attempt, attempt + 1), 0)
+        assert_same_rows(outputs.read("id bigint"), [(attempt,)])
+    for number in (0, 1):
+        outputs.record(spark.range(0), has_rows=False, number=number)
+    assert outputs.read("id bigint").isEmpty() and outputs.next_number() == 1
+
+
+def test_a_keyed_table_compacts_and_reads_only_the_buckets_concerned(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"], (), 8, snapshot_every=2)
+    for batch, keys in enumerate([100, 100, 1, 1]):
+        table.upsert(spark.range(keys).withColumn("n", F.lit(batch)))
+    assert_same_rows(table.read(), [(0, 3), *((key, 1) for key in range(1, 100))])
+    snapshots = sorted(tmp_path.glob("snapshots/*"))
+    assert [len(list(snapshot.glob("bucket=*"))) for snapshot in snapshots] == [8, 1]
+    assert len(table.read(like=spark.range(7, 8)).inputFiles()) == 1
+
+
+def test_a_batch_of_one_row_rewrites_only_its_group_or_day(spark, tables, tmp_path):
+    star, staged = read_star(spark, tables), read_table(spark, tables, "staged_metrics")
+    counted = star.facts.where("group_id = 1 AND month_id = 1 AND answered_5d_rate > 0")
+    for job, table, rows, late in [
+        (LivePeerReport(spark, str(tmp_path / "report"), star), "series", star.facts, counted),
+        (DeliveryMonitor(spark, str(tmp_path / "monitor")), "counts", staged, staged),
+    ]:
+        for delivery in (rows, late.limit(1)):
+            delivery.write.mode("append").parquet(f"{job.folder}-inbox")
+            delivered = watch(spark, f"{job.folder}-inbox", rows.schema)
+            job.start(delivered, state_partitions=3).awaitTermination()
+        written = NumberedOutputs(spark, f"{job.folder}/{table}/changes")
+        assert written.read_last("_batch bigint").count() == 1
+    assert len(list(tmp_path.glob("monitor/progress/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
