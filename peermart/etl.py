@@ -2,7 +2,7 @@
 
 A run loads the files that the mart's log does not list yet, and writes in this order:
 
-1. the new members, which a later run simply finds;
+1. the new members, which a later run simply finds, and the rows that it skips or holds back;
 2. a note of the run's files and of the fact id that it continues from;
 3. the facts;
 4. the outcome of each file, which marks them as finished.
@@ -20,11 +20,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peermart.model import FACTS, GRAIN, PEERS, STANDARD_LAYOUT, Layout
-from peermart.operators import files, merging, reshape, staging
+from peermart.model import FACTS, PEERS, RAW_METRICS_SCHEMA, STANDARD_LAYOUT, Layout
+from peermart.operators import files, reshape, staging
 from peermart.operators.loading import Load, prepare_load
 from peermart.scratch import discarding_intermediates, materialize
-from peermart.session import require_settings
+from peermart.session import require_settings, run_together
 from peermart.sources.folders import NumberedOutputs, exists
 from peermart.sources.landing import Landing
 from peermart.sources.mart import Mart
@@ -34,6 +34,10 @@ OUTCOME_SCHEMA = (
     "file_id bigint, service string, status string, rows_read bigint, rows_tidy bigint,"
     " rows_skipped bigint, rows_loaded bigint, detail string"
 )
+_ROW_SCHEMA = (
+    "file_id bigint, service string, area_id bigint, period date, group_name string,"
+    f" {RAW_METRICS_SCHEMA}, reject_reason string, overflows boolean"
+)
 _STARTED_SCHEMA = "file_id bigint, rows_tidy bigint, last_fact_id bigint"
 
 
@@ -66,14 +70,26 @@ class FileLoader:
         """Load the unfinished files of a manifest, by default that of the whole landing folder."""
         with discarding_intermediates(self.mart.spark):
             self._finish_stopped_run()
-            if prepared := self.prepare(self.landing.manifest() if manifest is None else manifest):
+            if prepared := self.prepare(self.manifest() if manifest is None else manifest):
                 self.store_members(prepared)
                 self.store_facts(prepared)
 
+    def manifest(self) -> DataFrame:
+        """The landing folder's files, under the ids by which this mart knows them."""
+        return self.landing.manifest(self.mart.log("seen_files"))
+
     def outcomes(self) -> DataFrame:
         """The audit table: the status and row counts of every finished file."""
         return self._finished.read(OUTCOME_SCHEMA)
 
+    def skipped_rows(self) -> DataFrame:
+        """The tidy rows that were set aside, each with its reject_reason."""
+        return self.mart.log("skipped_file_rows").read(_ROW_SCHEMA)
+
+    def held_rows(self) -> DataFrame:
+        """All tidy rows of the files that have a figure too big for the mart."""
+        return self.mart.log("held_file_rows").read(_ROW_SCHEMA)
+
     def prepare(self, manifest: DataFrame) -> FileLoad | None:
         """Decode and reshape the manifest's unfinished files; None if there are none."""
         pending = manifest.join(self.outcomes(), "file_id", "left_anti")
@@ -82,13 +98,20 @@ class FileLoader:
         return self._prepare(pending, self._finished.next_number())
 
     def store_members(self, prepared: FileLoad) -> None:
-        merging.store_members(self.mart, prepared.load, prepared.number)
+        load, number, log = prepared.load, prepared.number, self.mart.log
+        skips, holds = load.batches.skipped > 0, load.batches.held > 0
+        run_together(
+            self.mart.spark,
+            lambda: self.mart.append_members(load.members),
+            lambda: log("skipped_file_rows").record(load.skipped_rows, skips, number),
+            lambda: log("held_file_rows").record(load.held_rows, holds, number),
+        )
 
     def store_facts(self, prepared: FileLoad) -> None:
         last_fact_id = F.lit(prepared.load.last_fact_id).cast("bigint").alias("last_fact_id")
         started = prepared.outcomes.select("file_id", "rows_tidy", last_fact_id)
         self._started.write(started, prepared.number)
-        self.mart.append(FACTS, prepared.load.additions.facts)
+        self.mart.append(FACTS, prepared.load.facts)
         self._finished.write(prepared.outcomes, prepared.number)
 
     @property
@@ -105,15 +128,11 @@ class FileLoader:
             return
         started = self._started.read_last(_STARTED_SCHEMA)
         last_fact_id = started.first().last_fact_id
-        same_files = self.landing.manifest().join(started, "file_id", "left_semi")
+        same_files = self.manifest().join(started, "file_id", "left_semi")
         prepared = self._prepare(same_files, number, last_fact_id)
-        stored = self.mart.read(FACTS).where(F.col("fact_id") > last_fact_id)
-        facts = prepared.load.additions.facts
         if not started.join(prepared.outcomes, ["file_id", "rows_tidy"], "left_anti").isEmpty():
             raise RuntimeError("Files of the stopped run have changed or gone. Restore them first.")
-        if not stored.join(facts, ["fact_id", *GRAIN], "left_anti").isEmpty():
-            raise RuntimeError("Another job has used the fact ids of the stopped run.")
-        self.mart.append(FACTS, facts.join(stored, "fact_id", "left_anti"))
+        self.mart.append_missing_facts(prepared.load.facts)
         self._finished.write(prepared.outcomes, number)
 
     def _prepare(
@@ -125,9 +144,11 @@ class FileLoader:
         decoded = materialize(self.landing.decode(readable, self.layout.preamble_rows), "decoded")
         tidy = reshape.tidy(reshape.file_wide_rows(decoded, self.layout), self.labels, keys)
         rows = reshape.with_year_and_month(tidy, keys).withColumn("batch_id", F.col("file_id"))
-        stored = self.mart.star()
-        screened = staging.screen(rows, stored, self.wildcards)
-        load = prepare_load(screened, stored, [*file_order, "period", "group_name"], last_fact_id)
+        # Sampling for order and skew reads these rows again, and must not repeat the pivot.
+        rows, stored = materialize(rows, "tidy"), self.mart.star()
+        skew, order = staging.group_skew(rows), [*file_order, "period", "group_name"]
+        screened = staging.screen(rows, stored, self.wildcards, skew)
+        load = prepare_load(screened, stored, order, last_fact_id, skew)
         return FileLoad(number, load, _outcomes(files.file_verdicts(decoded, self.layout), load))
 
 
@@ -159,6 +180,7 @@ def load_folder(
     catalog: DataFrame | None = None,
     labels: DataFrame | None = None,
     peers: Sequence[str] = PEERS,
+    area_buckets: int | None = None,
     **options: Any,
 ) -> FileLoader:
     """Create the mart where absent, and load every file of the source that it has not seen.
@@ -171,7 +193,7 @@ def load_folder(
         raise FileNotFoundError(f"There is no source folder at {source_location}")
     loader = FileLoader(
         Landing(spark, source_location),
-        Mart(spark, mart_location, namespace).declare(peers=peers),
+        Mart(spark, mart_location, namespace).declare(peers=peers, area_buckets=area_buckets),
         standard_catalog(spark) if catalog is None else catalog,
         standard_labels(spark) if labels is None else labels,
         **options,

@@ -21,6 +21,10 @@ class Metric:
     def sql_type(self) -> str:
         return f"decimal({self.precision},{self.scale})"
 
+    @property
+    def comment(self) -> str:
+        return f"Published as: {self.label}"
+
 
 # The twelve metrics, labelled exactly as the sheets spell them.
 METRICS = (
@@ -130,6 +134,7 @@ FACTS = Table(
 )
 DIMENSIONS = (MONTHS, SERVICES, GROUPS)
 MART_TABLES = (*DIMENSIONS, FACTS)
+REPORT_VIEW = "peer_change_report"
 
 # The metrics before they are rounded to the mart's types.
 RAW_METRICS_SCHEMA = ", ".join(f"{name} double" for name in METRIC_NAMES)

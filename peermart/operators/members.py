@@ -7,27 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peermart.functions.text import substrings
+from peermart.functions.text import sql_string, substrings
 from peermart.model import GROUPS, MONTHS, Table
 from peermart.operators.joins import lookup_join, short_list_join
 from peermart.operators.ordering import earliest, number_rows
 from peermart.operators.star import last_id, with_service
 from peermart.scratch import materialize
 
+# Up to this many service names are written into the plan, so that rows need no join to find theirs.
+INLINE_SERVICES = 32
+
+
+def with_service_matches(rows: DataFrame, services: DataFrame) -> DataFrame:
+    """Add how many stored names contain each row's ``service_key``, and their lowest service_id."""
+    names = services.select("service_id", F.lower("service").alias("name")).dropna(subset="name")
+    few = names.limit(INLINE_SERVICES + 1).collect()
+    if len(few) > INLINE_SERVICES:
+        matched = short_list_join(rows, _code_matches(rows, names), ["service_key"], "left")
+        return matched.fillna({"service_matches": 0})
+    tests = [(f"contains({sql_string(name)}, service_key)", key) for key, name in sorted(few)]
+    count = " + ".join(["0L", *(f"if({test}, 1, 0)" for test, _ in tests)])
+    ids = "".join(f"if({test}, {key}L, NULL), " for test, key in tests)
+    return rows.selectExpr(
+        "*", f"{count} AS service_matches", f"coalesce({ids}bigint(NULL)) AS service_id"
+    )
 
-def service_matches(services: DataFrame) -> DataFrame:
-    """For every lower-case code that a stored name contains: how many do, and the lowest id.
 
-    Service names are short, so listing their substrings turns "contains" into an equi-join.
-    """
-    name = F.lower("service")
-    codes = (
-        services.withColumn("size", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .select("service_id", F.explode(substrings(name, F.col("size"))).alias("service_key"))
-        .groupBy("service_key")
-        .agg(F.count("*").alias("service_matches"), F.min("service_id").alias("service_id"))
+def _code_matches(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Equi-join the distinct codes to the names' substrings of the lengths that codes have."""
+    codes = materialize(rows.select("service_key").dropna().distinct(), "service-codes")
+    sizes = codes.select(F.collect_set(F.length("service_key"))).scalar()
+    held = (
+        names.withColumn("sizes", sizes)
+        .withColumn("size", F.explode("sizes"))
+        .withColumn("service_key", F.explode(substrings(F.col("name"), F.col("size"))))
     )
-    return materialize(codes, "service-codes")
+    matches = held.join(codes, "service_key", "left_semi").groupBy("service_key")
+    totals = F.count("*").alias("service_matches"), F.min("service_id").alias("service_id")
+    return materialize(matches.agg(*totals), "service-matches")
 
 
 def group_matches(groups: DataFrame) -> DataFrame:
@@ -48,8 +65,8 @@ def resolve_services(codes: DataFrame, services: DataFrame) -> DataFrame:
     names = services.withColumnRenamed("service", "stored_name")
     keyed = codes.withColumn("service_key", F.lower("service"))
     counted = (
-        short_list_join(keyed, service_matches(services), ["service_key"], "left")
-        .withColumn("matches", F.zeroifnull("service_matches"))
+        with_service_matches(keyed, services)
+        .withColumnRenamed("service_matches", "matches")
         .withColumn("status", match_status())
         .withColumn("service_id", F.expr("if(matches = 1, service_id, NULL)"))
     )

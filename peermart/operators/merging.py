@@ -1,16 +1,20 @@
 """Ways of bringing a prepared load into a mart: append, append new grains, upsert and backfill.
 
 Each stores the new members first, so that no fact ever refers to a missing one. Those that change
-stored facts read and rewrite only the months that the load delivers. An empty load writes
-nothing.
+stored facts read and rewrite only the partitions that the load delivers. A batch that has failed
+stays failed while its rows are unchanged, and an empty load writes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peermart.model import FACTS, GRAIN, METRIC_NAMES, SLICE, Star
+from peermart.operators.holding import HeldBatches
 from peermart.operators.joins import lookup_join
 from peermart.operators.loading import Load, candidate_star
 from peermart.operators.ordering import earliest, latest
@@ -23,46 +27,41 @@ from peermart.sources.mart import Mart
 RESTATEMENT_ORDER = ("staged_at", "row_id")
 
 
-def in_months_of(facts: DataFrame, rows: DataFrame) -> DataFrame:
-    """The facts of the months that occur in ``rows``, as a filter that prunes partitions.
-
-    There is one id per partition of the fact table, so the list is short.
-    """
+def _in_months_of(facts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The facts of the months that occur in ``rows``. The calendar bounds that list."""
     month_ids = [row.month_id for row in rows.select("month_id").distinct().collect()]
-    wanted = F.col("month_id").isin([month_id for month_id in month_ids if month_id is not None])
-    return facts.where(wanted | F.isnull("month_id") if None in month_ids else wanted)
+    return facts.where(F.col("month_id").isin(month_ids))
 
 
-def store_members(mart: Mart, load: Load, number: int | None = None) -> None:
-    """Store a load's new members, and log the rows that it skips or holds back."""
-
-    def log_if_any(name: str, rows: DataFrame) -> None:
-        if not rows.isEmpty():
-            mart.log(name).write(rows, number)
-
+@contextmanager
+def _merging(mart: Mart, load: Load) -> Iterator[Load]:
+    """Store a load's new members and log the rows that it leaves out, around a write of facts."""
+    held = HeldBatches(mart)
+    load = held.keep_failing(load)
     run_together(
         mart.spark,
-        lambda: mart.append_members(load.additions),
-        lambda: log_if_any("skipped_rows", load.skipped_rows),
-        lambda: log_if_any("held_rows", load.held_rows),
+        lambda: mart.append_members(load.members),
+        lambda: mart.log("skipped_rows").record(load.skipped_rows, load.batches.skipped > 0),
+        lambda: held.hold(load),
     )
+    yield load
+    held.release_restaged(load)
 
 
 def append(mart: Mart, load: Load) -> None:
     """Append every candidate fact, also where its grain is stored already."""
-    store_members(mart, load)
-    if load.has_facts:
-        mart.append(FACTS, load.additions.facts)
+    with _merging(mart, load) as load:
+        if load.has_facts:
+            mart.append(FACTS, load.facts)
 
 
 def append_new_grains(mart: Mart, load: Load) -> None:
     """Append the first candidate of each grain that the mart lacks. A rerun adds nothing."""
-    store_members(mart, load)
-    candidates = load.additions.facts.select(*FACTS.columns)
-    stored_grains = in_months_of(mart.read(FACTS), load.rows).select(*GRAIN).distinct()
-    firsts = earliest(candidates, GRAIN, ["fact_id"])
-    if load.has_facts:
-        mart.append(FACTS, firsts.join(stored_grains, list(GRAIN), "left_anti"))
+    with _merging(mart, load) as load:
+        if load.has_facts:
+            stored_grains = mart.partitions_of(load.facts).select(*GRAIN).distinct()
+            firsts = earliest(load.facts.select(*FACTS.columns), GRAIN, ["fact_id"])
+            mart.append(FACTS, firsts.join(stored_grains, list(GRAIN), "left_anti"))
 
 
 def upsert(mart: Mart, load: Load) -> DataFrame:
@@ -70,20 +69,21 @@ def upsert(mart: Mart, load: Load) -> DataFrame:
 
     Returns the fact_id and action (``updated`` or ``inserted``) of every fact written.
     """
-    store_members(mart, load)
-    candidates = load.additions.facts.select(*FACTS.columns, *RESTATEMENT_ORDER)
-    stored = in_months_of(mart.read(FACTS), candidates)
-    oldest = stored.groupBy(*GRAIN).agg(F.min("fact_id").alias("stored_id"))
-    merged = (
-        latest(candidates, GRAIN, RESTATEMENT_ORDER)
-        .join(oldest, list(GRAIN), "left")
-        .withColumn("action", F.expr("if(stored_id IS NULL, 'inserted', 'updated')"))
-        .withColumn("fact_id", F.coalesce("stored_id", "fact_id"))
-    )
-    merged = materialize(merged.select("action", *FACTS.columns), "merged")
-    untouched = lookup_join(stored, merged.select(*GRAIN), GRAIN, "left_anti")
-    if load.has_facts:
-        mart.replace_months(untouched.unionByName(merged.drop("action")))
+    with _merging(mart, load) as load:
+        candidates = load.facts.select(*FACTS.columns, *RESTATEMENT_ORDER)
+        stored = mart.partitions_of(candidates)
+        oldest = stored.groupBy(*GRAIN).agg(F.min("fact_id").alias("stored_id"))
+        merged = (
+            latest(candidates, GRAIN, RESTATEMENT_ORDER)
+            .join(oldest, list(GRAIN), "left")
+            .withColumn("action", F.expr("if(stored_id IS NULL, 'inserted', 'updated')"))
+            .withColumn("fact_id", F.coalesce("stored_id", "fact_id"))
+        )
+        merged = materialize(merged.select("action", *FACTS.columns), "merged")
+        # Grains are all but unique, so this join needs no search for hot keys.
+        untouched = stored.join(merged, list(GRAIN), "left_anti")
+        if load.has_facts:
+            mart.replace_partitions(untouched.unionByName(merged.drop("action")))
     return merged.select("fact_id", "action")
 
 
@@ -92,14 +92,13 @@ def replace_slices(mart: Mart, load: Load) -> DataFrame:
 
     Groups that the latest batch no longer lists disappear. Returns each slice's winning batch_id.
     """
-    store_members(mart, load)
-    candidates = load.additions.facts
-    last_batch = F.max(F.struct("staged_at", "batch_id"))["batch_id"].alias("batch_id")
-    winners = materialize(candidates.groupBy(*SLICE).agg(last_batch), "winning-batches")
-    delivered = lookup_join(candidates, winners, [*SLICE, "batch_id"], "left_semi")
-    untouched = lookup_join(in_months_of(mart.read(FACTS), winners), winners, SLICE, "left_anti")
-    if load.has_facts:
-        mart.replace_months(untouched.unionByName(delivered.select(*FACTS.columns)))
+    with _merging(mart, load) as load:
+        last_batch = F.max(F.struct("staged_at", "batch_id"))["batch_id"].alias("batch_id")
+        winners = materialize(load.facts.groupBy(*SLICE).agg(last_batch), "winning-batches")
+        if load.has_facts:
+            delivered = lookup_join(load.facts, winners, [*SLICE, "batch_id"], "left_semi")
+            untouched = lookup_join(mart.partitions_of(winners), winners, SLICE, "left_anti")
+            mart.replace_partitions(untouched.unionByName(delivered.select(*FACTS.columns)))
     return winners
 
 
@@ -108,10 +107,9 @@ def reconcile(load: Load, stored: Star) -> DataFrame:
 
     Only slices that have both are compared: elsewhere, absence means nothing.
     """
-    candidates = in_months_of(load.additions.facts, load.rows)
-    candidates = candidates.select(*GRAIN, *RESTATEMENT_ORDER, F.struct(*METRIC_NAMES).alias("new"))
+    candidates = load.facts.select(*GRAIN, *RESTATEMENT_ORDER, F.struct(*METRIC_NAMES).alias("new"))
     new = materialize(latest(candidates, GRAIN, RESTATEMENT_ORDER), "latest-candidates")
-    facts = with_known_members(in_months_of(stored.facts, new), stored)
+    facts = with_known_members(_in_months_of(stored.facts, new), stored)
     old = current_facts(lookup_join(facts, new.select(*SLICE).distinct(), SLICE, "left_semi"))
     old = old.select(*GRAIN, "fact_id", F.struct(*METRIC_NAMES).alias("old"))
     differing = " + ".join(f"int(new.{name} IS DISTINCT FROM old.{name})" for name in METRIC_NAMES)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from peermart.functions.text import fold_name
 from peermart.model import FACTS, GRAIN, GROUPS
 from peermart.operators.joins import lookup_join
-from peermart.operators.merging import in_months_of
 from peermart.scratch import materialize
 from peermart.sources.folders import write_table
 from peermart.sources.mart import Mart
@@ -59,10 +58,9 @@ def merge_groups(mart: Mart) -> DataFrame:
     planned = surviving_groups(mart.read(GROUPS))
     id_map = mart.spark.read.schema(planned.schema).parquet(mart.log("group_merges").write(planned))
     moves = id_map.where("group_id != survivor_id").select("group_id", "survivor_id")
-    facts = mart.read(FACTS)
-    affected = in_months_of(facts, lookup_join(facts, moves, ["group_id"], "left_semi"))
+    affected = mart.partitions_of(lookup_join(mart.read(FACTS), moves, ["group_id"], "left_semi"))
     moved = lookup_join(affected, moves, ["group_id"], "left")
-    mart.replace_months(moved.withColumn("group_id", F.coalesce("survivor_id", "group_id")))
+    mart.replace_partitions(moved.withColumn("group_id", F.coalesce("survivor_id", "group_id")))
     survivors = id_map.where("group_id = survivor_id")
     mart.replace_groups(survivors.withColumnRenamed("survivor_name", "group_name"))
     return id_map

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from peermart.functions.numbers import any_metric_overflows
 from peermart.functions.periods import month_start
 from peermart.model import MAX_GROUP_LENGTH, MAX_SERVICE_LENGTH, Star
-from peermart.operators.joins import lookup_join, short_list_join
-from peermart.operators.members import group_matches, service_matches
+from peermart.operators.joins import Skew, lookup_join
+from peermart.operators.members import group_matches, with_service_matches
 from peermart.operators.patterns import distinct_spellings, pattern_matches
 from peermart.scratch import materialize
 
@@ -54,7 +54,14 @@ def well_formed_rows(staged: DataFrame) -> DataFrame:
     return with_keys(staged).where(is_well_formed())
 
 
-def screen(rows: DataFrame, stored: Star, wildcards: bool = False) -> DataFrame:
+def group_skew(rows: DataFrame) -> Skew:
+    """The skew of staged rows' groups, for all joins of one load to share."""
+    return Skew(with_keys(rows), ["group_key"])
+
+
+def screen(
+    rows: DataFrame, stored: Star, wildcards: bool = False, skew: Skew | None = None
+) -> DataFrame:
     """Look up each row's stored service and group, and judge the row.
 
     Adds the columns of ``with_keys``; service_id and group_id, null where a member has to be
@@ -66,10 +73,15 @@ def screen(rows: DataFrame, stored: Star, wildcards: bool = False) -> DataFrame:
     groups = group_matches(stored.groups)
     if wildcards:
         groups = materialize(pattern_matches(distinct_spellings(rows), stored.groups), "matches")
-    services = service_matches(stored.services)
-    matched = short_list_join(with_keys(rows), services, ["service_key"], "left")
-    matched = lookup_join(matched, groups, ["group_key"], "left")
-    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in _REJECT_REASONS.items())
+    matched = with_service_matches(with_keys(rows), stored.services)
+    matched = lookup_join(matched, groups, ["group_key"], "left", skew)
+    return judge(matched)
+
+
+def judge(matched: DataFrame, **further_reasons: str) -> DataFrame:
+    """Turn service_matches and group_matches into reject_reason and ``overflows``."""
+    reasons = _REJECT_REASONS | further_reasons
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in reasons.items())
     return (
         matched.withColumn("reject_reason", F.expr(f"CASE {cases} END"))
         .withColumn("overflows", F.isnull("reject_reason") & any_metric_overflows())

@@ -74,7 +74,7 @@ def resume_etl_after_stop(
 
 def _stop_in_second_service(loader: FileLoader) -> None:
     services = [entry.service for entry in loader.catalog.orderBy("source_order").take(2)]
-    manifest = loader.landing.manifest()
+    manifest = loader.manifest()
     loader.run(manifest.where(F.col("service").isin(services[:1])))
     if prepared := loader.prepare(manifest.where(F.col("service").isin(services[1:]))):
         loader.store_members(prepared)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peermart.functions.numbers import mart_metrics, overflowing_metrics
-from peermart.model import METRIC_NAMES, SLICE
+from peermart.model import METRIC_NAMES, SLICE, Star
 from peermart.operators import merging, restatements, staging
+from peermart.operators.holding import HeldBatches
 from peermart.operators.joins import lookup_join
 from peermart.operators.loading import Load, candidate_star, prepare_staged_load
 from peermart.operators.ordering import number_rows
+from peermart.operators.replay import prepare_replayed_load
 from peermart.operators.star import (
     NAMED_FACT_COLUMNS,
     last_id,
@@ -35,12 +39,17 @@ def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.screen(_staged(spark, data_dir), read_star(spark, data_dir))
 
 
-def _copy_and_prepare(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Mart, Load]:
+def _copy_and_prepare(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    prepare: Callable[[DataFrame, Star], Load] = prepare_staged_load,
+) -> tuple[Mart, Load]:
     star = read_star(spark, data_dir)
     mart, load = run_together(
         spark,
         lambda: Mart.copy_of(star, output),
-        lambda: prepare_staged_load(_staged(spark, data_dir), star),
+        lambda: prepare(_staged(spark, data_dir), star),
     )
     return mart, load
 
@@ -89,6 +98,36 @@ def load_star(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return named_facts(mart.star(), load.last_fact_id)
 
 
+def replay_original_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load as a row-by-row wildcard loader would, so that a migrated mart matches the old one.
+
+    Returns the facts appended.
+    """
+    mart, load = _copy_and_prepare(spark, data_dir, output, prepare_replayed_load)
+    merging.append(mart, load)
+    return named_facts(mart.star(), load.last_fact_id)
+
+
+def reload_corrected_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the staged rows, then retry the failed batches with their corrections, twice.
+
+    Returns the facts appended, with ``attempt`` 1 for the load and 2 for the retries.
+    """
+    mart, load = _copy_and_prepare(spark, data_dir, output)
+    merging.append(mart, load)
+    last_loaded = last_id(mart.star().facts, "fact_id")
+    for _ in range(2):
+        HeldBatches(mart).retry(read_table(spark, data_dir, "staged_corrections"))
+    star = mart.star()
+    appended = with_members(star.facts.where(F.col("fact_id") > load.last_fact_id), star)
+    attempt = F.when(F.col("fact_id") > last_loaded, 2).otherwise(1).alias("attempt")
+    return appended.select(attempt, *NAMED_FACT_COLUMNS)
+
+
 def append_new_grains_only(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the jobs that check and load staged rows, in DuckDB SQL."""
 
-from peermart.model import METRIC_NAMES
+from peermart.model import METRIC_NAMES, METRICS
 from peermart.plans.shared_sql import (
     CANDIDATES,
     CURRENT_FACTS,
@@ -46,6 +46,40 @@ WITH {CANDIDATES}
 SELECT period, service, group_name, area_id, {METRIC_LIST} FROM candidates
 """
 
+_CORRECTED = ", ".join(
+    f"if(list_contains(metrics, '{name}'), figures[list_position(metrics, '{name}')], s.{name})"
+    f" AS {name}"
+    for name in METRIC_NAMES
+)
+_ROUNDED = {m.name: f"try_cast(corrected.{m.name}::VARCHAR AS {m.sql_type})" for m in METRICS}
+_STILL_OVERFLOWS = " OR ".join(
+    f"(NOT isnan(corrected.{name}) AND {rounded} IS NULL)" for name, rounded in _ROUNDED.items()
+)
+
+RELOAD_CORRECTED_BATCHES = f"""
+WITH {CANDIDATES},
+last_corrections AS (
+    SELECT row_id, list(metric ORDER BY metric) AS metrics, list(value ORDER BY metric) AS figures
+    FROM (
+        FROM staged_corrections
+        QUALIFY row_number() OVER (
+            PARTITION BY row_id, metric ORDER BY corrected_at DESC, correction_id DESC
+        ) = 1
+    )
+    GROUP BY row_id
+),
+corrected AS (
+    SELECT r.batch_id, r.period, r.service, r.group_name, r.area_id, {_CORRECTED}
+    FROM resolved r JOIN staged s USING (row_id) LEFT JOIN last_corrections USING (row_id)
+    WHERE is_held
+)
+SELECT 1 AS attempt, period, service, group_name, area_id, {METRIC_LIST} FROM candidates
+UNION ALL
+SELECT 2, period, service, group_name, area_id, {", ".join(_ROUNDED.values())}
+FROM corrected
+QUALIFY count(*) FILTER ({_STILL_OVERFLOWS}) OVER (PARTITION BY batch_id) = 0
+"""
+
 APPEND_NEW_GRAINS_ONLY = f"""
 WITH {CANDIDATES}
 SELECT period, service, group_name, area_id, {METRIC_LIST}

@@ -146,19 +146,20 @@ accepted AS (
     FROM judged
     WHERE reject_reason IS NULL
 ),
-candidates AS (
+resolved AS (
     SELECT row_id, batch_id, staged_at, arrival, month_id, service_id, group_id, a.period,
         coalesce(s.service, arg_min(a.service, arrival) OVER (PARTITION BY service_key))
             AS service,
         coalesce(g.group_name, arg_min(a.group_name, arrival) OVER (PARTITION BY group_key))
             AS group_name,
-        area_id, {METRIC_LIST}
+        area_id, {METRIC_LIST}, overflowed,
+        count(overflowed) OVER (PARTITION BY batch_id) > 0 AS is_held
     FROM accepted a
     LEFT JOIN dim_month m ON m.period = a.period
     LEFT JOIN stored_services s ON contains(s.name_key, service_key)
     LEFT JOIN stored_groups g ON g.name_key = group_key
-    QUALIFY count(overflowed) OVER (PARTITION BY batch_id) = 0
 ),
+candidates AS (SELECT * EXCLUDE (overflowed, is_held) FROM resolved WHERE NOT is_held),
 latest_candidates AS (
     FROM candidates
     QUALIFY row_number() OVER (

@@ -1,44 +1,50 @@
 """The landing folder: delivered files, and a manifest that says what each of them is.
 
-Tasks open the files that their share of the manifest names. Nobody has to list the folder or
-shuffle file contents, and files that a job filters out of the manifest are never opened.
+Files arrive through ``land``, or are simply put in the folder. Tasks open the files that their
+share of the manifest names, so contents are never shuffled and finished files are not read again.
 """
 
 from __future__ import annotations
 
-import codecs
-import io
-import posixpath
-import re
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from peermart.model import STANDARD_LAYOUT
 from peermart.operators.joins import spread
-from peermart.scratch import materialize
+from peermart.scratch import materialize, materialize_totalling, scratch_folder
 from peermart.sources.decoding import decode_files, file_format
-from peermart.sources.folders import exists, qualified
+from peermart.sources.folders import NumberedOutputs, holds_more_than, qualified
 from peermart.sources.keyed_table import KeyedTable
+from peermart.sources.task_files import TaskFolder, list_files
 
 MANIFEST_SCHEMA = (
     "file_id bigint, service string, area_id bigint, path string, landed_at timestamp_ntz,"
     " size_bytes bigint, stored_as string"
 )
 
-_FILES_PER_FOLDER = 1000
+_VERSION = ["path", "size_bytes", "modified_at"]
+_SIGHTING_SCHEMA = (
+    "path string, size_bytes bigint, modified_at timestamp, digest string, file_id bigint,"
+    " landed_at timestamp_ntz"
+)
 
-# Hadoop leaves spaces, "#" and "?" in its paths as they are, so they do not parse as URLs.
-_LOCATION = re.compile(r"([^:]+):(?://([^/]*))?/?(.*)", re.DOTALL)
+# The subfolder in which ``land`` keeps its files and their entries.
+_OWN_FOLDER = "_landed"
+_FILES_PER_FOLDER = 1000
 
 # Workbooks inflate about twentyfold, so a task gets far less than a usual file split.
 BYTES_PER_TASK = 16 * 1024 * 1024
-_TASKS_PER_CORE = 32
+_TASKS_PER_LANE = 256
+
+# A longer CSV file is cut into parts of this size.
+PART_BYTES = BYTES_PER_TASK
 
 
 class Landing:
@@ -47,7 +53,8 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = qualified(spark, folder)
-        self._manifest = KeyedTable(spark, f"{self.folder}/manifest", MANIFEST_SCHEMA, ["file_id"])
+        entries = f"{self.folder}/{_OWN_FOLDER}/manifest"
+        self._manifest = KeyedTable(spark, entries, MANIFEST_SCHEMA, ["file_id"])
 
     def land(self, files: DataFrame) -> None:
         """Store the contents of source_files rows as files, and add them to the manifest.
@@ -55,7 +62,7 @@ class Landing:
         Files are named by their id, as delivered paths may repeat or lead out of the folder.
         """
         stored_as = F.format_string(
-            f"files/{uuid.uuid4().hex[:8]}/%d/%d.%s",
+            f"{_OWN_FOLDER}/files/{uuid.uuid4().hex[:8]}/%d/%d.%s",
             F.expr(f"file_id DIV {_FILES_PER_FOLDER}"),
             "file_id",
             F.coalesce(file_format(), F.lit("bin")),
@@ -70,62 +77,95 @@ class Landing:
             F.when(F.col("content").isNotNull(), stored_as).alias("stored_as"),
             "content",
         )
-        store = partial(_store_contents, folder=_TaskFolder(self.folder))
+        store = partial(_store_contents, folder=TaskFolder(self.folder))
         self._manifest.upsert(entries.mapInArrow(store, MANIFEST_SCHEMA))
 
-    def manifest(self) -> DataFrame:
-        """One row per landed file. A folder filled by other means is listed instead."""
-        if exists(self.spark, f"{self.folder}/manifest"):
-            return self._manifest.read()
-        return self._list_files()
+    def manifest(self, sightings: NumberedOutputs | None = None) -> DataFrame:
+        """One row per file, whether it came through ``land`` or was put in the folder.
+
+        The latter are described by their paths: ``area_7/SMP2019.ods`` is service SMP in area 7,
+        and outside an area folder the area is 0. The log ``sightings`` remembers their digests, so
+        that a file keeps its id for as long as its path and content stay the same.
+        """
+        landed = self._manifest.read()
+        if not holds_more_than(self.spark, self.folder, _OWN_FOLDER):
+            return landed
+        sightings = sightings or NumberedOutputs(self.spark, scratch_folder(self.spark, "seen"))
+        area = F.regexp_extract("path", "(?:^|/)area_([0-9]+)/", 1).try_cast("bigint")
+        described = {
+            "service": F.regexp_extract("path", r"(?:^|/)([A-Za-z]*+)[^/]*+\z", 1),
+            "area_id": F.coalesce(area, F.lit(0)),
+            "stored_as": F.col("path"),
+        }
+        return landed.union(self._identify(sightings).withColumns(described).select(landed.columns))
 
     def decode(
         self, manifest: DataFrame, preamble_rows: int = STANDARD_LAYOUT.preamble_rows
     ) -> DataFrame:
-        """``decode_files`` for some of the manifest's rows. A large CSV file takes many tasks."""
-        is_large = (file_format() == "csv") & (F.col("size_bytes") > BYTES_PER_TASK)
-        total_bytes, any_large = manifest.agg(F.sum("size_bytes"), F.bool_or(is_large)).first()
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = cores * min(1 + (total_bytes or 0) // (cores * BYTES_PER_TASK), _TASKS_PER_CORE)
-        folder = _TaskFolder(self.folder)
+        """``decode_files`` for some of the manifest's rows.
 
-        def decode_with(fetch: Callable, files: DataFrame) -> DataFrame:
-            return decode_files(files.repartition(tasks), preamble_rows, "stored_as", fetch)
+        A large CSV file takes many tasks. If it cannot be cut, one task reads it as a stream.
+        """
+        size = F.col("size_bytes")
+        is_large = (file_format() == "csv") & (size > PART_BYTES)
+        total_bytes, any_large = manifest.agg(F.sum(size), F.bool_or(is_large)).first()
+        folder = TaskFolder(self.folder)
+
+        def decode_with(fetch: Callable, files: DataFrame, sizes: Column) -> DataFrame:
+            return decode_files(_deal(files, sizes, total_bytes), preamble_rows, "stored_as", fetch)
 
         if not any_large:
-            return decode_with(folder.read, manifest)
+            return decode_with(folder.content, manifest, size)
         parts = _cut_into_parts(manifest.where(is_large & F.isnotnull("stored_as")))
-        joined = _join_parts(materialize(decode_with(folder.read_part, parts), "decoded-parts"))
+        parts = decode_with(folder.read_part, parts, F.expr("stop - start"))
+        joined = _join_parts(materialize(parts, "decoded-parts"))
         others = manifest.join(joined.select("file_id").distinct(), "file_id", "left_anti")
-        return joined.unionByName(decode_with(folder.read, others))
-
-    def _list_files(self) -> DataFrame:
-        """Describe files by their paths: ``area_7/SMP2019.ods`` is service SMP in area 7.
-
-        Outside an area folder the area is 0. The id is a hash of path, size and modification
-        time, so a replaced file is a new delivery. Spark does not list files of zero bytes.
-        """
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        listed = reader.load(self.folder).select(
-            F.substr(F.col("path"), F.lit(len(self.folder) + 2)).alias("path"),
-            "modificationTime",
-            "length",
-        )
-        area = F.regexp_extract("path", "(?:^|/)area_([0-9]+)/", 1).try_cast("bigint")
-        return listed.select(
-            F.xxhash64("path", "length", "modificationTime").alias("file_id"),
-            F.regexp_extract("path", r"(?:^|/)([A-Za-z]*+)[^/]*+\z", 1).alias("service"),
-            F.coalesce(area, F.lit(0)).alias("area_id"),
-            "path",
-            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-            F.col("length").alias("size_bytes"),
-            F.col("path").alias("stored_as"),
-        )
+        return joined.unionByName(decode_with(folder.content, others, size))
+
+    def _identify(self, sightings: NumberedOutputs) -> DataFrame:
+        """The listed files with their ids. Only a file of a new size or date is read for that."""
+        folder = TaskFolder(self.folder)
+        listed = list_files(self.spark, folder, _OWN_FOLDER)
+        known = sightings.read(_SIGHTING_SCHEMA)
+        unseen = listed.join(known, _VERSION, "left_anti")
+        unseen, totals = materialize_totalling(unseen, "new", n="count(*)", size="sum(size_bytes)")
+
+        @F.arrow_udf(StringType())
+        def digest(paths: pa.Array) -> pa.Array:
+            return pa.array(map(folder.digest, paths.to_pylist()), pa.string())
+
+        if totals["n"]:
+            shares = _deal(unseen, F.col("size_bytes"), totals["size"])
+            digested = shares.withColumn("digest", digest("path"))
+            contents = known.select("path", "digest", "file_id", "landed_at").distinct()
+            matched = digested.join(contents, ["path", "digest"], "left")
+            identity = {
+                "file_id": F.coalesce("file_id", F.xxhash64(*_VERSION)),
+                "landed_at": F.coalesce("landed_at", F.col("modified_at").cast("timestamp_ntz")),
+            }
+            sightings.write(matched.withColumns(identity))
+        return listed.join(sightings.read(_SIGHTING_SCHEMA), _VERSION)
+
+
+def _deal(files: DataFrame, size: Column, total_bytes: int | None) -> DataFrame:
+    """Give every core a share of the files, and no task much more than ``BYTES_PER_TASK`` of them.
+
+    Files are hashed into lanes, and each lane cuts its running total of bytes into tasks.
+    """
+    tasks = math.ceil((total_bytes or 0) / BYTES_PER_TASK)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if tasks <= cores:
+        return files.repartition(cores)
+    lanes = math.ceil(tasks / _TASKS_PER_LANE)
+    lane, size = F.pmod(F.xxhash64(*files.columns), F.lit(lanes)), F.zeroifnull(size)
+    before = F.sum(size).over(Window.partitionBy(lane).orderBy(*files.columns)) - size
+    task = (lane + lanes * F.floor(before / BYTES_PER_TASK)).cast("int")
+    return files.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
 def _cut_into_parts(files: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(BYTES_PER_TASK))
-    stop = F.least(F.col("start") + BYTES_PER_TASK, "size_bytes")
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(PART_BYTES))
+    stop = F.least(F.col("start") + PART_BYTES, "size_bytes")
     part = F.struct(F.col("stored_as").alias("name"), "start", stop.alias("stop"))
     return files.withColumn("start", F.explode(starts)).withColumn("stored_as", part)
 
@@ -150,63 +190,8 @@ def _join_parts(blocks: DataFrame) -> DataFrame:
     return placed.withColumn("rows_before", F.expr("rows_before + offset")).drop("start", "offset")
 
 
-class _TaskFolder:
-    """File access from a Python worker, which connects on first use."""
-
-    def __init__(self, folder: str):
-        scheme, authority, self._path = _LOCATION.fullmatch(folder).groups("")
-        self._root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-        self._connection = None
-
-    def _locate(self, name: str) -> tuple[FileSystem, str]:
-        self._connection = self._connection or FileSystem.from_uri(self._root)
-        file_system, root = self._connection
-        return file_system, posixpath.join(root or "/", self._path, name)
-
-    def read(self, name: str) -> bytes | None:
-        """A missing file has no content. Other failures may pass, so they fail the task."""
-        file_system, path = self._locate(name)
-        try:
-            with file_system.open_input_file(path) as file:
-                return file.read()
-        except FileNotFoundError:
-            return None
-
-    def read_part(self, part: dict) -> bytes | None:
-        """A file's header line, and the other lines that begin from ``start`` to before ``stop``.
-
-        A file that does not begin with its header has no readable parts.
-        """
-        file_system, path = self._locate(part["name"])
-        try:
-            with io.BufferedReader(file_system.open_input_file(path)) as file:
-                header = file.readline()
-                if not header.strip(codecs.BOM_UTF8 + b"\r\n"):
-                    return None
-                start, stop = (_next_line(file, max(1, part[edge])) for edge in ("start", "stop"))
-                file.seek(start)
-                return header + file.read(stop - start)
-        except FileNotFoundError:
-            return None
-
-    def write(self, name: str, content: bytes) -> None:
-        """The file appears whole, also when a task is lost or runs twice."""
-        file_system, path = self._locate(name)
-        draft = f"{path}.{uuid.uuid4().hex}.part"
-        file_system.create_dir(posixpath.dirname(path))
-        with file_system.open_output_stream(draft, compression=None) as file:
-            file.write(content)
-        file_system.move(draft, path)
-
-
-def _next_line(file: io.BufferedReader, offset: int) -> int:
-    """Where the first line begins that does not begin before ``offset``."""
-    file.seek(offset - 1)
-    return offset - 1 + len(file.readline())
-
-
 def _store_contents(
-    batches: Iterator[pa.RecordBatch], folder: _TaskFolder
+    batches: Iterator[pa.RecordBatch], folder: TaskFolder
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["stored_as"], batch["content"]):

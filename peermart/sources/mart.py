@@ -3,40 +3,48 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from functools import partial
+import math
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peermart.functions.text import sql_name, sql_string
 from peermart.model import (
-    DIMENSIONS,
     FACTS,
+    GRAIN,
     GROUPS,
     MART_TABLES,
     METRICS,
     PEERS,
     REPORT_METRIC,
+    REPORT_VIEW,
     Star,
     Table,
 )
+from peermart.operators.joins import estimated_bytes
 from peermart.operators.trends import peer_report_query
 from peermart.scratch import output_folder
-from peermart.session import require_settings, run_together
+from peermart.session import is_local, require_settings, run_together
 from peermart.sources.folders import NumberedOutputs, exists, make_folder, qualified, subfolders
 
-REPORT_VIEW = "peer_change_report"
-
-_COLUMN_COMMENTS = {m.name: f"COMMENT {sql_string(f'Published as: {m.label}')}" for m in METRICS}
+_COLUMN_COMMENTS = {m.name: f"COMMENT {sql_string(m.comment)}" for m in METRICS}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A few years of a bucket of areas come to this size, so that a partition is one or two files.
+_BUCKET_BYTES = 8 * 1024**3
+_MAX_AREA_BUCKETS = 1024
+_CLUSTER_AREA_BUCKETS = 64
+
 
 class Mart:
     """A mart in a folder. One job at a time may write to it.
 
-    Facts are partitioned by month. Stored files are never changed or removed: a rewrite puts the
-    affected months in a new folder, and the catalog is pointed there once that is complete.
+    Facts are partitioned by month and by a bucket of areas. Stored files are never changed or
+    removed: a rewrite puts the affected partitions in a new folder, and the catalog is pointed
+    there once that is complete.
     """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
@@ -49,15 +57,32 @@ class Mart:
         self.namespace = namespace
 
     @classmethod
-    def copy_of(cls, star: Star, location: str | None = None) -> Mart:
+    def copy_of(
+        cls, star: Star, location: str | None = None, area_buckets: int | None = None
+    ) -> Mart:
         """A new mart, by default in the scratch folder, that holds the given rows unchanged."""
         spark = star.facts.sparkSession
-        mart = cls(spark, output_folder(spark, location, "mart")).declare()
+        # Spark gives a huge figure for a table whose size it does not know.
+        size = estimated_bytes(star.facts)
+        by_size = min(math.ceil(size / _BUCKET_BYTES), _MAX_AREA_BUCKETS) if size < 2**56 else None
+        mart = cls(spark, output_folder(spark, location, "mart"))
+        mart.declare(area_buckets=area_buckets or by_size)
         run_together(spark, *(partial(mart.append, t, star.rows(t)) for t in MART_TABLES))
         return mart
 
-    def declare(self, metric: str = REPORT_METRIC, peers: Sequence[str] = PEERS) -> Mart:
-        """Create whatever is absent and replace the report view. Nothing stored is lost."""
+    def declare(
+        self,
+        metric: str = REPORT_METRIC,
+        peers: Sequence[str] = PEERS,
+        area_buckets: int | None = None,
+    ) -> Mart:
+        """Create whatever is absent and replace the report view. Nothing stored is lost.
+
+        ``area_buckets`` is fixed when the mart is made: by default 64 on a cluster, else one.
+        """
+        if not exists(self.spark, self._folder(FACTS)):
+            buckets = area_buckets or (1 if is_local(self.spark) else _CLUSTER_AREA_BUCKETS)
+            make_folder(self.spark, f"{self.location}/area_buckets/{buckets:d}")
         self._register_tables()
         names = {table.name: self.name_of(table.name) for table in MART_TABLES}
         query = peer_report_query(names, metric, peers)
@@ -71,6 +96,11 @@ class Mart:
         self._register_tables()
         return self
 
+    @cached_property
+    def area_buckets(self) -> int:
+        """Into how many partitions a declared mart splits each month."""
+        return max(map(int, subfolders(self.spark, f"{self.location}/area_buckets")), default=1)
+
     def name_of(self, table_or_view: str) -> str:
         return f"{sql_name(self.namespace)}.{table_or_view}"
 
@@ -90,22 +120,45 @@ class Mart:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows in one write. Columns that the table lacks are ignored."""
         name = self.name_of(table.name)
-        rows = rows.selectExpr(*self.spark.table(name).columns)
-        (_by_month(rows) if table is FACTS else rows).write.insertInto(name)
-
-    def append_members(self, additions: Star) -> None:
-        """Add the new members of all dimensions, without touching those that get none."""
-
-        def append_if_any(table: Table) -> None:
-            if not additions.rows(table).isEmpty():
-                self.append(table, additions.rows(table))
-
-        run_together(self.spark, *(partial(append_if_any, table) for table in DIMENSIONS))
-
-    def replace_months(self, facts: DataFrame) -> None:
-        """Make these the only facts of the months that occur in them. Other months stay."""
-        rows = _by_month(facts.selectExpr(*FACTS.columns))
-        self._follow_fact_rewrites([self._rewrites(FACTS).write(rows, partition_by=["month_id"])])
+        rows = self._partitioned(rows) if table is FACTS else rows
+        rows.selectExpr(*self.spark.table(name).columns).write.insertInto(name)
+
+    def append_members(self, members: Mapping[Table, DataFrame]) -> None:
+        run_together(self.spark, *(partial(self.append, *entry) for entry in members.items()))
+
+    def append_missing_facts(self, facts: DataFrame) -> None:
+        """Finish an append of these facts that may have stopped anywhere, or not have begun."""
+        low, high = facts.agg(F.min("fact_id"), F.max("fact_id")).first()
+        stored = self.read(FACTS).where(F.col("fact_id").between(low, high))
+        if not stored.join(facts, ["fact_id", *GRAIN], "left_anti").isEmpty():
+            raise RuntimeError("Another job has used the fact ids of the stopped run.")
+        self.append(FACTS, facts.join(stored, "fact_id", "left_anti"))
+
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored facts of the partitions in which rows with a month_id and area_id fall.
+
+        There are no more of those than months times buckets, and only they are read.
+        """
+        name = f"concat_ws('/', {', '.join(self._partition_columns)})"
+        touched = self._with_bucket(rows).selectExpr(name).distinct().collect()
+        names = ", ".join(["NULL", *(sql_string(row[0]) for row in touched)])
+        stored = self.spark.table(self.name_of(FACTS.name))
+        return stored.where(f"{name} IN ({names})").selectExpr(*FACTS.columns)
+
+    def replace_partitions(self, facts: DataFrame) -> None:
+        """Make these the only facts of the partitions in which they fall. The others stay."""
+        rewrites = self._rewrites(FACTS)
+        folder = rewrites.write(self._partitioned(facts), partition_by=self._partition_columns)
+        self._follow_fact_rewrites([folder])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that rewrites have replaced. They can go once no running job reads them."""
+        current, superseded = {}, []
+        for folder in [self._folder(FACTS), *self._rewrites(FACTS).folders()]:
+            for partition in self._partitions_in(folder):
+                superseded += [current[partition]] if partition in current else []
+                current[partition] = f"{folder}/{partition}"
+        return superseded + [self._folder(GROUPS), *self._rewrites(GROUPS).folders()][:-1]
 
     def replace_groups(self, groups: DataFrame) -> None:
         self._rewrites(GROUPS).write(groups.select(*GROUPS.columns))
@@ -135,23 +188,47 @@ class Mart:
             f"{column} {sql_type} {_COLUMN_COMMENTS.get(column, '')}"
             for column, sql_type in table.types.items()
         ]
+        layout = ""
+        if table is FACTS:
+            columns += [f"{column} int" for column in self._partition_columns[1:]]
+            layout = f"PARTITIONED BY ({', '.join(self._partition_columns)})"
         make_folder(self.spark, self._folder(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table.name)} ({', '.join(columns)})"
-            f" USING parquet {'PARTITIONED BY (month_id)' if table is FACTS else ''}"
+            f" USING parquet {layout}"
             f" LOCATION {sql_string(self._folder(table))} COMMENT {sql_string(table.comment)}"
         )
 
     def _rewrites(self, table: Table) -> NumberedOutputs:
         return NumberedOutputs(self.spark, f"{self.location}/rewrites/{table.name}")
 
+    @property
+    def _partition_columns(self) -> list[str]:
+        return ["month_id", "area_bucket"] if self.area_buckets > 1 else ["month_id"]
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.hash(F.col("area_id").cast("bigint")), F.lit(self.area_buckets))
+        return rows.withColumn("area_bucket", bucket) if self.area_buckets > 1 else rows
+
+    def _partitioned(self, facts: DataFrame) -> DataFrame:
+        """Gather partitions into well-sized files. A rebalance splits those too big for a task."""
+        rows = self._with_bucket(facts.selectExpr(*FACTS.columns))
+        return rows.hint("rebalance", *self._partition_columns)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        """The partitions in a folder of facts, as paths such as ``month_id=3/area_bucket=7``."""
+        months = [name for name in subfolders(self.spark, folder) if name.startswith("month_id=")]
+        if self.area_buckets == 1:
+            return months
+        return [f"{m}/{name}" for m in months for name in subfolders(self.spark, f"{folder}/{m}")]
+
     def _follow_fact_rewrites(self, folders: list[str]) -> None:
-        """Point each month at the last of the folders that has it."""
+        """Point each partition at the last of the folders that has it."""
         facts = self.name_of(FACTS.name)
         locations = {
-            f"PARTITION ({month.replace(_NULL_PARTITION, 'null')})": sql_string(f"{folder}/{month}")
+            _partition_clause(partition): sql_string(f"{folder}/{partition}")
             for folder in folders
-            for month in subfolders(self.spark, folder)
+            for partition in self._partitions_in(folder)
         }
         if locations:
             additions = " ".join(f"{spec} LOCATION {path}" for spec, path in locations.items())
@@ -168,6 +245,5 @@ class Mart:
             self.spark.catalog.refreshTable(groups)
 
 
-def _by_month(facts: DataFrame) -> DataFrame:
-    """Gather each month into well-sized files. A rebalance splits months too large for a task."""
-    return facts.hint("rebalance", "month_id")
+def _partition_clause(path: str) -> str:
+    return f"PARTITION ({path.replace(_NULL_PARTITION, 'null').replace('/', ', ')})"

@@ -25,6 +25,10 @@ SCHEMAS = {
         "row_id bigint, batch_id bigint, service string, area_id bigint, staged_at timestamp_ntz,"
         f" year int, month int, group_name string, {RAW_METRICS_SCHEMA}"
     ),
+    "staged_corrections": (
+        "correction_id bigint, row_id bigint, corrected_at timestamp_ntz, metric string,"
+        " value double"
+    ),
     **{table.name: table.schema for table in MART_TABLES},
 }
 

@@ -183,7 +183,7 @@ def matches(pattern, name):
     return len(name) in ends
 
 
-def load_by_pattern(names, stored):
+def load_by_pattern(names, stored, max_length=math.inf):
     """(status, member_name) of each name, looked up in turn among a growing list of members."""
     members, results = list(stored), []
     matching = cache(matches)
@@ -193,7 +193,7 @@ def load_by_pattern(names, stored):
             results.append(("ambiguous", None))
         elif found:
             results.append(("found", found[0]))
-        elif name in members:
+        elif name in members or len(name) > max_length:
             results.append(("refused", None))
         else:
             members.append(name)
@@ -201,6 +201,26 @@ def load_by_pattern(names, stored):
     return results
 
 
+def replay_load(rows, services, groups):
+    """The facts, new services and new groups of loading well-formed rows one by one by pattern."""
+    codes = list(dict.fromkeys((row["batch_id"], row["service"]) for row in rows))
+    found = dict(zip(codes, load_by_pattern([f"%{code}%" for _, code in codes], services, 50)))
+    served = [(row, name) for row in rows if (name := found[row["batch_id"], row["service"]][1])]
+    grouped = load_by_pattern([row["group_name"] for row, _ in served], groups)
+    batches, failed = defaultdict(list), set()
+    for (row, service), (_, group) in zip(served, grouped):
+        try:
+            if group is not None:
+                values = [to_mart_type(row[metric.name], metric) for metric in METRICS]
+                fact = (row["period"], service, group, row["area_id"], *values)
+                batches[row["batch_id"]].append(fact)
+        except OverflowError:
+            failed.add(row["batch_id"])
+    facts = [fact for batch in batches.keys() - failed for fact in batches[batch]]
+    lookups = (found.values(), grouped)
+    return facts, *([name for status, name in made if status == "created"] for made in lookups)
+
+
 def edit_distance(a, b):
     costs = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -192,9 +192,23 @@ def awkward_tables(seed=7):
         "sheets": sheets,
         "sheet_rows": _with_copies(draw, sheet_rows),
         "source_files": _awkward_files(draw),
+        "staged_corrections": _awkward_corrections(draw),
     }
 
 
+def _awkward_corrections(draw):
+    return [
+        {
+            "correction_id": number,
+            "row_id": draw.randint(1, 920),
+            "corrected_at": NOON + timedelta(days=draw.randint(0, 2)),
+            "metric": draw.choice([*METRIC_NAMES, None, "COMPLAINTS", " answered"]),
+            "value": draw.choice(_OVERSIZED if draw.random() < 0.001 else _STAGED_VALUES),
+        }
+        for number in range(15_000)
+    ]
+
+
 def _with_copies(draw, rows):
     delivered = rows + draw.choices(rows, k=len(rows) // 5) + rows[:1] * (len(rows) // 2)
     return draw.sample(delivered, len(delivered))

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from peermart.model import GROUP_HEADER, LABEL_HEADER, METRICS, SERVICE_CODES
-from peermart.plans import dimensions, end_to_end, extract, streams, transform
+from peermart.plans import dimensions, end_to_end, extract, load, streams, transform
 from peermart.plans.shared_sql import SHEET_CELLS, STAGED_ROWS
+from peermart.sources.mart import Mart
 from tests import brute_force
 from tests.support import assert_same_rows, query_duckdb, rows_of
 
@@ -130,6 +131,21 @@ def test_running_patterns_equal_a_row_by_row_loader(spark, data_dir):
     assert_same_rows(dimensions.load_groups_by_running_pattern(spark, data_dir), expected)
 
 
+def test_replayed_load_equals_a_row_by_row_loader(spark, data_dir, tmp_path):
+    in_order = query_duckdb(data_dir, f"WITH {STAGED_ROWS} FROM well_formed ORDER BY arrival")
+    rows = [dict(zip(in_order.columns, row)) for row in in_order.fetchall()]
+    stored = [
+        [name for _, name in query_duckdb(data_dir, f"FROM {table}").fetchall()]
+        for table in ("dim_service", "dim_group")
+    ]
+    facts, *created = brute_force.replay_load(rows, *stored)
+    assert_same_rows(load.replay_original_load(spark, data_dir, str(tmp_path / "mart")), facts)
+    star = Mart(spark, str(tmp_path / "mart")).star()
+    for members, old, new in zip((star.services, star.groups), stored, created):
+        assert sorted(name for _, name in members.collect()) == sorted(old + new)
+    assert star.facts.count() == star.facts.select("fact_id").distinct().count()
+
+
 def test_similar_names_equal_a_comparison_of_all_pairs(spark, data_dir):
     expected = brute_force.similar_pairs(query_duckdb(data_dir, "FROM dim_group").fetchall())
     assert_same_rows(dimensions.similar_group_names(spark, data_dir), expected)

@@ -1,6 +1,7 @@
 """Landing files and reading them back, large ones in parts. The damaged files are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from peermart.operators import reshape
 from peermart.plans import end_to_end
@@ -41,7 +42,7 @@ def test_csv_files_read_in_parts_equal_those_read_whole(spark, tmp_path, monkeyp
     files = delivered(spark, *(("large.csv", content) for content in contents))
     landing = Landing(spark, str(tmp_path))
     landing.land(files)
-    monkeypatch.setattr(landing_module, "BYTES_PER_TASK", part_bytes)
+    monkeypatch.setattr(landing_module, "PART_BYTES", part_bytes)
     in_parts, whole = landing.decode(landing.manifest()), decode_files(files)
     assert in_parts.where("file_id = 1").count() > 5
     verdict = ("file_id", "problem")
@@ -52,5 +53,13 @@ def test_csv_files_read_in_parts_equal_those_read_whole(spark, tmp_path, monkeyp
 
 def test_the_main_job_loads_the_same_facts_from_parts(spark, tmp_path, monkeypatch):
     data_dir = samples.write_tables(tmp_path, **samples.awkward_tables())
-    monkeypatch.setattr(landing_module, "BYTES_PER_TASK", 200)
+    monkeypatch.setattr(landing_module, "PART_BYTES", 200)
     assert_same_rows(end_to_end.run_etl(spark, data_dir), brute_force.load_files(data_dir)[0])
+
+
+def test_files_are_dealt_to_tasks_by_their_bytes(spark):
+    limit = landing_module.BYTES_PER_TASK
+    files = spark.range(6000).withColumn("size", F.expr(f"if(id % 10 = 0, {limit // 2}, 1000)"))
+    dealt = landing_module._deal(files, F.col("size"), files.agg(F.sum("size")).first()[0])
+    shares = [size for _, size in dealt.groupBy(F.spark_partition_id()).sum("size").collect()]
+    assert len(shares) > 280 and sorted(shares)[-20] <= 1.5 * limit and max(shares) <= 3 * limit

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peermart.model import FACTS, GROUPS, MART_TABLES, METRIC_NAMES, MONTHS, SERVICES
 from peermart.operators import constraints, members, merging, repairs, staging, trends
+from peermart.operators.holding import HeldBatches
 from peermart.operators.loading import prepare_staged_load
 from peermart.operators.star import named_facts
 from peermart.operators.summaries import MonthlyMeans
@@ -17,6 +18,8 @@ from peermart.sources.tables import SCHEMAS, read_star
 from tests import samples
 from tests.support import assert_same_rows, files_under, rows_of
 
+MODES = [merging.append, merging.append_new_grains, merging.upsert, merging.replace_slices]
+
 LATER = samples.NOON + timedelta(days=1)
 
 # January restates OX, which is stored twice, withdraws TUV and brings a new group. April is new.
@@ -132,7 +135,7 @@ def test_group_names_are_patterns_only_on_request(mart, wildcards, loaded):
 
 def test_empty_input_writes_nothing(mart):
     before = files_under(mart.location)
-    for mode in (merging.append, merging.append_new_grains, merging.upsert, merging.replace_slices):
+    for mode in MODES:
         mode(mart, prepare(mart, []))
     assert files_under(mart.location) == before
 
@@ -167,10 +170,74 @@ def test_a_rewrite_that_stops_leaves_the_old_facts(mart):
     before = contents(mart)
     failing = F.when(F.col("fact_id") == 4, F.raise_error("lost")).otherwise(F.col("area_id"))
     with pytest.raises(PySparkException):
-        mart.replace_months(mart.read(FACTS).withColumn("area_id", failing))
+        mart.replace_partitions(mart.read(FACTS).withColumn("area_id", failing))
     assert contents(mart) == contents(reopened(mart)) == before
 
 
+@pytest.mark.parametrize("mode", MODES)
+def test_new_members_do_not_adopt_facts_with_unknown_ids(spark, mart, mode):
+    ids = [(10, 3, 2, 4), (11, 2**63 - 1, 2**63 - 1, 2**63 - 1)]
+    orphans = spark.createDataFrame([(*row, 1, *[None] * 12) for row in ids], FACTS.schema)
+    mart.append(FACTS, orphans)
+    mode(mart, prepare(mart, [{"month": 5, "service": "SCM", "group_name": "Novo"}]))
+    assert_same_rows(mart.read(FACTS).where("fact_id IN (10, 11)"), orphans)
+    for table in (MONTHS, SERVICES, GROUPS):
+        assert mart.read(table).join(orphans, table.id_column).isEmpty()
+    assert named_facts(mart.star(), after_fact_id=5).count() == 1
+
+
+@pytest.mark.parametrize("mode", [merging.append_new_grains, merging.upsert])
+def test_a_failed_batch_stays_failed_until_its_rows_change(mart, mode):
+    sound = {"service": "SRQ", "group_name": "OX", "complaints": 1.0}
+    too_big = {"service": "SR", "group_name": "OX", "complaints": 1e15}
+    for _ in range(2):
+        mode(mart, prepare(mart, [too_big, sound]))
+        assert mart.read(FACTS).count() == 5
+    assert mart.log("held_rows").read("row_id bigint").count() == 2
+    mode(mart, prepare(mart, [too_big | {"complaints": 2.0}, sound]))
+    assert rows_of(named_facts(mart.star(), after_fact_id=5).select("service")) == [("SRQ",)]
+    assert rows_of(HeldBatches(mart).rows().select("service")) == [("SR",)]
+
+
+@pytest.mark.parametrize("stored_facts", ["false", "fact_id % 2 = 0"])
+def test_a_retry_that_stops_is_finished_by_the_next(spark, mart, monkeypatch, stored_facts):
+    rows = [{"group_name": name, "complaints": 1e15} for name in ("Novo", "OX", "X" * 101)]
+    merging.append(mart, prepare(mart, [*rows, rows[0] | {"batch_id": 2}]))
+    fixes = [(1, 1, LATER, 7.0), (2, 1, samples.NOON, 8.0), (3, 2, LATER, None)]
+    fixes.append((4, 4, LATER, 1e16))
+    corrections = spark.createDataFrame(
+        [(*fix[:3], "complaints", fix[3]) for fix in fixes], SCHEMAS["staged_corrections"]
+    )
+
+    def append_then_stop(table, facts):
+        Mart.append(mart, table, facts.where(stored_facts))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(mart, "append", append_then_stop)
+        HeldBatches(mart).retry(corrections)
+    HeldBatches(mart).retry(corrections)
+    appended = named_facts(mart.star(), after_fact_id=5).select("group_name", "complaints")
+    assert_same_rows(appended, [("Novo", Decimal(7)), ("OX", None)])
+    assert rows_of(HeldBatches(mart).rows().select("row_id")) == [(4,)]
+
+
+@pytest.mark.parametrize("mode", [merging.upsert, merging.replace_slices])
+def test_restating_an_area_leaves_the_months_other_buckets_alone(mart, mode):
+    areas = mart.read(FACTS).withColumn("area_id", F.explode(F.lit([1, 2, 3, 4, 5, 6])))
+    facts = areas.withColumn("fact_id", F.expr("fact_id * 10 + area_id"))
+    plain, bucketed = (Mart.copy_of(mart.star()._replace(facts=facts), None, n) for n in (1, 4))
+    before = set(bucketed.read(FACTS).inputFiles())
+    for copy in (plain, bucketed):
+        mode(copy, prepare(copy, RESTATEMENT[:1]))
+    (replaced,) = before - set(bucketed.read(FACTS).inputFiles())
+    assert sum("month_id=1/" in path for path in before) > 1
+    for view in (bucketed, reopened(bucketed)):
+        assert_same_rows(view.read(FACTS), plain.read(FACTS))
+    (superseded,) = bucketed.superseded_folders()
+    assert superseded.removeprefix("file:") + "/" in replaced
+
+
 def test_merging_groups_moves_facts_without_a_month_too(mart):
     repairs.merge_groups(mart)
     for merged in (mart, reopened(mart)):

@@ -8,9 +8,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from peermart.operators import medians, ordering, patterns, similarity
+from peermart.operators import medians, members, ordering, patterns, similarity
 from peermart.operators.components import connected_components
-from peermart.operators.joins import lookup_join
+from peermart.operators.joins import Skew, lookup_join
 from peermart.operators.ordering import GroupOrder, earliest, latest, number_rows
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of
@@ -44,6 +44,32 @@ def test_salted_lookup_spreads_a_hot_key(spark, as_if_large):
     assert len({row.task for row in tasks if row.key is None}) >= 4
 
 
+def test_keys_are_salted_by_their_counts_and_unique_ones_never(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 500 = 1 THEN -2 ELSE id END AS key"
+    rows = spark.range(0, 1_000_000, 1, 8).selectExpr(key)
+    salted = rows.withColumn("ways", Skew(rows, ["key"]).ways).where("ways > 1")
+    assert dict(salted.coalesce(1).distinct().collect()) == {-1: 2000, -2: 32}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_key_types_must_agree_at_any_size(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    with pytest.raises(TypeError):
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
+@pytest.mark.parametrize("inline", [0, 32])
+def test_service_codes_find_the_names_that_contain_them(spark, monkeypatch, inline):
+    monkeypatch.setattr(members, "INLINE_SERVICES", inline)
+    names = ["Celular (SMP)", "it's \\ ${smp} smp", "x" * 600 + "TV"]
+    services = spark.createDataFrame(list(enumerate(names)), "service_id bigint, service string")
+    expected = [("smp", 2, 0), ("'s \\ ${", 1, 1), ("xtv", 1, 2), ("", 3, 0)]
+    expected += [("%", 0, None), (None, 0, None)]
+    codes = spark.createDataFrame([row[:1] for row in expected], "service_key string")
+    assert_same_rows(members.with_service_matches(codes, services), expected)
+
+
 def test_latest_and_earliest_take_whole_rows(spark):
     rows = [("a", 1, 2, "x"), ("a", 2, 1, None), ("a", 2, 0, "y"), (None, 1, 1, "z")]
     rows = spark.createDataFrame(rows, "key string, day int, id int, `odd.name` string")
@@ -111,6 +137,25 @@ def test_near_names_lose_no_pair_when_blocks_are_cut_again(spark, monkeypatch, c
     assert_same_rows(found, brute_force.similar_pairs(enumerate(names), limit))
 
 
+def test_numbered_names_are_not_compared_all_with_all(spark):
+    names = spark.range(10_000).selectExpr("format_string('grupo regional %04d', id) AS name")
+    near_pairs, all_pairs = 2_800_000, 10_000**2 / 2
+    assert near_pairs < similarity.candidate_pairs(names, 2).count() < all_pairs / 4
+
+
+@pytest.mark.parametrize("gap", ["_", "%"])
+def test_patterns_of_single_letters_are_tested_against_few_names(spark, gap):
+    draw = random.Random(7)
+    alphabet = "abcdef" if gap == "_" else "abcdefghijklmnopqrstuvwxyz"
+    names = ["".join(draw.choices(alphabet, k=13)) for _ in range(8000)]
+    lookups = {gap + gap.join(name[1::2]) + gap for name in names[:1000]}
+    candidates = patterns.candidate_matches(
+        spark.createDataFrame([(lookup,) for lookup in lookups], "pattern string"),
+        spark.createDataFrame([(name,) for name in names], "name string"),
+    )
+    assert 1000 <= candidates.count() < len(names) * len(lookups) / 20
+
+
 def test_patterns_match_like_a_scan_of_all_members(spark, as_if_large):
     draw = random.Random(5)
     names = random_texts(draw, "aAb^$.%_\\\n😀", 5, 200) + random_texts(draw, "ab", 30, 100)
