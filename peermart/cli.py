@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from peermart.etl import load_folder
 from peermart.model import METRIC_NAMES, PEERS, REPORT_METRIC, STANDARD_LAYOUT, Layout
 from peermart.operators import constraints, merging, staging, trends
+from peermart.operators.holding import HeldBatches
 from peermart.operators.loading import prepare_staged_load
+from peermart.operators.replay import prepare_replayed_load
 from peermart.scratch import discarding_intermediates
 from peermart.session import build_session
 from peermart.sources import wide_csv
-from peermart.sources.database import Database, export_star
+from peermart.sources.database import Database, append_staged, export_star
+from peermart.sources.folders import NumberedOutputs
 from peermart.sources.mart import Mart
 from peermart.sources.tables import SCHEMAS, standard_labels
 
@@ -38,6 +41,7 @@ def load_files(spark: SparkSession, options: argparse.Namespace) -> None:
         options.mart,
         namespace=options.namespace,
         peers=options.peers,
+        area_buckets=options.area_buckets,
         layout=Layout(options.group_header, options.label_header, options.preamble_rows),
         file_order=("landed_at", "path"),
         wildcards=options.wildcards,
@@ -47,13 +51,25 @@ def load_files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load_staged(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a Parquet table of staged rows, creating the mart where absent."""
-    mart = Mart(spark, options.mart, options.namespace).declare(peers=options.peers)
-    staged = spark.read.schema(SCHEMAS["staged_metrics"]).parquet(options.source)
-    load = prepare_staged_load(staged, mart.star(), wildcards=options.wildcards)
+    mart = Mart(spark, options.mart, options.namespace)
+    mart.declare(peers=options.peers, area_buckets=options.area_buckets)
+    HeldBatches(mart).finish_release()
+    staged = _source(spark, options, "staged_metrics")
+    if options.running_patterns:
+        load = prepare_replayed_load(staged, mart.star())
+    else:
+        load = prepare_staged_load(staged, mart.star(), wildcards=options.wildcards)
     _LOAD_MODES[options.mode](mart, load)
     _show_statuses(staging.batch_outcomes(load.rows), "batches")
 
 
+def retry_held(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a Parquet table of corrections to the held batches, and load those that then fit."""
+    held = HeldBatches(_open(spark, options))
+    held.retry(_source(spark, options, "staged_corrections"))
+    print(f"Batches still held: {held.rows().select('batch_id').distinct().count()}")
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print each month's mean change in a metric, and the gap of each peer."""
     star = _open(spark, options).star()
@@ -76,10 +92,26 @@ def publish_sheets(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def publish_database(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the mart into an empty relational database."""
-    database = Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE, ""))
-    mart = _open(spark, options)
-    mart.log("unexported_facts").write(export_star(mart.star(), database))
+    """Copy the mart into an empty relational database, with its rules and the report view."""
+    database, mart = _database(options), _open(spark, options)
+    mart.log("unexported_facts").write(export_star(mart.star(), database, options.peers))
+
+
+def load_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a Parquet table of staged rows into the mart in a relational database."""
+    load = append_staged(_source(spark, options, "staged_metrics"), _database(options))
+    for name, rows in {"skipped_rows": load.skipped_rows, "held_rows": load.held_rows}.items():
+        NumberedOutputs(spark, f"{options.logs}/{name}").write(rows)
+    _show_statuses(staging.batch_outcomes(load.rows), "batches")
+
+
+def _source(spark: SparkSession, options: argparse.Namespace, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(options.source)
+
+
+def _database(options: argparse.Namespace) -> Database:
+    password = os.environ.get(PASSWORD_VARIABLE, "")
+    return Database(options.url, options.user, password, options.connections)
 
 
 def _open(spark: SparkSession, options: argparse.Namespace) -> Mart:
@@ -104,26 +136,37 @@ def _parser() -> argparse.ArgumentParser:
     def add(action, *required: str, with_peers: bool = False) -> argparse.ArgumentParser:
         command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__)
         command.set_defaults(action=action)
-        for option in ("--mart", *required):
+        for option in required:
             command.add_argument(option, required=True, type=_filled)
-        command.add_argument("--namespace", type=_filled, help="the mart's name in the catalog")
+        if "--mart" in required:
+            command.add_argument("--namespace", type=_filled, help="the mart's name in the catalog")
         if with_peers:
             command.add_argument("--peers", nargs="+", default=PEERS, help="the report's columns")
         return command
 
-    files = add(load_files, "--source", with_peers=True)
+    files = add(load_files, "--mart", "--source", with_peers=True)
     files.add_argument("--group-header", default=STANDARD_LAYOUT.group_header)
     files.add_argument("--label-header", default=STANDARD_LAYOUT.label_header)
     files.add_argument("--preamble-rows", type=int, default=STANDARD_LAYOUT.preamble_rows)
-    staged = add(load_staged, "--source", with_peers=True)
+    staged = add(load_staged, "--mart", "--source", with_peers=True)
     staged.add_argument("--mode", choices=_LOAD_MODES, default="append")
+    staged.add_argument(
+        "--running-patterns", action="store_true", help="look names up as a row-by-row loader would"
+    )
     for loading in (files, staged):
+        loading.add_argument("--area-buckets", type=int, help="partitions per month of a new mart")
         loading.add_argument("--wildcards", action="store_true", help="group names are patterns")
-    printed = add(report, with_peers=True)
+    add(retry_held, "--mart", "--source")
+    printed = add(report, "--mart", with_peers=True)
     printed.add_argument("--metric", choices=METRIC_NAMES, default=REPORT_METRIC)
-    add(check)
-    add(publish_sheets, "--target")
-    add(publish_database, "--url", "--user").epilog = f"The password is in ${PASSWORD_VARIABLE}."
+    add(check, "--mart")
+    add(publish_sheets, "--mart", "--target")
+    for delivery in (
+        add(publish_database, "--mart", "--url", "--user", with_peers=True),
+        add(load_database, "--source", "--logs", "--url", "--user"),
+    ):
+        delivery.add_argument("--connections", type=int, default=Database.connections)
+        delivery.epilog = f"The password is in ${PASSWORD_VARIABLE}."
     return parser
 
 

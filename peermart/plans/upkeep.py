@@ -5,20 +5,16 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from peermart.model import MART_TABLES, Star, Table
+from peermart.model import MART_TABLES, Table
 from peermart.operators import constraints, repairs
-from peermart.operators.star import flat_facts, with_month
-from peermart.scratch import materialize, output_folder
+from peermart.operators.star import flat_facts
+from peermart.scratch import output_folder
 from peermart.sources import wide_csv
-from peermart.sources.database import Database, embedded_database, export_star
 from peermart.sources.folders import write_table
 from peermart.sources.mart import Mart
 from peermart.sources.tables import read_star, read_table
 
-DATABASE_SETTINGS = tuple(f"spark.peermart.database.{key}" for key in ("url", "user", "password"))
-
 
 def create_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Declare a mart, fill it and declare it again; return each column's type and row counts."""
@@ -70,37 +66,3 @@ def export_wide_sheets(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output, "sheets")
     wide_csv.write_sheets(read_star(spark, data_dir), labels, folder)
     return wide_csv.read_written_sheets(spark, folder)
-
-
-def export_mart_to_database(
-    spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
-) -> DataFrame:
-    """Copy the mart into an empty database, and total what it then holds per service and group.
-
-    The database is the one given, else the one in the session's settings, else an embedded one.
-    Facts that break a foreign key go to ``output``.
-    """
-    mart, left_out = read_star(spark, data_dir), output_folder(spark, output, "unexported-facts")
-    settings = [spark.conf.get(key, None) for key in DATABASE_SETTINGS]
-    if database or any(value is not None for value in settings):
-        return _export(mart, database or Database(*settings), left_out)
-    with embedded_database(spark) as embedded:
-        return materialize(_export(mart, embedded, left_out), "exported-totals")
-
-
-def _export(mart: Star, database: Database, left_out_folder: str) -> DataFrame:
-    export_star(mart, database).write.parquet(left_out_folder)
-    star = database.star(mart.facts.sparkSession)
-    totals = (
-        with_month(star.facts, star.months)
-        .groupBy("service_id", "group_id")
-        .agg(
-            F.count("*").alias("facts"),
-            F.max("period").alias("last_period"),
-            F.sum("answered_5d_rate").cast("decimal(38,4)").alias("rate_sum"),
-        )
-    )
-    named = totals.join(star.groups, "group_id").join(star.services, "service_id")
-    return named.select(
-        "service_id", "group_id", "service", "group_name", "facts", "last_period", "rate_sum"
-    )

@@ -90,11 +90,3 @@ FROM cells JOIN metric_labels USING (metric)
 WHERE cell IS NOT NULL
 GROUP BY ALL
 """
-
-EXPORT_MART_TO_DATABASE = f"""
-WITH {NAMED_FACTS}
-SELECT service_id, group_id, service, group_name, count(*) AS facts, max(period) AS last_period,
-    sum(answered_5d_rate) AS rate_sum
-FROM named JOIN dim_service USING (service_id)
-GROUP BY ALL
-"""

@@ -3,30 +3,27 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from peermart.model import DIMENSIONS, FACTS, MART_TABLES, METRIC_NAMES, Star, Table
+from peermart.model import DIMENSIONS, FACTS, MART_TABLES, PEERS, REPORT_METRIC, Star, Table
+from peermart.operators.loading import Load, prepare_staged_load
 from peermart.operators.star import with_known_members, with_members
-from peermart.scratch import scratch_folder
+from peermart.scratch import (
+    discarding_intermediates,
+    materialize,
+    materialize_counting,
+    scratch_folder,
+)
 from peermart.session import is_local, require_settings
+from peermart.sources.dialects import Derby, Dialect
 from peermart.sources.folders import qualified
 
-
-class _Dialect(NamedTuple):
-    text_type: str
-    rename: str
-
-
-_STANDARD = _Dialect("TEXT", "ALTER TABLE {} RENAME TO {}")
-
-# Derby has no unbounded text type that can be compared.
-_DERBY = _Dialect("VARCHAR(32672)", "RENAME TABLE {} TO {}")
+_SETTINGS = "spark.peermart.database"
 _DERBY_SHUT_DOWN = "08006"
 
 # No log file in the working folder, no waiting for the disk, and room to sort without spilling.
@@ -40,7 +37,10 @@ _DERBY_SETTINGS = {
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. The database's JDBC jar must be on Spark's class path."""
+    """Connection settings. The database's JDBC jar must be on Spark's class path.
+
+    At most ``connections`` tasks talk to the database at once.
+    """
 
     url: str
     user: str
@@ -49,6 +49,26 @@ class Database:
 
     def __post_init__(self) -> None:
         require_settings(url=self.url, user=self.user, password=self.password)
+        if self.connections < 1:
+            raise ValueError("connections must be at least 1")
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Database | None:
+        """The database that ``spark.peermart.database.<field>`` describe, if any of them is set."""
+        login = [spark.conf.get(f"{_SETTINGS}.{key}", None) for key in ("url", "user", "password")]
+        if all(value is None for value in login):
+            return None
+        return cls(*login, int(spark.conf.get(f"{_SETTINGS}.connections", str(cls.connections))))
+
+    @property
+    def dialect(self) -> Dialect:
+        return Derby() if self.url.startswith("jdbc:derby:") else Dialect()
+
+    def table_names(self, spark: SparkSession) -> set[str]:
+        """The tables and views of the user's schema, in lower case."""
+        with closing(_connect(spark, self.url, self.user, self.password)) as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            return {found.getString("TABLE_NAME").lower() for _ in iter(found.next, False)}
 
     def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
         """Run statements as one transaction."""
@@ -67,15 +87,20 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(), dbtable=table_name)
         writer.options(numPartitions=self.connections, batchsize=10_000).mode("append").save()
 
-    def first_row(self, spark: SparkSession, query: str) -> Row:
-        return spark.read.format("jdbc").load(**self._options(), query=query).first()
+    def query(self, spark: SparkSession, query: str) -> DataFrame:
+        """A small result that the database works out, fetched over one connection."""
+        return spark.read.format("jdbc").load(**self._options(), query=query)
 
-    def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """A mart table, fetched in ranges of its primary key over several connections."""
+    def id_range(self, spark: SparkSession, table: Table) -> Row:
+        """The lowest and highest id of a mart table; nulls if it is empty."""
         key = f'"{table.id_column}"'
         bounds = f'SELECT MIN({key}) AS "low", MAX({key}) AS "high" FROM {table.name}'
-        low, high = self.first_row(spark, bounds)
-        return spark.read.format("jdbc").load(
+        return self.query(spark, bounds).first()
+
+    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        """A mart table, fetched in ranges of its primary key over several connections."""
+        low, high = self.id_range(spark, table)
+        rows = spark.read.format("jdbc").load(
             **self._options(),
             dbtable=table.name,
             partitionColumn=table.id_column,
@@ -84,6 +109,7 @@ class Database:
             numPartitions=self.connections,
             fetchsize=10_000,
         )
+        return rows.select(*table.columns)
 
     def star(self, spark: SparkSession) -> Star:
         return Star(*(self.read(spark, table) for table in MART_TABLES))
@@ -118,69 +144,93 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
-def export_star(star: Star, database: Database) -> DataFrame:
+def declare(
+    spark: SparkSession,
+    database: Database,
+    metric: str = REPORT_METRIC,
+    peers: Sequence[str] = PEERS,
+) -> None:
+    """Create the mart's tables where absent, comment them, and replace the report view."""
+    dialect, existing = database.dialect, database.table_names(spark)
+    absent = [table for table in MART_TABLES if table.name not in existing]
+    tables = [dialect.create(table, table.name, dialect.rules(table)) for table in absent]
+    database.execute(spark, [*tables, *dialect.comments(), *dialect.views(metric, peers, existing)])
+
+
+def export_star(star: Star, database: Database, peers: Sequence[str] = PEERS) -> DataFrame:
     """Copy a mart into an empty database. Returns the facts left out for breaking a foreign key.
 
-    Tasks fill draft tables, dimensions first. One transaction then gives the drafts their names
-    and keys, so readers see the whole mart or none of it, and each index is built in one go.
+    Tasks fill draft tables, and one transaction publishes them, so readers see the whole mart or
+    none of it. Where nothing is declared yet, the drafts become the tables and get their rules,
+    comments and view then, which builds each index in one go.
     """
-    spark = star.facts.sparkSession
-    sound = star._replace(facts=with_known_members(star.facts, star))
-    drafts = _Drafts(spark, database)
-    try:
-        drafts.publish({table: drafts.fill(table, sound.rows(table)) for table in MART_TABLES})
-    finally:
-        drafts.drop_unpublished()
+    spark, dialect = star.facts.sparkSession, database.dialect
+    existing = database.table_names(spark)
+    declared = [table for table in MART_TABLES if table.name in existing]
+    if any(database.id_range(spark, table).high is not None for table in declared):
+        raise ValueError("A mart already exists in the database. Append to it instead.")
+    sound = dict(zip(MART_TABLES, star._replace(facts=with_known_members(star.facts, star))))
+    if declared:
+        _insert(spark, database, sound)
+    else:
+        with _drafts(spark, database, sound) as drafts:
+            renames = [dialect.rename(draft, table.name) for table, draft in drafts.items()]
+            rules = [f"ALTER TABLE {t.name} ADD {r}" for t in drafts for r in dialect.rules(t)]
+            views = dialect.views(REPORT_METRIC, peers, existing)
+            database.execute(spark, [*renames, *rules, *dialect.comments(), *views])
     unmatched = "period IS NULL OR service IS NULL OR group_name IS NULL"
     return with_members(star.facts, star, "left").where(unmatched).select(*FACTS.columns)
 
 
-class _Drafts:
-    """The tables that one export creates, until they are published under the mart's names."""
+def append_staged(staged: DataFrame, database: Database) -> Load:
+    """Load staged rows into the mart in a database, adding members and facts in one transaction.
 
-    def __init__(self, spark: SparkSession, database: Database):
-        self._spark = spark
-        self._database = database
-        self._dialect = _DERBY if database.url.startswith("jdbc:derby:") else _STANDARD
-        self._names: set[str] = set()
+    The returned load has the rows that were skipped or held back. Stored facts are not fetched: the
+    database's keys rule out any that refer to an unknown member.
+    """
+    spark = staged.sparkSession
+    dimensions = [materialize(database.read(spark, table), table.name) for table in DIMENSIONS]
+    stored = Star(*dimensions, spark.createDataFrame([], FACTS.schema))
+    last_fact_id = database.id_range(spark, FACTS).high or 0
+    load = prepare_staged_load(staged, stored, last_fact_id=last_fact_id)
+    _insert(spark, database, load.members | ({FACTS: load.facts} if load.has_facts else {}))
+    return load
 
-    def fill(self, table: Table, rows: DataFrame) -> str:
-        """The name of a draft that holds each of the rows once.
 
-        A task that is lost after its commit writes its rows again, which the row count reveals.
-        """
-        name = self._create(table)
-        self._database.append(rows, name)
-        (written,) = self._database.first_row(self._spark, f'SELECT COUNT(*) AS "n" FROM {name}')
-        if written == rows.count():
-            return name
-        cleaned = self._create(table)
-        self._execute([f"INSERT INTO {cleaned} SELECT DISTINCT * FROM {name}"])
-        return cleaned
+def _insert(spark: SparkSession, database: Database, rows: Mapping[Table, DataFrame]) -> None:
+    with _drafts(spark, database, rows) as drafts:
+        in_order = [table for table in MART_TABLES if table in drafts]
+        database.execute(spark, [database.dialect.insert(t, drafts[t]) for t in in_order])
 
-    def publish(self, drafts: Mapping[Table, str]) -> None:
-        renames = [self._dialect.rename.format(draft, t.name) for t, draft in drafts.items()]
-        primary_keys = [f'ALTER TABLE {t.name} ADD PRIMARY KEY ("{t.id_column}")' for t in drafts]
-        foreign_keys = [
-            f'ALTER TABLE {FACTS.name} ADD FOREIGN KEY ("{t.id_column}") REFERENCES {t.name}'
-            for t in DIMENSIONS
-        ]
-        self._execute([*renames, *primary_keys, *foreign_keys])
-        self._names -= set(drafts.values())
 
-    def drop_unpublished(self) -> None:
-        self._execute([f"DROP TABLE {name}" for name in self._names])
+@contextmanager
+def _drafts(
+    spark: SparkSession, database: Database, rows: Mapping[Table, DataFrame]
+) -> Iterator[dict[Table, str]]:
+    """The names of new tables that hold each of the rows once. Any left at the end are dropped."""
+    created = set()
 
-    def _create(self, table: Table) -> str:
+    def create(table: Table) -> str:
         name = f"{table.name}_draft_{uuid.uuid4().hex[:8]}"
-        columns = [
-            f'"{column}" {self._dialect.text_type if sql_type == "string" else sql_type.upper()}'
-            + ("" if column in METRIC_NAMES else " NOT NULL")
-            for column, sql_type in table.types.items()
-        ]
-        self._execute([f"CREATE TABLE {name} ({', '.join(columns)})"])
-        self._names.add(name)
+        database.execute(spark, [database.dialect.create(table, name)])
+        created.add(name)
         return name
 
-    def _execute(self, statements: Iterable[str]) -> None:
-        self._database.execute(self._spark, statements)
+    def fill(table: Table) -> str:
+        name = create(table)
+        with discarding_intermediates(spark):
+            # All tasks work the rows out; only sending them is limited to the connections.
+            ready, count = materialize_counting(rows[table].select(*table.columns), "outgoing")
+            database.append(ready, name)
+        # A task that is lost after its commit writes its rows again, which the count reveals.
+        if database.query(spark, f'SELECT COUNT(*) AS "n" FROM {name}').first().n == count:
+            return name
+        cleaned = create(table)
+        database.execute(spark, [f"INSERT INTO {cleaned} SELECT DISTINCT * FROM {name}"])
+        return cleaned
+
+    try:
+        yield {table: fill(table) for table in rows}
+    finally:
+        left = created & database.table_names(spark)
+        database.execute(spark, [f"DROP TABLE {name}" for name in sorted(left)])

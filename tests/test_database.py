@@ -1,13 +1,23 @@
 """Exporting to a relational database, here one inside the test's own process."""
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from peermart.model import FACTS
-from peermart.sources.database import Database, embedded_database, export_star
-from peermart.sources.tables import read_star
+from peermart import cli
+from peermart.model import FACTS, MART_TABLES, METRICS, PEERS, REPORT_METRIC, REPORT_VIEW
+from peermart.plans import delivery_sql
+from peermart.sources.database import (
+    Database,
+    append_staged,
+    declare,
+    embedded_database,
+    export_star,
+)
+from peermart.sources.dialects import Derby, Dialect
+from peermart.sources.tables import SCHEMAS, read_star, table_path
 from tests import samples
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, query_duckdb
 
 
 @pytest.fixture
@@ -60,6 +70,65 @@ def test_the_database_enforces_the_keys(spark, star, database, ids):
 
 def test_a_database_that_is_not_empty_is_left_as_it_is(spark, star, database):
     export_star(star, database)
-    with pytest.raises(Py4JJavaError, match="already exists"):
+    with pytest.raises(ValueError, match="already exists"):
         export_star(star, database)
     assert database.read(spark, FACTS).count() == 2
+
+
+@pytest.mark.parametrize("declared_first", [False, True])
+def test_periods_and_service_names_are_unique(spark, star, database, declared_first):
+    if declared_first:
+        declare(spark, database)
+    export_star(star, database)
+    assert database.table_names(spark) == {REPORT_VIEW, *(table.name for table in MART_TABLES)}
+    service = 'INSERT INTO dim_service ("service_id", "service") VALUES '
+    group = "INSERT INTO dim_group VALUES (7, 'Conexão')"
+    database.execute(spark, [service + "(2, 'SMP ')", group])
+    month = "INSERT INTO dim_month VALUES (2, 2019, 1, '2019-01-01')"
+    for repeated in (service + "(3, 'SMP')", month):
+        with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+            database.execute(spark, [repeated])
+
+
+def test_a_later_load_adds_members_and_facts_together_or_not_at_all(
+    spark, star, database, monkeypatch, tmp_path
+):
+    export_star(star, database)
+    rows = samples.staged_rows({"group_name": "Novo", "month": 2}, {"group_name": "CONEXÃO"})
+    insert = Derby.insert
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(Derby, "insert", lambda *call: "FAIL" if call[1] is FACTS else insert(*call))
+        append_staged(spark.createDataFrame(rows, SCHEMAS["staged_metrics"]), database)
+    assert [table.count() for table in database.star(spark)] == [1, 1, 3, 2]
+
+    monkeypatch.setenv(cli.PASSWORD_VARIABLE, database.password)
+    tables = samples.write_tables(tmp_path / "in", staged_metrics=rows)
+    staged = table_path(tables, "staged_metrics")
+    login = ["--url", database.url, "--user", database.user, "--connections", "2"]
+    assert cli.main(["load-database", *login, "--source", staged, "--logs", str(tmp_path)]) == 0
+    assert [table.count() for table in database.star(spark)] == [2, 1, 4, 4]
+    assert len(database.table_names(spark)) == 5
+
+
+def test_connections_come_from_the_session(spark, configure):
+    assert Database.of_session(spark) is None
+    # Made-up settings; nothing connects with them.
+    settings = {"url": "jdbc:none", "user": "someone", "password": "none", "connections": "40"}
+    configure({f"spark.peermart.database.{key}": value for key, value in settings.items()})
+    assert Database.of_session(spark).connections == 40
+
+
+def test_the_standard_dialect_declares_rules_comments_and_the_report(data_dir):
+    dialect, connection = Dialect(), duckdb.connect()
+    known = " AND ".join(f"{t.id_column} IN (SELECT #1 FROM {t.name})" for t in MART_TABLES[:3])
+    for table in MART_TABLES:
+        connection.execute(dialect.create(table, table.name, dialect.rules(table)))
+        source = f"'{table_path(data_dir, table.name)}' WHERE {known if table is FACTS else True}"
+        connection.execute(dialect.insert(table, source))
+    for statement in dialect.comments() + dialect.views(REPORT_METRIC, PEERS, []) * 2:
+        connection.execute(statement)
+    expected = query_duckdb(data_dir, delivery_sql.PUBLISH_REPORT_IN_DATABASE).fetchall()
+    assert_same_rows(connection.sql(f"FROM {REPORT_VIEW}").fetchall(), expected)
+    for subject, count in (("duckdb_tables", len(MART_TABLES)), ("duckdb_columns", len(METRICS))):
+        assert connection.sql(f"SELECT count(comment) FROM {subject}").fetchall() == [(count,)]
+    assert dialect.rules(MART_TABLES[1]) == ['PRIMARY KEY ("service_id")', 'UNIQUE ("service")']

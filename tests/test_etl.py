@@ -5,11 +5,14 @@ import os
 import pytest
 
 from peermart import cli
-from peermart.etl import load_folder
+from peermart.etl import FileLoader, load_folder
 from peermart.model import FACTS, GROUP_HEADER, GROUPS, LABEL_HEADER
+from peermart.plans import end_to_end
+from peermart.sources.landing import Landing
 from peermart.sources.mart import Mart
+from peermart.sources.tables import SCHEMAS
 from tests import samples
-from tests.support import files_under, rows_of
+from tests.support import assert_same_rows, files_under, rows_of
 
 
 @pytest.fixture
@@ -56,6 +59,48 @@ def test_each_run_loads_only_the_new_files(spark, source, tmp_path):
     assert loader.mart.read(FACTS).select("fact_id").distinct().count() == 9
 
 
+def test_empty_damaged_and_later_files_all_get_an_outcome(spark, tmp_path):
+    source, sheet = tmp_path / "source", samples.csv_file(samples.SHEET)
+    delivered = samples.file_rows(("SMP", "landed.csv", sheet))
+    Landing(spark, str(source)).land(spark.createDataFrame(delivered, SCHEMAS["source_files"]))
+    (source / "files" / "_deep").mkdir(parents=True)
+    (source / "files" / "_deep" / "SCM later.csv").write_bytes(sheet)
+    (source / "SMP.ods").touch()
+    (source / "SMP.csv").touch()
+    # A made-up workbook of a few hundred bytes that claims a million million cells.
+    endless = samples.workbook_of(samples.row_xml(samples.cell_xml("x", 10**12)))
+    (source / "STFC.ods").write_bytes(endless)
+    assert statuses(load_folder(spark, str(source), str(tmp_path / "mart"))) == [
+        ("SCM", "loaded", 3),
+        ("SMP", "empty", 0),
+        ("SMP", "loaded", 3),
+        ("SMP", "unreadable", 0),
+        ("STFC", "unreadable", 0),
+    ]
+
+
+def test_a_folder_restored_from_a_copy_is_not_loaded_again(spark, source, tmp_path):
+    locations = (str(source), str(tmp_path / "mart"))
+    before = statuses(load_folder(spark, *locations))
+    for path in source.rglob("*"):
+        os.utime(path, (1e9, 1e9))
+    loader = load_folder(spark, *locations)
+    assert statuses(loader) == before and loader.mart.read(FACTS).count() == 6
+
+
+def test_logs_after_a_stop_equal_those_of_an_unbroken_run(spark, tmp_path):
+    rows = [["L" * 101, samples.INDEX, 1], ["Too big", samples.INDEX, 1e6]]
+    sheet = samples.csv_file([[GROUP_HEADER, LABEL_HEADER, "2019-01"], *rows])
+    files = samples.file_rows(*((code, "sheet.csv", sheet) for code in ("SMP", "STFC", "SCM")))
+    data_dir, logs = samples.write_tables(tmp_path / "tables", source_files=files), []
+    for job in (end_to_end.run_etl, end_to_end.resume_etl_after_stop):
+        job(spark, data_dir, str(tmp_path / job.__name__))
+        logs.append(FileLoader(None, Mart(spark, str(tmp_path / job.__name__)), None, None))
+    assert (logs[0].skipped_rows().count(), logs[0].held_rows().count()) == (3, 6)
+    assert_same_rows(logs[1].skipped_rows(), logs[0].skipped_rows())
+    assert_same_rows(logs[1].held_rows(), logs[0].held_rows())
+
+
 def load_and_stop(spark, locations, stored_facts):
     """Run the job, but let it die once the facts that meet a condition are stored."""
     append = Mart.append
@@ -120,6 +165,22 @@ def test_command_line_from_files_to_published_sheets(spark, source, tmp_path, ca
     assert "dim_group.group_name: 2 rows break the unique rule" in capsys.readouterr().out
 
 
+def test_command_line_replays_a_load_and_retries_its_held_batches(spark, tmp_path, capsys):
+    correction = {"correction_id": 1, "row_id": 1, "corrected_at": samples.NOON}
+    tables = samples.write_tables(
+        tmp_path / "in",
+        staged_metrics=samples.staged_rows({"group_name": "Kelvote", "reopen_rate": 1e9}),
+        staged_corrections=[correction | {"metric": "reopen_rate", "value": 1.0}],
+    )
+    mart = ["--mart", str(tmp_path / "mart"), "--source"]
+    staged = [f"{tables}/staged_metrics.parquet", "--running-patterns", "--area-buckets", "4"]
+    assert cli.main(["load-staged", *mart, *staged]) == 0
+    assert cli.main(["retry-held", *mart, f"{tables}/staged_corrections.parquet"]) == 0
+    assert "Batches still held: 0" in capsys.readouterr().out
+    star = Mart(spark, mart[1]).star()
+    assert (star.services.first().service, star.facts.first().reopen_rate) == ("%SMP%", 1)
+
+
 def test_command_line_refuses_empty_settings():
     with pytest.raises(SystemExit):
         cli.main(["load-files", "--mart", "", "--source", "files"])
