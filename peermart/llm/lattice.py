@@ -18,7 +18,7 @@ _NO_MORE_MERGES = 2**63 - 1
 
 
 def segment_words(words: DataFrame, model: PieceModel, partitions: int) -> DataFrame:
-    """The distinct values of ``word``, as the model's splitter cuts them, with their ``ids``.
+    """The distinct values of ``word``, as the model's speller cuts them, with their ``ids``.
 
     A character that is no piece has no edge and gets no row. Only the words are shuffled: their
     substrings and edges stay in the task that holds the word.

@@ -24,7 +24,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_WORD_CHARS = 256
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_PAIR_BITS = 20
+_CHARACTER_CLASSES = 1024
 _Kind = model_format.ModelProto.SentencePiece
 
 
@@ -42,15 +42,16 @@ TURNS_PER_POSITION = _turn(1, 0, 1)
 
 
 @dataclass(frozen=True)
-class Splitter:
-    """What tasks need of a model: its normalization, its alphabet and its fallback ids."""
+class Speller:
+    """What tasks need of a model, to cut texts into words and to spell ids out as text."""
 
     prefix: str
     normalizer: sentencepiece.SentencePieceProcessor | None
-    is_known: np.ndarray
+    class_of: np.ndarray
     may_join: np.ndarray
     byte_ids: Mapping[int, int]
     unknown_id: int
+    surfaces: pa.LargeBinaryArray
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Normalize the texts and cut them into words; also give the bounds of each text's words.
@@ -59,12 +60,10 @@ class Splitter:
         alone. A character that is no piece is a word of its own.
         """
         data, bounds = arrays.to_bytes(self._normalized(arrays.filled(texts)))
-        chars = _code_points(str(data, "utf-8"))
+        classes = self.class_of[_code_points(str(data, "utf-8"))]
         char_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-        known = self.is_known.take(chars)
-        joined = self.may_join.take(_pair_slots(chars[:-1], chars[1:])) & known[:-1] & known[1:]
-        is_cut = np.ones(len(chars) + 1, bool)
-        is_cut[1:-1] = ~joined
+        is_cut = np.ones(len(classes) + 1, bool)
+        is_cut[1:-1] = ~self.may_join[classes[:-1], classes[1:]]
         is_cut[np.searchsorted(char_starts, bounds)] = True
         cuts = np.flatnonzero(is_cut)
         for run in np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS):
@@ -79,6 +78,17 @@ class Splitter:
             return [self.unknown_id]
         return [self.byte_ids[byte] for byte in char.encode()]
 
+    def spell(self, rows: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of the text that each list of ids stands for."""
+        ids = rows.flatten().fill_null(self.unknown_id).to_numpy()
+        is_valid = (ids >= 0) & (ids < len(self.surfaces))
+        pieces = self.surfaces.take(np.where(is_valid, ids, self.unknown_id))
+        bounds = arrays.bounds_of(rows.value_lengths().fill_null(0).to_numpy())
+        lists = pa.LargeListArray.from_arrays(bounds, pieces, mask=rows.is_null())
+        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
+        trimmed = pc.binary_replace_slice(joined, 0, len(self.prefix), "")
+        return pc.if_else(pc.starts_with(joined, self.prefix), trimmed, joined)
+
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self.normalizer is not None:
             marked = pa.array(map(self.normalizer.normalize, texts.to_pylist()), pa.large_string())
@@ -104,7 +114,6 @@ class PieceModel:
             raise ValueError("Only unigram and BPE models without custom symbols are supported")
         self.is_bpe = trainer.model_type == trainer.BPE
         surfaces = [_surface(piece, trainer.unk_surface) for piece in model.pieces]
-        self.surfaces = pa.array(surfaces, pa.large_binary())
 
         ids = {surfaces[number].decode(): number for number in of_kind[_Kind.NORMAL]}
         spellable = (piece for piece in ids if all(char in ids for char in piece))
@@ -116,12 +125,13 @@ class PieceModel:
         self.longest = max(map(len, costs))
 
         rewrites = normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces
-        self.splitter = Splitter(
+        self.speller = Speller(
             " " if normalizer.add_dummy_prefix else "",
             sentencepiece.SentencePieceProcessor(model_proto=serialized) if rewrites else None,
             *_character_tables(costs),
             {surfaces[number][0]: number for number in of_kind[_Kind.BYTE]},
             of_kind[_Kind.UNKNOWN][0],
+            pa.array(surfaces, pa.large_binary()),
         )
 
     @classmethod
@@ -131,12 +141,17 @@ class PieceModel:
 
 
 def _character_tables(pieces: Collection[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Which code points are pieces, and which slots hold a pair of neighbours in some piece."""
-    is_known, may_join = np.zeros(sys.maxunicode + 1, bool), np.zeros(1 << _PAIR_BITS, bool)
-    is_known[[ord(piece) for piece in pieces if len(piece) == 1]] = True
+    """A class for each code point, and which classes are neighbours in some piece.
+
+    Class 0 has no neighbours. If characters must share a class, words are merely cut less often.
+    """
     pairs = _code_points("".join(a + b for piece in pieces for a, b in pairwise(piece)))
-    may_join[_pair_slots(pairs[0::2], pairs[1::2])] = True
-    return is_known, may_join
+    joining = np.unique(pairs)
+    class_of = np.zeros(sys.maxunicode + 1, np.uint16)
+    class_of[joining] = 1 + np.arange(len(joining)) % (_CHARACTER_CLASSES - 1)
+    may_join = np.zeros((_CHARACTER_CLASSES, _CHARACTER_CLASSES), bool)
+    may_join[class_of[pairs[0::2]], class_of[pairs[1::2]]] = True
+    return class_of, may_join
 
 
 def _surface(piece: _Kind, unknown: str) -> bytes:
@@ -151,11 +166,6 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hashes of pairs of characters. A collision only leaves a word longer than it need be."""
-    return ((first << 11) + second) * np.uint32(0x9E3779B1) >> (32 - _PAIR_BITS)
-
-
 def _merge_turns(costs: Mapping[str, float]) -> dict[str, list[int]]:
     """For each piece that BPE can build from its characters, the turns of the merges that do so."""
     ranks = {cost: rank for rank, cost in enumerate(sorted(set(costs.values())))}

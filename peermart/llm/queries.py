@@ -126,14 +126,10 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = PieceModel.load(model_path)
-    encoded = tokens.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return encoded.select(
-        "doc_id",
-        tokens.token_count(F.col("token_ids")).alias("n_tokens"),
-        "token_ids",
-        tokens.decode(F.col("token_ids"), model).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = tokens.encode(docs, PieceModel.load(model_path), verify=True)
+    n_tokens = tokens.token_count(F.col("token_ids")).alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each distinct word goes through the lattice once. The ids of a bounded number of frequent words are
 sent to all tasks, so the hot words are never shuffled. Every shard of documents asks for its other
-words by a join, and then spells its texts out in ids.
+words by a join, and then strings the ids of its texts together.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from peermart.llm.documents import (
     unsharded,
 )
 from peermart.llm.lattice import segment_words
-from peermart.llm.pieces import PieceModel, Splitter
+from peermart.llm.pieces import PieceModel, Speller
+from peermart.scratch import materialize
 
 _IDS = pa.list_(pa.int32())
 
@@ -34,6 +35,7 @@ _IDS = pa.list_(pa.int32())
 def encode(
     docs: DataFrame,
     model: PieceModel,
+    verify: bool = False,
     frequent_words: int = 300_000,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
@@ -44,24 +46,27 @@ def encode(
     rewrites no characters spells U+2581 in bytes instead of reading it as a space, so decoding
     restores every text. A model without byte pieces gives an unknown id for each unknown character.
 
+    With ``verify`` the ids are decoded again, and ``round_trip`` says whether that gave the text.
+
     A null text has null ids and an empty one none. Repeated rows are each encoded, and other
-    columns may hold anything; one named ``token_ids`` is replaced. No rows give no rows.
+    columns may hold anything; those named like a result are replaced. No rows give no rows.
     ``frequent_words`` and ``shard_bytes`` change the cost but never the result.
     """
-    splitter, n_shards = model.splitter, shard_count(docs, shard_bytes)
+    speller, n_shards = model.speller, shard_count(docs, shard_bytes)
     frequent = _frequent_words(docs, model, frequent_words)
     # Texts wait in the shuffle for their rare words, and Spark's own codec packs them poorly.
     shards = sharded(docs, n_shards).withColumn("text", F.arrow_udf(_packed, BinaryType())("text"))
     asked = shards.groupBy("shard").applyInArrow(
-        lambda shard: _rare_words(shard, splitter, frequent), "shard int, slot int, word string"
+        lambda shard: _rare_words(shard, speller, frequent), "shard int, slot int, word string"
     )
+    asked = materialize(asked, "rare-words")
     answers = asked.join(segment_words(asked, model, n_shards), "word").drop("word")
     encoded = (
         shards.groupBy("shard")
         .cogroup(answers.groupBy("shard"))
         .applyInArrow(
-            lambda shard, rare: _spell_out(shard, rare, splitter, frequent),
-            shard_result_schema(shards, "token_ids array<int>"),
+            lambda shard, rare: _assemble(shard, rare, speller, frequent, verify),
+            shard_result_schema(shards, "token_ids array<int>" + ", round_trip boolean" * verify),
         )
     )
     return unsharded(encoded, docs)
@@ -78,33 +83,24 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     Control ids give nothing. A null id or one outside the vocabulary reads as the unknown piece,
     and bytes that form no character as U+FFFD.
     """
-    surfaces, unknown_id, prefix = model.surfaces, model.splitter.unknown_id, model.splitter.prefix
-
-    def spelled(rows: pa.Array) -> pa.Array:
-        ids = rows.flatten().fill_null(unknown_id).to_numpy()
-        pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id))
-        bounds = arrays.bounds_of(rows.value_lengths().fill_null(0).to_numpy())
-        lists = pa.LargeListArray.from_arrays(bounds, pieces, mask=rows.is_null())
-        joined = pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
-        trimmed = pc.binary_replace_slice(joined, 0, len(prefix), "")
-        return pc.if_else(pc.starts_with(joined, prefix), trimmed, joined)
+    speller = model.speller
 
     @F.arrow_udf(BinaryType())
     def piece_bytes(rows: pa.Array) -> pa.Array:
         sizes = rows.value_lengths().fill_null(0).to_numpy()
         blocks = arrays.block_slices(sizes, arrays.BLOCK_BYTES)
-        return pa.concat_arrays([spelled(rows[block]) for block in blocks])
+        return pa.concat_arrays([speller.spell(rows[block]) for block in blocks])
 
     return F.make_valid_utf8(piece_bytes(token_ids).cast("string"))
 
 
 def _frequent_words(docs: DataFrame, model: PieceModel, limit: int) -> pa.Table:
     """At most ``limit`` words with their ids: those that repeat most within blocks of texts."""
-    splitter = model.splitter
+    speller = model.speller
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in arrays.text_blocks(batch["text"])):
-            words, _ = splitter.split(block)
+            words, _ = speller.split(block)
             counts = np.bincount(words.indices.to_numpy())
             counted = pa.record_batch({"word": words.dictionary.cast(pa.string()), "n": counts})
             yield counted.filter(counts > 1)
@@ -131,9 +127,9 @@ def _unpacked(packed: pa.ChunkedArray) -> pa.Array:
 class _ShardWords:
     """A shard's texts and words. Its rare words are sorted, so their slots need no row order."""
 
-    def __init__(self, shard: pa.Table, splitter: Splitter, frequent: pa.Table) -> None:
+    def __init__(self, shard: pa.Table, speller: Speller, frequent: pa.Table) -> None:
         self.texts = _unpacked(shard["text"])
-        self.words, self.bounds = splitter.split(self.texts)
+        self.words, self.bounds = speller.split(self.texts)
         distinct = self.words.dictionary
         found = pc.index_in(frequent["word"], distinct)
         self.frequent_codes = found.drop_null().to_numpy()
@@ -142,19 +138,21 @@ class _ShardWords:
         self.rare_codes = rare[pc.sort_indices(distinct.take(rare)).to_numpy()]
 
 
-def _rare_words(shard: pa.Table, splitter: Splitter, frequent: pa.Table) -> pa.Table:
-    own = _ShardWords(shard, splitter, frequent)
+def _rare_words(shard: pa.Table, speller: Speller, frequent: pa.Table) -> pa.Table:
+    own = _ShardWords(shard, speller, frequent)
     words = own.words.dictionary.take(own.rare_codes).cast(pa.string())
     number, slots = pa.repeat(shard["shard"][0], len(words)), np.arange(len(words), dtype=np.int32)
     return pa.table({"shard": number, "slot": slots, "word": words})
 
 
-def _spell_out(shard: pa.Table, rare: pa.Table, splitter: Splitter, frequent: pa.Table) -> pa.Table:
-    own = _ShardWords(shard, splitter, frequent)
+def _assemble(
+    shard: pa.Table, rare: pa.Table, speller: Speller, frequent: pa.Table, verify: bool
+) -> pa.Table:
+    own = _ShardWords(shard, speller, frequent)
     slots = rare["slot"].to_numpy()
     unknown = np.delete(own.rare_codes, slots)
     chars = own.words.dictionary.take(unknown).to_pylist()
-    fallbacks = pa.array([splitter.fallback_ids(char) for char in chars], _IDS)
+    fallbacks = pa.array([speller.fallback_ids(char) for char in chars], _IDS)
     spellings = pa.concat_arrays(
         [*own.frequent_ids.chunks, *rare["ids"].cast(_IDS).chunks, fallbacks]
     )
@@ -163,4 +161,8 @@ def _spell_out(shard: pa.Table, rare: pa.Table, splitter: Splitter, frequent: pa
     ids = pa.ListArray.from_arrays(
         per_word.offsets.take(own.bounds), per_word.values, mask=own.texts.is_null()
     )
-    return pa.table({"others": shard["others"], "text": own.texts, "token_ids": ids})
+    result = {"others": shard["others"], "text": own.texts, "token_ids": ids}
+    if verify:
+        is_same = pc.equal(speller.spell(ids), own.texts.view(pa.binary()))
+        result["round_trip"] = is_same.fill_null(True)
+    return pa.table(result)

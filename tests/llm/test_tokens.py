@@ -64,11 +64,11 @@ def test_odd_rows_survive_the_round_trip(spark, model):
     rows = [*enumerate(texts), (None, "no id"), (99, "twice"), (99, "twice")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     docs = docs.withColumns({name: F.lit(7) for name in ("token_ids", "shard", "word")})
-    encoded = tokens.encode(docs, model)
+    encoded = tokens.encode(docs, model, verify=True)
     result = encoded.withColumn("back", tokens.decode(F.col("token_ids"), model)).collect()
     assert sorted(repr((row.doc_id, row.back)) for row in result) == sorted(map(repr, rows))
     assert {row.text: row.token_ids for row in result if not row.text} == {None: None, "": []}
-    assert {(row.shard, row.word) for row in result} == {(7, 7)}
+    assert {(row.shard, row.word, row.round_trip) for row in result} == {(7, 7, True)}
 
 
 def test_decoding_special_and_broken_ids(spark, model, serialized):
