@@ -1,19 +1,20 @@
 """Exact top-k search by integer inner product, over shards of rows and blocks of queries.
 
 A task searches one shard's ball tree for one block, so neither side is broadcast or held whole.
-Each block first searches one shard. The kth scores found there are shared with its searches of all
-other shards, which prune by them from the start and return only rows that reach them.
+A block takes the shards in growing waves. Each query's current kth score is shared with all shards
+of the next wave, which prune by it from the start and return only rows that reach it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from peermart.llm import ball_tree
@@ -21,6 +22,9 @@ from peermart.llm.ball_tree import NO_SCORE, Leaders
 from peermart.operators.ordering import top_rows
 from peermart.scratch import materialize, materialize_counting
 
+_HITS = "query_id long, vec_id long, score long"
+_WAVE_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class SearchLayout:
@@ -60,26 +64,35 @@ def top_k_inner_products(
     n_shards = max(math.ceil(n_rows / layout.shard_rows), 1)
     n_blocks = max(math.ceil(n_queries / layout.block_queries), 1)
 
-    def each(number: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1)))
-
-    def searched(asking: DataFrame, cells: Column) -> DataFrame:
-        blocks = asking.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
-        shards = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-        left = blocks.withColumn("shard", each(n_shards)).where(cells).groupBy("shard", "block")
-        right = shards.withColumn("block", each(n_blocks)).where(cells).groupBy("shard", "block")
-        return left.cogroup(right).applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, layout.leaf_rows),
-            "query_id long, vec_id long, score long",
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+    # Blocks go round the shards from different starts, so that every wave loads all of them.
+    turn = F.pmod(F.col("shard") - F.col("block"), F.lit(n_shards))
+
+    def cells(side: DataFrame, other: str, count: int, wave: range) -> GroupedData:
+        paired = side.withColumn(other, F.expr(f"explode(sequence(0L, {count - 1}))"))
+        return paired.where(turn.between(wave[0], wave[-1])).groupBy("shard", "block")
+
+    best = rows.sparkSession.createDataFrame([], _HITS).limit(0)
+    for wave in _waves(n_shards):
+        kth = best.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+        asking = cells(queries.join(kth, "query_id", "left"), "shard", n_shards, wave)
+        hits = asking.cogroup(cells(rows, "block", n_blocks, wave)).applyInArrow(
+            lambda block, shard: _search_shard(block, shard, k, layout.leaf_rows), _HITS
         )
-
-    is_first = F.col("shard") == F.col("block") % n_shards
-    first = searched(queries.withColumn("floor", F.lit(None).cast("long")), is_first)
-    first = materialize(first, "first-hits")
-    kth = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    hits = first.unionByName(searched(queries.join(kth, "query_id", "left"), ~is_first))
-    ranked = top_rows(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        so_far = hits.union(best.select(hits.columns))
+        ranked = top_rows(so_far, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        best = materialize(ranked, "best-rows")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _waves(shards: int) -> Iterator[range]:
+    """One shard, then each time enough to multiply those searched by ``_WAVE_GROWTH``."""
+    done = 0
+    while done < shards:
+        wave = range(done, min(max(done * _WAVE_GROWTH, 1), shards))
+        yield wave
+        done = wave.stop
 
 
 def _usable(rows: DataFrame) -> DataFrame:
