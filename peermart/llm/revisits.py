@@ -125,3 +125,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     resolved = lookup_join(revisits, originals, ["stated_digest"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("stated_digest")
+
+
+def restored_pages(records: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and the bytes of the ``html`` of every response and revisit.
+
+    A revisit gets its response's payload, or null if that is missing. Passed on to
+    ``write_deduplicated``, the pages of several crawls become one set of archives.
+    """
+    revisits = resolve_revisits(records).where("record_type = 'revisit'")
+    revisits = revisits.selectExpr("page_id", "url", "refers_to_record AS record_id")
+    responses = page_records(records).where("record_type = 'response'")
+    wanted = responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")
+    originals = wanted.select("record_id", "payload").dropDuplicates(["record_id"])
+    filled = lookup_join(revisits, materialize(originals, "originals"), ["record_id"], "left")
+    columns = ["page_id", "url", "payload AS html"]
+    return responses.selectExpr(columns).union(filled.selectExpr(columns))

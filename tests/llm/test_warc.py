@@ -71,6 +71,18 @@ def test_each_record_is_a_gzip_member_with_fresh_headers(spark, tmp_path):
         assert head.endswith(b"Content-Length: %d" % (len(rest) - 4))
 
 
+def test_two_crawls_are_restored_and_deduplicated_together(spark, tmp_path):
+    shared, own = "<p>shared</p>" * 100, "<p>own</p>" * 100
+    crawls = [[(1, "a", shared), (2, "b", shared)], [(3, "c", shared), (4, "d", own)]]
+    first, second = (archived(spark, tmp_path / str(n), rows) for n, rows in enumerate(crawls))
+    revisits.write_deduplicated(revisits.restored_pages(first.union(second)), f"{tmp_path}/all")
+    merged = warc.read_archives(spark, f"{tmp_path}/all")
+    links = revisits.resolve_revisits(merged).select("page_id", "refers_to")
+    assert_same_rows(links, [(1, 3), (2, 3), (3, None), (4, None)])
+    restored = revisits.restored_pages(merged).withColumn("html", F.col("html").cast("string"))
+    assert_same_rows(restored, crawls[0] + crawls[1])
+
+
 def test_foreign_archive_with_a_revisit_that_has_no_original(spark, tmp_path):
     info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\n\xff\xfe\r\n\r\n"
     revisit = (
