@@ -35,7 +35,9 @@ _PADDING = 256
 
 # This many chunks keep their activations within a core's cache.
 _CHUNKS_AT_ONCE = 64
-_BATCH_TEXTS, _BATCH_CHUNKS_PER_TEXT = 32, 6
+_BATCH_TEXTS, _BATCH_CHUNKS_PER_TEXT = 32, 3
+_DROPOUT = 0.25
+_LETTERS = np.arange(ord("a"), ord("z") + 1)
 
 
 class _Chunks:
@@ -100,7 +102,11 @@ class QualityNetwork:
 
     @classmethod
     def fit(cls, sample: Sample, steps: int, seed: int = 0) -> QualityNetwork:
-        """Descend on balanced batches of random chunks, then restore the classes' true odds."""
+        """Descend on balanced batches of random chunks, then restore the classes' true odds.
+
+        Labels are often few. So each step drops some filters and respells some of the bad texts,
+        which keeps the network from learning their words by heart.
+        """
         random = np.random.default_rng(seed)
         weights = _initial_weights(random)
         is_good = sample.labels.to_numpy(zero_copy_only=False).astype(bool)
@@ -113,7 +119,13 @@ class QualityNetwork:
             parts = random.random((len(texts), _BATCH_CHUNKS_PER_TEXT))
             shares = (parts + np.arange(_BATCH_CHUNKS_PER_TEXT)) / _BATCH_CHUNKS_PER_TEXT
             picked = chunks.bounds[texts, None] + (shares * chunks.counts[texts, None]).astype(int)
-            return _loss_gradients(weights, chunks.symbols(picked.ravel()), is_good[texts])
+            symbols = chunks.symbols(picked.ravel())
+            varied = np.repeat(~is_good[texts] & (random.random(len(texts)) < 0.5), picked.shape[1])
+            symbols[varied] = _with_other_letters(symbols[varied], random)
+            kept = np.float32(random.random(_FILTERS) >= _DROPOUT) / (1 - _DROPOUT)
+            thinned = weights | {"filters": weights["filters"] * kept}
+            gradients = _loss_gradients(thinned, symbols, is_good[texts])
+            return gradients | {"filters": gradients["filters"] * kept}
 
         if all(len(rows) for rows in classes):
             descend(weights, batch_gradients, steps, learning_rate=0.01)
@@ -147,6 +159,14 @@ def _initial_weights(random: np.random.Generator) -> Weights:
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
+def _with_other_letters(symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Replace each letter throughout by another from these chunks. A bad text stays bad."""
+    replacements = np.arange(_PADDING + 1)
+    letters = np.concatenate([symbols[np.isin(symbols, _LETTERS)], _LETTERS])
+    replacements[_LETTERS] = random.choice(letters, len(_LETTERS))
+    return replacements[symbols]
+
+
 def _loss_gradients(weights: Weights, symbols: np.ndarray, is_good: np.ndarray) -> Weights:
     """Gradients of the mean cross-entropy of texts that have equally many rows in ``symbols``."""
     layers, per_text = _Activations(weights, symbols), len(symbols) // len(is_good)
@@ -159,7 +179,7 @@ def _loss_gradients(weights: Weights, symbols: np.ndarray, is_good: np.ndarray)
 
 
 def train_quality_network(
-    docs: DataFrame, labels: DataFrame, limits: SampleLimits = SampleLimits(), steps: int = 800
+    docs: DataFrame, labels: DataFrame, limits: SampleLimits = SampleLimits(), steps: int = 1500
 ) -> QualityNetwork:
     """Fit the network to a sample, within ``limits``, of the documents that ``labels`` judges.
 
