@@ -6,11 +6,12 @@ import math
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
+import zstandard
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from peermart.functions.text import sql_name
 from peermart.llm.arrays import text_blocks
@@ -68,18 +69,32 @@ def shard_count(docs: DataFrame, shard_bytes: int) -> int:
 
 
 def sharded(docs: DataFrame, shards: int) -> DataFrame:
-    """The documents as ``shard``, ``text`` and ``others``, a struct of their other columns.
+    """The documents as ``shard``, ``packed`` text and ``others``, a struct of their other columns.
 
     A row's shard depends on that row alone, so a repeated task deals its rows out the same way.
+    Texts are packed with Zstandard, which needs a third less room than the shuffle's own codec.
     """
     others = [sql_name(name) for name in docs.columns if name != "text"]
     return docs.select(
         F.pmod(row_hash(), F.lit(shards)).cast("int").alias("shard"),
-        F.col("text").cast("string"),
+        F.arrow_udf(_packed, BinaryType())(F.col("text").cast("string")).alias("packed"),
         F.struct(*others).alias("others"),
     )
 
 
+def _packed(texts: pa.Array) -> pa.Array:
+    packer = zstandard.ZstdCompressor()
+    packed = (packer.compress(text.as_buffer()) if text.is_valid else None for text in texts)
+    return pa.array(packed, pa.binary())
+
+
+def shard_texts(shard: pa.Table) -> pa.StringArray:
+    """The texts of a shard's rows, unpacked."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    texts = (None if text is None else unpack(text) for text in shard["packed"].to_pylist())
+    return pa.array(texts, pa.binary()).view(pa.string())
+
+
 def shard_result_schema(shards: DataFrame, results: str) -> StructType:
     """The schema of ``others``, ``text`` and further results, as ``unsharded`` takes them."""
     return StructType([shards.schema["others"], *StructType.fromDDL(f"text string, {results}")])

@@ -34,6 +34,7 @@ from peermart.llm.documents import (
     SHARD_BYTES,
     shard_count,
     shard_result_schema,
+    shard_texts,
     sharded,
     unsharded,
 )
@@ -132,7 +133,7 @@ class _AnchoredRuns:
     """A shard's windows, in runs of neighbours that have the same gram as their anchor."""
 
     def __init__(self, shard: pa.Table, search: PassageSearch) -> None:
-        self.words = Words(shard["text"])
+        self.words = Words(shard_texts(shard))
         self.hashes = RollingHashes(self.words)
         self.doc_ids, has_id = _doc_ids(shard)
         windows = self.words.window_starts(search.window)
@@ -227,7 +228,8 @@ def _occurrences(
 
 
 def _cut_out(shard: pa.Table, passages: pa.Table, search: PassageSearch) -> pa.Table:
-    words = Words(shard["text"])
+    texts = shard_texts(shard)
+    words = Words(texts)
     doc_ids, has_id = _doc_ids(shard)
     first_docs = passages["first_doc"].to_numpy()
     removed = np.zeros(len(words), bool)
@@ -244,7 +246,7 @@ def _cut_out(shard: pa.Table, passages: pa.Table, search: PassageSearch) -> pa.T
     return pa.table(
         {
             "others": shard["others"],
-            "text": pc.if_else(shard["text"].is_valid(), kept, None),
+            "text": pc.if_else(texts.is_valid(), kept, None),
             "n_words": words.counts,
             "n_removed": arrays.run_sums(removed, words.bounds),
             "removed_spans": pa.ListArray.from_arrays(span_bounds, spans),

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -22,6 +21,7 @@ from peermart.llm.documents import (
     SHARD_BYTES,
     shard_count,
     shard_result_schema,
+    shard_texts,
     sharded,
     unsharded,
 )
@@ -54,8 +54,7 @@ def encode(
     """
     speller, n_shards = model.speller, shard_count(docs, shard_bytes)
     frequent = _frequent_words(docs, model, frequent_words)
-    # Texts wait in the shuffle for their rare words, and Spark's own codec packs them poorly.
-    shards = sharded(docs, n_shards).withColumn("text", F.arrow_udf(_packed, BinaryType())("text"))
+    shards = sharded(docs, n_shards)
     asked = shards.groupBy("shard").applyInArrow(
         lambda shard: _rare_words(shard, speller, frequent), "shard int, slot int, word string"
     )
@@ -112,23 +111,11 @@ def _frequent_words(docs: DataFrame, model: PieceModel, limit: int) -> pa.Table:
     return segmented.cast(pa.schema({"word": pa.large_string(), "ids": _IDS})).combine_chunks()
 
 
-def _packed(texts: pa.Array) -> pa.Array:
-    packer = zstandard.ZstdCompressor()
-    packed = (packer.compress(text.as_buffer()) if text.is_valid else None for text in texts)
-    return pa.array(packed, pa.binary())
-
-
-def _unpacked(packed: pa.ChunkedArray) -> pa.Array:
-    unpacker = zstandard.ZstdDecompressor()
-    texts = (None if text is None else unpacker.decompress(text) for text in packed.to_pylist())
-    return pa.array(texts, pa.binary()).view(pa.string())
-
-
 class _ShardWords:
     """A shard's texts and words. Its rare words are sorted, so their slots need no row order."""
 
     def __init__(self, shard: pa.Table, speller: Speller, frequent: pa.Table) -> None:
-        self.texts = _unpacked(shard["text"])
+        self.texts = shard_texts(shard)
         self.words, self.bounds = speller.split(self.texts)
         distinct = self.words.dictionary
         found = pc.index_in(frequent["word"], distinct)
