@@ -26,16 +26,12 @@ from peermart.scratch import materialize, materialize_counting
 _TOLERANCE = 1e-5
 _MAX_STEPS = 100
 
-# Documents of one source and size are rounded in lanes of about this many, one task each.
-LANE_ROWS = 100_000
-
 
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame | Sequence[float],
     total_share: float = 1.0,
     max_repeats: int = 3,
-    lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
     """Decide how often each document is taken, so that sources get words by their weights.
 
@@ -45,8 +41,7 @@ def plan_mix(
 
     Per row: ``doc_id``, ``source``, ``row_key`` (a hash of the row), ``size`` in words,
     ``source_size``, ``target``, ``rate`` and ``copies``, the rate rounded up or down. As a rule a
-    source misses its target by less than a short document; at worst by half its longest one, and
-    by one more document for each lane where a size needs several.
+    source misses its target by less than a short document; at worst by half its longest one.
 
     Null is a source like any other, and one without a positive weight is left out. Null and empty
     texts have size 0 and are taken once. Texts count whole, null ids and repeated rows count like
@@ -63,7 +58,7 @@ def plan_mix(
     tilted = _solve_tilts(histogram, sources, max_repeats)
     cells = histogram.join(tilted.select("key", "source_size", "target", "weight", "tilt"), "key")
     rate = F.when(F.col("weight") > 0, _rate(max_repeats)).otherwise(0.0)
-    rounded = _round_rates(sized, cells.withColumn("rate", rate), lane_rows)
+    rounded = _round_rates(sized, cells.withColumn("rate", rate))
     return rounded.select(
         "doc_id", "source", "row_key", "size", "source_size", "target", "rate", "copies"
     )
@@ -164,16 +159,22 @@ def _newton_step(measured: DataFrame, is_open: Column) -> DataFrame:
     return measured.withColumns({"tilt": tilt, "low": low, "high": high})
 
 
-def _round_rates(sized: DataFrame, cells: DataFrame, lane_rows: int) -> DataFrame:
-    """Round each document's rate down, or up for evenly spaced ones among those of its size."""
-    rated = lookup_join(sized, materialize(_with_round_ups(cells), "rates"), ["key", "size"])
-    rated = rated.withColumn("lane", F.pmod("row_key", F.ceil(F.col("count") / lane_rows)))
-    in_lane = Window.partitionBy("key", "size", "lane").orderBy("row_key", "doc_id")
-    placed = rated.withColumn("place", F.row_number().over(in_lane))
-    # Steps of the golden ratio give the lanes evenly spread starts, so their errors cancel.
-    start, share = 0.5 + F.col("lane") * 0.6180339887498949, F.expr("round_ups / count")
-    is_up = F.floor(start + F.col("place") * share) > F.floor(start + (F.col("place") - 1) * share)
-    return placed.withColumn("copies", (F.floor("rate") + is_up.cast("int")).cast("int"))
+def _round_rates(sized: DataFrame, cells: DataFrame) -> DataFrame:
+    """Round the rate up for the first documents of each size, as many as are due, else down.
+
+    The n documents of a source and size are numbered in as many lanes as the square root of n. So
+    no task sorts more than about that many, however large a group of copies is.
+    """
+    cell, lane = ["key", "size"], ["key", "size", "lane"]
+    rated = lookup_join(sized, materialize(_with_round_ups(cells), "rates"), cell)
+    rated = rated.withColumn("lane", F.pmod("row_key", F.floor(F.sqrt("count"))))
+    running = F.sum("rows").over(Window.partitionBy(cell).orderBy("lane"))
+    lanes = rated.groupBy(lane).agg(F.count("*").alias("rows"))
+    offsets = lanes.select(*lane, (running - F.col("rows")).alias("offset"))
+    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy("row_key", "doc_id"))
+    is_up = F.col("offset") + in_lane <= F.col("round_ups")
+    copies = F.floor("rate").cast("int") + is_up.cast("int")
+    return rated.join(offsets, lane).withColumn("copies", copies)
 
 
 def _with_round_ups(cells: DataFrame) -> DataFrame:

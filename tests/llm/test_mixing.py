@@ -77,13 +77,13 @@ def test_documents_are_repeated_as_planned_without_python(docs, plan):
     assert not any(name in plan_of(mixed) for name in ("Python", "Arrow", "Pandas"))
 
 
-def test_named_weights_and_a_hot_group_of_copies_in_lanes(spark):
+def test_named_weights_and_a_hot_group_of_copies(spark):
     sources = ["hot"] * 3000 + ["cold"] * 700 + ["unwanted"] * 10
     docs = spark.createDataFrame([(n, s, "two words") for n, s in enumerate(sources)], SCHEMA)
     weights = spark.createDataFrame([("hot", 1), ("cold", 1), ("absent", 9)], ["source", "weight"])
-    groups = by_source(plan_mix(docs, weights, total_share=0.5, lane_rows=100))
+    groups = by_source(plan_mix(docs, weights, total_share=0.5))
     copies = {source: sum(row.copies for row in rows) for source, rows in groups.items()}
-    assert copies == pytest.approx({"hot": 927.5, "cold": 927.5, "unwanted": 0}, rel=0.01)
+    assert copies == pytest.approx({"hot": 927.5, "cold": 927.5, "unwanted": 0}, abs=0.5)
 
 
 def test_a_target_just_below_the_limit_is_met(spark):
