@@ -24,11 +24,11 @@ from peermart.operators.joins import spread
 from peermart.scratch import output_folder
 from peermart.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<float>",
+COLUMNS = {
+    "documents": ["doc_id", "text", "lang", "source"],
+    "labels": ["doc_id", "quality", "toxic"],
+    "pages": ["page_id", "url", "html"],
+    "embeddings": ["vec_id", "embedding"],
 }
 
 # The sources' weights in the standard mix, repeating over the sources in code point order.
@@ -36,7 +36,7 @@ MIX_WEIGHTS = (5, 2, 1)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name)).select(COLUMNS[name])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -109,10 +109,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     chain = toxicity.train_toxicity_chain(docs, labels.where(~held_out), ["spam", "toxic"])
     return toxicity.score_toxicity(_texts(docs), chain).select(
         "doc_id",
-        held_out.alias("held_out"),
         F.col("toxic_score").alias("score"),
         (F.col("toxic_score") >= threshold).cast("int").alias("predicted"),
         "spam_score",
+        held_out.alias("held_out"),
     )
 
 

@@ -50,7 +50,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) -> Sam
         # A uniform number times the size of a class is about the row's rank within that class.
         rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
         ranked = short_list_join(known, class_sizes, ["label"]).withColumn("rank", rank)
-        chosen = ranked.orderBy("rank", "doc_id", "label").limit(limits.rows)
+        chosen = ranked.where(F.col("rank") <= 2 * limits.rows)
+        chosen = chosen.orderBy("rank", "doc_id", "label").limit(limits.rows)
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         rows = _within_limits(texts.join(F.broadcast(chosen), "doc_id"), limits).toArrow()
     rows = rows.sort_by("place")

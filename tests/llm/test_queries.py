@@ -22,7 +22,7 @@ def folder(given_tables):
 @pytest.fixture(scope="module")
 def sql(folder):
     connection = duckdb.connect()
-    for name in queries.SCHEMAS:
+    for name in queries.COLUMNS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return lambda statement: connection.sql(statement).fetchall()
 
