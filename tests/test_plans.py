@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from peermart.operators import merging
+from peermart.operators.joins import Skew
+from peermart.operators.loading import prepare_staged_load
 from peermart.plans import profiles, reports, transform, upkeep
+from peermart.sources.mart import Mart
+from peermart.sources.tables import read_star, read_table
 
 LAZY_JOBS = [
     transform.tidy_sheets,
@@ -63,3 +68,13 @@ def test_the_pivot_is_one_hash_aggregation(plan_of):
 
 def test_top_movers_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(reports.top_movers_per_month))
+
+
+@pytest.mark.parametrize("mode", [merging.append, merging.upsert])
+def test_a_load_searches_a_key_for_skew_once(spark, given_tables, as_if_large, monkeypatch, mode):
+    searched, search = [], Skew.ways.func
+    monkeypatch.setattr(Skew.ways, "func", lambda skew: searched.append(skew._keys) or search(skew))
+    data_dir = str(given_tables / "sf0.01")
+    mart = Mart.copy_of(read_star(spark, data_dir))
+    mode(mart, prepare_staged_load(read_table(spark, data_dir, "staged_metrics"), mart.star()))
+    assert sorted(searched) == [["batch_id"], ["group_key"]]
