@@ -18,26 +18,32 @@ _NO_MORE_MERGES = 2**63 - 1
 
 
 def segment_words(words: DataFrame, model: PieceModel, partitions: int) -> DataFrame:
-    """The distinct values of ``word``, as the model's speller cuts them, with their ``ids``.
+    """Each distinct ``word``, as the model's speller cuts them, with its ``ids`` and ``tickets``.
 
-    A character that is no piece has no edge and gets no row. Only the words are shuffled: their
-    substrings and edges stay in the task that holds the word.
+    ``tickets`` lists the ``ticket`` of each row that has the word. A character that is no piece has
+    no edge and gets no row. Only the words are shuffled: their substrings and edges stay in the
+    task that holds the word.
     """
     pieces = words.sparkSession.createDataFrame(model.table)
     length, start, stop = F.length("word"), F.col("start"), F.col("stop")
     furthest = F.least(start + model.longest, length)
     edges = (
-        words.select("word")
-        .repartition(partitions, "word")
-        .distinct()
+        words.repartition(partitions, "word")
+        .groupBy("word")
+        .agg(F.collect_list("ticket").alias("tickets"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
+        # The tickets ride on a word's first edges, which saves joining them back.
+        .withColumn("tickets", F.when(start == 0, F.col("tickets")))
         .withColumn("stop", F.explode(F.sequence(start + 1, furthest)))
         .withColumn("piece", F.substr("word", start + 1, stop - start))
         .join(F.broadcast(pieces), "piece")
     )
-    edge = F.struct("start", "stop", "id", "cost")
-    lattices = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
-    return lattices.select("word", _best_path(F.col("edges"), length, model.is_bpe).alias("ids"))
+    lattices = edges.groupBy("word").agg(
+        F.collect_list(F.struct("start", "stop", "id", "cost")).alias("edges"),
+        F.first("tickets", ignorenulls=True).alias("tickets"),
+    )
+    ids = _best_path(F.col("edges"), length, model.is_bpe)
+    return lattices.select("word", ids.alias("ids"), "tickets")
 
 
 def _best_path(edges: Column, length: Column, is_bpe: bool) -> Column:

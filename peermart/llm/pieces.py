@@ -59,16 +59,10 @@ class Speller:
         Cuts fall between characters that are neighbours in no piece, so each word can be encoded
         alone. A character that is no piece is a word of its own.
         """
-        data, bounds = arrays.to_bytes(self._normalized(arrays.filled(texts)))
-        classes = self.class_of[_code_points(str(data, "utf-8"))]
-        char_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-        is_cut = np.ones(len(classes) + 1, bool)
-        is_cut[1:-1] = ~self.may_join[classes[:-1], classes[1:]]
-        is_cut[np.searchsorted(char_starts, bounds)] = True
-        cuts = np.flatnonzero(is_cut)
-        for run in np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS):
-            is_cut[cuts[run] : cuts[run + 1] : MAX_WORD_CHARS] = True
-        word_bounds = char_starts[is_cut]
+        normalized = self._normalized(arrays.filled(texts))
+        lengths = [self._word_lengths(block) for block in arrays.text_blocks(normalized)]
+        word_bounds = arrays.bounds_of(np.concatenate(lengths))
+        data, bounds = arrays.to_bytes(normalized)
         words = arrays.from_bytes(data, word_bounds).dictionary_encode()
         return words, np.searchsorted(word_bounds, bounds)
 
@@ -89,6 +83,18 @@ class Speller:
         trimmed = pc.binary_replace_slice(joined, 0, len(self.prefix), "")
         return pc.if_else(pc.starts_with(joined, self.prefix), trimmed, joined)
 
+    def _word_lengths(self, texts: pa.Array) -> np.ndarray:
+        data, bounds = arrays.to_bytes(texts)
+        classes = self.class_of.take(_code_points(str(data, "utf-8")))
+        char_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        is_cut = np.ones(len(classes) + 1, bool)
+        is_cut[1:-1] = ~self.may_join[classes[:-1], classes[1:]]
+        is_cut[np.searchsorted(char_starts, bounds)] = True
+        cuts = np.flatnonzero(is_cut)
+        for run in np.flatnonzero(np.diff(cuts) > MAX_WORD_CHARS):
+            is_cut[cuts[run] : cuts[run + 1] : MAX_WORD_CHARS] = True
+        return np.diff(char_starts[is_cut])
+
     def _normalized(self, texts: pa.Array) -> pa.Array:
         if self.normalizer is not None:
             marked = pa.array(map(self.normalizer.normalize, texts.to_pylist()), pa.large_string())

@@ -1,12 +1,13 @@
 """SentencePiece encoding and decoding of a corpus.
 
 Each distinct word goes through the lattice once. The ids of a bounded number of frequent words are
-sent to all tasks, so the hot words are never shuffled. Every shard of documents asks for its other
-words by a join, and then strings the ids of its texts together.
+sent to all tasks, so the hot words are never shuffled. Every shard of documents sends its other
+words to the lattice, and then strings the ids of its texts together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +28,22 @@ from peermart.llm.documents import (
 )
 from peermart.llm.lattice import segment_words
 from peermart.llm.pieces import PieceModel, Speller
-from peermart.scratch import materialize
+from peermart.scratch import discarding_intermediates, materialize
 
 _IDS = pa.list_(pa.int32())
 
+# A ticket names the shard that asks for a word, and the word's slot there.
+_SLOTS = 1 << 32
+
+# A word has some thirty edges, which its task sorts.
+_WORDS_PER_TASK = 25_000
+
 
 def encode(
     docs: DataFrame,
     model: PieceModel,
     verify: bool = False,
-    frequent_words: int = 300_000,
+    frequent_words: int = 500_000,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Add ``token_ids``, the pieces of the whole ``text``, without start and end marks.
@@ -56,10 +63,13 @@ def encode(
     frequent = _frequent_words(docs, model, frequent_words)
     shards = sharded(docs, n_shards)
     asked = shards.groupBy("shard").applyInArrow(
-        lambda shard: _rare_words(shard, speller, frequent), "shard int, slot int, word string"
+        lambda shard: _rare_words(shard, speller, frequent), "word string, ticket long"
+    )
+    answers = (
+        segment_words(asked, model, n_shards)
+        .selectExpr("explode(tickets) AS ticket", "ids")
+        .selectExpr(f"int(ticket DIV {_SLOTS}) AS shard", f"int(ticket % {_SLOTS}) AS slot", "ids")
     )
-    asked = materialize(asked, "rare-words")
-    answers = asked.join(segment_words(asked, model, n_shards), "word").drop("word")
     encoded = (
         shards.groupBy("shard")
         .cogroup(answers.groupBy("shard"))
@@ -94,21 +104,37 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
 
 
 def _frequent_words(docs: DataFrame, model: PieceModel, limit: int) -> pa.Table:
-    """At most ``limit`` words with their ids: those that repeat most within blocks of texts."""
-    speller = model.speller
+    """At most ``limit`` of the most frequent words, with their ids."""
+    with discarding_intermediates(docs.sparkSession):
+        counted = materialize(_word_levels(docs, model.speller), "word-counts")
+        # There are at most 512 levels, and sorting the words instead would end in one task.
+        n_words, lowest = 0, math.inf
+        for level, count in sorted(counted.groupBy("level").count().collect(), reverse=True):
+            if n_words + count > limit:
+                break
+            n_words, lowest = n_words + count, level
+        top = counted.where(F.col("level") >= lowest).select("word", F.lit(0).alias("ticket"))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        segmented = segment_words(top, model, max(n_words // _WORDS_PER_TASK, cores))
+        frequent = segmented.drop("tickets").toArrow()
+    return frequent.cast(pa.schema({"word": pa.large_string(), "ids": _IDS})).combine_chunks()
+
+
+def _word_levels(docs: DataFrame, speller: Speller) -> DataFrame:
+    """The words that repeat within a batch, with the logarithmic ``level`` of their count."""
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in arrays.text_blocks(batch["text"])):
-            words, _ = speller.split(block)
-            counts = np.bincount(words.indices.to_numpy())
-            counted = pa.record_batch({"word": words.dictionary.cast(pa.string()), "n": counts})
-            yield counted.filter(counts > 1)
+        for batch in batches:
+            blocks = (speller.split(block)[0] for block in arrays.text_blocks(batch["text"]))
+            counts = pa.concat_tables(
+                pa.table({"word": words.dictionary.cast("string"), "n": np.bincount(words.indices)})
+                for words in blocks
+            )
+            totals = counts.group_by("word", use_threads=False).aggregate([("n", "sum")])
+            yield from totals.rename_columns({"n_sum": "n"}).filter(pc.field("n") > 1).to_batches()
 
     counted = docs.select("text").mapInArrow(repeats, "word string, n long").groupBy("word")
-    top = counted.agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    partitions = 2 * docs.sparkSession.sparkContext.defaultParallelism
-    segmented = segment_words(top, model, partitions).toArrow()
-    return segmented.cast(pa.schema({"word": pa.large_string(), "ids": _IDS})).combine_chunks()
+    return counted.agg(F.floor(8 * F.log2(F.sum("n"))).alias("level"))
 
 
 class _ShardWords:
@@ -128,8 +154,8 @@ class _ShardWords:
 def _rare_words(shard: pa.Table, speller: Speller, frequent: pa.Table) -> pa.Table:
     own = _ShardWords(shard, speller, frequent)
     words = own.words.dictionary.take(own.rare_codes).cast(pa.string())
-    number, slots = pa.repeat(shard["shard"][0], len(words)), np.arange(len(words), dtype=np.int32)
-    return pa.table({"shard": number, "slot": slots, "word": words})
+    tickets = shard["shard"][0].as_py() * _SLOTS + np.arange(len(words))
+    return pa.table({"word": words, "ticket": tickets})
 
 
 def _assemble(

@@ -80,7 +80,7 @@ def test_decoding_special_and_broken_ids(spark, model, serialized):
 
 
 def test_the_lattice_runs_in_the_jvm_and_shuffles_only_words(spark, model):
-    plan = plan_of(segment_words(frame(spark, ["some", "words"]).toDF("id", "word"), model, 4))
+    plan = plan_of(segment_words(frame(spark, ["some", "words"]).toDF("ticket", "word"), model, 4))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" in plan and "Python" not in plan
 
