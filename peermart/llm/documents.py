@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 import pyarrow as pa
 import zstandard
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
@@ -19,6 +19,17 @@ from peermart.llm.arrays import text_blocks
 # The text that a task holds at once when it works on a shard of the corpus.
 SHARD_BYTES = 4 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python a shard's worth at a time, unless the session sets a size itself.
+
+    A batch exists several times over, off the heap and in the worker, and may be 64 MB by default.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SHARD_BYTES)
+
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than the space and U+0009 to U+000D; 0 for null."""
@@ -43,6 +54,7 @@ def with_text_results(
 
     It sees null as the empty text. Columns of ``docs`` that are named like a result are replaced.
     """
+    prefer_small_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -74,6 +86,7 @@ def sharded(docs: DataFrame, shards: int) -> DataFrame:
     A row's shard depends on that row alone, so a repeated task deals its rows out the same way.
     Texts are packed with Zstandard, which needs a third less room than the shuffle's own codec.
     """
+    prefer_small_batches(docs.sparkSession)
     others = [sql_name(name) for name in docs.columns if name != "text"]
     return docs.select(
         F.pmod(row_hash(), F.lit(shards)).cast("int").alias("shard"),

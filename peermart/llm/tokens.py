@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ _SLOTS = 1 << 32
 # A word has some thirty edges, which its task sorts.
 _WORDS_PER_TASK = 25_000
 
+# A task adds up the word counts of this many blocks of text at a time.
+_BLOCKS_PER_COUNT = 32
+
 
 def encode(
     docs: DataFrame,
@@ -60,10 +64,11 @@ def encode(
     ``frequent_words`` and ``shard_bytes`` change the cost but never the result.
     """
     speller, n_shards = model.speller, shard_count(docs, shard_bytes)
-    frequent = _frequent_words(docs, model, frequent_words)
     shards = sharded(docs, n_shards)
+    context = docs.sparkSession.sparkContext
+    frequent = context.broadcast(_frequent_words(docs, model, frequent_words))
     asked = shards.groupBy("shard").applyInArrow(
-        lambda shard: _rare_words(shard, speller, frequent), "word string, ticket long"
+        lambda shard: _rare_words(shard, speller, frequent.value), "word string, ticket long"
     )
     answers = (
         segment_words(asked, model, n_shards)
@@ -74,7 +79,7 @@ def encode(
         shards.groupBy("shard")
         .cogroup(answers.groupBy("shard"))
         .applyInArrow(
-            lambda shard, rare: _assemble(shard, rare, speller, frequent, verify),
+            lambda shard, rare: _assemble(shard, rare, speller, frequent.value, verify),
             shard_result_schema(shards, "token_ids array<int>" + ", round_trip boolean" * verify),
         )
     )
@@ -121,17 +126,18 @@ def _frequent_words(docs: DataFrame, model: PieceModel, limit: int) -> pa.Table:
 
 
 def _word_levels(docs: DataFrame, speller: Speller) -> DataFrame:
-    """The words that repeat within a batch, with the logarithmic ``level`` of their count."""
+    """The words that repeat within a task, with the logarithmic ``level`` of their count."""
+
+    def counts(texts: pa.Array) -> pa.Table:
+        words, _ = speller.split(texts)
+        return pa.table({"word": words.dictionary.cast("string"), "n": np.bincount(words.indices)})
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = (speller.split(block)[0] for block in arrays.text_blocks(batch["text"]))
-            counts = pa.concat_tables(
-                pa.table({"word": words.dictionary.cast("string"), "n": np.bincount(words.indices)})
-                for words in blocks
-            )
-            totals = counts.group_by("word", use_threads=False).aggregate([("n", "sum")])
-            yield from totals.rename_columns({"n_sum": "n"}).filter(pc.field("n") > 1).to_batches()
+        blocks = (block for batch in batches for block in arrays.text_blocks(batch["text"]))
+        for some in batched(map(counts, blocks), _BLOCKS_PER_COUNT):
+            words = pa.concat_tables(some).group_by("word", use_threads=False)
+            totals = words.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+            yield from totals.filter(pc.greater(totals["n"], 1)).to_batches()
 
     counted = docs.select("text").mapInArrow(repeats, "word string, n long").groupBy("word")
     return counted.agg(F.floor(8 * F.log2(F.sum("n"))).alias("level"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from peermart.llm.documents import prefer_small_batches
 from peermart.sources.folders import hadoop_path
 
 _SUFFIX = ".warc.gz"
@@ -51,6 +52,7 @@ def write_archives(records: DataFrame, folder: str, compression_level: int = 4)
             members = (_member(record.as_py(), compression_level) for record in batch["record"])
             yield pa.record_batch({"line": pa.array((m[:-1] for m in members), pa.binary())})
 
+    prefer_small_batches(records.sparkSession)
     # The text sink ends every row with a separator, which here is the member's own last byte.
     lines = records.select("record").mapInArrow(compress, "line binary")
     lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep="\0")
@@ -77,6 +79,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Header names are lower-cased, and of a repeated header the last counts. A damaged archive
     fails the job with its name, so that no record is lost unnoticed.
     """
+    prefer_small_batches(spark)
     pieces = spark.read.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter=f"*{_SUFFIX}")
     # Gzip files are never split, so one task gets all pieces of an archive, in order.
     in_order = pieces.select("_metadata.file_path", F.col("value").cast("binary"))
