@@ -47,12 +47,16 @@ class HeldBatches:
         records = latest(self._records(), ["row_id"], ["held_in"])
         return records.join(self._released.read(_RELEASED_SCHEMA), _RECORD, "left_anti")
 
+    def has_records(self) -> bool:
+        """Whether any row was ever held."""
+        return self._held.next_number() > 0
+
     def keep_failing(self, load: Load) -> Load:
         """Let a row that once failed its batch do so again, for as long as it is unchanged.
 
         Members created since may make that row ambiguous, and skipping it would load the batch.
         """
-        if not self._has_records():
+        if not self.has_records():
             return load
         skipped = load.skipped_rows.where(any_metric_overflows()).select("arrival", _as_staged())
         culprits = self._records().where("overflows").select(_as_staged())
@@ -67,7 +71,7 @@ class HeldBatches:
     def hold(self, load: Load) -> None:
         """Log the rows of the load's failed batches, but for those that are on record unchanged."""
         rows, count = load.held_rows, load.batches.held
-        if count and self._has_records():
+        if count and self.has_records():
             known = self._records().select(_as_staged())
             unknown = rows.select("*", _as_staged()).join(known, "_as_staged", "left_anti")
             rows, count = materialize_counting(unknown.drop("_as_staged"), "newly-held")
@@ -76,16 +80,15 @@ class HeldBatches:
 
     def release_restaged(self, load: Load) -> None:
         """Release the held rows that were staged anew and have loaded, so no retry repeats them."""
-        if self._has_records():
-            loaded = self.rows().join(load.facts, "row_id", "left_semi").select(_RECORD)
-            loaded, count = materialize_counting(loaded, "restaged")
-            self._released.record(loaded, count > 0)
+        loaded = self.rows().join(load.facts, "row_id", "left_semi").select(_RECORD)
+        loaded, count = materialize_counting(loaded, "restaged")
+        self._released.record(loaded, count > 0)
 
     def retry(self, corrections: DataFrame) -> None:
         """Apply staged_corrections rows, and load the held batches in which nothing overflows then.
 
         The release is logged with its facts before they are appended. If the job stops in between,
-        the next load appends what is missing, so a batch loads wholly and once.
+        ``finish_release`` appends what is missing, so a batch loads wholly and once.
         """
         self.finish_release()
         corrected = with_corrections(self.rows(), corrections)
@@ -107,9 +110,6 @@ class HeldBatches:
             self.mart.append_missing_facts(facts)
             done.write(facts.select(F.count("*").alias("facts")), number)
 
-    def _has_records(self) -> bool:
-        return self._held.next_number() > 0
-
     def _records(self) -> DataFrame:
         return self._held.read(_HELD_SCHEMA)
 

@@ -35,17 +35,19 @@ def _in_months_of(facts: DataFrame, rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _merging(mart: Mart, load: Load) -> Iterator[Load]:
-    """Store a load's new members and log the rows that it leaves out, around a write of facts."""
+    """Log the rows that a load leaves out and store its members, before its facts are written."""
     held = HeldBatches(mart)
-    load = held.keep_failing(load)
+    load, had_records = held.keep_failing(load), held.has_records()
+    # Failed batches go on record first, as the new members could hide why they failed.
     run_together(
         mart.spark,
-        lambda: mart.append_members(load.members),
         lambda: mart.log("skipped_rows").record(load.skipped_rows, load.batches.skipped > 0),
         lambda: held.hold(load),
     )
+    mart.append_members(load.members)
     yield load
-    held.release_restaged(load)
+    if had_records:
+        held.release_restaged(load)
 
 
 def append(mart: Mart, load: Load) -> None:
