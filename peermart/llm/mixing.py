@@ -69,10 +69,11 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows that agree in id, source and text are interchangeable, and one stands in for them all.
     """
-    key = F.struct("doc_id", "row_key").alias("key")
-    copies = plan.groupBy(key).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    rows = docs.select(F.struct("doc_id", _row_key()).alias("key"), F.struct("*").alias("row"))
-    taken = rows.dropDuplicates(["key"]).join(copies, "key")
+    # A null id is part of the row key, so any value can stand in for it.
+    row_id, key = F.zeroifnull("doc_id").alias("row_id"), ["row_id", "row_key"]
+    copies = plan.groupBy(row_id, "row_key").agg(F.sum("copies").alias("copies"))
+    rows = docs.select(row_id, _row_key(), F.struct("*").alias("row"))
+    taken = rows.join(copies.where("copies > 0"), key).dropDuplicates(key)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
