@@ -88,7 +88,7 @@ class LanguageCode:
         """Fit the bits to excerpts of all lengths, and weigh each by its record per language."""
         random = np.random.default_rng(seed)
         usable = _has_letter(sample.texts)
-        texts = sample.texts.filter(usable)
+        texts = sample.texts if usable.all() else sample.texts.filter(usable)
         labels = sample.labels.filter(usable).to_numpy(zero_copy_only=False)
         languages, language_of = np.unique(labels, return_inverse=True)
         code = codewords(len(languages), random).astype(np.float32)

@@ -54,7 +54,6 @@ def draw_sample(docs: DataFrame, labels: DataFrame, limits: SampleLimits) -> Sam
         chosen = chosen.orderBy("rank", "doc_id", "label").limit(limits.rows)
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         rows = _within_limits(texts.join(F.broadcast(chosen), "doc_id"), limits).toArrow()
-    rows = rows.sort_by("place")
     labels = rows["label"].combine_chunks()
     return Sample(filled(rows["text"]), labels, rows["stands_for"].to_numpy())
 
@@ -72,7 +71,8 @@ def _within_limits(chosen: DataFrame, limits: SampleLimits) -> DataFrame:
         .withColumn("stands_for", F.col("count") / F.count("*").over(Window.partitionBy("label")))
         .select(*key, "place", "stands_for")
     )
-    return stored.join(F.broadcast(fitting), key).select("place", "text", "label", "stands_for")
+    placed = stored.join(F.broadcast(fitting), key).orderBy("place")
+    return placed.select("text", "label", "stands_for")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
