@@ -90,7 +90,7 @@ def test_a_repeated_row_may_span_preamble_header_and_data(spark):
 
 
 def test_a_file_beyond_the_buffer_is_read_whole_or_not_at_all(spark):
-    count = decoding.BLOCK_ROWS * decoding.BUFFERED_BLOCKS * 2 + 1
+    count = decoding.BUFFERED_SIZE // 3
     content = samples.csv_file([["n"], *([number] for number in range(1, count + 1))])
     rows = reshape.data_rows(decode(spark, "a.csv", content))
     assert rows.count() == rows.where("source_row = int(cells[0])").count() == count
