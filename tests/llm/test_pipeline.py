@@ -52,11 +52,13 @@ def test_stage_takes_odd_rows(spark, name, stage):
     rows += [(100 + n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], (None,) * 5, (None, *rows[1][1:])]
     rows.append((200, prose(random.Random(2), 200_000), "west", "source 0", None))
-    docs = with_clashing_columns(spark, rows)
+    nested = "named_struct('at', timestamp'2019-01-01', 'tags', map('a', array(1.5)), 'no', NULL)"
+    docs = with_clashing_columns(spark, rows).withColumn("nested", F.expr(nested))
     result = stage(spark, docs, "")
     added = [("token_ids", "array<int>"), ("n_tokens", "bigint")] * (name == "sentencepiece")
     assert result.dtypes == docs.dtypes + added
-    assert {row[column] for row in result.collect() for column in CLASHING} == {7}
+    carried = [row[5 : len(docs.columns)] for row in result.collect()]
+    assert carried and carried == [docs.first()[5:]] * len(carried)
 
 
 def test_no_documents(spark, tmp_path):
