@@ -68,9 +68,9 @@ def _small_blocks(names: DataFrame, edits: int) -> DataFrame:
             break
         sized = lookup_join(entries, crowded, ["block"], "left")
         small.append(sized.where("comparisons IS NULL").select(_ENTRY))
-        parents = sized.where("pivots > 0")
+        parents = materialize(_without_common_ends(sized.where("pivots > 0")), "name-blocks")
         children = materialize(_cut(parents, edits).distinct(), "name-blocks")
-        worth_it = materialize(_worth_cutting(crowded, children, edits), "worth-cutting")
+        worth_it = materialize(_worth_cutting(parents, children, edits), "worth-cutting")
         uncut.append(lookup_join(parents, worth_it, ["block"], "left_anti"))
         entries = lookup_join(children, worth_it.toDF("parent"), ["parent"], "left_semi")
     settled = reduce(DataFrame.union, [*small, entries.select(_ENTRY)])
@@ -82,6 +82,23 @@ def _small_blocks(names: DataFrame, edits: int) -> DataFrame:
     return settled.union(_split_crowded(left, edits))
 
 
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Drop the start and the end that all names of a block share. That changes no distance."""
+
+    def shared(text: str) -> str:
+        """What the least and the greatest text start with, all of them do."""
+        is_shared = f"n -> left(min({text}), n) = left(max({text}), n)"
+        return f"array_max(filter(sequence(0, min(length(rest))), {is_shared}))"
+
+    ends = entries.groupBy("block").agg(
+        F.expr(f"{shared('rest')} AS head"),
+        F.expr(f"least({shared('reverse(rest)')}, min(length(rest)) - {shared('rest')}) AS tail"),
+    )
+    trimmed = F.expr("substring(rest, head + 1, length(rest) - head - tail)")
+    joined = lookup_join(entries, materialize(ends, "common-ends"), ["block"])
+    return joined.withColumn("rest", trimmed).drop("head", "tail")
+
+
 def _split_crowded(entries: DataFrame, edits: int) -> DataFrame:
     """Tile each block, unless a name has fewer blankings than it has partners there."""
     blankings = f"pow(2 * pivot_length + 1, {edits}) / factorial({edits})"
@@ -157,15 +174,16 @@ def _block_sizes(entries: DataFrame, *by: str) -> DataFrame:
     return blocks.withColumn("comparisons", F.expr("double(greatest(pivots, 1)) * others"))
 
 
-def _worth_cutting(crowded: DataFrame, children: DataFrame, edits: int) -> DataFrame:
-    """Pivots with no more than ``edits`` characters left are all near, so no cut helps there."""
+def _worth_cutting(parents: DataFrame, children: DataFrame, edits: int) -> DataFrame:
+    """Pieces of under two characters would leave most pairs in several blocks."""
     afterwards = (
         _block_sizes(children, "parent")
         .groupBy(F.col("parent").alias("block"))
         .agg(F.expr("sum(double(pivots) * others) AS afterwards"))
     )
-    is_cheaper = f"letters_left > {edits} AND afterwards <= {_ALLOWED_GROWTH} * comparisons"
-    return crowded.join(afterwards, "block").where(is_cheaper).select("block")
+    long_enough = _block_sizes(parents).where(f"letters_left >= {2 * (edits + 1)}")
+    is_cheaper = f"afterwards <= {_ALLOWED_GROWTH} * comparisons"
+    return long_enough.join(afterwards, "block").where(is_cheaper).select("block")
 
 
 def similar_members(groups: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -137,6 +137,12 @@ def test_near_names_lose_no_pair_when_blocks_are_cut_again(spark, monkeypatch, c
     assert_same_rows(found, brute_force.similar_pairs(enumerate(names), limit))
 
 
+def test_names_that_meet_by_blanks_lose_no_pair(spark):
+    names = [f"n {number}" for number in range(0, 1200, 2)] + ["m 10", "n10", "nn 1000"]
+    found = similarity.similar_members(as_groups(spark, names))
+    assert_same_rows(found, brute_force.similar_pairs(enumerate(names)))
+
+
 def test_numbered_names_are_not_compared_all_with_all(spark):
     names = spark.range(10_000).selectExpr("format_string('grupo regional %04d', id) AS name")
     near_pairs, all_pairs = 2_800_000, 10_000**2 / 2
