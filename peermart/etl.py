@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,12 @@ class FileLoad:
 
     number: int
     load: Load
-    outcomes: DataFrame
+    verdicts: DataFrame
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Each file's audit record, worked out once for both logs that need it."""
+        return materialize(_outcomes(self.verdicts, self.load), "outcomes")
 
 
 @dataclass(frozen=True)
@@ -105,6 +111,7 @@ class FileLoader:
             lambda: self.mart.append_members(load.members),
             lambda: log("skipped_file_rows").record(load.skipped_rows, skips, number),
             lambda: log("held_file_rows").record(load.held_rows, holds, number),
+            lambda: prepared.outcomes,
         )
 
     def store_facts(self, prepared: FileLoad) -> None:
@@ -149,7 +156,7 @@ class FileLoader:
         skew, order = staging.group_skew(rows), [*file_order, "period", "group_name"]
         screened = staging.screen(rows, stored, self.wildcards, skew)
         load = prepare_load(screened, stored, order, last_fact_id, skew)
-        return FileLoad(number, load, _outcomes(files.file_verdicts(decoded, self.layout), load))
+        return FileLoad(number, load, files.file_verdicts(decoded, self.layout))
 
 
 def _outcomes(verdicts: DataFrame, load: Load) -> DataFrame:
