@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from peermart.sources.tables import SCHEMAS, table_path
 
 
-def query_duckdb(data_dir, sql):
+def query_duckdb(data_dir, sql, tables=SCHEMAS):
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         path = Path(table_path(data_dir, name))
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
