@@ -1,12 +1,13 @@
 """Mixing sources to target weights by entropy balancing (Hainmueller, 2012), in Spark SQL alone.
 
-Of all sampling rates that give each source its target in words and stay within the repeat limit,
-those nearest in relative entropy to taking every document once have the form
+A source's target in words is split into quotas for its strata, the documents of about one length.
+Of all sampling rates that meet the quotas and stay within the repeat limit, those nearest in
+relative entropy to taking every document once have the form
 
     rate = min(max_repeats, exp(tilt * size))
 
-with one tilt per source. The tilts minimize a convex dual, whose gradient is a source's expected
-words less its target. Each Newton step on it is one aggregation over the histogram of document
+with one tilt per stratum. The tilts minimize a convex dual, whose gradient is a stratum's expected
+words less its quota. Each Newton step on it is one aggregation over the histogram of document
 sizes, so a source that holds most of the corpus costs no more than its distinct sizes.
 """
 
@@ -26,12 +27,15 @@ from peermart.scratch import materialize, materialize_counting
 _TOLERANCE = 1e-5
 _MAX_STEPS = 100
 
+_STRATUM = ["key", "band"]
+
 
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame | Sequence[float],
     total_share: float = 1.0,
     max_repeats: int = 3,
+    keep_lengths: bool = True,
 ) -> DataFrame:
     """Decide how often each document is taken, so that sources get words by their weights.
 
@@ -39,6 +43,10 @@ def plan_mix(
     code point order, null last. The sources share ``total_share`` of all words. No target exceeds
     ``max_repeats`` times its source's size; the excess is shared out again by weight.
 
+    With ``keep_lengths``, the documents whose sizes lie between two powers of two keep their share
+    of their source's words. Without it a source is one stratum: it then changes as few documents
+    as it can, and so drops or repeats its longest first.
+
     Per row: ``doc_id``, ``source``, ``row_key`` (a hash of the row), ``size`` in words,
     ``source_size``, ``target``, ``rate`` and ``copies``, the rate rounded up or down. As a rule a
     source misses its target by less than a short document; at worst by half its longest one.
@@ -53,10 +61,13 @@ def plan_mix(
     sized = docs.select("doc_id", "source", _row_key(), word_count(F.col("text")).alias("size"))
     # Wrapped in a struct, the null source joins like any other.
     sized = materialize(sized, "sizes").withColumn("key", F.struct("source"))
-    histogram = materialize(sized.groupBy("key", "size").count(), "size-histogram")
+    band = F.length(F.bin("size")) if keep_lengths else F.lit(0)
+    histogram = sized.groupBy("key", "size").count().withColumn("band", band)
+    histogram = materialize(histogram, "size-histogram")
     sources = _with_targets(_weighted_sources(histogram, weights), total_share, max_repeats)
-    tilted = _solve_tilts(histogram, sources, max_repeats)
-    cells = histogram.join(tilted.select("key", "source_size", "target", "weight", "tilt"), "key")
+    tilted = _solve_tilts(histogram, _strata(histogram, sources), max_repeats)
+    tilts = tilted.select(*_STRATUM, "source_size", "target", "weight", "tilt")
+    cells = histogram.join(tilts, _STRATUM)
     rate = F.when(F.col("weight") > 0, _rate(max_repeats)).otherwise(0.0)
     rounded = _round_rates(sized, cells.withColumn("rate", rate))
     return rounded.select(
@@ -82,18 +93,13 @@ def _row_key() -> Column:
 
 
 def _rate(max_repeats: int) -> Column:
-    """A null tilt stands for minus infinity, the tilt of a source whose target is 0."""
+    """A null tilt stands for minus infinity, the tilt of a stratum whose quota is 0."""
     tilted = F.least(F.coalesce(F.expr("exp(tilt * size)"), F.lit(0.0)), F.lit(float(max_repeats)))
     return F.when(F.col("size") == 0, 1.0).otherwise(tilted)
 
 
 def _weighted_sources(histogram: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
-    sources = histogram.groupBy("key").agg(
-        F.expr("sum(count * size) AS source_size"),
-        F.expr("min(nullif(size, 0)) AS shortest"),
-        F.expr("max(nullif(size, 0)) AS longest"),
-        F.expr("try_divide(sum(double(size) * size * count), sum(count * size)) AS typical"),
-    )
+    sources = histogram.groupBy("key").agg(F.expr("sum(count * size) AS source_size"))
     if isinstance(weights, DataFrame):
         given = weights.groupBy(F.struct("source").alias("key")).agg(F.sum("weight").alias("given"))
         sources, weight = sources.join(given, "key", "left"), F.col("given")
@@ -122,20 +128,32 @@ def _with_targets(sources: DataFrame, total_share: float, max_repeats: int) -> D
         level, known_full = max(level, words_left / weight_left), n_full
 
 
-def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_repeats: int) -> DataFrame:
-    """Add each source's ``tilt``. A step that would leave the known bracket halves it instead."""
+def _strata(histogram: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each stratum's sizes and its ``share`` of its source, with the columns of that source."""
+    strata = histogram.groupBy(_STRATUM).agg(
+        F.expr("sum(count * size) AS words"),
+        F.expr("min(nullif(size, 0)) AS shortest"),
+        F.expr("max(nullif(size, 0)) AS longest"),
+        F.expr("try_divide(sum(double(size) * size * count), sum(count * size)) AS typical"),
+    )
+    share = F.zeroifnull(F.try_divide("words", "source_size"))
+    return strata.join(sources, "key").withColumn("share", share)
+
+
+def _solve_tilts(histogram: DataFrame, strata: DataFrame, max_repeats: int) -> DataFrame:
+    """Add each stratum's ``tilt``. A step that would leave the known bracket halves it instead."""
     # The tilts that give the longest and the shortest document the mean rate enclose the answer.
     log_rate = F.expr("ln(try_divide(target, source_size))")
     at_limit = F.col("target") >= F.col("source_size") * max_repeats
     ends = log_rate / F.col("longest"), log_rate / F.col("shortest")
     first = F.when(at_limit, ends[1]).otherwise(log_rate / F.col("typical"))
-    state = sources.withColumns({"tilt": first, "low": F.least(*ends), "high": F.greatest(*ends)})
+    state = strata.withColumns({"tilt": first, "low": F.least(*ends), "high": F.greatest(*ends)})
     rate, words = _rate(max_repeats), F.col("count") * F.col("size")
     curvature = F.when(rate < max_repeats, rate * words * F.col("size")).otherwise(0.0)
-    is_open = f"abs(gradient) > greatest(0.5, {_TOLERANCE} * target)"
+    is_open = f"abs(gradient) > share * greatest(0.5, {_TOLERANCE} * target)"
     for _ in range(_MAX_STEPS):
-        sums = histogram.join(state, "key").groupBy(*state.columns)
-        gradient = _exact_sum(rate * words) - F.col("target")
+        sums = histogram.join(state, _STRATUM).groupBy(*state.columns)
+        gradient = _exact_sum(rate * words) - F.expr("share * target")
         measured = sums.agg(gradient.alias("gradient"), _exact_sum(curvature).alias("hessian"))
         measured, n_open = materialize_counting(measured, "tilts", is_open)
         if not n_open:

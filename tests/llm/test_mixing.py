@@ -57,11 +57,31 @@ def test_targets_are_shared_by_weight_and_met(docs, plan):
         assert all(abs(row.copies - row.rate) < 1 and row.copies <= 3 for row in rows)
 
 
-def test_rates_are_exponential_in_size_and_meet_the_constraint(plan):
+def assert_one_tilt_meets(rows, words):
+    assert sum(row.rate * row.size for row in rows) == pytest.approx(words, abs=0.5)
+    tilts = [math.log(row.rate) / row.size for row in rows if row.size and 0 < row.rate < 3]
+    assert tilts == pytest.approx(tilts[:1] * len(tilts))
+
+
+def test_rates_are_exponential_in_size_and_meet_the_constraint(docs):
+    for rows in by_source(plan_mix(docs, (5, 2, 1), keep_lengths=False)).values():
+        assert_one_tilt_meets(rows, rows[0].target)
+
+
+def test_each_band_of_lengths_keeps_its_share_of_the_source(plan):
     for rows in by_source(plan).values():
         assert sum(row.rate * row.size for row in rows) == pytest.approx(rows[0].target, abs=0.5)
-        tilts = [math.log(row.rate) / row.size for row in rows if row.size and 0 < row.rate < 3]
-        assert tilts == pytest.approx(tilts[:1] * len(tilts))
+        for bits in {row.size.bit_length() for row in rows if row.size}:
+            band = [row for row in rows if row.size.bit_length() == bits]
+            share = sum(row.size for row in band) / rows[0].source_size
+            assert_one_tilt_meets(band, share * rows[0].target)
+
+
+def test_a_source_that_shrinks_keeps_long_documents_too(spark):
+    sizes = [10] * 4000 + [1000] * 40
+    docs = spark.createDataFrame([(n, "only", "w " * size) for n, size in enumerate(sizes)], SCHEMA)
+    taken = plan_mix(docs, [1], total_share=0.25).groupBy("size").sum("copies")
+    assert dict(taken.collect()) == {10: 1000, 1000: 10}
 
 
 def test_reruns_agree_under_any_partitioning(docs, plan, as_if_large):
