@@ -6,7 +6,7 @@ in a document with a smaller id. The corpus is dealt into shards once and read t
 1. Anchors. A window's anchor is the least hash of its shorter word grams (winnowing; Schleimer et
    al., 2003). Equal windows have equal anchors, so only windows whose anchor recurs can recur.
 2. Confirmation. The passages around recurring anchors meet by anchor, their windows are compared
-   word by word, and what does recur goes back to its shard with the first document that holds it.
+   word by word, and each shard is told where it holds what does recur, and which document is first.
 3. Search. Each shard compiles its confirmed passages into Aho-Corasick automata and streams all of
    its documents through them, which locates every occurrence.
 
@@ -39,6 +39,8 @@ from peermart.llm.documents import (
     unsharded,
 )
 
+_CANDIDATES = "bucket int, shard int, passage string, start long, first_doc long, last_doc long"
+_CONFIRMED = "shard int, start long, n_windows long, first_doc long, is_sole boolean"
 _RESULTS = "n_words long, n_removed long, removed_spans array<struct<start long, length long>>"
 
 
@@ -101,20 +103,25 @@ def _recurring_anchors(shards: DataFrame, search: PassageSearch) -> DataFrame:
 def _confirmed_passages(
     shards: DataFrame, anchors: DataFrame, search: PassageSearch, buckets: int
 ) -> DataFrame:
-    """Per shard, the passages that it must search for, with the first document that holds each."""
+    """Per shard, a place of each passage to search for, and the first document that holds it."""
     candidates = (
         shards.groupBy("shard")
         .cogroup(anchors.groupBy("shard"))
         .applyInArrow(
-            lambda shard, recurring: _candidates(shard, recurring, search, buckets),
-            "bucket int, shard int, passage string, first_doc long, last_doc long",
+            lambda shard, recurring: _candidates(shard, recurring, search, buckets), _CANDIDATES
         )
     )
     return candidates.groupBy("bucket").applyInArrow(
-        lambda bucket: _confirm(bucket, search.window), "shard int, passage string, first_doc long"
+        lambda bucket: _confirm(bucket, search.window), _CONFIRMED
     )
 
 
+def _in_order(shard: pa.Table) -> pa.Table:
+    """A shard's rows by id and text, so that every task that reads it numbers its words alike."""
+    keys = pa.table({"id": pc.struct_field(shard["others"], "doc_id"), "text": shard["packed"]})
+    return shard.take(pc.sort_indices(keys, [("id", "ascending"), ("text", "ascending")]))
+
+
 def _doc_ids(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a shard's rows, and which rows have one."""
     ids = pc.struct_field(shard["others"], "doc_id").cast(pa.int64())
@@ -156,8 +163,11 @@ def _count_anchors(shard: pa.Table, search: PassageSearch) -> pa.Table:
 def _candidates(
     shard: pa.Table, recurring: pa.Table, search: PassageSearch, buckets: int
 ) -> pa.Table:
-    """The shard's distinct passages around recurring anchors, with the bucket where each goes."""
-    runs = _AnchoredRuns(shard, search)
+    """The shard's distinct passages around recurring anchors, with the bucket where each goes.
+
+    ``start`` is a passage's first place in the shard. ``last_doc`` is null if it has no other.
+    """
+    runs = _AnchoredRuns(_in_order(shard), search)
     found = pc.index_in(runs.anchors, recurring["anchor"].combine_chunks())
     is_hot = recurring["is_hot"].take(found).fill_null(False).to_numpy()
     is_plain = found.is_valid().to_numpy(zero_copy_only=False) & ~is_hot
@@ -168,15 +178,24 @@ def _candidates(
     occurrences = {
         "bucket": (np.concatenate(keys) % buckets).astype(np.int32),
         "passage": runs.words.phrases(starts, n_windows + search.window - 1).cast(pa.string()),
+        "start": starts,
         "doc": runs.doc_ids[runs.words.text_of[starts]],
     }
     distinct = (
         pa.table(occurrences)
         .group_by(["bucket", "passage"], use_threads=False)
-        .aggregate([("doc", "min"), ("doc", "max")])
-        .rename_columns({"doc_min": "first_doc", "doc_max": "last_doc"})
+        .aggregate([("start", "min"), ("doc", "min"), ("doc", "max"), ("doc", "count")])
+    )
+    return pa.table(
+        {
+            "bucket": distinct["bucket"],
+            "shard": pa.repeat(shard["shard"][0], len(distinct)),
+            "passage": distinct["passage"],
+            "start": distinct["start_min"],
+            "first_doc": distinct["doc_min"],
+            "last_doc": pc.if_else(pc.greater(distinct["doc_count"], 1), distinct["doc_max"], None),
+        }
     )
-    return distinct.append_column("shard", pa.repeat(shard["shard"][0], len(distinct)))
 
 
 def _confirm(candidates: pa.Table, window: int) -> pa.Table:
@@ -194,17 +213,38 @@ def _confirm(candidates: pa.Table, window: int) -> pa.Table:
     np.minimum.at(first_docs, window_codes, candidates["first_doc"].to_numpy()[rows])
     first_docs = first_docs[window_codes]
     heads, n_windows = _run_heads(rows, first_docs)
-    recurs = first_docs[heads] < candidates["last_doc"].to_numpy()[rows[heads]]
-    heads, lengths = heads[recurs], n_windows[recurs] + window - 1
+    last_docs = pc.coalesce(candidates["last_doc"], candidates["first_doc"]).to_numpy()
+    recurs = first_docs[heads] < last_docs[rows[heads]]
+    heads, rows = heads[recurs], rows[heads[recurs]]
     return pa.table(
         {
-            "shard": candidates["shard"].take(rows[heads]),
-            "passage": words.phrases(starts[heads], lengths).cast(pa.string()),
+            "shard": candidates["shard"].take(rows),
+            "start": candidates["start"].to_numpy()[rows] + starts[heads] - words.bounds[rows],
+            "n_windows": n_windows[recurs],
             "first_doc": first_docs[heads],
+            "is_sole": candidates["last_doc"].is_null().take(rows),
         }
     )
 
 
+def _spelled_out(words: Words, confirmed: pa.Table, window: int) -> tuple[pa.Array, np.ndarray]:
+    """A shard's confirmed passages as text, and by which document all windows of each have come.
+
+    Neighbours overlap in all but a word of a window. Those that the shard sent from one place only
+    are joined, since no other place depends on finding them one by one.
+    """
+    confirmed = confirmed.sort_by("start")
+    starts, n_windows, first_docs, is_sole = (
+        confirmed[name].to_numpy() for name in ("start", "n_windows", "first_doc", "is_sole")
+    )
+    windows_before = arrays.bounds_of(n_windows)
+    apart = np.where(is_sole, -1, starts)
+    heads, parts = _run_heads(starts - windows_before[:-1], words.text_of[starts], apart)
+    lengths = windows_before[heads + parts] - windows_before[heads] + window - 1
+    passages = words.phrases(starts[heads], lengths)
+    return passages, np.maximum.reduceat(first_docs, heads)
+
+
 def _occurrences(
     words: Words, passages: pa.Array, automaton_bytes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -227,13 +267,14 @@ def _occurrences(
         yield numbers[in_one_text], starts[in_one_text], ends[in_one_text]
 
 
-def _cut_out(shard: pa.Table, passages: pa.Table, search: PassageSearch) -> pa.Table:
+def _cut_out(shard: pa.Table, confirmed: pa.Table, search: PassageSearch) -> pa.Table:
+    shard = _in_order(shard)
     texts = shard_texts(shard)
     words = Words(texts)
     doc_ids, has_id = _doc_ids(shard)
-    first_docs = passages["first_doc"].to_numpy()
+    passages, first_docs = _spelled_out(words, confirmed, search.window)
     removed = np.zeros(len(words), bool)
-    for numbers, starts, ends in _occurrences(words, passages["passage"], search.automaton_bytes):
+    for numbers, starts, ends in _occurrences(words, passages, search.automaton_bytes):
         rows = words.text_of[starts]
         is_later = has_id[rows] & (doc_ids[rows] > first_docs[numbers])
         removed |= arrays.covered(starts[is_later], (ends - starts)[is_later], len(words))

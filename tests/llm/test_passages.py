@@ -1,12 +1,15 @@
 """Substring deduplication against a dictionary of all windows."""
 
 import random
+from itertools import permutations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from peermart.llm import passages
-from peermart.llm.documents import sharded
+from peermart.llm.arrays import Words
+from peermart.llm.documents import shard_texts, sharded
 from peermart.llm.passages import PassageSearch, remove_repeated_passages
 from tests.llm import by_hand
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose
@@ -33,6 +36,7 @@ def overlapping_rows():
     [
         PassageSearch(),
         PassageSearch(hot_anchor=3, shard_bytes=2000, automaton_bytes=300),
+        PassageSearch(window=1),
         PassageSearch(window=2),
         PassageSearch(window=50, anchor_words=1),
     ],
@@ -83,6 +87,20 @@ def test_a_common_phrase_in_many_settings_is_spread_over_the_buckets(spark):
     assert max(buckets.value_counts().field("counts").to_pylist()) < len(buckets) / 10
 
 
+def test_a_copied_text_is_one_pattern_in_whatever_order_its_shard_is_read(spark):
+    search, copied = PassageSearch(), " ".join(f"w{n}" for n in range(300))
+    rows = [(1, copied), (5, "some other words"), (5, f"own {copied}"), (None, "no id")]
+    shards = sharded(spark.createDataFrame(rows, "doc_id long, text string"), 1)
+    anchors, table = passages._recurring_anchors(shards, search).toArrow(), shards.toArrow()
+    sent = [passages._candidates(part, anchors, search, 1) for part in (table[:1], table[1:])]
+    confirmed = passages._confirm(pa.concat_tables(sent), search.window)
+    words = Words(shard_texts(passages._in_order(table[1:])))
+    assert passages._spelled_out(words, confirmed, search.window)[0].to_pylist() == [copied]
+    for order in permutations([1, 2, 3]):
+        kept = passages._cut_out(table.take(list(order)), confirmed, search)["text"]
+        assert sorted(kept.to_pylist()) == ["no id", "own ", "some other words"]
+
+
 def test_documents_are_shuffled_once(spark, given_tables):
     docs = spark.read.parquet(f"{given_tables}/sf0.001/documents.parquet")
     assert plan_of(remove_repeated_passages(docs)).count("ReusedExchange") == 2
