@@ -100,6 +100,13 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(strings))
 
 
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one map in which every bit depends on all: the shifts and factors of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 class Words:
     """The words of some texts, numbered through all of them.
 
@@ -123,9 +130,21 @@ class Words:
         return len(self.byte_starts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        coded = self.strings.dictionary_encode()
-        return string_hashes(coded.dictionary)[coded.indices.to_numpy()]
+        """A 64-bit hash of each whole word, the same in every task.
+
+        Its length and its first and last eight bytes spell out a word of up to sixteen, so those
+        are hashed all at once. Longer ones are hashed one by one.
+        """
+        eight_from = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
+        starts, lengths = self.byte_starts, self.byte_lengths
+        used = np.minimum(lengths, 8)
+        spare_bits = (64 - 8 * used).astype(np.uint64)
+        first, last = (eight_from[at] << spare_bits for at in (starts, starts + lengths - used))
+        sized = first + lengths.astype(np.uint64) * np.uint64(MULTIPLIER)
+        hashes = _scrambled(_scrambled(sized) + last)
+        longer = np.flatnonzero(lengths > 16)
+        hashes[longer] = string_hashes(self.strings.take(longer))
+        return hashes
 
     def window_starts(self, size: int) -> np.ndarray:
         """The words at which ``size`` consecutive words of one text start."""
