@@ -20,18 +20,33 @@ from peermart.sources.tables import table_path
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those whose language is ambiguous."""
+    """Drop the documents without a letter, and those whose language is ambiguous.
+
+    So null and empty texts go, as do those for which two languages tie. Rows with a null id or
+    ``lang`` teach nothing but are judged like any other. Each row is judged alone by its whole
+    text, so repeated rows fare alike. Other columns are unchanged, and no rows give no rows.
+    """
     code = language_id.train_language_code(docs)
     return language_id.keep_identified(spread(docs, "doc_id"), code)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near duplicates."""
+    """Keep the document with the least id of each group of SimHash near duplicates.
+
+    Texts count whole, and null and empty ones form one group. Of rows that repeat or tie on the
+    id, the first by text stays; rows with a null id all stay. Other columns are unchanged, and no
+    rows give no rows.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document holds, and drop documents that lose every word."""
+    """Cut out passages that an earlier document holds, and drop documents that lose every word.
+
+    Texts are searched whole. Null and empty ones stay as they are, as do rows with a null id. Rows
+    that repeat or tie on the id cost each other nothing. ``n_chars`` is counted anew, other
+    columns are unchanged, and no rows give no rows.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     cut = passages.remove_repeated_passages(rows).where("n_removed = 0 OR n_removed < n_words")
     recounted = cut.select("row.*", "text").withColumn("n_chars", F.length("text").cast("long"))
@@ -39,12 +54,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source has its weight. Copies keep their id."""
+    """Repeat or drop documents so that each source has its weight. Copies keep their id.
+
+    A text is taken whole or not at all, and a null or empty one once. Null is a source like any
+    other. Null ids and repeated rows count like other rows, and a hash of the row breaks ties.
+    Other columns are unchanged, and no rows give no rows.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, MIX_WEIGHTS))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row."""
+    """Add ``token_ids`` and ``n_tokens`` to every row, replacing columns of those names.
+
+    Texts are encoded whole, also in repeated rows and whatever the other columns hold. A null text
+    has null ids, an empty one none, and both count 0 tokens. No rows give no rows.
+    """
     encoded = tokens.encode(docs, PieceModel.load())
     return encoded.withColumn("n_tokens", tokens.token_count(F.col("token_ids")))
 
@@ -61,8 +85,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to Parquet and read back by the next.
 
-    Null and empty texts go in the first stage. Given them all the same, later stages pass them on
-    as their operators describe, as they do very long texts, ties, repeated rows and empty tables.
     Further columns are carried through unchanged, unless named like the last stage's results.
     """
     folder = output_folder(spark, output, "corpus")
