@@ -1,7 +1,7 @@
 """Exact top-k inner products within one shard, by branch and bound over a ball tree.
 
 No point of a ball scores more than its centre plus its radius times the query's length (Ram and
-Gray, "Maximum Inner-Product Search using Cone Trees", 2012). A block of queries walks the tree
+Gray, "Maximum Inner-Product Search using Cone Trees", 2012). A group of queries walks the tree
 together, the most promising ball first, and each query leaves the balls that cannot reach its
 current kth score.
 """
@@ -81,8 +81,12 @@ def search(
     query_ids: np.ndarray,
     leaders: Leaders,
     leaf_rows: int,
+    walk_queries: int = 2_048,
 ) -> None:
-    """Offer ``leaders`` every integer point that might be among a query's best, but for its own."""
+    """Offer ``leaders`` every integer point that might be among a query's best, but for its own.
+
+    The tree is built once and walked by ``walk_queries`` at a time, which bounds the scores held.
+    """
     real_points, real_queries = points.astype(float), queries.astype(float)
     lengths = np.linalg.norm(real_queries, axis=1)
     # Floating-point products are much faster, and exact while they stay below 2^53.
@@ -94,13 +98,7 @@ def search(
         bounds = real_queries[active] @ ball.centre + ball.radius * lengths[active]
         heapq.heappush(waiting, (-bounds.max(), next(arrivals), ball, active, bounds))
 
-    root = Ball.around(real_points, np.argsort(point_ids, kind="stable"), leaf_rows)
-    enqueue(root, np.arange(len(queries)))
-    while waiting:
-        _, _, ball, active, bounds = heapq.heappop(waiting)
-        active = active[bounds >= leaders.floors[active]]
-        if not len(active):
-            continue
+    def visit(ball: Ball, active: np.ndarray) -> None:
         for half in ball.halves:
             enqueue(half, active)
         if not ball.halves:
@@ -108,3 +106,12 @@ def search(
             scores = (queries[active] @ points[ball.rows].T).astype(np.int64)
             scores[query_ids[active, None] == ids] = NO_SCORE
             leaders.offer(active, ids, scores)
+
+    root = Ball.around(real_points, np.argsort(point_ids, kind="stable"), leaf_rows)
+    for first in range(0, len(queries), walk_queries):
+        enqueue(root, np.arange(first, min(first + walk_queries, len(queries))))
+        while waiting:
+            _, _, ball, active, bounds = heapq.heappop(waiting)
+            active = active[bounds >= leaders.floors[active]]
+            if len(active):
+                visit(ball, active)

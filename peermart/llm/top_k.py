@@ -28,11 +28,22 @@ _WAVE_GROWTH = 8
 
 @dataclass(frozen=True)
 class SearchLayout:
-    """The rows of a shard, the queries of a block and the rows of a leaf. Results never differ."""
+    """Sizes that change the cost of a search but never its result.
+
+    Every shard is sent to every block and every block to every shard, so the shuffle is least when
+    both are as large as a task can hold. The task builds its tree once, with leaves of
+    ``leaf_rows``, and ``walk_queries`` of the block's queries go through it at a time.
+    """
 
     shard_rows: int = 32_768
-    block_queries: int = 2_048
+    block_queries: int = 32_768
     leaf_rows: int = 512
+    walk_queries: int = 2_048
+
+    def blocks(self, queries: int, cores_per_shard: int) -> int:
+        """As few blocks as hold the queries, or more if cores would otherwise be idle."""
+        walks = math.ceil(queries / self.walk_queries)
+        return max(math.ceil(queries / self.block_queries), min(walks, cores_per_shard), 1)
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -62,7 +73,8 @@ def top_k_inner_products(
     asked = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
     queries, n_queries = materialize_counting(asked.agg(F.min("vector").alias("query")), "queries")
     n_shards = max(math.ceil(n_rows / layout.shard_rows), 1)
-    n_blocks = max(math.ceil(n_queries / layout.block_queries), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_blocks = layout.blocks(n_queries, math.ceil(cores / n_shards))
 
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
@@ -78,7 +90,7 @@ def top_k_inner_products(
         kth = best.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
         asking = cells(queries.join(kth, "query_id", "left"), "shard", n_shards, wave)
         hits = asking.cogroup(cells(rows, "block", n_blocks, wave)).applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, layout.leaf_rows), _HITS
+            lambda block, shard: _search_shard(block, shard, k, layout), _HITS
         )
         so_far = hits.union(best.select(hits.columns))
         ranked = top_rows(so_far, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
@@ -101,12 +113,15 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & (square < 2.0**62))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> pa.Table:
+def _search_shard(block: pa.Table, shard: pa.Table, k: int, layout: SearchLayout) -> pa.Table:
     query_ids = block["query_id"].to_numpy()
     leaders = Leaders(block["floor"].fill_null(NO_SCORE).to_numpy(), k)
     if len(block) and len(shard):
         points, queries = _matrices(shard["vector"], block["query"])
-        ball_tree.search(points, shard["vec_id"].to_numpy(), queries, query_ids, leaders, leaf_rows)
+        point_ids = shard["vec_id"].to_numpy()
+        ball_tree.search(
+            points, point_ids, queries, query_ids, leaders, layout.leaf_rows, layout.walk_queries
+        )
     found = leaders.scores != NO_SCORE
     owners = query_ids[np.nonzero(found)[0]]
     return pa.table(

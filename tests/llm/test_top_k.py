@@ -15,7 +15,8 @@ SCHEMA = "vec_id long, vector array<long>"
 
 
 @pytest.mark.parametrize(
-    "layout", [SearchLayout(), SearchLayout(90, 16, 4), SearchLayout(5, 40, 1)]
+    "layout",
+    [SearchLayout(), SearchLayout(90, 16, 4), SearchLayout(5, 40, 1), SearchLayout(40, 99, 8, 3)],
 )
 def test_results_equal_those_of_all_pairs(spark, layout):
     rng = random.Random(1)
@@ -32,6 +33,12 @@ def test_results_equal_those_of_all_pairs(spark, layout):
     assert_same_rows(top_k_inner_products(left, right, 7, layout), by_hand.top_k(queries, rows, 7))
 
 
+def test_blocks_are_as_few_as_keep_the_cores_busy():
+    layout = SearchLayout(block_queries=1000, walk_queries=100)
+    assert [layout.blocks(queries, 4) for queries in (0, 150, 900, 9000)] == [1, 2, 4, 9]
+    assert layout.blocks(900, 1) == 1
+
+
 def test_fewer_rows_than_k_and_empty_sides(spark):
     rows = spark.createDataFrame([(1, [1]), (2, [-2])], SCHEMA)
     assert_same_rows(top_k_inner_products(rows, rows, 20), [(1, 1, 2, -2), (2, 1, 1, -2)])
